@@ -98,7 +98,7 @@ class Catalog:
     @property
     def mapped_paths(self) -> list[str]:
         """Every path that normalization reads."""
-        return [*self.entries(*TEXT_COLUMNS, TIME, GEO), LOCATION_PATH]
+        return list(dict.fromkeys([*self.entries(*TEXT_COLUMNS, TIME, GEO), LOCATION_PATH]))
 
     @property
     def fingerprint(self) -> str:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 # The key of a request's free text, which no catalog maps.
 DESCRIPTION = "description"
@@ -34,13 +34,16 @@ def _text_fields(keys: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def parse_document(text: Column, keys: Sequence[str]) -> Column:
-    """Parse ``text`` for the given top-level keys, skipping all others. ``document_members`` unwraps the result."""
+def _parse_wrapped(text: Column, value_type: DataType, last: str) -> Column:
     may_need_tags = text.contains('"{') | text.contains('"[') | text.contains('"\\u00')
     tagged = F.when(may_need_tags, F.regexp_replace(text, BRACKETED_STRING, f'"{STRING_TAG}')).otherwise(text)
-    wrapped = F.concat(F.lit(f'{{"{MARKER}":['), tagged, F.lit(f',{{"{MARKER}":""}}]}}'))
-    schema = StructType().add(MARKER, ArrayType(_text_fields([*keys, MARKER]))).add(ERROR, StringType())
-    return F.from_json(wrapped, schema, STRICT)
+    wrapped = F.concat(F.lit(f'{{"{MARKER}":['), tagged, F.lit(f",{last}]}}"))
+    return F.from_json(wrapped, StructType().add(MARKER, ArrayType(value_type)).add(ERROR, StringType()), STRICT)
+
+
+def parse_document(text: Column, keys: Sequence[str]) -> Column:
+    """Parse ``text`` for the given top-level keys, skipping all others. ``document_members`` unwraps the result."""
+    return _parse_wrapped(text, _text_fields([*keys, MARKER]), f'{{"{MARKER}":""}}')
 
 
 def document_members(parsed: Column, n_keys: int) -> Column:
@@ -86,13 +89,18 @@ def variant_members(parsed: Column) -> Column:
 
 
 def parse_array(text: Column) -> Column:
-    """Parse ``text`` element by element, so that its size is no obstacle. ``array_elements`` unwraps the result."""
-    wrapped = F.concat(F.lit(f'{{"{MARKER}":['), text, F.lit(f',["{MARKER}"]]}}'))
-    return F.from_json(wrapped, f"`{MARKER}` array<array<variant>>, `{ERROR}` string", STRICT)
+    """Cut ``text`` into its elements. ``array_elements`` unwraps the result."""
+    return _parse_wrapped(text, ArrayType(StringType()), f'["{MARKER}"]')
 
 
 def array_elements(parsed: Column) -> Column:
-    """The JSON text of each element; null unless the text was exactly one array."""
+    """Each element as JSON, a scalar in quotes; null unless the text was exactly one array."""
+
+    def as_json(raw: Column) -> Column:
+        text = F.replace(raw, F.lit(STRING_TAG))
+        quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+        return F.when(raw.startswith("{") | raw.startswith("["), text).otherwise(quoted)
+
     values = parsed[MARKER]
-    is_whole = parsed[ERROR].isNull() & (F.get(F.get(values, 1), 0).try_cast("string") == MARKER)
-    return F.when(is_whole, F.transform(F.get(values, 0), lambda value: F.coalesce(F.to_json(value), F.lit("null"))))
+    is_whole = parsed[ERROR].isNull() & (F.get(F.get(values, 1), 0) == MARKER)
+    return F.when(is_whole, F.transform(F.get(values, 0), as_json))

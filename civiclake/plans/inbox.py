@@ -1,15 +1,20 @@
 """The inbox: a folder in which every upload is a file of its own, and the raw records split from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.catalog import Catalog
+from civiclake.operators.normalize import classify
 from civiclake.operators.paths import with_paths
+from civiclake.schemas import SILVER_COLUMNS
 from civiclake.sources import filesystem
 from civiclake.sources.json_files import read_records
 from civiclake.sources.partitioned import read_partitioned, replace_table
 from civiclake.sources.raw_files import original_name, stored_name, write_files
 from civiclake.sources.scratch import scratch_folder
-from civiclake.sources.tables import read_table
+from civiclake.sources.tables import read_catalog, read_table
 
 ARRIVAL_NAME = r"(?s)\A(?:(\d{4}-\d\d-\d\d)_(-?\d+)_)?(.*)\z"
 RECORDS = "upload_id bigint, source_file string, record_no bigint, is_object boolean, doc string, run_date date"
@@ -46,6 +51,19 @@ def split_inbox(spark: SparkSession, inbox: str, records_path: str) -> DataFrame
     return read_partitioned(spark, records_path, RECORDS)
 
 
+def scan_files(spark: SparkSession, paths: Sequence[str], catalog: Catalog) -> DataFrame:
+    """A look into JSON files that stores nothing: each record's request columns, or the ``reason`` why it has none."""
+    return classify(read_records(spark, paths), catalog, keep=["path", "record_no"])
+
+
+def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of loading the uploads as files: what each record would become under the current catalog."""
+    inbox = f"{scratch_folder(spark, 'scan')}/inbox"
+    deliver_uploads(read_table(spark, data_dir, "landing_files"), inbox)
+    scanned = scan_files(spark, [inbox], read_catalog(spark, data_dir)).withColumns(arrival_columns(spark, inbox))
+    return scanned.select("upload_id", "record_no", *SILVER_COLUMNS, "reason")
+
+
 def json_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload's numbered records, and whether each is a JSON object."""
     root = scratch_folder(spark, "records")

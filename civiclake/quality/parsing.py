@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.catalog import DATE_FORMAT, GEO, TIME, Catalog
-from civiclake.functions.temporal import from_micros, time_reading, usable_patterns
-from civiclake.operators.normalize import mapped_text, position, source_paths, time_candidates
-from civiclake.operators.paths import first_present, select_from_objects, values_at
+from civiclake.catalog import DATE_FORMAT, GEO, LOCATION_PARTS, LOCATION_PATH, TIME, Catalog
+from civiclake.functions.temporal import EPOCH_READING, from_micros, time_reading, usable_patterns
+from civiclake.operators.normalize import location_part, mapped_text, normalize, position, source_paths, time_candidates
+from civiclake.operators.paths import first_present, select_from_objects, value_at, values_at
 from civiclake.schemas import TEXT_COLUMNS
-from civiclake.sources.tables import read_bronze, read_catalog
+from civiclake.sources.tables import MINIMAL, read_bronze, read_catalog
+
+
+def present_values(documents: DataFrame, catalog: Catalog) -> DataFrame:
+    """Everything that the catalog sees in each document: one row per mapped ``path`` that holds a ``value``."""
+    paths = catalog.mapped_paths
+    found = {"found": F.map_from_arrays(F.lit(paths), values_at(paths))}
+    objects = select_from_objects(documents, paths, ["record_id"], found)
+    return objects.select("record_id", F.explode("found").alias("path", "value")).where("value IS NOT NULL")
+
+
+def split_location_texts(documents: DataFrame) -> DataFrame:
+    """Each place that was sent as one text, with its parts. They are null if the text lacks the separator."""
+    parts = {"location_text": value_at(LOCATION_PATH), **{part: location_part(part) for part in LOCATION_PARTS}}
+    return select_from_objects(documents, [LOCATION_PATH], ["record_id"], parts).where("location_text IS NOT NULL")
 
 
 def map_aliases(documents: DataFrame, catalog: Catalog) -> DataFrame:
@@ -35,6 +49,18 @@ def explain_times(documents: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def count_readings(documents: DataFrame, catalog: Catalog) -> DataFrame:
+    """How many request times each reading gave, and their range, which exposes a reading that misfires."""
+    readings = F.lit([EPOCH_READING, *catalog.entries(DATE_FORMAT)])
+    every_reading = documents.sparkSession.range(1, numPartitions=1).select(F.explode(readings).alias("reading"))
+    used = explain_times(documents, catalog).where(F.isnotnull(TIME)).select("reading", TIME)
+    return (
+        used.unionByName(every_reading, allowMissingColumns=True)
+        .groupBy("reading")
+        .agg(F.count(TIME).alias("n_docs"), F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"))
+    )
+
+
 def explain_positions(documents: DataFrame, catalog: Catalog) -> DataFrame:
     """Every JSON object's coordinates, with the ``verdict`` ``absent``, ``unusable``, ``one_axis`` or ``both``."""
     paths = catalog.entries(GEO)
@@ -50,6 +76,26 @@ def explain_positions(documents: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def resolve_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that the current catalog finds in each raw document, winners and losers alike."""
+    return present_values(read_bronze(spark, data_dir), read_catalog(spark, data_dir))
+
+
+def split_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The free-text locations in the raw documents, and the places recovered from them."""
+    return split_location_texts(read_bronze(spark, data_dir))
+
+
+def null_fill_missing(spark: SparkSession, data_dir: str, edition: str = MINIMAL) -> DataFrame:
+    """A preview of silver under an edition that lacks some fields: the same columns and types, with nulls."""
+    return normalize(read_bronze(spark, data_dir), read_catalog(spark, data_dir, edition), keep=["record_id"])
+
+
+def date_format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which date patterns of the current catalog are in use and which are dead."""
+    return count_readings(read_bronze(spark, data_dir), read_catalog(spark, data_dir))
+
+
 def alias_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text fields of each raw document under the current catalog."""
     return map_aliases(read_bronze(spark, data_dir), read_catalog(spark, data_dir))

@@ -47,6 +47,19 @@ def status_periods(served: DataFrame) -> DataFrame:
     return touched.groupBy("request_id", "period_no").agg(*map(F.expr, aggregates))
 
 
+def count_transitions(served: DataFrame) -> DataFrame:
+    """How often each status follows each other, and how many days requests then stay in it.
+
+    ``previous_status`` is null for a request's first status. ``mean_days`` covers the periods that have ended.
+    """
+    days = micros_between("valid_from", "valid_to") / MICROS_PER_DAY
+    return (
+        status_periods(served)
+        .groupBy("previous_status", "status")
+        .agg(F.count("*").alias("n_periods"), F.count("valid_to").alias("n_ended"), F.avg(days).alias("mean_days"))
+    )
+
+
 def age_backlog(served: DataFrame, as_of: date) -> DataFrame:
     """The open requests per commune and category, by how many days they have waited on ``as_of``."""
     days = F.datediff(F.lit(as_of), F.to_date("request_timestamp"))
@@ -111,6 +124,11 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_periods(read_table(spark, data_dir, "served_requests"))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workflow that requests really follow, reopenings included, and where they wait."""
+    return count_transitions(read_table(spark, data_dir, "served_requests"))
+
+
 def open_backlog_age(spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 1)) -> DataFrame:
     """How many requests are still open, and how long they have waited."""
     return age_backlog(read_table(spark, data_dir, "served_requests"), as_of)

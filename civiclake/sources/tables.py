@@ -10,10 +10,14 @@ from civiclake.sources.filesystem import read_text
 
 CURRENT = "current"
 PROPOSED = "proposed"
+MINIMAL = "minimal"
 
 # Catalog rules become expressions, so they are read into the application. A larger table is a mistake.
 MAX_CATALOG_RULES = 10_000
 
+# By default Spark cuts a table into scan tasks of no less than this size.
+MIN_SCAN_TASK_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in the data folder."""
@@ -32,7 +36,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _leaves_cores_idle(table: DataFrame) -> bool:
-    return 2 * table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return 2 * stored_bytes < MIN_SCAN_TASK_BYTES * table.sparkSession.sparkContext.defaultParallelism
 
 
 def read_bronze(spark: SparkSession, data_dir: str, by_date: bool = False) -> DataFrame:
