@@ -1,8 +1,14 @@
-"""Strict JSON parsing.
+"""Strict parsing of JSON text with Spark's built-in parsers.
 
-Spark's parsers stop at the end of the first value, so ``{"id": 1} junk`` would pass for a document.
-Each parser here wraps the text in an array whose last element is a marker: the text was exactly one
-value only if the marker comes out second.
+Two habits of those parsers would give wrong answers here, and each has a small remedy.
+
+They stop at the end of the first value, so ``{"id": 1} junk`` would pass for a document. A text is
+therefore parsed as the first element of an array whose second is a marker. It was exactly one value
+only if the marker does come out second.
+
+Read as text, an object or array looks the same as a string that spells one. A string that starts with
+a bracket therefore gets an extra ``{`` before parsing. No object starts with ``{{`` or ``{[``, so the
+first two characters of such a *raw value* always tell what it was.
 """
 
 from collections.abc import Sequence
@@ -14,93 +20,112 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 # The key of a request's free text, which no catalog maps.
 DESCRIPTION = "description"
 
-MARKER = "end-7f3c9b1e"
-ERROR = "error-7f3c9b1e"
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": ERROR}
+END_MARKER = "civiclake end of text"
+PARSE_ERROR = "civiclake parse error"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": PARSE_ERROR}
 
-# Read as text, an object or array looks like a string that starts with a bracket. Such strings get
-# this prefix before parsing and lose it afterwards.
-STRING_TAG = "text-7f3c9b1e:"
+# The opening quote of a string that starts with a bracket, spelt plainly or as an escape; and the same once guarded.
 BRACKETED_STRING = r'"(?<!\\")(?=[{\[]|\\u00[57][bB])'
+GUARDED_STRING = r'"(?<!\\")\{(?=[{\[])'
 
+# How a raw value starts if it is anything but a plain scalar, and if it is a guarded string; as SQL lists.
+BRACKETS = "('{', '[')"
+GUARDED_BRACKETS = "('{{', '{[')"
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key win; by default Spark's variant parser rejects the document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+def _guard_strings(text: Column) -> Column:
+    """Give strings that start with a bracket their extra ``{``. Plain searches spare most texts the rewrite."""
+    has_escaped_bracket = text.contains("\\") & (text.contains("\\u005") | text.contains("\\u007"))
+    may_have_any = text.contains('"{') | (text.contains("[") & text.contains('"[')) | has_escaped_bracket
+    return F.when(may_have_any, F.regexp_replace(text, BRACKETED_STRING, '"{')).otherwise(text)
 
-def _text_fields(keys: Sequence[str]) -> StructType:
-    names = (STRING_TAG + key if key.startswith(("{", "[")) else key for key in keys)
-    return StructType([StructField(name, StringType()) for name in names])
 
+def _parse_before_marker(text: Column, value_type: DataType, marker: str) -> Column:
+    wrapped = F.concat(F.lit('{"values":['), _guard_strings(text), F.lit(f",{marker}]}}"))
+    schema = StructType().add("values", ArrayType(value_type)).add(PARSE_ERROR, StringType())
+    return F.from_json(wrapped, schema, STRICT)
 
-def _parse_wrapped(text: Column, value_type: DataType, last: str) -> Column:
-    may_need_tags = text.contains('"{') | text.contains('"[') | text.contains('"\\u00')
-    tagged = F.when(may_need_tags, F.regexp_replace(text, BRACKETED_STRING, f'"{STRING_TAG}')).otherwise(text)
-    wrapped = F.concat(F.lit(f'{{"{MARKER}":['), tagged, F.lit(f",{last}]}}"))
-    return F.from_json(wrapped, StructType().add(MARKER, ArrayType(value_type)).add(ERROR, StringType()), STRICT)
+
+def _raw_fields(keys: Sequence[str]) -> StructType:
+    guarded = ("{" + key if key.startswith(("{", "[")) else key for key in keys)
+    return StructType([StructField(key, StringType()) for key in guarded])
+
+
+def _by_position(members: Column, n_fields: int) -> Column:
+    """JSON keys are case-sensitive and Spark's field names are not, so the fields go by position."""
+    return members.cast(f"struct<{','.join(f'k{index}:string' for index in range(n_fields))}>")
 
 
 def parse_document(text: Column, keys: Sequence[str]) -> Column:
     """Parse ``text`` for the given top-level keys, skipping all others. ``document_members`` unwraps the result."""
-    return _parse_wrapped(text, _text_fields([*keys, MARKER]), f'{{"{MARKER}":""}}')
+    return _parse_before_marker(text, _raw_fields([*keys, END_MARKER]), f'{{"{END_MARKER}":""}}')
 
 
 def document_members(parsed: Column, n_keys: int) -> Column:
     """The raw values of the keys as ``struct<k0, k1, ...>``; null unless the text was exactly one object."""
-    values = parsed[MARKER]
-    is_whole = parsed[ERROR].isNull() & F.get(values, 1)[MARKER].isNotNull()
+    values = parsed["values"]
+    is_whole = parsed[PARSE_ERROR].isNull() & F.get(values, 1)[END_MARKER].isNotNull()
     return _by_position(F.when(is_whole, F.get(values, 0)), n_keys + 1)
 
 
 def object_members(raw: Column, keys: Sequence[str]) -> Column:
-    """The raw values of ``keys`` within a raw value, as ``struct<k0, k1, ...>``; null unless it is an object."""
-    return _by_position(F.from_json(F.when(raw.startswith("{"), raw), _text_fields(keys), STRICT), len(keys))
+    """The raw values of ``keys`` within a raw value, as ``struct<k0, k1, ...>``; null unless it has members."""
+    return _by_position(F.from_json(F.when(raw.startswith('{"'), raw), _raw_fields(keys), STRICT), len(keys))
 
 
-def _by_position(members: Column, n_fields: int) -> Column:
-    """JSON keys are case-sensitive and Spark's field names are not, so fields go by position."""
-    return members.cast(f"struct<{','.join(f'k{index}:string' for index in range(n_fields))}>")
+def bracketed_sql(raw: str) -> str:
+    """SQL for whether a raw value is an object, an array or a guarded string. Any other is its own text."""
+    return f"left({raw}, 1) IN {BRACKETS}"
 
 
 def scalar_sql(raw: str) -> str:
     """SQL for the text of a raw value that is a string, number or boolean; null for objects and arrays."""
-    return f"replace(if(substr({raw}, 1, 1) IN ('{{', '['), NULL, {raw}), '{STRING_TAG}')"
+    return f"if({bracketed_sql(raw)}, if(left({raw}, 2) IN {GUARDED_BRACKETS}, substr({raw}, 2), NULL), {raw})"
 
 
-def string_only(document: Column, key: str, scalar: Column) -> Column:
-    """The ``scalar`` read at a top-level key, or null if it was a number or boolean rather than a string.
+def parse_array(text: Column) -> Column:
+    """Cut ``text`` into its elements. ``array_elements`` unwraps the result."""
+    return _parse_before_marker(text, ArrayType(StringType()), f'["{END_MARKER}"]')
 
-    Only a value that could be either is looked up again with its type.
-    """
-    is_string = F.schema_of_variant(F.try_variant_get(F.try_parse_json(document), f"$['{key}']", "variant")) == "STRING"
-    return F.when(~scalar.rlike(r'\A(?:true|false|"?-?Infinity"?|-?\d[\d.eE+-]*)\z') | is_string, scalar)
+
+def array_elements(parsed: Column) -> Column:
+    """The elements as raw values, for ``element_json``; null unless the text was exactly one array."""
+    values = parsed["values"]
+    is_whole = parsed[PARSE_ERROR].isNull() & (F.get(F.get(values, 1), 0) == END_MARKER)
+    return F.when(is_whole, F.get(values, 0))
+
+
+def element_json(column: str) -> Column:
+    """The raw value in a column as JSON text again. Numbers and booleans come back in quotes."""
+    raw, scalar = F.col(column), F.expr(scalar_sql(column))
+    return (
+        F.when(raw.isNull() | scalar.isNotNull(), F.btrim(F.to_json(F.array(scalar)), F.lit("[]")))
+        .when(raw.contains('"{'), F.regexp_replace(raw, GUARDED_STRING, '"'))
+        .otherwise(raw)
+    )
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win; by default Spark's variant parser rejects the document."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_variant(text: Column) -> Column:
     """Parse ``text`` with every key and type. ``variant_members`` unwraps the result."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARKER}":0}}]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARKER}":0}}]')))
 
 
 def variant_members(parsed: Column) -> Column:
     """The top-level members as ``map<string, variant>``; null unless the text was exactly one object."""
-    is_whole = F.try_variant_get(parsed, f"$[1]['{MARKER}']", "variant").isNotNull()
+    is_whole = F.try_variant_get(parsed, f"$[1]['{END_MARKER}']", "variant").isNotNull()
     return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
 
 
-def parse_array(text: Column) -> Column:
-    """Cut ``text`` into its elements. ``array_elements`` unwraps the result."""
-    return _parse_wrapped(text, ArrayType(StringType()), f'["{MARKER}"]')
-
-
-def array_elements(parsed: Column) -> Column:
-    """Each element as JSON, a scalar in quotes; null unless the text was exactly one array."""
-
-    def as_json(raw: Column) -> Column:
-        text = F.replace(raw, F.lit(STRING_TAG))
-        quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-        return F.when(raw.startswith("{") | raw.startswith("["), text).otherwise(quoted)
+def string_only(document: Column, key: str, scalar: Column) -> Column:
+    """The ``scalar`` read at a top-level key, or null if it was a number or boolean rather than a string.
 
-    values = parsed[MARKER]
-    is_whole = parsed[ERROR].isNull() & (F.get(F.get(values, 1), 0) == MARKER)
-    return F.when(is_whole, F.transform(F.get(values, 0), as_json))
+    Only a value that could be either is looked up again with its type.
+    """
+    typed = F.try_variant_get(F.try_parse_json(document), f"$['{key}']", "variant")
+    could_be_either = scalar.rlike(r'\A(?:true|false|"?-?Infinity"?|-?\d[\d.eE+-]*)\z')
+    return F.when(~could_be_either | (F.schema_of_variant(typed) == "STRING"), scalar)

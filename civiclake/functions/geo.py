@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civiclake.functions.text import decimal_number
+from civiclake.functions.text import DECIMAL_NUMBER
 
 EARTH_RADIUS_M = 6_371_000.0
 MAX_LATITUDE = 90.0
@@ -12,8 +12,9 @@ MAX_LONGITUDE = 180.0
 
 def axis(text: Column, index: int, limit: float) -> Column:
     """One of the comma-separated numbers in ``text``, or null unless it lies within ±``limit``."""
-    number = decimal_number(F.get(F.split(text, ",", 3), index))
-    return F.when(text.contains(",") & (F.abs(number) <= limit), number)
+    piece = F.substring_index(F.substring_index(text, ",", index + 1), ",", -1)
+    number = piece.try_cast("double")
+    return F.when(text.contains(",") & piece.rlike(DECIMAL_NUMBER) & (F.abs(number) <= limit), number)
 
 
 def parse_position(text: Column, longitude_first: bool = False) -> tuple[Column, Column]:

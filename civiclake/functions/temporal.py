@@ -4,17 +4,18 @@ import logging
 import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.text import decimal_number
+from civiclake.functions.text import DECIMAL_NUMBER
 
 log = logging.getLogger(__name__)
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # The Unix seconds at which the years 1 and 10000 begin.
@@ -23,7 +24,7 @@ YEAR_10000 = 253_402_300_800
 
 EPOCH_READING = "epoch"
 
-# The digits that each numeric piece of a date pattern stands for.
+# The numeric pieces of a date pattern: the digits that each stands for, and its value where a pattern lacks it.
 PIECE_DIGITS = {
     "yyyy": r"(?!0000)\d{4}",
     "MM": r"\d\d",
@@ -33,17 +34,22 @@ PIECE_DIGITS = {
     "ss": r"\d\d",
     "SSSSSS": r"\d{1,6}",
 }
+PIECE_DEFAULTS = {"yyyy": "1970", "MM": "01", "dd": "01", "HH": "00", "mm": "00", "ss": "00", "SSSSSS": "0"}
+ISO_LAYOUT = "{yyyy}-{MM}-{dd} {HH}:{mm}:{ss}.{SSSSSS}"
+
 PATTERN_PIECE = re.compile(r"'(?P<quoted>(?:[^']|'')*)'|(?P<letter>[A-Za-z])(?P=letter)*|.", re.DOTALL)
 ZONE_LETTERS = frozenset("VzOXxZ")
 
 
-def _unix_epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+class NumericPattern(NamedTuple):
+    """A regular expression for the texts that fit a date pattern, and the replacement that puts them in ISO order."""
+
+    shape: str
+    iso_replacement: str
 
 
-def from_micros(micros: Column) -> Column:
-    """The UTC time that lies so many microseconds after the Unix epoch."""
-    return F.timestamp_add("MICROSECOND", micros, _unix_epoch())
+def _unix_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def to_micros(time: Column | str) -> Column:
@@ -64,19 +70,20 @@ def utc_literal(moment: datetime | None = None) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def pattern_shape(pattern: str) -> str | None:
-    """A regular expression for the texts that fit an all-numeric date pattern; ``None`` for other patterns."""
-    shape = []
+def numeric_pattern(pattern: str) -> NumericPattern | None:
+    """The shape of a pattern made of ``PIECE_DIGITS`` and fixed text; ``None`` for any other pattern."""
+    shape, groups = [], {}
     for piece in PATTERN_PIECE.finditer(pattern):
         if piece["quoted"] is not None:
             shape.append(re.escape(piece["quoted"].replace("''", "'") or "'"))
-        elif piece[0] in PIECE_DIGITS:
-            shape.append(PIECE_DIGITS[piece[0]])
+        elif piece[0] in PIECE_DIGITS and piece[0] not in groups:
+            shape.append(f"({PIECE_DIGITS[piece[0]]})")
+            groups[piece[0]] = f"${len(groups) + 1}"
         elif piece["letter"] or piece[0] in "'[]{}#":
             return None
         else:
             shape.append(re.escape(piece[0]))
-    return rf"\A{''.join(shape)}\z"
+    return NumericPattern(rf"\A{''.join(shape)}\z", ISO_LAYOUT.format_map(PIECE_DEFAULTS | groups)) if groups else None
 
 
 def _letters(pattern: str) -> set[str]:
@@ -84,49 +91,57 @@ def _letters(pattern: str) -> set[str]:
 
 
 def usable_patterns(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
-    """The patterns that Spark can parse with. One bad catalog entry must not stop a load."""
+    """The patterns that can be parsed with. One bad catalog entry must not stop a load."""
 
     def is_usable(pattern: str) -> bool:
-        if pattern_shape(pattern):
-            return bool(_letters(pattern))
+        if numeric_pattern(pattern):
+            return True
         try:
-            spark.range(1).select(pattern_micros(F.lit(""), pattern)).first()
+            spark.range(1).select(from_pattern(F.lit(""), pattern)).first()
         except PySparkException:
             log.warning("Ignoring the date pattern %r, which Spark does not understand", pattern)
             return False
-        return True
+        return bool(_letters(pattern))
 
     return [pattern for pattern in patterns if is_usable(pattern)]
 
 
-def epoch_micros(text: Column) -> Column:
-    """A number read as whole Unix seconds, in microseconds; null outside the years 1 to 9999."""
-    seconds = decimal_number(text).try_cast("bigint")
-    return F.when(seconds.between(YEAR_1, YEAR_10000 - 1), seconds * MICROS_PER_SECOND)
+def from_epoch(text: Column) -> Column:
+    """A number read as whole Unix seconds; null outside the years 1 to 9999."""
+    seconds = text.try_cast("double").try_cast("bigint")
+    is_epoch = text.rlike(DECIMAL_NUMBER) & seconds.between(YEAR_1, YEAR_10000 - 1)
+    return F.when(is_epoch, F.timestamp_add("SECOND", seconds, _unix_epoch()))
 
 
-def pattern_micros(text: Column, pattern: str) -> Column:
-    """Unix microseconds of a text that matches ``pattern`` strictly, else null.
+def from_pattern(text: Column, pattern: str) -> Column:
+    """The time of a text that matches ``pattern`` strictly, else null.
 
-    Testing the shape first keeps signs and extra digits out, and spares the date parser an
-    exception for each pattern that a text does not have.
+    A numeric pattern is matched by its shape. That keeps signs and extra digits out, and is far
+    cheaper than the date parser, which raises and catches an exception for each text that it refuses.
     """
-    if _letters(pattern) & ZONE_LETTERS:
-        return F.unix_micros(F.try_to_timestamp(text, F.lit(pattern)))
-    micros = F.unix_micros(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")))
-    shape = pattern_shape(pattern)
-    return F.when(text.rlike(shape), micros) if shape else micros
+    if numeric := numeric_pattern(pattern):
+        iso = F.regexp_replace(text, numeric.shape, numeric.iso_replacement)
+        return F.when(text.rlike(numeric.shape), iso.try_cast("timestamp_ntz"))
+    if not _letters(pattern) & ZONE_LETTERS:
+        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.try_to_timestamp(text, F.lit(pattern))), _unix_epoch())
+
+
+def read_time(text: Column, patterns: Sequence[str]) -> Column:
+    """The time by the first way that reads ``text``: as an epoch, then by each pattern in turn."""
+    attempts = (from_pattern(text, pattern) for pattern in patterns)
+    return F.when(text.isNotNull(), F.coalesce(from_epoch(text), *attempts))
 
 
-def time_micros(text: Column, patterns: Sequence[str]) -> Column:
-    """Unix microseconds by the first way that reads ``text``: as an epoch, then by each pattern in turn."""
-    attempts = (pattern_micros(text, pattern) for pattern in patterns)
-    return F.when(text.isNotNull(), F.coalesce(epoch_micros(text), *attempts))
+def first_time(texts: Column, patterns: Sequence[str]) -> Column:
+    """``read_time`` of the first readable text in an array. Later texts are not looked at."""
+    nothing_yet = F.lit(None).cast("timestamp_ntz")
+    return F.aggregate(texts, nothing_yet, lambda found, text: F.coalesce(found, read_time(text, patterns)))
 
 
 def time_reading(text: Column, patterns: Sequence[str]) -> Column:
-    """The way in which ``time_micros`` reads ``text``: ``epoch``, a pattern, or null."""
-    reading = F.when(epoch_micros(text).isNotNull(), EPOCH_READING)
+    """The way in which ``read_time`` reads ``text``: ``epoch``, a pattern, or null."""
+    reading = F.when(from_epoch(text).isNotNull(), EPOCH_READING)
     for pattern in patterns:
-        reading = reading.when(pattern_micros(text, pattern).isNotNull(), pattern)
+        reading = reading.when(from_pattern(text, pattern).isNotNull(), pattern)
     return reading

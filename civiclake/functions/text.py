@@ -9,21 +9,14 @@ from pyspark.sql.types import StringType
 
 from civiclake.schemas import CLOSED_STATUSES
 
+# Test this before casting a text to a double. The cast alone would also take "NaN", "6.1d" and hexadecimal,
+# and it raises and catches an exception for every text that is no number.
 DECIMAL_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 # A HyperLogLog sketch with 2**14 buckets has a standard error of 0.8% and takes at most 16 kB.
 SKETCH_BITS = 14
 
 
-def decimal_number(text: Column) -> Column:
-    """The double that ``text`` spells, or null.
-
-    A bare cast would also take ``NaN``, ``6.1d`` and hexadecimal, and it raises and catches an
-    exception for every text that is no number.
-    """
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-
-
 def folded(text: Column | str) -> Column:
     """The text in lower case and without outer spaces."""
     return F.lower(F.trim(text))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.catalog import Catalog
 from civiclake.functions.documents import DESCRIPTION
-from civiclake.functions.temporal import MICROS_PER_SECOND, to_micros
+from civiclake.functions.temporal import MICROS_PER_MINUTE, to_micros
 from civiclake.functions.text import folded, unaccented, words
 from civiclake.matching.labels import harmonize_labels
 from civiclake.models.naive_bayes import feature_set
@@ -80,7 +80,7 @@ def _reports_by_topic(requests: DataFrame) -> DataFrame:
     topics = lookup_join(spellings, services, ["category"], spelling[1:]).select(
         *spelling, F.xxhash64("harmonized_label", *place).alias("topic")
     )
-    minute = F.floor(to_micros("request_timestamp") / (60 * MICROS_PER_SECOND)).alias("minute")
+    minute = F.floor(to_micros("request_timestamp") / MICROS_PER_MINUTE).alias("minute")
     return (
         lookup_join(requests, topics, spelling, ["record_id"])
         .groupBy("topic", minute, "system", "request_id")

@@ -20,7 +20,7 @@ from civiclake.catalog import (
     Catalog,
 )
 from civiclake.functions.geo import parse_position
-from civiclake.functions.temporal import from_micros, time_micros, usable_patterns
+from civiclake.functions.temporal import first_time, read_time, usable_patterns
 from civiclake.operators.paths import first_present, select_once, value_at, values_at, with_paths
 from civiclake.schemas import SILVER_COLUMNS, TEXT_COLUMNS
 
@@ -57,9 +57,9 @@ def source_system(catalog: Catalog) -> Column:
 
 
 def time_candidates(spark: SparkSession, catalog: Catalog) -> Column:
-    """For each time path, in order, its Unix microseconds, or null where it has no readable value."""
+    """For each time path, in order, its time, or null where it has no readable value."""
     patterns = usable_patterns(spark, catalog.entries(DATE_FORMAT))
-    return F.transform(values_at(catalog.entries(TIME)), lambda text: time_micros(text, patterns))
+    return F.transform(values_at(catalog.entries(TIME)), lambda text: read_time(text, patterns))
 
 
 def position(catalog: Catalog) -> dict[str, Column]:
@@ -79,7 +79,8 @@ def request_columns(
     values = {column: mapped_text(catalog, column) for column in columns if column in TEXT_COLUMNS}
     values |= {column: F.lower(values[column]) for column in LABEL_COLUMNS if column in columns}
     if TIME in columns:
-        values[TIME] = from_micros(F.get(F.array_compact(time_candidates(spark, catalog)), 0))
+        patterns = usable_patterns(spark, catalog.entries(DATE_FORMAT))
+        values[TIME] = first_time(values_at(catalog.entries(TIME)), patterns)
     if set(AXES) & set(columns):
         values |= position(catalog)
     return {column: values[column] for column in columns}

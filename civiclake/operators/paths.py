@@ -6,36 +6,52 @@ row and a text in the next.
 
 import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.documents import document_members, object_members, parse_document, scalar_sql
+from civiclake.functions.documents import bracketed_sql, document_members, object_members, parse_document, scalar_sql
+
+# The keys that lead from the top of a document to a value.
+Route = tuple[str, ...]
+TOP: Route = ()
 
 
 def _column_name(path: str) -> str:
+    """A plain identifier for a path. The digest keeps apart paths that differ only in case or punctuation."""
     return f"at_{re.sub('[^a-z0-9]', '_', path.lower())}_{hashlib.sha256(path.encode()).hexdigest()[:8]}"
 
 
-def _value_sql(path: str) -> str:
-    return scalar_sql(_column_name(path))
-
-
 def value_at(path: str) -> Column:
     """The text of the string, number or boolean at a path given to ``with_paths``; otherwise null."""
-    return F.expr(_value_sql(path))
+    return F.expr(scalar_sql(_column_name(path)))
 
 
 def values_at(paths: Sequence[str]) -> Column:
     """``value_at`` for each of the paths, as an array."""
-    return F.expr(f"CAST(array({', '.join(map(_value_sql, paths))}) AS array<string>)")
+    raw_values = ", ".join(map(_column_name, paths))
+    return F.expr(f"transform(CAST(array({raw_values}) AS array<string>), raw -> {scalar_sql('raw')})")
 
 
 def first_present(paths: Sequence[str]) -> Column:
-    """The value at the first path that has one. An empty string is a value; no paths give a null text."""
-    return F.expr(f"coalesce({', '.join([*map(_value_sql, paths), 'CAST(NULL AS string)'])})")
+    """The value at the first path that has one. An empty string is a value; no paths give a null text.
+
+    The first path that holds anything nearly always settles it, so the others are examined only if it may not.
+    """
+    first = f"coalesce({', '.join([*map(_column_name, paths), 'CAST(NULL AS string)'])})"
+    return F.when(F.expr(bracketed_sql(first)), F.get(F.array_compact(values_at(paths)), 0)).otherwise(F.expr(first))
+
+
+def _wanted_keys(routes: Iterable[Route]) -> dict[Route, list[str]]:
+    """The keys to read from each object that the routes pass through."""
+    wanted: dict[Route, list[str]] = {TOP: []}
+    for route in routes:
+        for depth, key in enumerate(route):
+            keys = wanted.setdefault(route[:depth], [])
+            if key not in keys:
+                keys.append(key)
+    return wanted
 
 
 def with_paths(documents: DataFrame, paths: Iterable[str]) -> DataFrame:
@@ -45,25 +61,22 @@ def with_paths(documents: DataFrame, paths: Iterable[str]) -> DataFrame:
     ``select_once`` before filtering on anything parsed.
     """
     routes = {path: tuple(path.split(".")) for path in paths}
-    keys_under = defaultdict(list, {(): []})
-    for route in routes.values():
-        for depth, key in enumerate(route):
-            if key not in keys_under[route[:depth]]:
-                keys_under[route[:depth]].append(key)
-    holders = {parent: f"members_{number}" for number, parent in enumerate(keys_under)}
+    wanted = _wanted_keys(routes.values())
+    members = {parent: f"members_{number}" for number, parent in enumerate(wanted)}
 
-    def raw(route: tuple[str, ...]) -> str:
-        return f"{holders[route[:-1]]}.k{keys_under[route[:-1]].index(route[-1])}"
+    def raw_value(route: Route) -> str:
+        parent, key = route[:-1], route[-1]
+        return f"{members[parent]}.k{wanted[parent].index(key)}"
 
-    parsed = documents.withColumn("parsed", parse_document(F.col("doc"), keys_under[()]))
-    parsed = parsed.withColumn(holders[()], document_members(F.col("parsed"), len(keys_under[()])))
-    for depth in range(1, max(map(len, keys_under)) + 1):
-        parents = [parent for parent in keys_under if len(parent) == depth]
+    parsed = documents.withColumn("parsed", parse_document(F.col("doc"), wanted[TOP]))
+    parsed = parsed.withColumn(members[TOP], document_members(F.col("parsed"), len(wanted[TOP])))
+    for depth in range(1, max(map(len, wanted)) + 1):
+        level = (parent for parent in wanted if len(parent) == depth)
         parsed = parsed.withColumns(
-            {holders[parent]: object_members(F.col(raw(parent)), keys_under[parent]) for parent in parents}
+            {members[parent]: object_members(F.col(raw_value(parent)), wanted[parent]) for parent in level}
         )
-    values = [f"{raw(route)} AS {_column_name(path)}" for path, route in routes.items()]
-    return parsed.selectExpr("*", f"{holders[()]} IS NOT NULL AS is_object", *values).drop("parsed", *holders.values())
+    raw_values = (f"{raw_value(route)} AS {_column_name(path)}" for path, route in routes.items())
+    return parsed.selectExpr(*documents.columns, f"{members[TOP]} IS NOT NULL AS is_object", *raw_values)
 
 
 def select_once(rows: DataFrame, keep: Sequence[str], computed: dict[str, Column]) -> DataFrame:

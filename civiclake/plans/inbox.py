@@ -14,7 +14,7 @@ from civiclake.sources.json_files import read_records
 from civiclake.sources.partitioned import read_partitioned, replace_table
 from civiclake.sources.raw_files import original_name, stored_name, write_files
 from civiclake.sources.scratch import scratch_folder
-from civiclake.sources.tables import read_catalog, read_table
+from civiclake.sources.tables import read_catalog, read_uploads
 
 ARRIVAL_NAME = r"(?s)\A(?:(\d{4}-\d\d-\d\d)_(-?\d+)_)?(.*)\z"
 RECORDS = "upload_id bigint, source_file string, record_no bigint, is_object boolean, doc string, run_date date"
@@ -59,7 +59,7 @@ def scan_files(spark: SparkSession, paths: Sequence[str], catalog: Catalog) -> D
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of loading the uploads as files: what each record would become under the current catalog."""
     inbox = f"{scratch_folder(spark, 'scan')}/inbox"
-    deliver_uploads(read_table(spark, data_dir, "landing_files"), inbox)
+    deliver_uploads(read_uploads(spark, data_dir), inbox)
     scanned = scan_files(spark, [inbox], read_catalog(spark, data_dir)).withColumns(arrival_columns(spark, inbox))
     return scanned.select("upload_id", "record_no", *SILVER_COLUMNS, "reason")
 
@@ -67,5 +67,5 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload's numbered records, and whether each is a JSON object."""
     root = scratch_folder(spark, "records")
-    deliver_uploads(read_table(spark, data_dir, "landing_files"), f"{root}/inbox")
+    deliver_uploads(read_uploads(spark, data_dir), f"{root}/inbox")
     return split_inbox(spark, f"{root}/inbox", f"{root}/records").select("upload_id", "record_no", "is_object", "doc")

@@ -111,19 +111,19 @@ def measure_coverage(documents: DataFrame, editions: dict[str, Catalog]) -> Data
 def find_unreadable_dates(documents: DataFrame, catalog: Catalog) -> DataFrame:
     """The time values that no reading fits, by path and ``shape``: digits shown as 9 and letters as a."""
     paths = catalog.entries(TIME)
-    candidates = {"texts": values_at(paths), "micros": time_candidates(documents.sparkSession, catalog)}
+    candidates = {"texts": values_at(paths), "times": time_candidates(documents.sparkSession, catalog)}
     symbols = "9" * len(string.digits) + "a" * len(string.ascii_letters)
     return (
         select_from_objects(documents, paths, [], candidates)
-        .select("micros", F.posexplode("texts").alias("path_no", "text"))
-        .where("text IS NOT NULL AND micros[path_no] IS NULL")
+        .select("times", F.posexplode("texts").alias("path_no", "text"))
+        .where("text IS NOT NULL AND times[path_no] IS NULL")
         .groupBy(
             F.get(F.lit(paths).cast("array<string>"), "path_no").alias("path"),
             F.translate("text", string.digits + string.ascii_letters, symbols).alias("shape"),
         )
         .agg(
             F.count("*").alias("n_docs"),
-            F.count_if(F.array_max("micros").isNull()).alias("n_without_time"),
+            F.count_if(F.array_max("times").isNull()).alias("n_without_time"),
             F.min("text").alias("example"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.catalog import DATE_FORMAT, GEO, LOCATION_PARTS, LOCATION_PATH, TIME, Catalog
-from civiclake.functions.temporal import EPOCH_READING, from_micros, time_reading, usable_patterns
+from civiclake.functions.temporal import EPOCH_READING, time_reading, usable_patterns
 from civiclake.operators.normalize import location_part, mapped_text, normalize, position, source_paths, time_candidates
 from civiclake.operators.paths import first_present, select_from_objects, value_at, values_at
 from civiclake.schemas import TEXT_COLUMNS
@@ -34,15 +34,15 @@ def map_aliases(documents: DataFrame, catalog: Catalog) -> DataFrame:
 def explain_times(documents: DataFrame, catalog: Catalog) -> DataFrame:
     """Every JSON object's request time, the ``source_path`` that gave it and the ``reading`` that worked."""
     spark, paths = documents.sparkSession, catalog.entries(TIME)
-    candidates = {"texts": values_at(paths), "micros": time_candidates(spark, catalog)}
-    winner = F.array_position(F.transform("micros", F.isnotnull), True).cast("int") - 1
+    candidates = {"texts": values_at(paths), "times": time_candidates(spark, catalog)}
+    winner = F.array_position(F.transform("times", F.isnotnull), True).cast("int") - 1
     patterns = usable_patterns(spark, catalog.entries(DATE_FORMAT))
     return (
         select_from_objects(documents, paths, ["record_id"], candidates)
         .withColumn("winner", winner)
         .select(
             "record_id",
-            from_micros(F.get("micros", "winner")).alias(TIME),
+            F.get("times", "winner").alias(TIME),
             F.get(F.lit(paths).cast("array<string>"), "winner").alias("source_path"),
             time_reading(F.get("texts", "winner"), patterns).alias("reading"),
         )

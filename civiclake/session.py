@@ -42,6 +42,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("civiclake").config(map=merged).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for the given SQL settings, which thus stay out of the caller's session."""
+    derived = spark.newSession()
+    inherited = spark.conf.getAll.items() - derived.conf.getAll.items()
+    for name, value in (*inherited, *settings.items()):
+        derived.conf.set(name, str(value))
+    return derived
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Small operations on any file system that Spark can reach: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The size of all the files at or below the paths."""
+    located = (_locate(spark, path) for path in paths)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

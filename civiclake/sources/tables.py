@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.catalog import Catalog, Rule
 from civiclake.schemas import INPUT_TABLES
-from civiclake.sources.filesystem import read_text
+from civiclake.sources import filesystem
 
 CURRENT = "current"
 PROPOSED = "proposed"
@@ -18,6 +18,9 @@ MAX_CATALOG_RULES = 10_000
 # By default Spark cuts a table into scan tasks of no less than this size.
 MIN_SCAN_TASK_BYTES = 4 * 2**20
 
+# A stream works off a backlog in steps of this size, so that a restart repeats only so much.
+MICRO_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in the data folder."""
@@ -29,15 +32,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much input a stream should take at a time."""
+    return MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", micro_batch_bytes(spark))
     # A file stream takes a folder or a glob. The braces make a glob that also matches a single file.
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def _leaves_cores_idle(table: DataFrame) -> bool:
-    stored_bytes = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return 2 * stored_bytes < MIN_SCAN_TASK_BYTES * table.sparkSession.sparkContext.defaultParallelism
+def _idle_cores(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """The number of cores, if a scan of the table would leave most of them idle."""
+    cores = spark.sparkContext.defaultParallelism
+    stored_bytes = filesystem.total_bytes(spark, [table_path(data_dir, name)])
+    return cores if 2 * stored_bytes < MIN_SCAN_TASK_BYTES * cores else None
 
 
 def read_bronze(spark: SparkSession, data_dir: str, by_date: bool = False) -> DataFrame:
@@ -47,19 +58,24 @@ def read_bronze(spark: SparkSession, data_dir: str, by_date: bool = False) -> Da
     ``by_date`` then keeps batch dates together, for jobs that write by date. A large table is read as it lies.
     """
     documents = read_table(spark, data_dir, "bronze_documents")
-    if not _leaves_cores_idle(documents):
-        return documents
-    if by_date:
-        return documents.repartitionByRange(spark.sparkContext.defaultParallelism, "batch_date", "record_id")
-    return documents.repartition(spark.sparkContext.defaultParallelism, "record_id")
+    cores = _idle_cores(spark, data_dir, "bronze_documents")
+    if cores and by_date:
+        return documents.repartitionByRange(cores, "batch_date", "record_id")
+    return documents.repartition(cores, "record_id") if cores else documents
 
 
 def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """``read_bronze`` as a stream."""
     documents = stream_table(spark, data_dir, "bronze_documents")
-    if not _leaves_cores_idle(read_table(spark, data_dir, "bronze_documents")):
-        return documents
-    return documents.repartition(spark.sparkContext.defaultParallelism, "record_id")
+    cores = _idle_cores(spark, data_dir, "bronze_documents")
+    return documents.repartition(cores, "record_id") if cores else documents
+
+
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads, on every core, for jobs that write a file for each."""
+    uploads = read_table(spark, data_dir, "landing_files")
+    cores = _idle_cores(spark, data_dir, "landing_files")
+    return uploads.repartition(cores, "upload_id") if cores else uploads
 
 
 def read_editions(spark: SparkSession, data_dir: str) -> dict[str, Catalog]:
@@ -83,4 +99,4 @@ def read_catalog(spark: SparkSession, data_dir: str, edition: str = CURRENT) ->
 
 def read_catalog_file(spark: SparkSession, path: str) -> Catalog:
     """A catalog kept as a JSON file."""
-    return Catalog.from_json(read_text(spark, path))
+    return Catalog.from_json(filesystem.read_text(spark, path))

@@ -8,13 +8,12 @@ from civiclake.catalog import Catalog
 from civiclake.functions.temporal import utc_literal
 from civiclake.operators.normalize import accepted, classify, rejected
 from civiclake.plans.inbox import arrival_columns, deliver_uploads
-from civiclake.schemas import SILVER
+from civiclake.schemas import SILVER, SILVER_COLUMNS
 from civiclake.sources import filesystem
-from civiclake.sources.json_files import FILE_SCHEMA, LINES_SUFFIX, split_records
-from civiclake.sources.keyed import append_batch
+from civiclake.sources.batches import read_batches, write_batch
+from civiclake.sources.json_files import FILE_SCHEMA, LINES_SUFFIX, small_files_session, split_records
 from civiclake.sources.scratch import cached, scratch_folder
-from civiclake.sources.tables import read_catalog, read_table
-from civiclake.sources.versioned import VersionedTable
+from civiclake.sources.tables import micro_batch_bytes, read_catalog, read_uploads
 from civiclake.streaming.running import await_all, stream_writer
 
 FILE = ["upload_id", "filename", "run_date"]
@@ -26,10 +25,13 @@ LAYERS = {
     "audit": f"{FILE_COLUMNS}, read_rows bigint, rows_written bigint, bad_records bigint, ingested_at timestamp_ntz",
 }
 
+# By default a file stream silently skips a file that arrives with a modification time over a week old.
+ANY_FILE_AGE = "36500d"
 
-def open_layer(spark: SparkSession, root: str, layer: str) -> VersionedTable:
+
+def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
     """One of the ``LAYERS`` that ``start_file_ingest`` appends to."""
-    return VersionedTable(spark, f"{root}/{layer}", LAYERS[layer])
+    return read_batches(spark, f"{root}/{layer}", LAYERS[layer])
 
 
 def start_file_ingest(
@@ -37,33 +39,42 @@ def start_file_ingest(
 ) -> list[StreamingQuery]:
     """Split, normalize and audit each file that arrives in ``inbox``.
 
-    Every layer remembers the last micro-batch that it took, so a restart fills in exactly what a stop left out.
+    A restart writes the interrupted micro-batch to every layer again, in place of whatever it had left there.
     """
 
     def ingest(files: DataFrame, batch_id: int) -> None:
-        def append(layer: str, rows: DataFrame) -> None:
-            append_batch(open_layer(files.sparkSession, root, layer), rows, batch_id)
+        split = split_records(files, FILE, F.col("filename").endswith(LINES_SUFFIX), keep_empty=True)
+        # The shuffle spreads the records of a large file, and gathers those of many small ones into few files.
+        with cached(classify(split.repartition(*FILE, "record_no"), catalog, keep=split.columns)) as classified:
+            records = classified.where("record_no IS NOT NULL")
+            layers = {
+                "bronze": records.select(*FILE, "record_no", "doc"),
+                "silver": accepted(records).select(*FILE, "record_no", *SILVER_COLUMNS),
+                "quarantine": rejected(records).select(*FILE, "record_no", "reason", "doc"),
+                "audit": _audit(classified),
+            }
+            for layer, rows in layers.items():
+                write_batch(rows, f"{root}/{layer}", batch_id)
+
+    return [stream_writer(_arrivals(spark, inbox), root, "ingest", interval).foreachBatch(ingest).start()]
 
-        records = split_records(files, FILE, F.col("filename").endswith(LINES_SUFFIX))
-        with cached(classify(records, catalog, keep=records.columns)) as classified:
-            append("bronze", classified.select(*records.columns))
-            append("silver", accepted(classified).drop("doc"))
-            append("quarantine", rejected(classified).select(*FILE, "record_no", "reason", "doc"))
-            append("audit", _audit(files, classified))
 
+def _arrivals(spark: SparkSession, inbox: str) -> DataFrame:
+    """The stream of files, with the names that they were uploaded under."""
     filesystem.make_folder(spark, inbox)
-    arrivals = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).load(inbox, recursiveFileLookup=True)
-    named = arrivals.withColumns(arrival_columns(spark, inbox)).select(*FILE, "content")
-    return [stream_writer(named, root, "ingest", interval).foreachBatch(ingest).start()]
+    reader = small_files_session(spark).readStream.format("binaryFile").schema(FILE_SCHEMA)
+    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=micro_batch_bytes(spark))
+    files = reader.load(inbox, recursiveFileLookup=True)
+    return files.withColumns(arrival_columns(spark, inbox)).select(*FILE, "content")
 
 
-def _audit(files: DataFrame, classified: DataFrame) -> DataFrame:
+def _audit(classified: DataFrame) -> DataFrame:
     """One entry per file, even for a file without records."""
-    rows = files.select(*FILE).unionByName(classified.select(*FILE, "record_no", "reason"), allowMissingColumns=True)
-    return rows.groupBy(*FILE).agg(
-        F.count("record_no").alias("read_rows"),
-        (F.count("record_no") - F.count("reason")).alias("rows_written"),
-        F.count("reason").alias("bad_records"),
+    is_record = F.col("record_no").isNotNull()
+    return classified.groupBy(*FILE).agg(
+        F.count_if(is_record).alias("read_rows"),
+        F.count_if(is_record & F.isnull("reason")).alias("rows_written"),
+        F.count_if(is_record & F.isnotnull("reason")).alias("bad_records"),
         utc_literal().alias("ingested_at"),
     )
 
@@ -71,6 +82,6 @@ def _audit(files: DataFrame, classified: DataFrame) -> DataFrame:
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the uploads to an inbox, ingest it as a stream, and return the audit entries."""
     root = scratch_folder(spark, "stream-files")
-    deliver_uploads(read_table(spark, data_dir, "landing_files"), f"{root}/inbox")
+    deliver_uploads(read_uploads(spark, data_dir), f"{root}/inbox")
     await_all(start_file_ingest(spark, f"{root}/inbox", read_catalog(spark, data_dir), root))
-    return open_layer(spark, root, "audit").read().drop("run_date", "ingested_at")
+    return read_layer(spark, root, "audit").drop("run_date", "ingested_at")

@@ -25,7 +25,8 @@ def value_at(document, path):
         document = document.get(key) if isinstance(document, dict) else None
     if document is None or isinstance(document, dict | list):
         return None
-    return document if isinstance(document, str) else json.dumps(document)
+    # UTF-8 cannot hold half a surrogate pair, so such an escape is stored as a question mark.
+    return document.encode(errors="replace").decode() if isinstance(document, str) else json.dumps(document)
 
 
 def read_time(text, patterns):

@@ -113,7 +113,7 @@ def test_clearing_an_axis_clears_the_point_and_nothing_else(spark, tmp_path):
 
 def test_an_export_fills_an_existing_table_and_sets_long_rows_aside(spark, tmp_path):
     table = export.embedded_table(spark, "requests")
-    table.append(requests(spark, {"request_id": "earlier"}).selectExpr("*", "1 AS id"))
+    table.append(frame(spark, [{"request_id": "earlier", "id": 1}], f"{SILVER}, id int"))
     export.export_snapshot(requests(spark, {}, {"status": "s" * 51}), table, str(tmp_path), "monday")
     assert rows_of(table.read(spark).select("request_id", "id")) == [("earlier", 1), ("r", None)]
     assert VersionedTable(spark, str(tmp_path), SILVER).read().first().status == "s" * 51

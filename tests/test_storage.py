@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.text import folder_name
 from civiclake.session import object_store_settings
-from civiclake.sources import keyed
+from civiclake.sources import json_files, keyed
+from civiclake.sources.batches import read_batches, write_batch
 from civiclake.sources.json_files import read_records
 from civiclake.sources.partitioned import read_partitioned, replace_partitions
 from civiclake.sources.raw_files import original_name, stored_name
@@ -56,15 +57,37 @@ def test_files_are_split_into_numbered_records(spark, tmp_path):
     }
 
 
-def test_a_long_line_file_gives_the_same_records_when_read_in_pieces(spark, tmp_path):
+def test_large_files_give_the_same_records_when_spread_over_tasks(spark, tmp_path, monkeypatch):
     (tmp_path / "long+%41.jsonl").write_bytes("".join(f'{{"id":"é{n}"}}\r\n\n' for n in range(3000)).encode())
-    (tmp_path / "long.json").write_text(f"[{','.join(['{}'] * 3000)}]")
+    (tmp_path / "long+%41.json").write_text(f"[{','.join(['{}'] * 3000)}]")
     (tmp_path / "short.jsonl").write_text("{}")
     whole = rows_of(read_records(spark, [str(tmp_path)]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        assert rows_of(read_records(spark, [str(tmp_path)])) == whole
     assert len(whole) == 6001
 
+    monkeypatch.setattr(json_files, "MAX_SMALL_BYTES", 4096)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.enabled": "false"}):
+        spread = read_records(spark, [str(tmp_path)])
+        assert rows_of(spread) == whole
+        assert spread.groupBy("path", F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
+
+
+def test_many_small_files_share_few_tasks_and_leave_the_session_as_it_was(spark, tmp_path):
+    for number in range(2000):
+        (tmp_path / f"{number}.json").write_text("[{}]")
+    before = spark.conf.getAll
+    records = read_records(spark, [str(tmp_path)])
+    assert records.count() == 2000
+    assert records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.getAll == before
+
+
+def test_a_micro_batch_is_stored_once_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
+    for batch_id in (0, 1, 1):
+        write_batch(spark.range(batch_id, batch_id + 1), str(tmp_path), batch_id)
+    assert rows_of(read_batches(spark, str(tmp_path), "id bigint")) == [(0,), (1,)]
+    with pytest.raises(RuntimeError, match="is past batch 0"):
+        write_batch(spark.range(1), str(tmp_path), 0)
+
 
 def test_a_stopped_write_leaves_a_versioned_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")

@@ -15,7 +15,6 @@ from civiclake.plans.silver import read_quarantine, read_silver
 from civiclake.schemas import INPUT_TABLES, SERVED, SILVER
 from civiclake.sources.partitioned import read_partitioned
 from civiclake.sources.tables import read_table, stream_table
-from civiclake.sources.versioned import Journal
 from civiclake.streaming import bursts, documents, ingest, served, sql
 from civiclake.streaming.running import await_all
 from tests.helpers import arrow_table, assert_matches_sql, failing, rows_of
@@ -93,12 +92,12 @@ def test_a_late_report_joins_two_bursts(spark, tmp_path):
 def test_files_are_ingested_once_across_a_stop_between_layers(spark, awkward_dir, tmp_path):
     uploads, inbox, root = read_table(spark, awkward_dir, "landing_files"), str(tmp_path / "in"), str(tmp_path / "out")
     deliver_uploads(uploads.where("upload_id > 30"), inbox)
-    with failing(Journal, "update", on_calls=[3]), pytest.raises(StreamingQueryException):
+    with failing(ingest, "write_batch", on_calls=[3]), pytest.raises(StreamingQueryException):
         await_all(ingest.start_file_ingest(spark, inbox, DEFAULT_CATALOG, root))
     deliver_uploads(uploads.where("upload_id <= 30"), inbox)
     await_all(ingest.start_file_ingest(spark, inbox, DEFAULT_CATALOG, root))
 
-    layers = {layer: ingest.open_layer(spark, root, layer).read() for layer in ingest.LAYERS}
+    layers = {layer: ingest.read_layer(spark, root, layer) for layer in ingest.LAYERS}
     assert_matches_sql(layers["audit"].drop("run_date", "ingested_at"), awkward_dir, sql.STREAM_FILE_INGEST)
     totals = layers["audit"].groupBy().sum("read_rows", "rows_written", "bad_records").first()
     assert tuple(totals) == tuple(layers[layer].count() for layer in ("bronze", "silver", "quarantine"))
