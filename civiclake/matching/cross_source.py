@@ -1,90 +1,108 @@
-"""Linking the records of one request that came through different systems, without ids or coordinates."""
+"""Linking the records of one request that came through different systems under different ids.
+
+A link is judged by place names, times and wording alone, so it needs no coordinates. How much each of
+these says is learned from the links whose two records happen to have coordinates as well: those show
+whether it really was the same spot.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.catalog import Catalog
 from civiclake.functions.documents import DESCRIPTION
+from civiclake.functions.geo import distance_m
 from civiclake.functions.temporal import MICROS_PER_MINUTE, to_micros
 from civiclake.functions.text import folded, unaccented, words
+from civiclake.matching.incidents import MAX_HOURS, MAX_METRES
 from civiclake.matching.labels import harmonize_labels
+from civiclake.models.logistic import with_probability
 from civiclake.models.naive_bayes import feature_set
 from civiclake.operators.normalize import request_columns, source_system
 from civiclake.operators.paths import select_from_objects, value_at
 from civiclake.operators.skew import lookup_join
-from civiclake.sources.scratch import pin, pin_and_measure
+from civiclake.sources.scratch import pin
 from civiclake.sources.tables import read_bronze, read_catalog
 
-MAX_GAP_MINUTES = 48 * 60
-
-# What is assumed before looking: this share of reports repeats an earlier one, after about this long.
-REPEAT_SHARE = 0.15
-MEAN_GAP_HOURS = 12.0
+MINUTES_PER_DAY = 24 * 60
+MAX_GAP_MINUTES = MAX_HOURS * 60
 
-# Shared words multiply the odds by exp(WORDING_WEIGHT * (similarity - CHANCE_SIMILARITY)).
-WORDING_WEIGHT = 3.0
-CHANCE_SIMILARITY = 0.05
+# The values at which each piece of evidence enters its next band.
+BUSYNESS_BANDS = (4, 8, 16, 32, 64, 128, 256, 1024, 4096)
+GAP_HOUR_BANDS = (1, 6, 12, 24)
+DELAY_DAY_BANDS = (2, 3, 8)
+SIMILARITY_BANDS = (0.25, 0.5, 0.75)
 
 MOMENT = ["topic", "minute", "system"]
+REPORT_DETAILS = ["record_id", "batch_date", "delay_days", "has_neighborhood", "wording", "latitude", "longitude"]
 
 
 def link_across_systems(documents: DataFrame, catalog: Catalog, min_probability: float = 0.25) -> DataFrame:
     """Link each report to the last one before it that another system sent for the same service and place.
 
-    A link's ``match_probability`` weighs its time gap against how often that service is reported at that
-    place anyway, and then the wording. Only links of at least ``min_probability`` are returned.
+    ``match_probability`` is the chance that both are about the same spot. Only links of at least
+    ``min_probability`` are returned.
     """
-    values = {
-        **request_columns(documents.sparkSession, catalog),
-        "system": source_system(catalog),
-        "wording": feature_set(words(value_at(DESCRIPTION))),
-    }
-    parsed = select_from_objects(documents, [*catalog.mapped_paths, DESCRIPTION], ["record_id", "batch_date"], values)
-    requests, span = pin_and_measure(
-        parsed.dropna(subset=["request_id", "category", "request_timestamp"]),
-        days=F.datediff(F.max("batch_date"), F.min("batch_date")) + 1,
-    )
-    reports = pin(_reports_by_topic(requests))
-    links = lookup_join(reports, _last_from_another_system(reports), MOMENT, ["request_id"])
-
-    hours = (F.col("minute") - F.col("partner.minute")) / 60
-    similarity = _jaccard("wording", "partner.wording")
-    chance_per_hour = (F.col("topic_reports") - 1) / (24 * (span["days"] or 1))
-    repeat_per_hour = REPEAT_SHARE * F.exp(-hours / MEAN_GAP_HOURS) / MEAN_GAP_HOURS
-    evidence = repeat_per_hour * F.coalesce(F.exp(WORDING_WEIGHT * (similarity - CHANCE_SIMILARITY)), F.lit(1.0))
-    return (
-        links.where("request_id != partner.request_id")
+    reports = pin(_reports_by_topic(pin(_parse(documents, catalog))))
+    metres = distance_m(F.col("latitude"), F.col("longitude"), F.col("partner.latitude"), F.col("partner.longitude"))
+    evidence = _evidence()
+    links = pin(
+        lookup_join(reports, _last_from_another_system(reports), MOMENT, ["request_id"])
+        .where("request_id != partner.request_id")
+        .withColumn("hours_apart", (F.col("minute") - F.col("partner.minute")) / 60)
+        .withColumn("wording_similarity", _jaccard("wording", "partner.wording"))
         .select(
             "record_id",
             "request_id",
             F.col("partner.record_id").alias("matched_record_id"),
             F.col("partner.request_id").alias("matched_request_id"),
-            hours.alias("hours_apart"),
-            similarity.alias("wording_similarity"),
-            (evidence / (evidence + chance_per_hour)).alias("match_probability"),
+            "hours_apart",
+            "wording_similarity",
+            (metres <= MAX_METRES).alias("is_same_spot"),
+            *(trait.alias(name) for name, trait in evidence.items()),
         )
-        .where(F.col("match_probability") >= min_probability)
+    )
+    # Without any coordinates to learn from, shared words speak for a link and a busy place against it.
+    prior_log_odds = (F.col("likeness") - F.col("busyness")) / 2
+    return (
+        with_probability(links, list(evidence), "is_same_spot", prior_log_odds)
+        .where(F.col("probability") >= min_probability)
+        .withColumnRenamed("probability", "match_probability")
+        .drop("is_same_spot", *evidence)
     )
 
 
-def _jaccard(a: str, b: str) -> Column:
-    return F.try_divide(F.array_size(F.array_intersect(a, b)), F.array_size(F.array_union(a, b)))
+def _parse(documents: DataFrame, catalog: Catalog) -> DataFrame:
+    """The silver rows that have a service, a commune and a time, with their source system and wording."""
+    values = {
+        **request_columns(documents.sparkSession, catalog),
+        "system": source_system(catalog),
+        "wording": feature_set(words(value_at(DESCRIPTION))),
+    }
+    parsed = select_from_objects(documents, [*catalog.mapped_paths, DESCRIPTION], ["record_id", "batch_date"], values)
+    return parsed.dropna(subset=["request_id", "category", "request_timestamp"]).where("trim(commune) != ''")
 
 
 def _reports_by_topic(requests: DataFrame) -> DataFrame:
     """One row per report, however often it was sent, under a ``topic``: its service and place in any spelling."""
     spelling = ["category", "commune", "neighborhood"]
     services = harmonize_labels(requests, ("category",)).selectExpr("label AS category", "harmonized_label")
-    spellings = requests.where("trim(commune) != ''").select(*spelling).distinct()
-    place = (F.coalesce(folded(unaccented(name)), F.lit("")) for name in spelling[1:])
-    topics = lookup_join(spellings, services, ["category"], spelling[1:]).select(
+    place = (F.coalesce(folded(unaccented(name)), F.lit("")) for name in ("commune", "neighborhood"))
+    topics = lookup_join(requests.select(*spelling).distinct(), services, ["category"], spelling).select(
         *spelling, F.xxhash64("harmonized_label", *place).alias("topic")
     )
-    minute = F.floor(to_micros("request_timestamp") / MICROS_PER_MINUTE).alias("minute")
+    derived = {
+        "minute": F.floor(to_micros("request_timestamp") / MICROS_PER_MINUTE),
+        "delay_days": F.datediff("batch_date", F.to_date("request_timestamp")),
+        "has_neighborhood": F.expr("(trim(neighborhood) != '') IS TRUE"),
+    }
     return (
         lookup_join(requests, topics, spelling, ["record_id"])
-        .groupBy("topic", minute, "system", "request_id")
-        .agg(F.min("record_id").alias("record_id"), F.min_by("wording", "record_id").alias("wording"))
+        .withColumns(derived)
+        .groupBy(*MOMENT, "request_id")
+        .agg(F.min_by(F.struct(*REPORT_DETAILS), "record_id").alias("first_copy"))
+        .select(*MOMENT, "request_id", "first_copy.*")
     )
 
 
@@ -94,22 +112,48 @@ def _last_from_another_system(reports: DataFrame) -> DataFrame:
     Reports are reduced to one per minute and system, and each is shown to its own period and the next.
     A window therefore holds a few thousand rows per system at most, however busy the topic.
     """
-    report = F.struct("record_id", "request_id", "minute", "wording")
+    report = F.struct("request_id", "minute", *REPORT_DETAILS)
     moments = reports.groupBy(*MOMENT).agg(F.min_by(report, "record_id").alias("report"))
-    own_period = f"floor(minute / {MAX_GAP_MINUTES})"
+    own_period = F.floor(F.col("minute") / MAX_GAP_MINUTES)
     in_time = Window.partitionBy("topic", "period").orderBy("minute", "report.record_id")
     handover = F.when(F.lag("system").over(in_time) != F.col("system"), F.lag("report").over(in_time))
     partners = (
-        moments.selectExpr("*", f"explode(array({own_period}, {own_period} + 1)) AS period")
+        moments.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
         .withColumn("handover", handover)
         .withColumn("partner", F.last("handover", ignorenulls=True).over(in_time))
-        .where(f"period = {own_period} AND minute - partner.minute <= {MAX_GAP_MINUTES}")
+        .where((F.col("period") == own_period) & (F.col("minute") - F.col("partner.minute") <= MAX_GAP_MINUTES))
         .select(*MOMENT, "partner")
     )
     sizes = reports.groupBy("topic").agg(F.count("*").alias("topic_reports"))
     return lookup_join(partners, sizes, ["topic"], ["minute"])
 
 
+def _evidence() -> dict[str, Column]:
+    """What speaks for or against a link, each in a few bands.
+
+    Two reports that were both held up and then came in one delivery are seldom together by chance. The gap
+    says less if a system sends only the date.
+    """
+    is_date_only = (F.pmod(minute, F.lit(MINUTES_PER_DAY)) == 0 for minute in ("minute", "partner.minute"))
+    delays = (_band(days, DELAY_DAY_BANDS) for days in ("delay_days", "partner.delay_days"))
+    return {
+        "busyness": _band("topic_reports", BUSYNESS_BANDS),
+        "has_neighborhood": F.col("has_neighborhood"),
+        "gap": F.concat_ws(" ", _band("hours_apart", GAP_HOUR_BANDS), *is_date_only),
+        "delivery": F.concat_ws(" ", F.col("batch_date") == F.col("partner.batch_date"), *delays),
+        "likeness": _band("wording_similarity", SIMILARITY_BANDS),
+    }
+
+
+def _band(column: str, borders: Sequence[float]) -> Column:
+    """How many of the borders a value has reached; 0 for null."""
+    return sum(F.when(F.col(column) >= border, 1).otherwise(0) for border in borders)
+
+
+def _jaccard(a: str, b: str) -> Column:
+    return F.try_divide(F.array_size(F.array_intersect(a, b)), F.array_size(F.array_union(a, b)))
+
+
 def cross_source_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw documents that likely repeat a request already sent through another system."""
     return link_across_systems(read_bronze(spark, data_dir), read_catalog(spark, data_dir))

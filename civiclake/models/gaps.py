@@ -45,7 +45,8 @@ def classify_descriptions(documents: DataFrame, catalog: Catalog) -> DataFrame:
             naive_bayes.feature_set(words("description")).alias("features"),
         )
     )
-    model = naive_bayes.fit(described.where("split = 'train'").selectExpr("features", "category AS label"))
+    examples = described.where("split = 'train'").selectExpr("features", "category AS label")
+    model = naive_bayes.fit(examples, discount_vague=True)
     return naive_bayes.predict(described, model, ["record_id"]).selectExpr(
         "record_id", "split", "category", "predicted AS predicted_category", "confidence"
     )

@@ -6,12 +6,14 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.catalog import DEFAULT_CATALOG
 from civiclake.matching import cross_source, incidents, labels, names, sql
 from civiclake.operators import components, skew
 from civiclake.operators.sql import normalized
 from civiclake.schemas import BRONZE, SILVER
+from civiclake.sources.tables import read_table
 from tests.helpers import assert_matches_sql, frame, rows_of, run_sql, write_tables
 
 METRE = 1 / 111_195
@@ -119,11 +121,16 @@ def test_a_report_is_linked_to_the_last_one_from_another_system(spark):
 def test_links_are_borne_out_by_the_coordinates_that_they_do_not_compare(spark, large_dir):
     located = f"WITH {normalized()} SELECT record_id, latitude, longitude FROM silver WHERE latitude + longitude > 0"
     position = {record_id: at for record_id, *at in rows_of(run_sql(large_dir, located))}
-    checked = [
-        (link.match_probability, math.dist(position[link.record_id], position[link.matched_record_id]) < 100 * METRE)
-        for link in cross_source.cross_source_matching(spark, large_dir).collect()
-        if link.record_id in position and link.matched_record_id in position
-    ]
+    documents, checked = read_table(spark, large_dir, "bronze_documents"), []
+    for half in (0, 1):
+        # The links of one half of the month are checked while the model learns from the other half.
+        is_hidden = (F.dayofmonth("batch_date") > 14).cast("int") == half
+        hidden = {record_id for (record_id,) in rows_of(documents.where(is_hidden).select("record_id"))} & set(position)
+        blinded = F.when(is_hidden, F.replace("doc", F.lit('"geo"'), F.lit('"hidden"'))).otherwise(F.col("doc"))
+        links = cross_source.link_across_systems(documents.withColumn("doc", blinded), DEFAULT_CATALOG)
+        for record_id, _, matched_id, *_, probability in rows_of(links):
+            if record_id in hidden and matched_id in hidden:
+                checked.append((probability, math.dist(position[record_id], position[matched_id]) < 100 * METRE))
     likely = [is_close for probability, is_close in checked if probability >= 0.5]
     assert len(likely) >= 100 and sum(likely) / len(likely) >= 0.7
     assert sum(is_close for _, is_close in checked) / len(checked) >= 0.5
