@@ -16,8 +16,7 @@ from civiclake.schemas import BRONZE, COORDINATE_UPDATES, SILVER
 from civiclake.session import build_session
 from civiclake.sources.database import DatabaseTable
 from civiclake.sources.tables import CURRENT, read_catalog, read_catalog_file
-from civiclake.streaming.ingest import start_file_ingest
-from civiclake.streaming.running import await_all
+from civiclake.streaming.ingest import watch_inbox
 
 log = logging.getLogger(__name__)
 
@@ -147,7 +146,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest each file that arrives in a folder exactly once."""
-    await_all(start_file_ingest(spark, options.inbox, _catalog(spark, options), options.root, options.interval))
+    watch_inbox(spark, options.inbox, _catalog(spark, options), options.root, options.interval)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

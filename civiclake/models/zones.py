@@ -1,9 +1,10 @@
 """Compact zones for maintenance crews: k-means within every commune at once.
 
 Running Lloyd's algorithm over the full data would take dozens of passes, and running it per commune
-in one task would fail on a large one. Each commune is therefore first solved on a summary of bounded
-size. That is final for a commune whose positions all fit; a larger one is then polished by
-distributed passes, usually one or two.
+in one task would fail on a large one. Each pass therefore reduces a commune to a summary of bounded
+size, on which one task runs all the steps it likes. A small commune's summary is its positions, so
+it is done in one pass. A large one's is the means of grid cells, split along the present zone borders,
+and it is done when a pass finds its centres in place, usually the second or third.
 """
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.latest import located_requests
 from civiclake.operators.skew import lookup_join
-from civiclake.session import shuffle_partitions
+from civiclake.session import ship_by_value, shuffle_partitions
 from civiclake.sources.scratch import pin, pin_and_measure
 from civiclake.sources.tables import read_table
 
@@ -23,8 +24,8 @@ N_STARTS = 3
 
 MAX_EXACT_POSITIONS = 10_000
 
-# A larger commune is summarized on a grid that is finest around one of its own positions and coarsens
-# geometrically with distance. These settings give at most 336 cells per axis for the whole globe.
+# The grid of a larger commune is finest around one of its own positions and coarsens geometrically
+# with distance. These settings give at most 336 cells per axis for the whole globe.
 FINE_RADIUS_DEGREES = 0.01
 CELLS_PER_STEP = 16
 
@@ -32,6 +33,7 @@ CELLS_PER_STEP = 16
 UNIT_DEGREES = 1e-5
 
 AXES = ("latitude", "longitude")
+ZONING = "commune string, origin array<double>, centres array<array<double>>, is_settled boolean"
 
 
 def assign_zones(served: DataFrame, n_zones: int = N_ZONES) -> DataFrame:
@@ -40,118 +42,126 @@ def assign_zones(served: DataFrame, n_zones: int = N_ZONES) -> DataFrame:
     A commune gets ``n_zones`` non-empty zones, or one per position if it has fewer. Every request is in
     the zone of a nearest centre, and every centre is within ``TOLERANCE_DEGREES`` of its zone's mean.
     """
+    ship_by_value(__name__)
     requests = pin(located_requests(served, "commune").where("commune != ''"))
-    positions = requests.groupBy("commune", *AXES).agg(F.count("*").alias("weight"))
-    centres, progress = _pin_centres(_solve_summaries(_summarize(positions), n_zones))
-    while progress["n_unsettled"]:
-        centres, progress = _pin_centres(centres.where("is_settled").union(_polish(positions, centres, n_zones)))
+    origin = F.when(F.count("*") > MAX_EXACT_POSITIONS, F.min_by(F.array(*AXES), F.xxhash64(*AXES)))
+    unsettled = requests.groupBy("commune").agg(origin.alias("origin"))
+    unsettled = unsettled.withColumn("centres", F.array().cast("array<array<double>>"))
+
+    settled = None
+    while True:
+        summaries = _summarize(requests, unsettled).repartition(shuffle_partitions(served.sparkSession), "commune")
+        improved = summaries.groupBy("commune").applyInArrow(lambda summary: _improve(summary, n_zones), ZONING)
+        zonings, progress = pin_and_measure(improved, n_unsettled=F.count_if(~F.col("is_settled")))
+        settled = zonings.where("is_settled") if settled is None else settled.union(zonings.where("is_settled"))
+        unsettled = zonings.where("NOT is_settled")
+        if not progress["n_unsettled"]:
+            break
+
+    centre = F.col("centres")[F.col("zone")]
     return (
-        lookup_join(requests, centres, ["commune"], ["request_id"])
+        lookup_join(requests, settled.select("commune", "centres"), ["commune"], ["request_id"])
         .withColumn("zone", _nearest_centre()["zone"])
-        .selectExpr(
+        .select(
             "request_id",
             "commune",
             *AXES,
-            "zone + 1 AS zone_no",
-            "centres[zone][0] AS centre_latitude",
-            "centres[zone][1] AS centre_longitude",
+            (F.col("zone") + 1).alias("zone_no"),
+            centre[0].alias("centre_latitude"),
+            centre[1].alias("centre_longitude"),
         )
     )
 
 
-def _pin_centres(centres: DataFrame) -> tuple[DataFrame, dict]:
-    return pin_and_measure(centres, n_unsettled=F.count_if(~F.col("is_settled")))
-
-
-def _mean(axis: str) -> Column:
-    return F.expr(f"sum(bigint(rint({axis} / {UNIT_DEGREES}D)) * weight) / sum(weight) * {UNIT_DEGREES}D")
-
-
 def _nearest_centre() -> Column:
-    squared = "(latitude - c[0]) * (latitude - c[0]) + (longitude - c[1]) * (longitude - c[1])"
-    return F.expr(f"array_min(transform(centres, (c, zone) -> named_struct('squared', {squared}, 'zone', zone)))")
+    """The ``zone`` of a row's nearest centre, and the ``squared`` distance to it; null without centres."""
 
+    def candidate(centre: Column, zone: Column) -> Column:
+        north, east = F.col("latitude") - centre[0], F.col("longitude") - centre[1]
+        return F.struct((north * north + east * east).alias("squared"), zone.alias("zone"))
 
-def _summarize(positions: DataFrame) -> DataFrame:
-    """A bounded number of weighted points per commune: its positions if they are few, else grid-cell means."""
-    communes = positions.groupBy("commune").agg(
-        (F.count("*") <= MAX_EXACT_POSITIONS).alias("is_exact"),
-        *(F.min_by(axis, F.xxhash64(*AXES)).alias(f"origin_{axis}") for axis in AXES),
-    )
+    return F.array_min(F.transform("centres", candidate))
 
-    def cell(axis: str) -> Column:
-        offset = f"({axis} - origin_{axis})"
-        number = f"floor(sign({offset}) * {CELLS_PER_STEP} * log1p(abs({offset}) / {FINE_RADIUS_DEGREES}D))"
-        return F.expr(f"if(is_exact, {axis}, {number}) AS cell_{axis}")
 
-    points = (F.when(F.col("is_exact"), F.col(f"cell_{axis}")).otherwise(_mean(axis)).alias(axis) for axis in AXES)
+def _summarize(requests: DataFrame, zonings: DataFrame) -> DataFrame:
+    """A bounded number of weighted points per commune, each with its ``zone`` and its ``worst`` served position."""
+    is_exact = F.isnull("origin")
+    cells, points = [], []
+    for index, axis in enumerate(AXES):
+        offset = F.col(axis) - F.col("origin")[index]
+        cell_no = F.floor(F.sign(offset) * CELLS_PER_STEP * F.log1p(F.abs(offset) / FINE_RADIUS_DEGREES))
+        mean = F.sum(F.rint(F.col(axis) / UNIT_DEGREES).cast("bigint")) / F.count("*") * UNIT_DEGREES
+        cells.append(F.when(is_exact, F.col(axis)).otherwise(cell_no).alias(f"cell_{axis}"))
+        points.append(F.when(is_exact, F.col(f"cell_{axis}")).otherwise(mean).alias(axis))
     return (
-        lookup_join(positions, communes, ["commune"], AXES)
-        .groupBy("commune", "is_exact", *map(cell, AXES))
-        .agg(*points, F.sum("weight").alias("weight"))
+        lookup_join(requests, zonings, ["commune"], ["request_id"])
+        .withColumn("nearest", _nearest_centre())
+        .groupBy("commune", "origin", "centres", "nearest.zone", *cells)
+        .agg(*points, F.count("*").alias("weight"), F.max(F.array("nearest.squared", *AXES)).alias("worst"))
     )
 
 
-def _solve_summaries(summaries: DataFrame, n_zones: int) -> DataFrame:
-    """Each commune's ``centres``, by weighted k-means++ and Lloyd's algorithm on its summary."""
-
-    def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
-
-    def k_means(points: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> tuple[float, list]:
-        centres, seen = points[[random.integers(len(points))]], set()
-        while True:
-            distances = squared_distances(points, centres)
-            costs = weights * distances.min(axis=1)
-            if len(centres) < n_zones and costs.any():
-                centres = np.vstack([centres, points[random.choice(len(points), p=costs / costs.sum())]])
-            elif centres.tobytes() in seen:
-                return costs.sum(), centres.tolist()
-            else:
-                seen.add(centres.tobytes())
-                _, first, zones = np.unique(distances.argmin(axis=1), return_index=True, return_inverse=True)
-                offsets = (points - points[first][zones]) * (weights / np.bincount(zones, weights)[zones])[:, None]
-                means = points[first] + np.column_stack([np.bincount(zones, offset) for offset in offsets.T])
-                centres = means[np.lexsort(means.T[::-1])]
-
-    def solve(summary: pa.Table) -> pa.Table:
-        summary = summary.sort_by([(column, "ascending") for column in (*AXES, "weight")])
-        points = np.column_stack([summary[axis].to_numpy() for axis in AXES])
-        random = np.random.default_rng(0)
-        _, centres = min(k_means(points, summary["weight"].to_numpy(), random) for _ in range(N_STARTS))
-        return pa.table({"commune": summary["commune"][:1], "centres": [centres], "is_settled": summary["is_exact"][:1]})
-
-    spread = summaries.repartition(shuffle_partitions(summaries.sparkSession), "commune").groupBy("commune")
-    return spread.applyInArrow(solve, "commune string, centres array<array<double>>, is_settled boolean")
-
-
-def _polish(positions: DataFrame, centres: DataFrame, n_zones: int) -> DataFrame:
-    """One step of Lloyd's algorithm over all positions of the unsettled communes.
-
-    A centre moves only if it is too far from its zone's mean, and an empty zone starts afresh at the
-    position that is worst served. Either lowers the total squared distance, so the steps come to an end.
-    """
-    placed = lookup_join(positions, centres.where("NOT is_settled"), ["commune"], AXES)
-    zones = (
-        placed.withColumn("nearest", _nearest_centre())
-        .groupBy("commune", "nearest.zone", F.expr("centres[nearest.zone] AS centre"))
-        .agg(
-            F.array(*map(_mean, AXES)).alias("mean"),
-            F.max(F.struct("nearest.squared", F.array(*AXES).alias("position"))).alias("worst"),
-        )
-        .withColumn("stays", F.expr(f"hypot(centre[0] - mean[0], centre[1] - mean[1]) <= {TOLERANCE_DEGREES}D"))
-    )
-    communes = zones.groupBy("commune").agg(
-        F.expr("sort_array(collect_list(struct(zone, if(stays, centre, mean) AS centre))).centre AS centres"),
-        F.bool_and("stays").alias("stays"),
-        F.max("worst").alias("worst"),
-    )
-    is_short = f"size(centres) < {n_zones} AND worst.squared > 0"
-    return communes.selectExpr(
-        "commune",
-        f"if({is_short}, array_append(centres, worst.position), centres) AS centres",
-        f"stays AND NOT ({is_short}) AS is_settled",
-    )
+def _improve(summary: pa.Table, n_zones: int) -> pa.Table:
+    """One commune's next zoning. Each lowers the total squared distance, so the passes come to an end."""
+    summary = summary.sort_by([(column, "ascending") for column in (*AXES, "weight", "zone")])
+    zoning = summary.select(["commune", "origin", "centres"]).slice(0, 1).to_pylist()[0]
+    points = np.column_stack([summary[axis].to_numpy() for axis in AXES])
+    weights = summary["weight"].to_numpy()
+
+    if not zoning["centres"]:
+        centres, is_settled = _k_means(points, weights, n_zones), zoning["origin"] is None
+    else:
+        zones = summary["zone"].to_numpy()
+        centres, means = np.array(zoning["centres"])[np.unique(zones)], _zone_means(points, weights, zones)
+        worst_squared, *worst_position = max(summary["worst"].to_pylist())
+        is_settled = False
+        if len(centres) < n_zones and worst_squared > 0:
+            centres = np.vstack([centres, worst_position])
+        elif np.linalg.norm(centres - means, axis=1).max() > TOLERANCE_DEGREES:
+            centres = _lloyd(points, weights, means)
+        else:
+            is_settled = True
+    types = [pa.string(), pa.list_(pa.float64()), pa.list_(pa.list_(pa.float64())), pa.bool_()]
+    zoning |= {"centres": centres.tolist(), "is_settled": is_settled}
+    return pa.Table.from_pylist([zoning], pa.schema(zip(zoning, types)))
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
+
+
+def _zone_means(points: np.ndarray, weights: np.ndarray, zones: np.ndarray) -> np.ndarray:
+    """The mean of each non-empty zone. It is taken from one of the zone's points, so a lone point stays exact."""
+    _, first, zones = np.unique(zones, return_index=True, return_inverse=True)
+    offsets = (points - points[first][zones]) * (weights / np.bincount(zones, weights)[zones])[:, None]
+    return points[first] + np.column_stack([np.bincount(zones, offset) for offset in offsets.T])
+
+
+def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to their zones' means until they come to rest. A centre whose zone empties is dropped."""
+    seen = set()
+    while centres.tobytes() not in seen:
+        seen.add(centres.tobytes())
+        centres = _zone_means(points, weights, _squared_distances(points, centres).argmin(axis=1))
+    return centres
+
+
+def _k_means(points: np.ndarray, weights: np.ndarray, n_zones: int) -> np.ndarray:
+    """The best of ``N_STARTS`` runs of k-means++. The seed is fixed, so reruns agree."""
+    random = np.random.default_rng(0)
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * _squared_distances(points, centres).min(axis=1)
+
+    def one_run() -> np.ndarray:
+        centres = points[[random.integers(len(points))]]
+        while len(centres) < n_zones and (cost := costs(centres)).any():
+            centres = np.vstack([centres, points[random.choice(len(points), p=cost / cost.sum())]])
+            if len(centres) == n_zones:
+                centres = _lloyd(points, weights, centres)
+        return _lloyd(points, weights, centres)
+
+    return min((one_run() for _ in range(N_STARTS)), key=lambda centres: costs(centres).sum())
 
 
 def crew_zones(spark: SparkSession, data_dir: str) -> DataFrame:

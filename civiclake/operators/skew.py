@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.operators.frequent import frequent_values
 from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import pin_and_measure
 
@@ -19,18 +20,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: float | None = Non
     """A test for the keys with too many rows for one task, or ``None`` if there are none.
 
     By default a key is hot when it alone is half the fair load of a task. One pass fills a
-    frequent-items sketch of fixed size, and at most ``MAX_HOT_KEYS`` key hashes come back. The test
+    frequent-items sketch of fixed size, and about ``MAX_HOT_KEYS`` hashes come back at most. The test
     only steers how work is spread, so the sketch's small error never changes a result.
     """
     share = max(min_share or 0.5 / shuffle_partitions(rows.sparkSession), 1 / MAX_HOT_KEYS)
     key_hash = F.xxhash64(*keys)
-    sketch = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    found = (
-        rows.select(key_hash.alias("key_hash"))
-        .agg(sketch.alias("top"), F.count("*").alias("n"))
-        .selectExpr(f"filter(top, key -> key.count >= greatest(n * {share}D, {MIN_HOT_ROWS})).item")
-    )
-    hashes = found.first()[0]
+    frequent = frequent_values(rows, key_hash, share).where(F.col("approx_rows") >= MIN_HOT_ROWS)
+    hashes = [row.value for row in frequent.collect()]
     return key_hash.isin(hashes) if hashes else None
 
 

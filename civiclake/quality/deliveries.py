@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.catalog import Catalog
 from civiclake.functions.text import file_stem
+from civiclake.operators.frequent import frequent_values
 from civiclake.operators.normalize import MALFORMED_JSON, MISSING_ID, classify, normalize
 from civiclake.sources.tables import read_bronze, read_catalog, read_table
 
@@ -52,18 +53,8 @@ def band_delays(documents: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def find_overused_ids(silver: DataFrame, min_share: float = OVERUSED_SHARE) -> DataFrame:
-    """The ids that hold about ``min_share`` of the rows or more, in one pass and without a shuffle of ids.
-
-    A frequent-items sketch of fixed size does the counting. It is sized so that an estimate is off by
-    less than a fifth of ``min_share`` of the rows.
-    """
-    n_reported = int(1 / min_share) + 1
-    sketch = F.expr(f"approx_top_k(request_id, {2 * n_reported}, {15 * n_reported})")
-    return (
-        silver.agg(sketch.alias("top"), F.count("*").alias("total_rows"))
-        .selectExpr("inline(top) AS (request_id, approx_rows)", "total_rows")
-        .where(F.col("approx_rows") >= min_share * F.col("total_rows"))
-    )
+    """The ids that hold about ``min_share`` of the rows or more, which no real request would."""
+    return frequent_values(silver, F.col("request_id"), min_share).withColumnRenamed("value", "request_id")
 
 
 def summarize_loads(log_entries: DataFrame) -> DataFrame:

@@ -75,14 +75,20 @@ def _bounding_box(latitude: float, longitude: float, metres: float) -> Box:
     return Box(-180.0, south, 180.0, north)
 
 
+def _store_sorted(rows: DataFrame, path: str, folders: Sequence[str], order: Sequence[Column | str]) -> None:
+    """Write rows so that each file covers its own range of ``order``. The id splits a value that many rows share."""
+    laid_out = rows.repartitionByRange(*folders, *order, "id").sortWithinPartitions(*folders, *order)
+    replace_table(laid_out, path, folders)
+
+
 def _month(time: Column) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
 def store_by_time(served: DataFrame, path: str) -> None:
-    """Write a copy with one folder per month, sorted by request time. Spark splits a heavy month over many tasks."""
-    months = served.withColumn("month", _month(F.col("request_timestamp"))).hint("rebalance", "month")
-    replace_table(months.sortWithinPartitions("month", "request_timestamp"), path, ["month"])
+    """Write a copy with one folder per month, sorted by request time."""
+    months = served.withColumn("month", _month(F.col("request_timestamp")))
+    _store_sorted(months, path, ["month"], ["request_timestamp"])
 
 
 def read_period(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
@@ -101,8 +107,7 @@ def store_by_place(served: DataFrame, path: str) -> None:
     """Write a copy with one folder per square degree, sorted into thin strips from west to east."""
     tiles = served.withColumns({"tile_y": _tile(F.col("latitude")), "tile_x": _tile(F.col("longitude"))})
     strip = F.rint(F.col("latitude") * STRIPS_PER_DEGREE)
-    laid_out = tiles.hint("rebalance", "tile_y", "tile_x").sortWithinPartitions("tile_y", "tile_x", strip, "longitude")
-    replace_table(laid_out, path, ["tile_y", "tile_x"])
+    _store_sorted(tiles, path, ["tile_y", "tile_x"], [strip, "longitude"])
 
 
 def read_box(spark: SparkSession, path: str, box: Box) -> DataFrame:

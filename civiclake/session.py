@@ -1,21 +1,30 @@
 """A Spark session with the settings that suit these jobs. The jobs also run on any other session."""
 
 import os
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Source systems send many small files. By default Spark counts 4 MB for opening one, which makes a task of
+# every 32 files however small they are, and it lists the files of a micro-batch with one task for each.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams that remember every request need their state off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a larger method, so Spark should split a stage that would need one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job that runs several steps would otherwise push its own generated code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,15 +51,33 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("civiclake").config(map=merged).getOrCreate()
 
 
-def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
-    """A session like ``spark`` but for the given SQL settings, which thus stay out of the caller's session."""
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for the given SQL settings. A scan keeps the settings of the session that made it."""
     derived = spark.newSession()
     inherited = spark.conf.getAll.items() - derived.conf.getAll.items()
     for name, value in (*inherited, *settings.items()):
-        derived.conf.set(name, str(value))
+        derived.conf.set(name, value)
     return derived
 
 
+@contextmanager
+def assumed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the SQL settings that the session's owner has not chosen."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so that executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

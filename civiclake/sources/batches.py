@@ -6,15 +6,17 @@ from civiclake.sources import filesystem
 from civiclake.sources.partitioned import read_partitioned
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store the rows of a micro-batch. Repeating the batch after a restart replaces them.
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the rows of a micro-batch and return them as stored. Repeating the batch after a restart replaces them.
 
     A restart repeats at most the last batch. An earlier number means that the stream's checkpoint
     was lost or swapped, and going on would silently drop or repeat rows.
     """
     if filesystem.exists(rows.sparkSession, f"{path}/batch_id={batch_id + 1}"):
         raise RuntimeError(f"{path} is past batch {batch_id}, at which the stream is")
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    folder = f"{path}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

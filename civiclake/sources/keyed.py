@@ -28,16 +28,26 @@ class KeyedTable:
         rows = self._newest(table.read()) if len(table.parts) > 1 else table.read().where("NOT is_removed")
         return rows.drop("batch_id", "is_removed")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch, exactly once. A row whose ``is_removed`` is true takes its key out."""
+    def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        """Apply one micro-batch, exactly once: take out the keys in ``removed``, then put in ``rows``.
+
+        A restart repeats at most the last batch. An earlier number means that the stream's checkpoint
+        was lost or swapped, and going on would silently drop or repeat rows.
+        """
         table = self._open()
-        if is_replay(table, batch_id):
+        last_batch_id = table.note("last_batch_id", -1)
+        if batch_id < last_batch_id:
+            raise RuntimeError(f"{table.path} is at batch {last_batch_id}, but the stream is at batch {batch_id}")
+        if batch_id == last_batch_id:
             # Spark commits a batch's state only if the batch is computed in full.
             rows.write.format("noop").mode("append").save()
             return
-        if "is_removed" not in rows.columns:
-            rows = rows.withColumn("is_removed", F.lit(False))
-        table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), last_batch_id=batch_id)
+
+        changes = rows.withColumn("is_removed", F.lit(False))
+        if removed is not None:
+            removals = removed.select(*self._keys, F.lit(True).alias("is_removed"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        table.append(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), last_batch_id=batch_id)
         if len(table.parts) > MAX_PARTS:
             table.replace(self._newest(table.read()))
 
@@ -46,23 +56,6 @@ class KeyedTable:
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*changes.drop(*self._keys).columns)
-        newest = changes.groupBy(*self._keys).agg(F.max_by(values, "batch_id").alias("newest"))
+        order = F.struct("batch_id", ~F.col("is_removed"))
+        newest = changes.groupBy(*self._keys).agg(F.max_by(values, order).alias("newest"))
         return newest.select(*self._keys, "newest.*").where("NOT is_removed").select(*changes.columns)
-
-
-def is_replay(table: VersionedTable, batch_id: int) -> bool:
-    """Whether the table already has this micro-batch.
-
-    A restart repeats at most the last batch. An earlier number means that the stream's checkpoint
-    was lost or swapped, and going on would silently drop or repeat rows.
-    """
-    last_batch_id = table.note("last_batch_id", -1)
-    if batch_id < last_batch_id:
-        raise RuntimeError(f"{table.path} is at batch {last_batch_id}, but the stream is at batch {batch_id}")
-    return batch_id == last_batch_id
-
-
-def append_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
-    """Append the rows of one micro-batch to a plain table, exactly once."""
-    if not is_replay(table, batch_id):
-        table.append(rows, last_batch_id=batch_id)

@@ -8,11 +8,16 @@ from pyspark.sql.types import StructType
 from civiclake.sources import filesystem
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty result. The limit lets the optimizer see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A partitioned table with the types and column order of ``schema``; empty if it was never written."""
-    declared = StructType.fromDDL(schema)
-    paths = [path] if filesystem.exists(spark, path) else []
-    return spark.read.schema(declared).parquet(*paths).select(*declared.names)
+    if not filesystem.exists(spark, path):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
 
 def replace_table(rows: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -32,5 +37,4 @@ def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], owned: Ite
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
     for folder, names in earlier_files.items():
         if names and filesystem.exists(spark, f"{path}/{folder}/{names[0]}"):
-            no_rows = spark.read.schema(rows.drop(*by).schema).parquet()
-            no_rows.write.mode("overwrite").parquet(f"{path}/{folder}")
+            no_rows(spark, rows.drop(*by).schema).write.mode("overwrite").parquet(f"{path}/{folder}")

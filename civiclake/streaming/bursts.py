@@ -1,35 +1,53 @@
 """Bursts of reports about one service in one neighborhood, a sign of an outage.
 
 Spark's session windows need a watermark, which would drop late rows, and cannot count distinct ids.
-The stream therefore stores a tally per request and time slot, and after each micro-batch works out
-the bursts of just the places that the batch touched.
+The stream therefore stores a tally per request and time slot, and after each micro-batch counts
+again just those bursts that the new reports could have changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import operator
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiclake.functions.temporal import MICROS_PER_HOUR, micros_between, to_micros
 from civiclake.operators.skew import lookup_join
-from civiclake.sources.keyed import KeyedTable, append_batch
-from civiclake.sources.scratch import cached, scratch_folder
+from civiclake.sources.batches import read_batches, write_batch
+from civiclake.sources.keyed import KeyedTable
+from civiclake.sources.scratch import pin, scratch_folder
 from civiclake.sources.tables import stream_table
-from civiclake.sources.versioned import VersionedTable
 from civiclake.streaming.running import await_all, stream_writer
 
 MAX_GAP_MICROS = 6 * MICROS_PER_HOUR
 MIN_REQUESTS = 2
 
+# A slot is as long as the longest gap, so all its reports belong to one burst. It is named by its start.
+SLOT_MICROS = MAX_GAP_MICROS
+
+# Stored rows are read only for the weeks that a micro-batch touches, given to the scan as so many ranges at most.
+WEEK_MICROS = 7 * 24 * MICROS_PER_HOUR
+MAX_SCAN_RANGES = 20
+
 PLACE = ["commune", "neighborhood", "category"]
 PLACE_SCHEMA = "commune string, neighborhood string, category string"
 TALLIES = f"{PLACE_SCHEMA}, slot bigint, request_id string, first timestamp_ntz, last timestamp_ntz, n_rows bigint"
-BURSTS = f"{PLACE_SCHEMA}, burst_start timestamp_ntz, burst_end timestamp_ntz, n_requests bigint, n_rows bigint"
+BURST_KEY = [*PLACE, "first_slot", "last_slot"]
+BURSTS = (
+    f"{PLACE_SCHEMA}, first_slot bigint, last_slot bigint, "
+    "burst_start timestamp_ntz, burst_end timestamp_ntz, n_requests bigint, n_rows bigint"
+)
+
+
+def _rounded_down(micros: Column, step: int) -> Column:
+    return micros - F.pmod(micros, F.lit(step))
 
 
 def tally_reports(silver: DataFrame) -> DataFrame:
-    """Reports per place, request and slot. A slot is as long as the longest gap, so it lies within one burst."""
-    time = to_micros("request_timestamp")
-    slot = (time - F.pmod(time, F.lit(MAX_GAP_MICROS))).alias("slot")
+    """The reports per place, slot and request."""
+    slot = _rounded_down(to_micros("request_timestamp"), SLOT_MICROS).alias("slot")
     return (
         silver.dropna(subset=[*PLACE, "request_timestamp"])
         .groupBy(*PLACE, slot, "request_id")
@@ -42,7 +60,7 @@ def tally_reports(silver: DataFrame) -> DataFrame:
 
 
 def find_bursts(tallies: DataFrame) -> DataFrame:
-    """The bursts with several requests. The window sees one row per slot, however busy a place is."""
+    """The bursts of any size. The window sees one row per slot, however busy a place is."""
     in_time = Window.partitionBy(*PLACE).orderBy("slot")
     follows_a_gap = micros_between(F.lag("last").over(in_time), "first") > MAX_GAP_MICROS
     slots = (
@@ -55,42 +73,69 @@ def find_bursts(tallies: DataFrame) -> DataFrame:
         lookup_join(tallies, slots, [*PLACE, "slot"], ["request_id"])
         .groupBy(*PLACE, "burst_no")
         .agg(
+            F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
             F.min("first").alias("burst_start"),
             F.max("last").alias("burst_end"),
             F.count_distinct("request_id").alias("n_requests"),
             F.sum("n_rows").alias("n_rows"),
         )
-        .where(F.col("n_requests") >= MIN_REQUESTS)
         .drop("burst_no")
     )
 
 
-def open_bursts(spark: SparkSession, root: str) -> KeyedTable:
-    """The table that ``start_bursts`` maintains, open bursts included."""
-    return KeyedTable(spark, f"{root}/bursts", BURSTS, [*PLACE, "burst_start"])
+def _open_bursts(spark: SparkSession, root: str) -> KeyedTable:
+    """Bursts of one request are stored too, since a later report may add to them."""
+    return KeyedTable(spark, f"{root}/bursts", BURSTS, BURST_KEY)
+
+
+def read_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """The bursts of several requests that ``start_bursts`` has found so far, open ones included."""
+    return _open_bursts(spark, root).read().where(F.col("n_requests") >= MIN_REQUESTS).drop("first_slot", "last_slot")
 
 
 def start_bursts(silver: DataFrame, root: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep the bursts current. A late row can extend a burst or join two, however late it is."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tallies = VersionedTable(batch.sparkSession, f"{root}/tallies", TALLIES)
-        table = open_bursts(batch.sparkSession, root)
-        append_batch(tallies, tally_reports(batch), batch_id)
-        touched = batch.select(*PLACE).distinct()
-        history = lookup_join(tallies.read(), touched, PLACE, ["slot", "request_id"], "left_semi")
-        earlier = lookup_join(table.read(), touched, PLACE, ["burst_start"], "left_semi")
-        with cached(find_bursts(history)) as bursts:
-            absorbed = earlier.join(bursts, [*PLACE, "burst_start"], "left_anti")
-            changed = bursts.join(earlier, bursts.columns, "left_anti")
-            marked = changed.withColumn("is_removed", F.lit(False))
-            table.upsert(marked.unionByName(absorbed.withColumn("is_removed", F.lit(True))), batch_id)
+        table = _open_bursts(batch.sparkSession, root)
+        fresh = write_batch(tally_reports(batch), f"{root}/tallies", batch_id)
+        if batch_id == 0:
+            table.upsert(find_bursts(fresh), batch_id)
+            return
+        touched = pin(_bursts_next_to(fresh, table.read()))
+        slots = pin(_each_slot(touched).select(*PLACE, "slot").union(fresh.select(*PLACE, "slot")).distinct())
+        history = read_batches(batch.sparkSession, f"{root}/tallies", TALLIES).where(_in_weeks(slots, "slot", "slot"))
+        affected = lookup_join(history, slots, [*PLACE, "slot"], ["request_id"], "left_semi")
+        table.upsert(find_bursts(affected), batch_id, removed=touched)
 
     return [stream_writer(silver, root, "bursts", interval).foreachBatch(update).start()]
 
 
+def _each_slot(bursts: DataFrame) -> DataFrame:
+    return bursts.withColumn("slot", F.explode(F.sequence("first_slot", "last_slot", F.lit(SLOT_MICROS))))
+
+
+def _bursts_next_to(tallies: DataFrame, bursts: DataFrame) -> DataFrame:
+    """The keys of the bursts that share a slot with the tallies, or lie in the slot before or after."""
+    around = F.array(*(F.col("slot") + step * SLOT_MICROS for step in (-1, 0, 1)))
+    reach = pin(tallies.select(*PLACE, F.explode(around).alias("slot")).distinct())
+    candidates = _each_slot(bursts.where(_in_weeks(reach, "first_slot", "last_slot")))
+    return candidates.join(reach, [*PLACE, "slot"], "left_semi").select(*BURST_KEY).distinct()
+
+
+def _in_weeks(slots: DataFrame, first: str, last: str) -> Column:
+    """A test that a scan can push down, true at least for each row whose span shares a week with the slots."""
+    weeks = sorted(week for (week,) in slots.select(_rounded_down(F.col("slot"), WEEK_MICROS)).distinct().collect())
+    widest_gaps = sorted(sorted(pairwise(weeks), key=lambda gap: gap[0] - gap[1])[: MAX_SCAN_RANGES - 1])
+    first_weeks = weeks[:1] + [after for _, after in widest_gaps]
+    last_weeks = [before for before, _ in widest_gaps] + weeks[-1:]
+    tests = ((F.col(last) >= low) & (F.col(first) < high + WEEK_MICROS) for low, high in zip(first_weeks, last_weeks))
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def stream_report_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the silver snapshot and return the bursts found."""
     root = scratch_folder(spark, "stream-bursts")
     await_all(start_bursts(stream_table(spark, data_dir, "silver_requests"), root))
-    return open_bursts(spark, root).read()
+    return read_bursts(spark, root)

@@ -9,11 +9,12 @@ from civiclake.operators.normalize import AXES, normalize
 from civiclake.plans.gold import request_counts
 from civiclake.plans.silver import BY_DATE, find_rejects, read_silver
 from civiclake.schemas import GOLD, LINEAGE_COLUMNS, SILVER, SILVER_COLUMNS
+from civiclake.session import assumed_settings
 from civiclake.sources.keyed import KeyedTable
 from civiclake.sources.partitioned import read_partitioned
 from civiclake.sources.scratch import scratch_folder
 from civiclake.sources.tables import read_catalog, stream_bronze
-from civiclake.streaming.running import append_stream, await_all, stream_writer
+from civiclake.streaming.running import LARGE_STATE_SETTINGS, append_stream, await_all, upsert_stream
 
 # Part of the stream's state: changing it needs a new checkpoint.
 REDELIVERY_SHARES = 64
@@ -41,7 +42,7 @@ def start_gold_counts(
     requests = normalize(documents, catalog, keep=["batch_date"], columns=["commune", "category"])
     counts = request_counts(requests, F.max("batch_date").alias("last_batch"))
     table = open_gold_counts(documents.sparkSession, root)
-    return [stream_writer(counts, root, "gold", interval).outputMode("update").foreachBatch(table.upsert).start()]
+    return [upsert_stream(counts, table, root, "gold", interval)]
 
 
 def start_distinct_versions(
@@ -57,7 +58,8 @@ def start_distinct_versions(
     unsigned = {axis: F.col(axis) + 0.0 for axis in AXES}
     shared_out = requests.withColumns({**unsigned, "share": F.pmod(F.hash("record_id"), F.lit(REDELIVERY_SHARES))})
     versions = shared_out.select(*SILVER_COLUMNS, "share").dropDuplicates().drop("share").dropDuplicates()
-    return [append_stream(versions, root, "versions", interval)]
+    with assumed_settings(documents.sparkSession, LARGE_STATE_SETTINGS):
+        return [append_stream(versions, root, "versions", interval)]
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

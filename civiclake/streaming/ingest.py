@@ -9,9 +9,10 @@ from civiclake.functions.temporal import utc_literal
 from civiclake.operators.normalize import accepted, classify, rejected
 from civiclake.plans.inbox import arrival_columns, deliver_uploads
 from civiclake.schemas import SILVER, SILVER_COLUMNS
+from civiclake.session import SMALL_FILE_SETTINGS, assumed_settings
 from civiclake.sources import filesystem
 from civiclake.sources.batches import read_batches, write_batch
-from civiclake.sources.json_files import FILE_SCHEMA, LINES_SUFFIX, small_files_session, split_records
+from civiclake.sources.json_files import FILE_SCHEMA, LINES_SUFFIX, split_records
 from civiclake.sources.scratch import cached, scratch_folder
 from civiclake.sources.tables import micro_batch_bytes, read_catalog, read_uploads
 from civiclake.streaming.running import await_all, stream_writer
@@ -59,10 +60,16 @@ def start_file_ingest(
     return [stream_writer(_arrivals(spark, inbox), root, "ingest", interval).foreachBatch(ingest).start()]
 
 
+def watch_inbox(spark: SparkSession, inbox: str, catalog: Catalog, root: str, interval: str | None = None) -> None:
+    """Run ``start_file_ingest`` until it ends, with the session set up for many small files meanwhile."""
+    with assumed_settings(spark, SMALL_FILE_SETTINGS):
+        await_all(start_file_ingest(spark, inbox, catalog, root, interval))
+
+
 def _arrivals(spark: SparkSession, inbox: str) -> DataFrame:
     """The stream of files, with the names that they were uploaded under."""
     filesystem.make_folder(spark, inbox)
-    reader = small_files_session(spark).readStream.format("binaryFile").schema(FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     reader = reader.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=micro_batch_bytes(spark))
     files = reader.load(inbox, recursiveFileLookup=True)
     return files.withColumns(arrival_columns(spark, inbox)).select(*FILE, "content")
@@ -83,5 +90,5 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the uploads to an inbox, ingest it as a stream, and return the audit entries."""
     root = scratch_folder(spark, "stream-files")
     deliver_uploads(read_uploads(spark, data_dir), f"{root}/inbox")
-    await_all(start_file_ingest(spark, f"{root}/inbox", read_catalog(spark, data_dir), root))
+    watch_inbox(spark, f"{root}/inbox", read_catalog(spark, data_dir), root)
     return read_layer(spark, root, "audit").drop("run_date", "ingested_at")

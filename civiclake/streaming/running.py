@@ -9,6 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from civiclake.sources.keyed import KeyedTable
+
+# For streams that remember every request. Spark's default store would hold all that on the executors' heaps.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def stream_writer(rows: DataFrame, root: str, name: str, interval: str | None) -> DataStreamWriter:
     """A writer with its checkpoint and trigger set."""
@@ -20,7 +31,13 @@ def append_stream(
     rows: DataFrame, root: str, name: str, interval: str | None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream to the Parquet table ``<root>/<name>``. Spark's file sink makes that exactly-once."""
-    return stream_writer(rows, root, name, interval).format("parquet").partitionBy(*partition_by).start(f"{root}/{name}")
+    writer = stream_writer(rows, root, name, interval)
+    return writer.format("parquet").partitionBy(*partition_by).start(f"{root}/{name}")
+
+
+def upsert_stream(rows: DataFrame, table: KeyedTable, root: str, name: str, interval: str | None) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate, writing only the groups that each micro-batch changes."""
+    return stream_writer(rows, root, name, interval).outputMode("update").foreachBatch(table.upsert).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

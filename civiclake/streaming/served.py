@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civiclake.functions.temporal import MICROS_PER_HOUR, micros_between
 from civiclake.schemas import DETAIL_COLUMNS, SILVER
+from civiclake.session import assumed_settings
 from civiclake.sources.keyed import KeyedTable
 from civiclake.sources.scratch import scratch_folder
 from civiclake.sources.tables import stream_table
-from civiclake.streaming.running import append_stream, await_all, stream_writer
+from civiclake.streaming.running import LARGE_STATE_SETTINGS, append_stream, await_all, upsert_stream
 
 LATE_AFTER_HOURS = 168
 
@@ -27,7 +28,8 @@ def start_current_requests(served: DataFrame, root: str, interval: str | None =
     )
     rows = newest.select("request_id", "newest.*", "n_rows")
     table = open_current_requests(served.sparkSession, root)
-    return [stream_writer(rows, root, "requests", interval).outputMode("update").foreachBatch(table.upsert).start()]
+    with assumed_settings(served.sparkSession, LARGE_STATE_SETTINGS):
+        return [upsert_stream(rows, table, root, "requests", interval)]
 
 
 def open_daily_counts(spark: SparkSession, root: str) -> KeyedTable:
@@ -48,7 +50,7 @@ def start_daily_counts(served: DataFrame, root: str, interval: str | None = None
     )
     table = open_daily_counts(served.sparkSession, root)
     return [
-        stream_writer(counts, root, "counts", interval).outputMode("update").foreachBatch(table.upsert).start(),
+        upsert_stream(counts, table, root, "counts", interval),
         append_stream(dated.where(is_late), root, "late", interval),
     ]
 

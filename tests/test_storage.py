@@ -128,9 +128,9 @@ def test_replacing_partitions_empties_owned_ones_and_spares_the_rest(spark, tmp_
 def test_a_keyed_table_applies_each_batch_once_and_folds_its_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_PARTS", 2)
     table = keyed.KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"])
-    batches = [[("a", 1, False), (None, 1, False)], [("a", 1, True), ("b", 2, False)], [(None, 3, False)], []]
-    for batch_id, rows in enumerate(batches):
-        table.upsert(frame(spark, rows, "key string, n bigint, is_removed boolean"), batch_id)
+    batches = [([("a", 1), (None, 1)], []), ([("b", 2)], [("a",), ("b",)]), ([(None, 3)], []), ([], [])]
+    for batch_id, (rows, removed) in enumerate(batches):
+        table.upsert(frame(spark, rows, "key string, n bigint"), batch_id, frame(spark, removed, "key string"))
     table.upsert(frame(spark, [("replayed", 9)], "key string, n bigint"), 3)
     assert rows_of(table.read()) == [("b", 2), (None, 3)]
     with pytest.raises(RuntimeError, match="is at batch 3"):

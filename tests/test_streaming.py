@@ -75,7 +75,7 @@ def test_daily_counts_and_late_rows(spark, awkward_dir, run_in_pieces):
 
 def test_bursts(spark, awkward_dir, run_in_pieces):
     root = run_in_pieces("silver_requests", bursts.start_bursts)
-    assert_matches_sql(bursts.open_bursts(spark, root).read(), awkward_dir, sql.STREAM_REPORT_BURSTS)
+    assert_matches_sql(bursts.read_bursts(spark, root), awkward_dir, sql.STREAM_REPORT_BURSTS)
 
 
 def test_a_late_report_joins_two_bursts(spark, tmp_path):
@@ -86,7 +86,7 @@ def test_a_late_report_joins_two_bursts(spark, tmp_path):
         rows = [place | {"request_id": f"r{hour}", "request_timestamp": datetime(2026, 1, 1, hour)} for hour in hours]
         pq.write_table(arrow_table(rows, INPUT_TABLES["silver_requests"]), folder / f"{number}.parquet")
         await_all(bursts.start_bursts(stream_table(spark, str(tmp_path), "silver_requests"), root))
-        assert rows_of(bursts.open_bursts(spark, root).read().select("n_requests")) == sizes
+        assert rows_of(bursts.read_bursts(spark, root).select("n_requests")) == sizes
 
 
 def test_files_are_ingested_once_across_a_stop_between_layers(spark, awkward_dir, tmp_path):
