@@ -1,5 +1,6 @@
 """Files and tables on storage. File contents, broken ones included, are made up for the tests."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from civiclake.sources.raw_files import original_name, stored_name
 from civiclake.sources.scratch import scratch_folder, shared_folder
 from civiclake.sources.versioned import Journal, VersionedTable
 from tests.awkward import COMMUNES, FILENAMES
-from tests.helpers import Stop, data_files, failing, frame, rows_of, settings
+from tests.helpers import Stop, data_files, failing, frame, physical_plan, rows_of, settings
 
 
 def test_any_file_name_is_stored_safely_and_reversibly(spark):
@@ -154,3 +155,10 @@ def test_object_store_settings_come_from_the_environment():
         "spark.hadoop.fs.s3a.endpoint": "http://store.invalid",
         "spark.hadoop.fs.s3a.path.style.access": "true",
     }
+
+
+def test_records_do_not_carry_their_whole_file_through_the_split(spark):
+    files = spark.range(3).selectExpr("id", "binary(concat('[', id, ']')) AS content")
+    plan = physical_plan(json_files.split_records(files, ["id"], F.col("id") == 0))
+    [carried] = re.findall(r"Generate posexplode\(records#\d+\), \[(.*?)\]", plan)
+    assert re.findall(r"(\w+)#", carried) == ["id", "is_array"]
