@@ -5,27 +5,43 @@ import importlib
 import logging
 import time
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.catalog import DEFAULT_CATALOG, Catalog
-from civiclake.plans import backfill, daily, export, gold, incremental, landing, serving, silver, snapshots
+from civiclake.plans import backfill, daily, export, gold, incremental, landing, serving, silver, snapshots, unpack
 from civiclake.plans.lake import Lake
-from civiclake.schemas import BRONZE, COORDINATE_UPDATES, SILVER
+from civiclake.reports import lookups
+from civiclake.schemas import BRONZE, COORDINATE_UPDATES, SERVED, SILVER
 from civiclake.session import build_session
 from civiclake.sources.database import DatabaseTable
-from civiclake.sources.tables import CURRENT, read_catalog, read_catalog_file
+from civiclake.sources.tables import CURRENT, file_stream_reader, read_catalog, read_catalog_file
+from civiclake.streaming.bursts import start_bursts
+from civiclake.streaming.documents import start_distinct_versions, start_gold_counts, start_silver
 from civiclake.streaming.ingest import watch_inbox
+from civiclake.streaming.running import await_all
+from civiclake.streaming.served import start_current_requests, start_daily_counts
 
 log = logging.getLogger(__name__)
 
 MISSING_INPUT = 3
 
+# Each stream, and the schema of the rows that it takes. Those that take raw documents also need a catalog.
+STREAMS = {
+    "silver": (start_silver, BRONZE),
+    "gold-counts": (start_gold_counts, BRONZE),
+    "versions": (start_distinct_versions, BRONZE),
+    "bursts": (start_bursts, SILVER),
+    "current-requests": (start_current_requests, SERVED),
+    "daily-counts": (start_daily_counts, SERVED),
+}
+
 ARGUMENTS = {
     "files": {"nargs": "+", "help": "the JSON files to upload"},
     "names": {"nargs": "+", "help": "the names of files that are in bronze for the run date"},
     "query": {"help": "a function of (spark, data_dir), such as reports.volume.volume_spikes"},
+    "stream": {"choices": list(STREAMS), "help": "the table to keep current"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "as 2026-03-01 or 20260301"},
     "--lake": {"required": True, "type": Lake.under, "help": "the folder that holds the layers"},
     "--root": {"required": True, "help": "the folder that holds this job's tables"},
@@ -36,6 +52,7 @@ ARGUMENTS = {
     "--table": {"required": True, "help": "the database table; CIVICLAKE_JDBC_URL says where it is"},
     "--rejects": {"required": True, "help": "the folder for over-long rows"},
     "--inbox": {"required": True, "help": "the folder to watch"},
+    "--source": {"required": True, "help": "the folder in which Parquet files arrive"},
     "--data": {"required": True, "help": "the folder that holds the input tables"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--catalog": {"help": "a .json catalog, or a folder with mapping_catalog.parquet; by default the built-in one"},
@@ -46,6 +63,11 @@ ARGUMENTS = {
     "--interval": {"help": "keep running and look this often, such as '1 minute'"},
     "--refresh": {"action": "store_true", "help": "rewrite only the communes that changed"},
     "--upsert": {"action": "store_true", "help": "keep one row per request instead of appending"},
+    "--period": {"nargs": 2, "type": datetime.fromisoformat, "metavar": ("START", "END"), "help": "in UTC"},
+    "--box": {"nargs": 4, "type": float, "metavar": ("WEST", "SOUTH", "EAST", "NORTH"), "help": "in degrees"},
+    "--near": {"nargs": 3, "type": float, "metavar": ("LATITUDE", "LONGITUDE", "METRES"), "help": "a circle"},
+    "--status": {"nargs": "+", "help": "any of these statuses"},
+    "--category": {"nargs": "+", "help": "any of these categories"},
 }
 CATALOG = "--catalog --edition"
 
@@ -66,6 +88,13 @@ def _status_of(uploads: DataFrame) -> int:
     return MISSING_INPUT if missing else 0
 
 
+def _output(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _land(spark: SparkSession, options: argparse.Namespace) -> int:
     """Store files in bronze, unchanged, under a run date."""
     uploads = landing.uploads_from_files(spark, options.files, options.run_date)
@@ -73,6 +102,11 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> int:
     return _status_of(uploads)
 
 
+def _unpack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the records of a run date's bronze files to the table of raw documents."""
+    unpack.unpack_files(spark, options.lake.bronze, [options.run_date], options.lake.documents)
+
+
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Normalize named bronze files into silver snapshots and serve their rows."""
     snapshots.load_files(spark, options.lake, options.names, options.run_date, _catalog(spark, options))
@@ -109,6 +143,25 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     serving.correct_coordinates(spark.read.schema(COORDINATE_UPDATES).parquet(options.updates), options.lake.serving)
 
 
+def _lay_out(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the copies of the serving table from which lookups read a period or an area."""
+    served = serving.open_serving(spark, options.lake.serving).read().drop("geom")
+    lookups.store_by_time(served, options.lake.by_time)
+    lookups.store_by_place(served, options.lake.by_place)
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch the served requests that meet all the given conditions, as of the last lay-out."""
+    lookup = lookups.Lookup(
+        period=options.period,
+        box=options.box and lookups.Box(*options.box),
+        circle=options.near and lookups.Circle(*options.near),
+        statuses=options.status,
+        categories=options.category,
+    )
+    _output(lookups.fetch(spark, options.lake.by_time, options.lake.by_place, lookup), options)
+
+
 def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count silver rows per commune and service."""
     if options.refresh:
@@ -149,30 +202,38 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     watch_inbox(spark, options.inbox, _catalog(spark, options), options.root, options.interval)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current as Parquet files of raw documents, silver rows or served rows arrive."""
+    start, schema = STREAMS[options.stream]
+    catalog = {"catalog": _catalog(spark, options)} if schema == BRONZE else {}
+    rows = file_stream_reader(spark, schema).parquet(options.source)
+    await_all(start(rows, root=options.root, interval=options.interval, **catalog))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a report, check or model over a folder of input tables."""
     module, _, name = options.query.rpartition(".")
-    result = getattr(importlib.import_module(f"civiclake.{module}"), name)(spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _output(getattr(importlib.import_module(f"civiclake.{module}"), name)(spark, options.data), options)
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | None], str]] = {
     "land": (_land, "--lake --run-date files"),
+    "unpack": (_unpack, "--lake --run-date"),
     "load-files": (_load_files, f"--lake --run-date {CATALOG} names"),
     "daily": (_daily, f"--lake --run-date --retry-delay {CATALOG} files"),
     "all-layers": (_all_layers, f"--lake --run-date {CATALOG} files"),
     "serve": (_serve, "--lake --silver --upsert"),
     "compact": (_compact, "--lake"),
     "correct": (_correct, "--lake --updates"),
+    "lay-out": (_lay_out, "--lake"),
+    "lookup": (_lookup, "--lake --period --box --near --status --category --output"),
     "gold": (_gold, "--silver --gold --refresh"),
     "export": (_export, "--silver --table --rejects"),
     "load-pending": (_load_pending, f"--documents --root {CATALOG}"),
     "backfill": (_backfill, f"--documents --root --first-date --last-date {CATALOG}"),
     "replay": (_replay, f"--root {CATALOG}"),
     "watch": (_watch, f"--inbox --root --interval {CATALOG}"),
+    "stream": (_stream, f"stream --source --root --interval {CATALOG}"),
     "query": (_query, "query --data --output"),
 }
 

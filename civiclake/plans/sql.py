@@ -36,6 +36,11 @@ WITH {file_records("landing_files")}, {objects("records")}
 SELECT upload_id, record_no, object IS NOT NULL AS is_object FROM documents
 """
 
+UNPACKED_RECORD_PLACES = f"""
+WITH {STORED_FILES}, {file_records("stored_files")}
+SELECT filename AS source_file, run_date AS batch_date, record_no FROM records
+"""
+
 JSON_SCAN = f"""
 WITH {file_records("landing_files")}, {normalized("records")}
 SELECT upload_id, record_no, {SILVER}, reason FROM classified

@@ -7,6 +7,9 @@ from civiclake.catalog import Catalog
 from civiclake.functions.text import file_stem
 from civiclake.operators.frequent import frequent_values
 from civiclake.operators.normalize import MALFORMED_JSON, MISSING_ID, classify, normalize
+from civiclake.operators.runs import number_runs
+from civiclake.schemas import DETAIL_COLUMNS
+from civiclake.sources.scratch import pin
 from civiclake.sources.tables import read_bronze, read_catalog, read_table
 
 # What it takes for a kept row to count towards each share.
@@ -52,6 +55,46 @@ def band_delays(documents: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def find_silences(documents: DataFrame) -> DataFrame:
+    """Each stretch of days on which a feed that had delivered before sent nothing.
+
+    A silence ``is_ongoing`` if it lasts up to the table's latest batch date. ``usual_docs`` is the feed's
+    median delivery, which says how much is likely to be missing for each day.
+    """
+    deliveries = pin(documents.groupBy(file_stem("source_file").alias("feed"), "batch_date").count())
+    of_feed = Window.partitionBy("feed")
+    latest_batch = deliveries.agg(F.max("batch_date")).scalar()
+    return (
+        deliveries.withColumn("next_batch", F.lead("batch_date").over(of_feed.orderBy("batch_date")))
+        .withColumn("last_day", F.coalesce(F.date_sub("next_batch", 1), latest_batch))
+        .select(
+            "feed",
+            F.date_add("batch_date", 1).alias("first_day"),
+            "last_day",
+            F.datediff("last_day", "batch_date").alias("n_days"),
+            F.isnull("next_batch").alias("is_ongoing"),
+            F.median("count").over(of_feed).alias("usual_docs"),
+        )
+        .where("n_days > 0")
+    )
+
+
+def compose_loads(served: DataFrame) -> DataFrame:
+    """What each load of the serving table brought: new requests, changes, or mere copies of the row before.
+
+    A load whose ``copy_share`` stands out was retried or sent again in full, and compaction would remove that much.
+    """
+    runs = number_runs(served, "request_id", "id", DETAIL_COLUMNS)
+    is_new, is_copy = F.isnull("previous"), F.equal_null(F.struct(*DETAIL_COLUMNS), F.col("previous"))
+    loads = runs.groupBy("ingested_at").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_new).alias("n_new"),
+        F.count_if(~is_new & ~is_copy).alias("n_changed"),
+        F.count_if(is_copy).alias("n_copies"),
+    )
+    return loads.withColumn("copy_share", F.col("n_copies") / F.col("n_rows"))
+
+
 def find_overused_ids(silver: DataFrame, min_share: float = OVERUSED_SHARE) -> DataFrame:
     """The ids that hold about ``min_share`` of the rows or more, which no real request would."""
     return frequent_values(silver, F.col("request_id"), min_share).withColumnRenamed("value", "request_id")
@@ -82,6 +125,16 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return band_delays(read_bronze(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a feed delivered nothing, so that a dip in the counts is not taken for a quiet day."""
+    return find_silences(read_table(spark, data_dir, "bronze_documents"))
+
+
+def load_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each load of the serving table was news."""
+    return compose_loads(read_table(spark, data_dir, "served_requests"))
+
+
 def approx_overused_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The placeholder ids that take up a large share of the raw documents."""
     ids = normalize(read_bronze(spark, data_dir), read_catalog(spark, data_dir), columns=["request_id"])

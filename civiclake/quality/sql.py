@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the quality checks return. The tests compare the checks with it."""
 
-from civiclake.operators.sql import FIELDS, SILVER, normalized, objects
+from civiclake.operators.sql import DETAILS, FIELDS, SILVER, normalized, objects
 from civiclake.schemas import SILVER_COLUMNS
 
 SPLIT_LOCATION = f"""
@@ -180,3 +180,29 @@ SELECT bucket, ingested_at::DATE AS load_date, count(*) AS n_files, count(*) FIL
        coalesce(sum(l.bad_records), 0) / nullif(sum(l.read_rows), 0) AS bad_share
 FROM load_log l GROUP BY 1, 2
 """
+
+FEED_SILENCES = """
+WITH deliveries AS (
+    SELECT split_part(source_file, '.', 1) AS feed, batch_date, count(*) AS n FROM bronze_documents GROUP BY ALL
+),
+days AS (SELECT min(batch_date) + unnest(range(max(batch_date) - min(batch_date) + 1))::INT AS day FROM deliveries),
+silent AS (
+    SELECT feed, day, max(batch_date) FILTER (batch_date <= day) AS since, day > max(batch_date) AS is_ongoing,
+           median(n) AS usual_docs
+    FROM deliveries, days GROUP BY feed, day HAVING since < day
+)
+SELECT feed, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS n_days, is_ongoing, usual_docs
+FROM silent GROUP BY feed, since, is_ongoing, usual_docs
+"""
+
+LOAD_COMPOSITION = f"""
+WITH marked AS (
+    SELECT ingested_at, lag(id) OVER history IS NULL AS is_new,
+           row({DETAILS}) IS NOT DISTINCT FROM lag(row({DETAILS})) OVER history AS is_copy
+    FROM served_requests WINDOW history AS (PARTITION BY request_id ORDER BY id)
+)
+SELECT ingested_at, count(*) AS n_rows, count(*) FILTER (is_new) AS n_new,
+       count(*) FILTER (NOT is_new AND NOT is_copy) AS n_changed, count(*) FILTER (is_copy) AS n_copies,
+       n_copies / n_rows AS copy_share
+FROM marked GROUP BY ingested_at
+"""

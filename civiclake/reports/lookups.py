@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.geo import EARTH_RADIUS_M, distance_m, is_located
 from civiclake.functions.temporal import utc_literal
 from civiclake.schemas import SERVED, SERVED_COLUMNS
+from civiclake.sources import filesystem
 from civiclake.sources.partitioned import read_partitioned, replace_table
 from civiclake.sources.scratch import scratch_folder
 from civiclake.sources.tables import read_table
@@ -32,6 +33,24 @@ class Box(NamedTuple):
     north: float
 
 
+class Circle(NamedTuple):
+    """A centre in degrees and a radius in metres."""
+
+    latitude: float
+    longitude: float
+    metres: float
+
+
+class Lookup(NamedTuple):
+    """The conditions that a request must all meet. ``None`` leaves one untested."""
+
+    period: tuple[datetime, datetime] | None = None
+    box: Box | None = None
+    circle: Circle | None = None
+    statuses: Sequence[str] | None = None
+    categories: Sequence[str] | None = None
+
+
 def in_period(requests: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The requests made from ``start`` up to, but not at, ``end``."""
     time = F.col("request_timestamp")
@@ -60,13 +79,13 @@ def within_radius(requests: DataFrame, latitude: float, longitude: float, metres
     The circle's bounding box is tested first, since a scan can push that test down.
     """
     distance = distance_m(F.lit(latitude), F.lit(longitude), F.col("latitude"), F.col("longitude"))
-    near = in_box(requests, _bounding_box(latitude, longitude, metres + 1)).where(is_located())
+    near = in_box(requests, _bounding_box(latitude, longitude, metres)).where(is_located())
     return near.withColumn("distance_m", distance).where(F.col("distance_m") <= metres)
 
 
 def _bounding_box(latitude: float, longitude: float, metres: float) -> Box:
-    """A box around a circle. It spans all longitudes if the circle covers a pole or crosses the date line."""
-    angle = metres / EARTH_RADIUS_M
+    """A box a metre clear of a circle. It spans all longitudes if the circle covers a pole or crosses the date line."""
+    angle = (metres + 1) / EARTH_RADIUS_M
     south, north = latitude - math.degrees(angle), latitude + math.degrees(angle)
     if south > -90 and north < 90:
         reach = math.degrees(math.asin(math.sin(angle) / math.cos(math.radians(latitude))))
@@ -118,6 +137,21 @@ def read_box(spark: SparkSession, path: str, box: Box) -> DataFrame:
     return in_box(tiles, box).drop("tile_y", "tile_x")
 
 
+def fetch(spark: SparkSession, by_time: str, by_place: str, lookup: Lookup) -> DataFrame:
+    """The requests that meet a ``Lookup``, from the copy by place if it names an area, else from the copy by time."""
+    area = lookup.box or (lookup.circle and _bounding_box(*lookup.circle))
+    path = by_place if area else by_time
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"No copy of the serving table has been laid out at {path}")
+    if area:
+        found = read_box(spark, path, area)
+        found = in_period(found, *lookup.period) if lookup.period else found
+    else:
+        found = read_period(spark, path, *lookup.period) if lookup.period else read_partitioned(spark, path, SERVED)
+    found = with_labels(found, lookup.statuses, lookup.categories)
+    return within_radius(found, *lookup.circle) if lookup.circle else found
+
+
 def lookup_time_range(
     spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 6, 1), end: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:

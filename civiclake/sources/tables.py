@@ -3,6 +3,8 @@
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from civiclake.catalog import Catalog, Rule
 from civiclake.schemas import INPUT_TABLES
@@ -15,12 +17,16 @@ MINIMAL = "minimal"
 # Catalog rules become expressions, so they are read into the application. A larger table is a mistake.
 MAX_CATALOG_RULES = 10_000
 
-# By default Spark cuts a table into scan tasks of no less than this size.
+# By default Spark cuts a table into scan tasks whose size lies between these two.
 MIN_SCAN_TASK_BYTES = 4 * 2**20
+MAX_SCAN_TASK_BYTES = 128 * 2**20
 
 # A stream works off a backlog in steps of this size, so that a restart repeats only so much.
 MICRO_BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# By default a file stream silently skips a file that arrives with a modification time over a week old.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in the data folder."""
@@ -32,23 +38,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def micro_batch_bytes(spark: SparkSession) -> int:
-    """How much input a stream should take at a time."""
-    return MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader for arriving files that takes them in bounded steps and never skips one for being old."""
+    step_bytes = MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=step_bytes)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", micro_batch_bytes(spark))
     # A file stream takes a folder or a glob. The braces make a glob that also matches a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return file_stream_reader(spark, INPUT_TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def _idle_cores(spark: SparkSession, data_dir: str, name: str) -> int | None:
     """The number of cores, if a scan of the table would leave most of them idle."""
     cores = spark.sparkContext.defaultParallelism
-    stored_bytes = filesystem.total_bytes(spark, [table_path(data_dir, name)])
-    return cores if 2 * stored_bytes < MIN_SCAN_TASK_BYTES * cores else None
+    bytes_per_core = filesystem.total_bytes(spark, [table_path(data_dir, name)]) / cores
+    if bytes_per_core >= MAX_SCAN_TASK_BYTES:
+        return None
+    if 2 * bytes_per_core < MIN_SCAN_TASK_BYTES:
+        return cores
+    # A row group is never split, so one task may get most of the rows. Counting them reads only the footers.
+    tasks = read_table(spark, data_dir, name).groupBy(F.spark_partition_id()).count()
+    loads = [task["count"] for task in tasks.collect()]
+    return cores if max(loads, default=0) * cores > 2 * sum(loads) else None
+
+
+def _spread(documents: DataFrame, cores: int | None, by_date: bool) -> DataFrame:
+    if cores and by_date:
+        return documents.repartitionByRange(cores, "batch_date", "record_id")
+    return documents.repartition(cores, "record_id") if cores else documents
 
 
 def read_bronze(spark: SparkSession, data_dir: str, by_date: bool = False) -> DataFrame:
@@ -58,17 +77,13 @@ def read_bronze(spark: SparkSession, data_dir: str, by_date: bool = False) -> Da
     ``by_date`` then keeps batch dates together, for jobs that write by date. A large table is read as it lies.
     """
     documents = read_table(spark, data_dir, "bronze_documents")
-    cores = _idle_cores(spark, data_dir, "bronze_documents")
-    if cores and by_date:
-        return documents.repartitionByRange(cores, "batch_date", "record_id")
-    return documents.repartition(cores, "record_id") if cores else documents
+    return _spread(documents, _idle_cores(spark, data_dir, "bronze_documents"), by_date)
 
 
-def stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze(spark: SparkSession, data_dir: str, by_date: bool = False) -> DataFrame:
     """``read_bronze`` as a stream."""
     documents = stream_table(spark, data_dir, "bronze_documents")
-    cores = _idle_cores(spark, data_dir, "bronze_documents")
-    return documents.repartition(cores, "record_id") if cores else documents
+    return _spread(documents, _idle_cores(spark, data_dir, "bronze_documents"), by_date)
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

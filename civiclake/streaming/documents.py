@@ -7,27 +7,39 @@ from pyspark.sql.streaming import StreamingQuery
 from civiclake.catalog import Catalog
 from civiclake.operators.normalize import AXES, normalize
 from civiclake.plans.gold import request_counts
-from civiclake.plans.silver import BY_DATE, find_rejects, read_silver
-from civiclake.schemas import GOLD, LINEAGE_COLUMNS, SILVER, SILVER_COLUMNS
+from civiclake.plans.silver import BY_DATE, quarantine_rows, silver_rows, sort_out
+from civiclake.schemas import GOLD, SILVER, SILVER_COLUMNS, TRACED_SILVER
 from civiclake.session import assumed_settings
+from civiclake.sources.batches import read_batches, write_batch
 from civiclake.sources.keyed import KeyedTable
 from civiclake.sources.partitioned import read_partitioned
 from civiclake.sources.scratch import scratch_folder
 from civiclake.sources.tables import read_catalog, stream_bronze
-from civiclake.streaming.running import LARGE_STATE_SETTINGS, append_stream, await_all, upsert_stream
+from civiclake.streaming.running import LARGE_STATE_SETTINGS, append_stream, await_all, stream_writer, upsert_stream
 
-# Part of the stream's state: changing it needs a new checkpoint.
-REDELIVERY_SHARES = 64
+SORTED_OUT = f"{TRACED_SILVER}, reason string, doc string, layer string"
 
 
 def start_silver(
     documents: DataFrame, catalog: Catalog, root: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append each document to ``<root>/silver`` or ``<root>/quarantine``, by batch date."""
-    return [
-        append_stream(normalize(documents, catalog, keep=LINEAGE_COLUMNS), root, "silver", interval, BY_DATE),
-        append_stream(find_rejects(documents, catalog), root, "quarantine", interval, BY_DATE),
-    ]
+    """Append each document to ``layer=silver`` or ``layer=quarantine`` below ``<root>/layers``, by batch date.
+
+    The two share one sink, so a document is parsed once and a micro-batch reaches both or neither.
+    """
+    layer = F.when(F.isnull("reason"), "silver").otherwise("quarantine")
+    classified = sort_out(documents, catalog).withColumn("layer", layer)
+    return [append_stream(classified, root, "layers", interval, ["layer", *BY_DATE])]
+
+
+def read_streamed_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The silver rows that ``start_silver`` has stored."""
+    return silver_rows(read_partitioned(spark, f"{root}/layers", SORTED_OUT).where("layer = 'silver'"))
+
+
+def read_streamed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that ``start_silver`` has rejected, and the reason for each."""
+    return quarantine_rows(read_partitioned(spark, f"{root}/layers", SORTED_OUT).where("layer = 'quarantine'"))
 
 
 def open_gold_counts(spark: SparkSession, root: str) -> KeyedTable:
@@ -50,23 +62,39 @@ def start_distinct_versions(
 ) -> list[StreamingQuery]:
     """Append each distinct silver row to ``<root>/versions`` when it is first seen.
 
-    Streaming deduplication has no map-side step, so a version that is sent without end would swamp one
-    task. A first pass spreads its copies over many tasks, and each lets one through to the second.
+    ``dropDuplicates`` has no map-side step, so a version that is sent without end would swamp one task.
+    An aggregate has one. It notes the first and last micro-batch that brought each version, by their
+    times, which a restart preserves; a version is new while the two are the same.
     """
-    requests = normalize(documents, catalog, keep=["record_id"])
     # State keys are compared bit for bit. Adding zero turns -0.0 into 0.0.
     unsigned = {axis: F.col(axis) + 0.0 for axis in AXES}
-    shared_out = requests.withColumns({**unsigned, "share": F.pmod(F.hash("record_id"), F.lit(REDELIVERY_SHARES))})
-    versions = shared_out.select(*SILVER_COLUMNS, "share").dropDuplicates().drop("share").dropDuplicates()
+    new_versions = (
+        normalize(documents, catalog)
+        .withColumns({**unsigned, "batch_time": F.current_timestamp()})
+        .groupBy(*SILVER_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+    def append(versions: DataFrame, batch_id: int) -> None:
+        write_batch(versions, f"{root}/versions", batch_id)
+
+    writer = stream_writer(new_versions, root, "versions", interval).outputMode("update")
     with assumed_settings(documents.sparkSession, LARGE_STATE_SETTINGS):
-        return [append_stream(versions, root, "versions", interval)]
+        return [writer.foreachBatch(append).start()]
+
+
+def read_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The versions that ``start_distinct_versions`` has passed on."""
+    return read_batches(spark, f"{root}/versions", SILVER)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw documents into silver and return the table."""
     root = scratch_folder(spark, "stream-silver")
-    await_all(start_silver(stream_bronze(spark, data_dir), read_catalog(spark, data_dir), root))
-    return read_silver(spark, f"{root}/silver").drop("source_file")
+    await_all(start_silver(stream_bronze(spark, data_dir, by_date=True), read_catalog(spark, data_dir), root))
+    return read_streamed_silver(spark, root).drop("source_file")
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +108,4 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw documents and return each distinct version of a request once."""
     root = scratch_folder(spark, "stream-versions")
     await_all(start_distinct_versions(stream_bronze(spark, data_dir), read_catalog(spark, data_dir), root))
-    return read_partitioned(spark, f"{root}/versions", SILVER)
+    return read_versions(spark, root)

@@ -14,7 +14,7 @@ from civiclake.sources import filesystem
 from civiclake.sources.batches import read_batches, write_batch
 from civiclake.sources.json_files import FILE_SCHEMA, LINES_SUFFIX, split_records
 from civiclake.sources.scratch import cached, scratch_folder
-from civiclake.sources.tables import micro_batch_bytes, read_catalog, read_uploads
+from civiclake.sources.tables import file_stream_reader, read_catalog, read_uploads
 from civiclake.streaming.running import await_all, stream_writer
 
 FILE = ["upload_id", "filename", "run_date"]
@@ -26,9 +26,6 @@ LAYERS = {
     "audit": f"{FILE_COLUMNS}, read_rows bigint, rows_written bigint, bad_records bigint, ingested_at timestamp_ntz",
 }
 
-# By default a file stream silently skips a file that arrives with a modification time over a week old.
-ANY_FILE_AGE = "36500d"
-
 
 def read_layer(spark: SparkSession, root: str, layer: str) -> DataFrame:
     """One of the ``LAYERS`` that ``start_file_ingest`` appends to."""
@@ -69,9 +66,7 @@ def watch_inbox(spark: SparkSession, inbox: str, catalog: Catalog, root: str, in
 def _arrivals(spark: SparkSession, inbox: str) -> DataFrame:
     """The stream of files, with the names that they were uploaded under."""
     filesystem.make_folder(spark, inbox)
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=micro_batch_bytes(spark))
-    files = reader.load(inbox, recursiveFileLookup=True)
+    files = file_stream_reader(spark, FILE_SCHEMA).format("binaryFile").load(inbox, recursiveFileLookup=True)
     return files.withColumns(arrival_columns(spark, inbox)).select(*FILE, "content")
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from civiclake.catalog import DEFAULT_CATALOG
+from civiclake.operators.normalize import normalize
 from civiclake.operators.sql import file_records
-from civiclake.plans import daily, sql
+from civiclake.plans import daily, sql, unpack
 from civiclake.plans.gold import read_gold
 from civiclake.plans.inbox import json_file_records
 from civiclake.plans.lake import Lake
@@ -80,6 +81,26 @@ def test_records_keep_their_text(spark, data_dir):
             assert json.loads(doc) in (json.loads(expected), None if is_object else expected)
 
 
+def test_unpacked_documents_are_those_of_the_stored_files(spark, data_dir):
+    documents = unpack.bronze_unpack(spark, data_dir)
+    assert_matches_sql(documents.drop("record_id", "doc"), data_dir, sql.UNPACKED_RECORD_PLACES)
+    assert documents.groupBy("record_id").count().where("count > 1 OR record_id IS NULL").isEmpty()
+    snapshot_rows = f"SELECT * EXCLUDE (snapshot_name) FROM ({sql.SILVER_FILE_LOAD})"
+    assert_matches_sql(normalize(documents, DEFAULT_CATALOG), data_dir, snapshot_rows)
+
+
+def test_unpacking_again_adds_only_what_changed(spark, lake, uploads):
+    def unpacked(files):
+        land_uploads(files, lake.bronze, [TUESDAY])
+        unpack.unpack_files(spark, lake.bronze, [TUESDAY], lake.documents)
+        return rows_of(unpack.read_documents(spark, lake.documents).select("record_id", "doc"))
+
+    [(first_id, doc)] = unpacked(uploads)
+    longer = frame(spark, [(8, "desk.json", TUESDAY, array_of("c", "d"))], UPLOADS)
+    for _ in range(2):
+        assert unpacked(longer) == [(first_id, doc), (first_id + 1, doc.replace('"c"', '"d"'))]
+
+
 def test_named_files_share_a_snapshot_and_are_served_once(spark, lake, uploads):
     land_uploads(uploads, lake.bronze, [MONDAY])
     for names in (["app.1.json"], ["app.2.jsonl", "desk.json"], ["app.1.json", "app.2.jsonl"]):

@@ -3,13 +3,15 @@
 import json
 import math
 import random
+import unicodedata
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.catalog import DEFAULT_CATALOG
-from civiclake.matching import cross_source, incidents, labels, names, sql
+from civiclake.matching import cross_source, incidents, labels, names, ranking, sql
 from civiclake.operators import components, skew
 from civiclake.operators.sql import normalized
 from civiclake.schemas import BRONZE, SILVER
@@ -95,6 +97,29 @@ def test_every_label_maps_to_one_that_maps_to_itself(spark, data_dir):
     assert all(learned[field, chosen] == chosen for (field, _), chosen in learned.items())
 
 
+def test_the_harmonized_ranking_counts_each_request_under_its_usual_names(spark, data_dir):
+    def plain(name):
+        letters = (c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c))
+        return "".join(letters).lower().strip(" ")
+
+    requests = rows_of(run_sql(data_dir, f"WITH {normalized()} SELECT commune, category, request_id FROM silver"))
+    learned = labels.label_harmonization(spark, data_dir).where("field = 'category'")
+    services = dict(rows_of(learned.select("label", "harmonized_label")))
+    spellings, usual = Counter(commune for commune, *_ in requests if commune is not None), {}
+    for name in sorted(spellings, key=lambda name: (-spellings[name], name)):
+        usual.setdefault(plain(name), name)
+    groups = defaultdict(list)
+    for commune, category, request_id in requests:
+        group = None if commune is None else usual[plain(commune)], services.get(category)
+        groups[group].append((request_id, (commune, category)))
+    expected = [(*group, len(dict(rows)), len(rows), len({v for _, v in rows})) for group, rows in groups.items()]
+
+    ranked = ranking.harmonized_ranking(spark, data_dir).collect()
+    assert rows_of([row[:-1] for row in ranked]) == rows_of(expected)
+    assert [row.priority_rank for row in ranked] == list(range(1, len(ranked) + 1))
+    assert [row.n_requests for row in ranked] == sorted((row.n_requests for row in ranked), reverse=True)
+
+
 def test_a_report_is_linked_to_the_last_one_from_another_system(spark):
     def report(request_id, system, hour, city="Kara", text=None):
         fields = {"id": request_id, system: "eau", "city": city, "district": "Bè", "date": hour * 3600}

@@ -7,11 +7,12 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from civiclake.plans import export, gold, serving, sql
 from civiclake.reports import lookups
 from civiclake.schemas import COORDINATE_UPDATES, SERVED, SILVER
-from civiclake.sources.database import DatabaseTable
+from civiclake.sources.database import DatabaseTable, time_slices
 from civiclake.sources.tables import read_table
 from civiclake.sources.versioned import Journal, VersionedTable
 from tests.helpers import Stop, assert_matches_sql, assert_same_rows, data_files, failing, frame, rows_of, run_sql
@@ -119,6 +120,15 @@ def test_an_export_fills_an_existing_table_and_sets_long_rows_aside(spark, tmp_p
     assert VersionedTable(spark, str(tmp_path), SILVER).read().first().status == "s" * 51
 
 
+def test_a_database_table_is_read_in_slices_that_share_no_row(spark):
+    table = export.embedded_table(spark, "requests")
+    times = [None, datetime(1, 1, 1), MORNING, MORNING, MORNING.replace(microsecond=1), EVENING]
+    table.append(requests(spark, *({"request_timestamp": time} for time in times)))
+    for borders, sizes in (([], [1, 5]), (times[2:], [1, 1, 2, 1, 1])):
+        sliced = table.read(spark, time_slices("request_timestamp", borders))
+        assert rows_of(sliced.groupBy(F.spark_partition_id()).count()) == list(enumerate(sizes))
+
+
 def test_a_failed_export_is_logged_and_raised(spark, caplog):
     # The address and password are made up for the test.
     environment = {"CIVICLAKE_JDBC_URL": "jdbc:nowhere:db", "CIVICLAKE_JDBC_PASSWORD": "made-up"}

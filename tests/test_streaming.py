@@ -1,5 +1,6 @@
 """Each stream gets its rows shuffled, in several batches, with restarts that repeat a batch."""
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -11,8 +12,7 @@ from pyspark.errors import StreamingQueryException
 from civiclake.catalog import DEFAULT_CATALOG
 from civiclake.plans import sql as batch_sql
 from civiclake.plans.inbox import deliver_uploads
-from civiclake.plans.silver import read_quarantine, read_silver
-from civiclake.schemas import INPUT_TABLES, SERVED, SILVER
+from civiclake.schemas import INPUT_TABLES, SERVED
 from civiclake.sources.partitioned import read_partitioned
 from civiclake.sources.tables import read_table, stream_table
 from civiclake.streaming import bursts, documents, ingest, served, sql
@@ -47,8 +47,8 @@ def run_in_pieces(spark, awkward_dir, tmp_path):
 
 def test_silver_and_quarantine(spark, awkward_dir, run_in_pieces):
     root = run_in_pieces("bronze_documents", documents.start_silver, DEFAULT_CATALOG)
-    assert_matches_sql(read_silver(spark, f"{root}/silver").drop("source_file"), awkward_dir, sql.STREAM_SILVER)
-    assert_matches_sql(read_quarantine(spark, f"{root}/quarantine"), awkward_dir, batch_sql.QUARANTINE_REJECTS)
+    assert_matches_sql(documents.read_streamed_silver(spark, root).drop("source_file"), awkward_dir, sql.STREAM_SILVER)
+    assert_matches_sql(documents.read_streamed_quarantine(spark, root), awkward_dir, batch_sql.QUARANTINE_REJECTS)
 
 
 def test_gold_counts(spark, awkward_dir, run_in_pieces):
@@ -58,7 +58,7 @@ def test_gold_counts(spark, awkward_dir, run_in_pieces):
 
 def test_distinct_versions(spark, awkward_dir, run_in_pieces):
     root = run_in_pieces("bronze_documents", documents.start_distinct_versions, DEFAULT_CATALOG)
-    assert_matches_sql(read_partitioned(spark, f"{root}/versions", SILVER), awkward_dir, sql.STREAM_DROP_REDELIVERIES)
+    assert_matches_sql(documents.read_versions(spark, root), awkward_dir, sql.STREAM_DROP_REDELIVERIES)
 
 
 def test_current_requests(spark, awkward_dir, run_in_pieces):
@@ -73,6 +73,17 @@ def test_daily_counts_and_late_rows(spark, awkward_dir, run_in_pieces):
     assert_matches_sql(read_partitioned(spark, f"{root}/late", SERVED), awkward_dir, late)
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_read(spark, tmp_path):
+    folder, root = tmp_path / "served_requests.parquet", str(tmp_path / "out")
+    folder.mkdir()
+    for number, modified in enumerate([datetime(2026, 1, 1), datetime(2025, 1, 1)]):
+        path = folder / f"{number}.parquet"
+        pq.write_table(arrow_table([{"id": number, "request_id": "r"}], SERVED), path)
+        os.utime(path, (modified.timestamp(), modified.timestamp()))
+        await_all(served.start_current_requests(stream_table(spark, str(tmp_path), "served_requests"), root))
+    assert served.open_current_requests(spark, root).read().first().n_rows == 2
+
+
 def test_bursts(spark, awkward_dir, run_in_pieces):
     root = run_in_pieces("silver_requests", bursts.start_bursts)
     assert_matches_sql(bursts.read_bursts(spark, root), awkward_dir, sql.STREAM_REPORT_BURSTS)
