@@ -1,11 +1,16 @@
 """Linking the records of one request that came through different systems under different ids.
 
+Comparing all the reports of a busy place in pairs would never finish. They are instead put in order of
+time within several kinds of block, and each is compared with its predecessor from another system in each
+(the multi-pass sorted neighbourhood method of Hernández and Stolfo, "The merge/purge problem for large
+databases", 1995). Chains of links then join any number of records.
+
 A link is judged by place names, times and wording alone, so it needs no coordinates. How much each of
 these says is learned from the links whose two records happen to have coordinates as well: those show
 whether it really was the same spot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,118 +19,155 @@ from civiclake.catalog import Catalog
 from civiclake.functions.documents import DESCRIPTION
 from civiclake.functions.geo import distance_m
 from civiclake.functions.temporal import MICROS_PER_MINUTE, to_micros
-from civiclake.functions.text import folded, unaccented, words
+from civiclake.functions.text import folded, non_empty, unaccented, words
 from civiclake.matching.incidents import MAX_HOURS, MAX_METRES
 from civiclake.matching.labels import harmonize_labels
 from civiclake.models.logistic import with_probability
 from civiclake.models.naive_bayes import feature_set
-from civiclake.operators.normalize import request_columns, source_system
+from civiclake.operators.components import summarize_clusters
+from civiclake.operators.normalize import request_columns, source_paths, source_system
 from civiclake.operators.paths import select_from_objects, value_at
-from civiclake.operators.skew import lookup_join
+from civiclake.operators.skew import lookup_join, salted_join
+from civiclake.schemas import SILVER_COLUMNS
 from civiclake.sources.scratch import pin
 from civiclake.sources.tables import read_bronze, read_catalog
 
 MINUTES_PER_DAY = 24 * 60
 MAX_GAP_MINUTES = MAX_HOURS * 60
+MAX_TYPOS = 2
 
 # The values at which each piece of evidence enters its next band.
-BUSYNESS_BANDS = (4, 8, 16, 32, 64, 128, 256, 1024, 4096)
-GAP_HOUR_BANDS = (1, 6, 12, 24)
-DELAY_DAY_BANDS = (2, 3, 8)
+BUSYNESS_BANDS = (4, 8, 16, 32, 128, 1024)
+GAP_HOUR_BANDS = (*range(1, 13), 24)
+DATE_GAP_HOUR_BANDS = (1, 12, 24)
+DELAY_DAY_BANDS = (2, 3)
 SIMILARITY_BANDS = (0.25, 0.5, 0.75)
 
-MOMENT = ["topic", "minute", "system"]
-REPORT_DETAILS = ["record_id", "batch_date", "delay_days", "has_neighborhood", "wording", "latitude", "longitude"]
+MOMENT = ["block_kind", "block", "minute", "system"]
+REPORT_DETAILS = ["record_id", "batch_date", "delay_days", "neighborhood", "wording", "latitude", "longitude"]
+LINK = ["request_id", "matched_record_id", "matched_request_id", "hours_apart", "wording_similarity"]
 
 
 def link_across_systems(documents: DataFrame, catalog: Catalog, min_probability: float = 0.25) -> DataFrame:
-    """Link each report to the last one before it that another system sent for the same service and place.
+    """Link each report to the likeliest earlier one that another system sent for the same service and commune.
 
     ``match_probability`` is the chance that both are about the same spot. Only links of at least
     ``min_probability`` are returned.
     """
     reports = pin(_reports_by_topic(pin(_parse(documents, catalog))))
+    partners = reports.select(F.col("record_id").alias("matched_record_id"), F.struct("*").alias("partner"))
+    candidates = salted_join(pin(_candidates(reports)), partners, ["matched_record_id"], ["record_id"])
     metres = distance_m(F.col("latitude"), F.col("longitude"), F.col("partner.latitude"), F.col("partner.longitude"))
     evidence = _evidence()
     links = pin(
-        lookup_join(reports, _last_from_another_system(reports), MOMENT, ["request_id"])
+        candidates.join(reports, "record_id")
         .where("request_id != partner.request_id")
+        .withColumn("matched_request_id", F.col("partner.request_id"))
         .withColumn("hours_apart", (F.col("minute") - F.col("partner.minute")) / 60)
         .withColumn("wording_similarity", _jaccard("wording", "partner.wording"))
-        .select(
-            "record_id",
-            "request_id",
-            F.col("partner.record_id").alias("matched_record_id"),
-            F.col("partner.request_id").alias("matched_request_id"),
-            "hours_apart",
-            "wording_similarity",
-            (metres <= MAX_METRES).alias("is_same_spot"),
-            *(trait.alias(name) for name, trait in evidence.items()),
-        )
+        # Two systems that agree to the last digit have both filled in a placeholder, which proves nothing.
+        .withColumn("is_same_spot", F.when(metres > 0, metres <= MAX_METRES))
+        .select("record_id", *LINK, "is_same_spot", *(trait.alias(name) for name, trait in evidence.items()))
     )
-    # Without any coordinates to learn from, shared words speak for a link and a busy place against it.
-    prior_log_odds = (F.col("likeness") - F.col("busyness")) / 2
+    # Without any coordinates to learn from, shared words and names speak for a link and a busy block against it.
+    prior_log_odds = (F.col("likeness") - F.col("busyness")) / 2 - F.col("name_distance")
     return (
         with_probability(links, list(evidence), "is_same_spot", prior_log_odds)
         .where(F.col("probability") >= min_probability)
-        .withColumnRenamed("probability", "match_probability")
-        .drop("is_same_spot", *evidence)
+        .groupBy("record_id")
+        .agg(F.max(F.struct("probability", *LINK)).alias("best"))
+        .select("record_id", *(f"best.{name}" for name in LINK), F.col("best.probability").alias("match_probability"))
     )
 
 
+def group_links(links: DataFrame) -> DataFrame:
+    """Add to each link ``group_id``, the least record id that chains of links lead to, and the ``group_size``."""
+    edges = links.selectExpr("record_id AS a", "matched_record_id AS b")
+    return summarize_clusters(
+        links.withColumn("node", F.col("record_id")),
+        edges,
+        ["record_id"],
+        group_id=F.min(F.least("record_id", "matched_record_id")),
+        # Every record of a group but its earliest has one link.
+        group_size=F.count("*") + 1,
+    ).drop("node")
+
+
 def _parse(documents: DataFrame, catalog: Catalog) -> DataFrame:
     """The silver rows that have a service, a commune and a time, with their source system and wording."""
+    columns = [column for column in SILVER_COLUMNS if column != "status"]
     values = {
-        **request_columns(documents.sparkSession, catalog),
+        **request_columns(documents.sparkSession, catalog, columns),
         "system": source_system(catalog),
         "wording": feature_set(words(value_at(DESCRIPTION))),
     }
-    parsed = select_from_objects(documents, [*catalog.mapped_paths, DESCRIPTION], ["record_id", "batch_date"], values)
+    paths = [*source_paths(catalog, columns), DESCRIPTION]
+    parsed = select_from_objects(documents, paths, ["record_id", "batch_date"], values)
     return parsed.dropna(subset=["request_id", "category", "request_timestamp"]).where("trim(commune) != ''")
 
 
 def _reports_by_topic(requests: DataFrame) -> DataFrame:
-    """One row per report, however often it was sent, under a ``topic``: its service and place in any spelling."""
+    """One row per report, however often it was sent, under a ``topic``: its service and commune in any spelling."""
     spelling = ["category", "commune", "neighborhood"]
     services = harmonize_labels(requests, ("category",)).selectExpr("label AS category", "harmonized_label")
-    place = (F.coalesce(folded(unaccented(name)), F.lit("")) for name in ("commune", "neighborhood"))
     topics = lookup_join(requests.select(*spelling).distinct(), services, ["category"], spelling).select(
-        *spelling, F.xxhash64("harmonized_label", *place).alias("topic")
+        *spelling,
+        F.xxhash64("harmonized_label", folded(unaccented("commune"))).alias("topic"),
+        non_empty(folded(unaccented("neighborhood"))).alias("plain_neighborhood"),
     )
     derived = {
         "minute": F.floor(to_micros("request_timestamp") / MICROS_PER_MINUTE),
         "delay_days": F.datediff("batch_date", F.to_date("request_timestamp")),
-        "has_neighborhood": F.expr("(trim(neighborhood) != '') IS TRUE"),
+        "neighborhood": F.col("plain_neighborhood"),
     }
     return (
         lookup_join(requests, topics, spelling, ["record_id"])
         .withColumns(derived)
-        .groupBy(*MOMENT, "request_id")
+        .groupBy("topic", "minute", "system", "request_id")
         .agg(F.min_by(F.struct(*REPORT_DETAILS), "record_id").alias("first_copy"))
-        .select(*MOMENT, "request_id", "first_copy.*")
+        .select("topic", "minute", "system", "request_id", "first_copy.*")
     )
 
 
-def _last_from_another_system(reports: DataFrame) -> DataFrame:
-    """For each topic, minute and system, the ``partner``: the latest report up to then from a different system.
+def _candidates(reports: DataFrame) -> DataFrame:
+    """The pairs worth judging, each with the narrowest kind of block that offers it, and how busy that block is.
+
+    The blocks are a topic's neighborhoods, its identical wordings, and the whole topic, which catches
+    a neighborhood that is missing or misspelt on one side.
+    """
+    blocks = F.array(
+        F.when(F.isnotnull("neighborhood"), F.xxhash64("topic", "neighborhood")),
+        F.when(F.array_size("wording") > 0, F.xxhash64("topic", "wording")),
+        F.col("topic"),
+    )
+    blocked = reports.select("record_id", "minute", "system", F.posexplode(blocks).alias("block_kind", "block"))
+    blocked = blocked.where("block IS NOT NULL")
+    return (
+        salted_join(blocked, _last_from_another_system(blocked), MOMENT, ["record_id"])
+        .groupBy("record_id", "matched_record_id")
+        .agg(F.min("block_kind").alias("block_kind"), F.min_by("block_reports", "block_kind").alias("block_reports"))
+    )
+
+
+def _last_from_another_system(blocked: DataFrame) -> DataFrame:
+    """For each block, minute and system, the latest report up to then from a different system.
 
     Reports are reduced to one per minute and system, and each is shown to its own period and the next.
-    A window therefore holds a few thousand rows per system at most, however busy the topic.
+    A window therefore holds a few thousand rows per system at most, however busy the block.
     """
-    report = F.struct("request_id", "minute", *REPORT_DETAILS)
-    moments = reports.groupBy(*MOMENT).agg(F.min_by(report, "record_id").alias("report"))
+    moments = blocked.groupBy(*MOMENT).agg(F.min("record_id").alias("first_id"), F.count("*").alias("n"))
     own_period = F.floor(F.col("minute") / MAX_GAP_MINUTES)
-    in_time = Window.partitionBy("topic", "period").orderBy("minute", "report.record_id")
-    handover = F.when(F.lag("system").over(in_time) != F.col("system"), F.lag("report").over(in_time))
-    partners = (
+    period = Window.partitionBy("block_kind", "block", "period")
+    in_time = period.orderBy("minute", "first_id")
+    previous = F.lag(F.struct("system", "minute", "first_id")).over(in_time)
+    return (
         moments.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-        .withColumn("handover", handover)
+        .withColumn("handover", F.when(previous["system"] != F.col("system"), previous))
         .withColumn("partner", F.last("handover", ignorenulls=True).over(in_time))
+        .withColumn("block_reports", F.sum("n").over(period))
         .where((F.col("period") == own_period) & (F.col("minute") - F.col("partner.minute") <= MAX_GAP_MINUTES))
-        .select(*MOMENT, "partner")
+        .select(*MOMENT, F.col("partner.first_id").alias("matched_record_id"), "block_reports")
     )
-    sizes = reports.groupBy("topic").agg(F.count("*").alias("topic_reports"))
-    return lookup_join(partners, sizes, ["topic"], ["minute"])
 
 
 def _evidence() -> dict[str, Column]:
@@ -134,18 +176,21 @@ def _evidence() -> dict[str, Column]:
     Two reports that were both held up and then came in one delivery are seldom together by chance. The gap
     says less if a system sends only the date.
     """
-    is_date_only = (F.pmod(minute, F.lit(MINUTES_PER_DAY)) == 0 for minute in ("minute", "partner.minute"))
+    has_clock_time = [F.pmod(minute, F.lit(MINUTES_PER_DAY)) != 0 for minute in ("minute", "partner.minute")]
+    gap = F.when(has_clock_time[0] & has_clock_time[1], _band("hours_apart", GAP_HOUR_BANDS))
     delays = (_band(days, DELAY_DAY_BANDS) for days in ("delay_days", "partner.delay_days"))
+    typos = F.levenshtein("neighborhood", "partner.neighborhood", MAX_TYPOS)
     return {
-        "busyness": _band("topic_reports", BUSYNESS_BANDS),
-        "has_neighborhood": F.col("has_neighborhood"),
-        "gap": F.concat_ws(" ", _band("hours_apart", GAP_HOUR_BANDS), *is_date_only),
+        "block_kind": F.col("block_kind"),
+        "busyness": _band("block_reports", BUSYNESS_BANDS),
+        "name_distance": F.when(typos == 0, 0).when(typos > 0, 1).when(typos.isNull(), 2).otherwise(3),
+        "gap": F.concat_ws(" ", gap.otherwise(_band("hours_apart", DATE_GAP_HOUR_BANDS)), *has_clock_time),
         "delivery": F.concat_ws(" ", F.col("batch_date") == F.col("partner.batch_date"), *delays),
         "likeness": _band("wording_similarity", SIMILARITY_BANDS),
     }
 
 
-def _band(column: str, borders: Sequence[float]) -> Column:
+def _band(column: str, borders: Iterable[float]) -> Column:
     """How many of the borders a value has reached; 0 for null."""
     return sum(F.when(F.col(column) >= border, 1).otherwise(0) for border in borders)
 
@@ -155,5 +200,5 @@ def _jaccard(a: str, b: str) -> Column:
 
 
 def cross_source_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw documents that likely repeat a request already sent through another system."""
-    return link_across_systems(read_bronze(spark, data_dir), read_catalog(spark, data_dir))
+    """The raw documents that likely repeat a request already sent through another system, in groups."""
+    return group_links(pin(link_across_systems(read_bronze(spark, data_dir), read_catalog(spark, data_dir))))

@@ -143,6 +143,27 @@ def test_a_report_is_linked_to_the_last_one_from_another_system(spark):
     assert 0 < unlike[6] < match[6] < 1
 
 
+def test_links_reach_past_unrelated_reports_and_misspelt_names_and_form_groups(spark):
+    burst = "Pipe burst by the school"
+    reports = [
+        ("first", "type", "Tokoin", burst),
+        ("unrelated", "type", "Tokoin", "No pressure"),
+        ("misspelt", "service", "Tokon", burst),
+        ("unplaced", "category", None, burst),
+        ("across town", "type", "Hanoukopé", "Meter leaks"),
+    ]
+    docs = [
+        json.dumps({"id": name, system: "eau", "city": "Kara", "district": place, "date": n * 3600, "description": text})
+        for n, (name, system, place, text) in enumerate(reports, start=1)
+    ]
+    bronze = frame(spark, [(n, "f", date(2026, 2, 1), doc) for n, doc in enumerate(docs)], BRONZE)
+    groups = cross_source.group_links(cross_source.link_across_systems(bronze, DEFAULT_CATALOG))
+    assert rows_of(groups.select("request_id", "matched_request_id", "group_id", "group_size")) == [
+        ("misspelt", "first", 0, 3),
+        ("unplaced", "misspelt", 0, 3),
+    ]
+
+
 def test_links_are_borne_out_by_the_coordinates_that_they_do_not_compare(spark, large_dir):
     located = f"WITH {normalized()} SELECT record_id, latitude, longitude FROM silver WHERE latitude + longitude > 0"
     position = {record_id: at for record_id, *at in rows_of(run_sql(large_dir, located))}
