@@ -4,7 +4,7 @@ Two habits of those parsers would give wrong answers here, and each has a small
 
 They stop at the end of the first value, so ``{"id": 1} junk`` would pass for a document. A text is
 therefore parsed as the first element of an array whose second is a marker. It was exactly one value
-only if the marker does come out second.
+only if the marker does come out second and last.
 
 Read as text, an object or array looks the same as a string that spells one. A string that starts with
 a bracket therefore gets an extra ``{`` before parsing. No object starts with ``{{`` or ``{[``, so the
@@ -46,6 +46,10 @@ def _parse_before_marker(text: Column, value_type: DataType, marker: str) -> Col
     return F.from_json(wrapped, schema, STRICT)
 
 
+def _has_two_values(parsed: Column) -> Column:
+    return parsed[PARSE_ERROR].isNull() & (F.array_size(parsed["values"]) == 2)
+
+
 def _raw_fields(keys: Sequence[str]) -> StructType:
     guarded = ("{" + key if key.startswith(("{", "[")) else key for key in keys)
     return StructType([StructField(key, StringType()) for key in guarded])
@@ -64,7 +68,7 @@ def parse_document(text: Column, keys: Sequence[str]) -> Column:
 def document_members(parsed: Column, n_keys: int) -> Column:
     """The raw values of the keys as ``struct<k0, k1, ...>``; null unless the text was exactly one object."""
     values = parsed["values"]
-    is_whole = parsed[PARSE_ERROR].isNull() & F.get(values, 1)[END_MARKER].isNotNull()
+    is_whole = _has_two_values(parsed) & F.get(values, 1)[END_MARKER].isNotNull()
     return _by_position(F.when(is_whole, F.get(values, 0)), n_keys + 1)
 
 
@@ -91,7 +95,7 @@ def parse_array(text: Column) -> Column:
 def array_elements(parsed: Column) -> Column:
     """The elements as raw values, for ``element_json``; null unless the text was exactly one array."""
     values = parsed["values"]
-    is_whole = parsed[PARSE_ERROR].isNull() & (F.get(F.get(values, 1), 0) == END_MARKER)
+    is_whole = _has_two_values(parsed) & (F.get(F.get(values, 1), 0) == END_MARKER)
     return F.when(is_whole, F.get(values, 0))
 
 
@@ -117,7 +121,8 @@ def parse_variant(text: Column) -> Column:
 
 def variant_members(parsed: Column) -> Column:
     """The top-level members as ``map<string, variant>``; null unless the text was exactly one object."""
-    is_whole = F.try_variant_get(parsed, f"$[1]['{END_MARKER}']", "variant").isNotNull()
+    marker, surplus = (F.try_variant_get(parsed, path, "variant") for path in (f"$[1]['{END_MARKER}']", "$[2]"))
+    is_whole = marker.isNotNull() & surplus.isNull()
     return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
 
 

@@ -22,12 +22,15 @@ SELECT request_id, count(*) AS n_rows, count(DISTINCT nullif(lower(trim(category
 FROM silver_requests GROUP BY request_id HAVING n_categories > 1 OR n_communes > 1
 """
 
-_DIFFERENCES = ", ".join(f"if(old.{column} IS DISTINCT FROM new.{column}, '{column}', NULL)" for column in DETAIL_COLUMNS)
+_DIFFERENCES = ", ".join(
+    f"if(old.{column} IS DISTINCT FROM new.{column}, '{column}', NULL)" for column in DETAIL_COLUMNS
+)
 
 SNAPSHOT_DIFF = f"""
 WITH old AS ({latest_versions("silver_previous")}), new AS ({latest_versions("silver_requests")})
 SELECT request_id,
-       CASE WHEN old.n_rows IS NULL THEN 'added' WHEN new.n_rows IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+       CASE WHEN old.n_rows IS NULL THEN 'added' WHEN new.n_rows IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_type,
        if(change_type = 'changed', concat_ws(',', {_DIFFERENCES}), NULL) AS changed_columns,
        old.status AS old_status, new.status AS new_status
 FROM old FULL JOIN new USING (request_id) WHERE changed_columns IS DISTINCT FROM ''
@@ -44,7 +47,8 @@ links AS (
 )"""
 
 DUPLICATE_REPORT_PAIRS = f"""
-WITH {_REPORT_LINKS} SELECT a AS request_id_a, b AS request_id_b, category, distance_m, hours_apart FROM links WHERE a < b
+WITH {_REPORT_LINKS}
+SELECT a AS request_id_a, b AS request_id_b, category, distance_m, hours_apart FROM links WHERE a < b
 """
 
 INCIDENT_CLUSTERS = f"""
@@ -68,7 +72,8 @@ FROM spellings
 
 NEIGHBORHOOD_TYPO_CLUSTERS = f"""
 WITH RECURSIVE spellings AS (
-    SELECT commune, neighborhood, count(*) AS n_rows, lower(trim(neighborhood, ' ')) AS name, [commune, neighborhood] AS node
+    SELECT commune, neighborhood, count(*) AS n_rows, lower(trim(neighborhood, ' ')) AS name,
+           [commune, neighborhood] AS node
     FROM silver_requests WHERE commune != '' AND neighborhood != '' GROUP BY commune, neighborhood
 ),
 links AS (

@@ -60,7 +60,8 @@ def locate_communes(served: DataFrame) -> DataFrame:
     grid, and believes the finest one whose winner has enough votes.
     """
     requests = located_requests(served, "id", "commune").withColumns(map_cell(CELLS_PER_DEGREE))
-    requests = pin(requests.select("request_id", split_of("commune", "id").alias("split"), "commune", "cell_y", "cell_x"))
+    split = split_of("commune", "id").alias("split")
+    requests = pin(requests.select("request_id", split, "commune", "cell_y", "cell_x"))
     labelled = requests.where("split = 'train'").groupBy("cell_y", "cell_x", "commune").count()
     each_scale = F.explode(F.lit(list(VOTE_SCALES))).alias("scale")
 

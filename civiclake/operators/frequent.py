@@ -18,6 +18,8 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
         rows.select(value.alias("value"), (F.spark_partition_id() % N_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(value, {n_counters}) AS sketch"), F.count("*").alias("n"))
+        # Spark cannot combine zero sketches. With a key, even a constant one, an empty task has nothing to combine.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * n_sought})) AS (value, approx_rows)", "total_rows")
         .where(F.col("approx_rows") >= min_share * F.col("total_rows"))

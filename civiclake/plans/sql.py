@@ -26,7 +26,8 @@ _FILE_OUTCOMES = """outcomes AS (
 BRONZE_LANDING = f"""
 WITH {STORED_FILES}
 SELECT upload_id, u.filename, u.run_date,
-       CASE WHEN u.file_text IS NULL THEN 'missing' WHEN s.file_text IS NULL THEN 'replaced' ELSE 'stored' END AS outcome,
+       CASE WHEN u.file_text IS NULL THEN 'missing' WHEN s.file_text IS NULL THEN 'replaced'
+            ELSE 'stored' END AS outcome,
        strlen(s.file_text) AS n_bytes, sha256(s.file_text) AS sha256
 FROM landing_files u LEFT JOIN stored_files s USING (upload_id)
 """
@@ -98,7 +99,9 @@ FROM bronze_documents LEFT JOIN load_log ON source_file = filename
 WHERE status IS DISTINCT FROM 'loaded' GROUP BY ALL
 """
 
-GOLD_REQUEST_COUNTS = "SELECT commune, category AS service, count(*) AS total_requests FROM silver_requests GROUP BY ALL"
+GOLD_REQUEST_COUNTS = """
+SELECT commune, category AS service, count(*) AS total_requests FROM silver_requests GROUP BY ALL
+"""
 
 GOLD_INCREMENTAL_REFRESH = """
 WITH totals AS (
@@ -150,7 +153,8 @@ FROM merged
 
 SERVING_COMPACTION = f"""
 WITH marked AS (
-    SELECT *, row({DETAILS}) IS DISTINCT FROM lag(row({DETAILS})) OVER (PARTITION BY request_id ORDER BY id) AS is_change
+    SELECT *, row({DETAILS}) IS DISTINCT FROM lag(row({DETAILS}))
+        OVER (PARTITION BY request_id ORDER BY id) AS is_change
     FROM served_requests
 ),
 runs AS (SELECT *, max(if(is_change, id, NULL)) OVER (PARTITION BY request_id ORDER BY id) AS run FROM marked)

@@ -55,8 +55,10 @@ paths AS (
     FROM typed_fields GROUP BY path
 ),
 merged AS (
-    SELECT path, CASE WHEN n_kinds = 0 THEN 'null' WHEN n_kinds > 1 THEN 'string' WHEN only_kind = 'object' THEN 'struct'
-                      WHEN only_kind = 'number' THEN if(is_integer, 'bigint', 'double') ELSE only_kind END AS merged_type,
+    SELECT path, CASE WHEN n_kinds = 0 THEN 'null' WHEN n_kinds > 1 THEN 'string'
+                      WHEN only_kind = 'object' THEN 'struct'
+                      WHEN only_kind = 'number' THEN if(is_integer, 'bigint', 'double')
+                      ELSE only_kind END AS merged_type,
            n_kinds > 1 AS is_mixed
     FROM paths
 )
@@ -117,7 +119,8 @@ GROUP BY ALL HAVING 2 * n_matching >= n_values
 _COLUMN_IMPACT = """
 SELECT '{0}' AS column_name, count(*) FILTER (old.{0} IS NULL AND new.{0} IS NOT NULL) AS n_gained,
        count(*) FILTER (old.{0} IS NOT NULL AND new.{0} IS NULL) AS n_lost,
-       count(*) FILTER (old.{0} != new.{0}) AS n_changed, count(*) FILTER (old.{0} IS NOT DISTINCT FROM new.{0}) AS n_same
+       count(*) FILTER (old.{0} != new.{0}) AS n_changed,
+       count(*) FILTER (old.{0} IS NOT DISTINCT FROM new.{0}) AS n_same
 FROM bronze_documents LEFT JOIN old USING (record_id) LEFT JOIN new USING (record_id)
 """
 

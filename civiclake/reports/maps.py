@@ -72,10 +72,10 @@ def find_misplaced(served: DataFrame, max_km: float = 25.0) -> DataFrame:
     """The rows that lie far from their commune's median position, and whether swapping the axes would fix them."""
     located = served.where(is_located() & (F.col("commune") != "")).select("id", "commune", "latitude", "longitude")
     axes = located.unpivot("commune", ["latitude", "longitude"], "axis", "degrees")
-    centres = (
-        exact_percentiles(axes, ["commune", "axis"], "degrees", {"median": 0.5})
-        .groupBy("commune")
-        .agg(*(F.expr(f"max(median) FILTER (WHERE axis = '{axis}') centre_{axis}") for axis in ("latitude", "longitude")))
+    medians = exact_percentiles(axes, ["commune", "axis"], "degrees", {"median": 0.5})
+    centres = medians.groupBy("commune").agg(
+        F.max(F.when(F.col("axis") == "latitude", F.col("median"))).alias("centre_latitude"),
+        F.max(F.when(F.col("axis") == "longitude", F.col("median"))).alias("centre_longitude"),
     )
     centre = F.col("centre_latitude"), F.col("centre_longitude")
     as_sent_km = distance_m(F.col("latitude"), F.col("longitude"), *centre) / 1000

@@ -13,7 +13,8 @@ SELECT * FROM served_requests WHERE longitude BETWEEN 1.22 AND 1.28 AND latitude
 LOOKUP_LABELS = """
 SELECT 'status' AS lookup_name, * FROM served_requests WHERE status IN ('open', 'ouvert')
 UNION ALL SELECT 'category', * FROM served_requests WHERE category IN ('lighting', 'éclairage')
-UNION ALL SELECT 'both', * FROM served_requests WHERE status IN ('open', 'ouvert') AND category IN ('lighting', 'éclairage')
+UNION ALL SELECT 'both', * FROM served_requests
+          WHERE status IN ('open', 'ouvert') AND category IN ('lighting', 'éclairage')
 """
 
 LOOKUP_RADIUS = f"""
@@ -42,7 +43,8 @@ compared AS (
                WHERE p.commune = d.commune AND d.request_date - p.request_date BETWEEN 1 AND 28) AS prior_28_days
     FROM days d WHERE commune IS NOT NULL AND n_requests >= 3
 )
-SELECT *, 28 * n_requests / nullif(prior_28_days, 0) AS times_usual FROM compared WHERE 28 * n_requests > 3 * prior_28_days
+SELECT *, 28 * n_requests / nullif(prior_28_days, 0) AS times_usual
+FROM compared WHERE 28 * n_requests > 3 * prior_28_days
 """
 
 MONTHLY_SERVICE_TREND = f"""
@@ -183,9 +185,11 @@ cells AS (
     SELECT floor(latitude * 200)::BIGINT AS cell_y, floor(longitude * 200)::BIGINT AS cell_x, count(*) AS n_requests
     FROM located GROUP BY ALL
 ),
-busy AS (SELECT *, [cell_y, cell_x] AS node FROM cells QUALIFY n_requests * count(*) OVER () >= 2 * sum(n_requests) OVER ()),
+busy AS (SELECT *, [cell_y, cell_x] AS node FROM cells
+         QUALIFY n_requests * count(*) OVER () >= 2 * sum(n_requests) OVER ()),
 links AS (
-    SELECT p.node AS a, q.node AS b FROM busy p JOIN busy q ON abs(p.cell_y - q.cell_y) <= 1 AND abs(p.cell_x - q.cell_x) <= 1
+    SELECT p.node AS a, q.node AS b FROM busy p
+    JOIN busy q ON abs(p.cell_y - q.cell_y) <= 1 AND abs(p.cell_x - q.cell_x) <= 1
 ),
 {components("busy", "links")}
 SELECT cell_y, cell_x, n_requests, component[1] AS region_y, component[2] AS region_x,

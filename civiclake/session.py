@@ -8,13 +8,6 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Source systems send many small files. By default Spark counts 4 MB for opening one, which makes a task of
-# every 32 files however small they are, and it lists the files of a micro-batch with one task for each.
-SMALL_FILE_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "32k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-}
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -45,6 +38,19 @@ def object_store_settings(environment: Mapping[str, str]) -> dict[str, str]:
     return settings
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that list many paths with one task per core. By default Spark starts a task for every path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for the many small files that source systems send.
+
+    By default Spark counts 4 MB for opening a file, which makes a task of every 32 however small they are.
+    """
+    return {"spark.sql.files.openCostInBytes": "32k", **listing_settings(spark)}
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``settings`` override the defaults."""
     merged = {**DEFAULT_SETTINGS, **object_store_settings(os.environ), **(settings or {})}
@@ -52,7 +58,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for the given SQL settings. A scan keeps the settings of the session that made it."""
+    """A session like ``spark`` but for the given SQL settings, which any scan that it makes will keep."""
     derived = spark.newSession()
     inherited = spark.conf.getAll.items() - derived.conf.getAll.items()
     for name, value in (*inherited, *settings.items()):

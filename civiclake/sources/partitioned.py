@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from civiclake.session import assumed_settings, listing_settings
 from civiclake.sources import filesystem
 
 
@@ -17,7 +18,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A partitioned table with the types and column order of ``schema``; empty if it was never written."""
     if not filesystem.exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    with assumed_settings(spark, listing_settings(spark)):
+        return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
 
 def replace_table(rows: DataFrame, path: str, by: Sequence[str]) -> None:

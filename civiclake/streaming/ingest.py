@@ -9,7 +9,7 @@ from civiclake.functions.temporal import utc_literal
 from civiclake.operators.normalize import accepted, classify, rejected
 from civiclake.plans.inbox import arrival_columns, deliver_uploads
 from civiclake.schemas import SILVER, SILVER_COLUMNS
-from civiclake.session import SMALL_FILE_SETTINGS, assumed_settings
+from civiclake.session import assumed_settings, small_file_settings
 from civiclake.sources import filesystem
 from civiclake.sources.batches import read_batches, write_batch
 from civiclake.sources.json_files import FILE_SCHEMA, LINES_SUFFIX, split_records
@@ -59,7 +59,7 @@ def start_file_ingest(
 
 def watch_inbox(spark: SparkSession, inbox: str, catalog: Catalog, root: str, interval: str | None = None) -> None:
     """Run ``start_file_ingest`` until it ends, with the session set up for many small files meanwhile."""
-    with assumed_settings(spark, SMALL_FILE_SETTINGS):
+    with assumed_settings(spark, small_file_settings(spark)):
         await_all(start_file_ingest(spark, inbox, catalog, root, interval))
 
 

@@ -4,7 +4,8 @@ from civiclake.operators.sql import SILVER, file_records, normalized
 
 STREAM_FILE_INGEST = f"""
 WITH {file_records("landing_files")}, {normalized("records")}
-SELECT upload_id, u.filename, count(record_id) AS read_rows, count(request_id) AS rows_written, count(reason) AS bad_records
+SELECT upload_id, u.filename, count(record_id) AS read_rows, count(request_id) AS rows_written,
+       count(reason) AS bad_records
 FROM landing_files u LEFT JOIN classified USING (upload_id) WHERE file_text IS NOT NULL GROUP BY ALL
 """
 

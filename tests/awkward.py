@@ -1,4 +1,4 @@
-"""Small input tables that consist mostly of edge cases. All content, the corrupted text too, is made up for the tests."""
+"""Small input tables full of edge cases. All content, the corrupted text too, is made up for the tests."""
 
 import json
 import math
@@ -6,12 +6,14 @@ import random
 from datetime import date, datetime, timedelta
 
 from civiclake.catalog import DATE_FORMAT, DEFAULT_CATALOG, DEFAULT_ENTRIES, GEO, Catalog, Rule
+from civiclake.functions.documents import END_MARKER
 from tests.helpers import write_tables
 
 COMMUNES = [None, "", " ", "007", "7", "Aného", "Aného", "ANÉHO", " aneho", "a/b", "l'Île - Est", "%41", "é" * 100]
 NEIGHBORHOODS = [None, "", " ", "a", "b", "ab", "ba", "Bè", "be", "Tokoin", "tokoin ", "Tokon", "Tokan", "Otkoin", "😀a"]
 CATEGORIES = [None, "", "waste", "waste", "waste", "Waste ", "lighting", "éclairage", "éclairage", "￿", "😀"]
 STATUSES = [None, "", "open", "open", "ouvert", "closed", "fermé", "CLOSED", "reopened"]
+ODD_IDS = ["", "007", "7", "r", "R", "é" * 50]
 ODD_TIMES = [None, None, datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2052, 2, 29), datetime(1500, 3, 1)]
 EDGE_TIMES = [datetime(2025, 6, 1), datetime(2025, 7, 1), datetime(2026, 1, 1, 23), datetime(2025, 12, 25)]
 ODD_AXES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 90.0, -180.0, 90.0001, 1e-5, 1e300]
@@ -21,15 +23,19 @@ BROKEN_DOCS = [
     *(None, "", "  ", "null", "42", '"text"', "[]", '[{"id":1}]', "<html></html>", '{"id":1', '{"id":1}}', '{"id":1}]'),
     *('{"id":1} junk', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1},"ref":2', "{'id':1}", '{"id":1,}', "{id:1}"),
     *('{"id":01}', '{"id":NaN}', '{"id":"a\tb"}', '{"id":1,"note":"\\x"}', '{"id":1,"note":[1,,2]}', '﻿{"id":1}'),
+    f'{{"id":1}},{{"{END_MARKER}":""}}',
 ]
-ODD_VALUES = [None, "", True, False, 0, -7, 2**63, [], ["a"], {}, {"$oid": "ab"}, '{"id":"x"}', "[1]", 'say "[hi]"', "1"]
+ODD_FILES = [None, None, "", "\r\n", '[null, 1, "{}", []]', '[{"id":1}] x', '[{"id":1},]']
+ODD_VALUES = [None, "", True, False, 0, -7, 2**63, [], ["a"], {}, {"$oid": "ab"}]
+ODD_VALUES += ['{"id":"x"}', "[1]", 'say "[hi]"', "1"]
 DATES = [
     *("2026-02-03", "03/02/2026", "2026/02/03", "2026-02-03T10:00:00", "2026-02-03T10:00:00.12", "2018-11-04T00:30:00"),
     *("2026-02-03 10:00:00", "2026-02-03T10:00:00Z", "2026-02-03T24:00:00", "31/02/2026", "3/2/2026", "0000-01-01"),
     *(" 2026-02-03", "2026-02-03\n", "+02026-02-03", "20260203", " 1770000000.9 ", "1.77e9", "NaN", "1d", "1582-10-10"),
     *(1770000000, 1770000000000, -1.5, 253402300799, 253402300800, -62135596800, -62135596801, "soon"),
 ]
-POSITIONS = ["6.1,1.2", " 6.1 ,\t1.2 ", "95,1.2", "6,13,1,22", "6.1", "6.1,", "NaN,Infinity", "6.1d,1e2", "-0.0,0", "0,0"]
+POSITIONS = ["6.1,1.2", " 6.1 ,\t1.2 ", "95,1.2", "6,13,1,22", "6.1", "6.1,"]
+POSITIONS += ["NaN,Infinity", "6.1d,1e2", "-0.0,0", "0,0"]
 LOCATIONS = ["Bè - Aného", " A  -  B ", "A - B - C", "A - ", " - ", "A-B", '{"commune":"A - B"}']
 FILENAMES = ["a.1.json", "a.2.json", "a.jsonl", "A.json", "_x.json", ".json", "../up.json", "é *?.jsonl", "a%41+b:c"]
 FILENAMES += ["plain", "x.json.gz", "y._COPYING_", "", "é" * 150 + ".jsonl"]
@@ -44,7 +50,7 @@ def _request(pick: random.Random) -> dict:
         latitude, longitude = 6.2 + pick.gauss(0, 0.02), 1.25 + pick.gauss(0, 0.02)
     usual_time = datetime(2025, 5, 28) + timedelta(hours=6 * pick.randrange(30), microseconds=pick.randrange(2))
     return {
-        "request_id": pick.choice(["0", pick.choice(["", "007", "7", "r", "R", "é" * 50]), *[f"r{pick.randrange(500)}"] * 3]),
+        "request_id": pick.choice(["0", pick.choice(ODD_IDS), *[f"r{pick.randrange(500)}"] * 3]),
         "category": pick.choice(CATEGORIES),
         "status": pick.choice(STATUSES),
         "commune": pick.choice(COMMUNES + ["Aného"] * 8),
@@ -94,7 +100,7 @@ def awkward_document(pick: random.Random) -> str | None:
 
 def _file_text(pick: random.Random, filename: str) -> str | None:
     if pick.random() < 0.3:
-        return pick.choice([*BROKEN_DOCS, None, None, "", "\r\n", "[null, 1, \"{}\", []]", '[{"id":1}] x', '[{"id":1},]'])
+        return pick.choice([*BROKEN_DOCS, *ODD_FILES])
     docs = [awkward_document(pick) or "" for _ in range(pick.randrange(1, 8))]
     if filename.endswith(".jsonl") or pick.random() < 0.1:
         return pick.choice(["\n", "\r\n", "\n \n"]).join(docs) + pick.choice(["", "\n"])

@@ -39,7 +39,10 @@ def read_time(text, patterns):
         shape = re.escape(pattern.replace("'", ""))
         shape = re.sub("|".join(PIECES), lambda piece: f"(?P<{PIECES[piece[0]]}>[0-9]{{{len(piece[0])}}})", shape)
         if match := re.fullmatch(shape.replace("SSSSSS", "(?P<microsecond>[0-9]{1,6})"), text):
-            parts = {name: int(d.ljust(6, "0") if name == "microsecond" else d) for name, d in match.groupdict().items()}
+            parts = {
+                name: int(digits.ljust(6, "0") if name == "microsecond" else digits)
+                for name, digits in match.groupdict().items()
+            }
             try:
                 return datetime(**parts)
             except ValueError:

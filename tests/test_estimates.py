@@ -55,6 +55,8 @@ def test_overused_ids(spark, data_dir):
 
 
 def test_overused_ids_among_far_more_ids_than_the_sketch_holds(spark):
-    name = "CASE WHEN id % 500 = 0 THEN '' WHEN id % 1010 = 1 THEN 'rare' WHEN id < 1700 THEN 'early' ELSE string(id) END"
+    name = """CASE WHEN id % 500 = 0 THEN '' WHEN id % 1010 = 1 THEN 'rare' WHEN id < 1700 THEN 'early'
+                   ELSE string(id) END"""
     ids = spark.range(800_000).selectExpr(f"{name} AS request_id")
-    assert_overused(find_overused_ids(ids), dict(zip(*ids.groupBy("request_id").count().toArrow().to_pydict().values())))
+    exact = ids.groupBy("request_id").count().toArrow().to_pydict()
+    assert_overused(find_overused_ids(ids), dict(zip(exact["request_id"], exact["count"])))

@@ -153,10 +153,10 @@ def test_links_reach_past_unrelated_reports_and_misspelt_names_and_form_groups(s
         ("across town", "type", "Hanoukopé", "Meter leaks"),
     ]
     docs = [
-        json.dumps({"id": name, system: "eau", "city": "Kara", "district": place, "date": n * 3600, "description": text})
+        {"id": name, system: "eau", "city": "Kara", "district": place, "date": n * 3600, "description": text}
         for n, (name, system, place, text) in enumerate(reports, start=1)
     ]
-    bronze = frame(spark, [(n, "f", date(2026, 2, 1), doc) for n, doc in enumerate(docs)], BRONZE)
+    bronze = frame(spark, [(n, "f", date(2026, 2, 1), json.dumps(doc)) for n, doc in enumerate(docs)], BRONZE)
     groups = cross_source.group_links(cross_source.link_across_systems(bronze, DEFAULT_CATALOG))
     assert rows_of(groups.select("request_id", "matched_request_id", "group_id", "group_size")) == [
         ("misspelt", "first", 0, 3),

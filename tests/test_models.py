@@ -1,43 +1,18 @@
 """The models: accuracy on held-out rows, blindness to what they must not see, and repeatability."""
 
 import json
-from datetime import date, datetime
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.catalog import DEFAULT_CATALOG
-from civiclake.models import closure, forecast, gaps, zones
-from civiclake.operators.sql import CLOSED, CURRENT_ROWS, IS_LOCATED, normalized
+from civiclake.models import closure, forecast, gaps, sql, zones
 from civiclake.schemas import SERVED
 from civiclake.sources.tables import read_table
 from tests.helpers import assert_matches_sql, frame, rows_of, run_sql, settings
 
-SPLIT = "CASE WHEN coalesce({0}, '') = '' THEN 'unlabelled' WHEN {1} % 5 = 0 THEN 'test' ELSE 'train' END AS split"
-
-DESCRIBED = f"""
-WITH {normalized()} SELECT record_id, {SPLIT.format("category", "record_id")}, category FROM silver
-WHERE json_type(object, '/description') = 'VARCHAR' AND (object ->> '/description') != ''
-"""
-
-FIRST_SEEN_UNCLOSED = f"""
-SELECT request_id,
-       CASE WHEN ingested_at < '2025-09-01' THEN 'train' WHEN ingested_at < '2025-12-01' THEN 'test' ELSE 'recent' END split,
-       if(split = 'recent', NULL, NOT EXISTS (FROM served_requests c WHERE c.request_id = f.request_id
-          AND c.status IN {CLOSED} AND c.ingested_at::DATE <= f.ingested_at::DATE + 30)) AS is_slow
-FROM (FROM served_requests QUALIFY id = min(id) OVER (PARTITION BY request_id)) f WHERE status NOT IN {CLOSED}
-"""
-
-ACTUALS = f"""
-WITH {CURRENT_ROWS}
-SELECT commune, forecast_date, count(*) FILTER (day = forecast_date) AS actual_requests,
-       count(*) FILTER (day BETWEEN '2025-11-03' AND '2025-11-30') / 28 AS recent_mean
-FROM (SELECT commune, request_timestamp::DATE AS day, DATE '2025-12-01' + unnest(range(14))::INT AS forecast_date
-      FROM current_rows WHERE commune IS NOT NULL)
-GROUP BY ALL HAVING bool_or(day BETWEEN '2025-01-01' AND '2025-11-30')
-"""
-
 
 def held_out_accuracy(rows, label):
     assert set(rows[f"predicted_{label}"]) <= set(rows[label][rows.split == "train"])
@@ -47,7 +22,7 @@ def held_out_accuracy(rows, label):
 
 def test_categories(spark, data_dir, sample_dir):
     predicted = gaps.predict_category(spark, data_dir)
-    assert_matches_sql(predicted.select("record_id", "split", "category"), data_dir, DESCRIBED)
+    assert_matches_sql(predicted.select("record_id", "split", "category"), data_dir, sql.DESCRIBED_REQUESTS)
     rows = predicted.toPandas()
     assert rows.confidence.between(0, 1).all()
     assert held_out_accuracy(rows, "category") >= (0.9 if data_dir == sample_dir else 0)
@@ -61,14 +36,14 @@ def test_categories_come_from_the_whole_text_and_from_train_rows_only(spark):
 
     held_out = [(5, "secret", "filler " * 5000 + "LAMP"), (10, "secret", "bin"), (15, "secret", "?!"), (20, "x", 12)]
     assert predictions(held_out) == {5: None, 10: None, 15: None}
-    learned = predictions([*held_out, (1, "waste", "bin"), (2, "waste", "bin"), *((n, "light", "lamp") for n in (3, 4))])
+    train = [(1, "waste", "bin"), (2, "waste", "bin"), (3, "light", "lamp"), (4, "light", "lamp")]
+    learned = predictions(held_out + train)
     assert (learned[5], learned[10], learned[15]) == ("light", "waste", "light")
 
 
 def test_communes(spark, data_dir, sample_dir):
     predicted = gaps.predict_commune(spark, data_dir)
-    located = f"SELECT request_id, {SPLIT.format('commune', 'id')}, commune FROM current_rows WHERE {IS_LOCATED}"
-    assert_matches_sql(predicted.drop("predicted_commune"), data_dir, f"WITH {CURRENT_ROWS} {located}")
+    assert_matches_sql(predicted.drop("predicted_commune"), data_dir, sql.LOCATED_REQUESTS)
     assert held_out_accuracy(predicted.toPandas(), "commune") >= (0.88 if data_dir == sample_dir else 0)
 
 
@@ -81,10 +56,11 @@ def test_a_far_position_gets_a_commune_if_any_is_known(spark):
 
 def test_slow_closure(spark, data_dir, sample_dir):
     scored = closure.predict_slow_closure(spark, data_dir)
-    assert_matches_sql(scored.drop("risk"), data_dir, FIRST_SEEN_UNCLOSED)
+    assert_matches_sql(scored.drop("risk"), data_dir, sql.FIRST_SEEN_UNCLOSED)
     assert scored.where("(risk BETWEEN 0 AND 1) IS NOT TRUE").isEmpty()
     if data_dir == sample_dir:
-        slow, quick = (scored.where(f"split = 'test' AND {test}").toPandas().risk for test in ("is_slow", "NOT is_slow"))
+        held_out = scored.where("split = 'test'")
+        slow, quick = (held_out.where(test).toPandas().risk for test in ("is_slow", "NOT is_slow"))
         assert (np.sign(slow.to_numpy()[:, None] - quick.to_numpy()).mean() + 1) / 2 >= 0.72
 
 
@@ -98,13 +74,13 @@ def test_the_risk_ignores_what_became_of_later_requests(spark, sample_dir):
 
 def test_forecast_rows(spark, data_dir):
     result = forecast.forecast_daily_volume(spark, data_dir)
-    assert_matches_sql(result.drop("forecast_requests"), data_dir, f"SELECT * EXCLUDE (recent_mean) FROM ({ACTUALS})")
+    assert_matches_sql(result.drop("forecast_requests"), data_dir, sql.ACTUAL_VOLUME)
     assert result.where("(forecast_requests BETWEEN 0 AND 1e9) IS NOT TRUE").isEmpty()
 
 
 def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, large_dir):
     result = rows_of(forecast.forecast_daily_volume(spark, large_dir))
-    baseline = rows_of(run_sql(large_dir, ACTUALS))
+    baseline = rows_of(run_sql(large_dir, sql.VOLUME_WITH_RECENT_MEAN))
     errors = [sum((actual - expected) ** 2 for *_, actual, expected in rows) for rows in (result, baseline)]
     assert errors[0] < 0.97 * errors[1]
 
@@ -131,8 +107,7 @@ def assert_valid_zones(result):
 def test_zones(spark, data_dir, monkeypatch, max_exact_positions):
     monkeypatch.setattr(zones, "MAX_EXACT_POSITIONS", max_exact_positions)
     result = zones.crew_zones(spark, data_dir)
-    located = f"SELECT request_id, commune, latitude, longitude FROM current_rows WHERE commune != '' AND {IS_LOCATED}"
-    assert_matches_sql(result.select(*result.columns[:4]), data_dir, f"WITH {CURRENT_ROWS} {located}")
+    assert_matches_sql(result.select(*result.columns[:4]), data_dir, sql.ZONED_REQUESTS)
     assert_valid_zones(result)
 
 
@@ -145,7 +120,13 @@ def test_a_large_commune_within_one_summary_cell_still_gets_four_zones(spark, mo
 
 @pytest.mark.parametrize(
     "model",
-    [gaps.predict_category, gaps.predict_commune, closure.predict_slow_closure, forecast.forecast_daily_volume, zones.crew_zones],
+    [
+        gaps.predict_category,
+        gaps.predict_commune,
+        closure.predict_slow_closure,
+        forecast.forecast_daily_volume,
+        zones.crew_zones,
+    ],
 )
 def test_a_rerun_with_other_partitions_agrees_exactly(spark, sample_dir, model):
     first = rows_of(model(spark, sample_dir))

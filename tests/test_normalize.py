@@ -40,11 +40,12 @@ def check_values(spark, key, columns, cases, catalog=DEFAULT_CATALOG):
 
 
 def test_every_known_layout_gives_the_same_request(spark):
+    place, commune = {"commune": "Kara", "quartier": "Bè"}, {"commune": "Kara"}
     docs = [
-        {"event": {"id": "1", "timestamp": 1709596800, "payload": {"type": "Eau", "commune": "Kara", "quartier": "Bè"}}},
+        {"event": {"id": "1", "timestamp": 1709596800, "payload": {"type": "Eau", **place}}},
         {"request_id": "1", "type": "EAU", "city": "Kara", "district": "Bè", "date": "2024-03-05"},
-        {"id": 1, "category": "eau", "location": {"commune": "Kara"}, "district_name": "Bè", "created_at": "2024-03-05"},
-        {"_id": "1", "type_demande": "Eau", "localisation": {"commune": "Kara", "quartier": "Bè"}, "date": "05/03/2024"},
+        {"id": 1, "category": "eau", "location": commune, "district_name": "Bè", "created_at": "2024-03-05"},
+        {"_id": "1", "type_demande": "Eau", "localisation": place, "date": "05/03/2024"},
         {"ref": "1", "service_type": "Eau", "localisation": "Bè - Kara", "date_signalement": "2024/03/05"},
         {"ref": "1", "service": "eau", "city": "Kara", "localisation": "Bè - X", "created": "2024-03-05T00:00:00"},
     ]
@@ -75,8 +76,10 @@ def test_location_text(spark):
 
 
 def test_times(spark):
-    cases = [("1709632800", TEN), (1709632800.9, TEN), (" 1.7096328e9 ", TEN), (-1.5, datetime(1969, 12, 31, 23, 59, 59))]
-    cases += [("20240305", datetime(1970, 8, 23, 6, 18, 25)), ("2024-03-05T10:00:00.1", TEN.replace(microsecond=100000))]
+    cases = [("1709632800", TEN), (1709632800.9, TEN), (" 1.7096328e9 ", TEN)]
+    cases += [(-1.5, datetime(1969, 12, 31, 23, 59, 59))]
+    cases += [("20240305", datetime(1970, 8, 23, 6, 18, 25))]
+    cases += [("2024-03-05T10:00:00.1", TEN.replace(microsecond=100000))]
     cases += [(253402300799, datetime(9999, 12, 31, 23, 59, 59)), ("2018-11-04T00:30:00", datetime(2018, 11, 4, 0, 30))]
     unreadable = [1709632800000, 10**30, "1e999", "NaN", True, "2024-03-05T10:00:00.1234567", "2024-03-05T10:00:00Z"]
     unreadable += ["2024-03-05 10:00:00", "31/02/2024", "03/25/2024", "5/3/2024", " 2024-03-05", "0000-01-01", ""]
@@ -89,9 +92,11 @@ def test_an_unreadable_time_falls_through_to_the_next_path(spark):
 
 
 def test_any_spark_pattern_works_and_a_bad_one_matches_nothing(spark):
-    patterns = ["bogus", "yyyy-ww", "yyyy'T", "", "d MMM yyyy", "yyyy-MM-dd'T'HH:mmXXX", "yyyyMMddHHmmss", "dd''MM''yyyy"]
+    patterns = ["bogus", "yyyy-ww", "yyyy'T", ""]
+    patterns += ["d MMM yyyy", "yyyy-MM-dd'T'HH:mmXXX", "yyyyMMddHHmmss", "dd''MM''yyyy"]
     catalog = Catalog.from_entries(DEFAULT_ENTRIES | {DATE_FORMAT: patterns})
-    cases = [("5 Mar 2024", MIDNIGHT), ("2024-03-05T12:00+02:00", TEN), ("20240305100000", TEN), ("05'03'2024", MIDNIGHT)]
+    cases = [("5 Mar 2024", MIDNIGHT), ("2024-03-05T12:00+02:00", TEN)]
+    cases += [("20240305100000", TEN), ("05'03'2024", MIDNIGHT)]
     check_values(spark, "date", ["request_timestamp"], [*cases, ("", None), ("bogus", None)], catalog)
 
 
@@ -104,7 +109,7 @@ def test_positions(spark):
 
 def test_the_first_present_position_is_used_even_if_unusable(spark):
     catalog = Catalog((*DEFAULT_CATALOG.rules, Rule(GEO, 0, "position", "lon,lat")))
-    docs = [{"position": "100,6", "geo": "1,2"}, {"position": "north side", "geo": "1,2"}, {"position": {}, "geo": "1,2"}]
+    docs = [{"position": position, "geo": "1,2"} for position in ("100,6", "north side", {})]
     assert normalized(spark, docs, ["latitude", "longitude"], catalog) == [(6, 100), (None, None), (1, 2)]
 
 
@@ -184,10 +189,11 @@ VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(KEYS, inner, max_size=4),
     max_leaves=6,
 )
+OBJECTS = st.dictionaries(KEYS, VALUES, min_size=4, max_size=10).map(json.dumps)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.dictionaries(KEYS, VALUES, min_size=4, max_size=10).map(json.dumps) | TEXTS, min_size=25, max_size=40))
+@given(st.lists(OBJECTS | TEXTS, min_size=25, max_size=40))
 def test_generated_documents_follow_the_rules(spark, docs):
     assert_follows_the_rules(spark, docs)
 

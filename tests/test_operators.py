@@ -32,6 +32,13 @@ def test_only_heavy_keys_are_hot(skewed):
     assert skew.hot_keys(skewed, ["id"]) is None
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_hot_keys_are_found_when_some_or_all_tasks_are_empty(spark, skewed, adaptive):
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive, "spark.sql.shuffle.partitions": "30"}):
+        assert skew.hot_keys(skewed.where("id < 3500"), ["key"]) is not None
+        assert skew.hot_keys(skewed.where("id < 0"), ["key"]) is None
+
+
 def test_a_small_lookup_table_is_broadcast(skewed, lookup):
     assert "BroadcastHashJoin" in physical_plan(skew.lookup_join(skewed, lookup, ["key"], ["id"]))
 
@@ -102,7 +109,8 @@ def test_percentiles_are_exact_for_groups_of_any_size(spark):
 @pytest.mark.parametrize("max_task_edges", [0, 300, components.MAX_TASK_EDGES])
 def test_components_of_a_chain_a_star_and_scattered_edges(spark, monkeypatch, max_task_edges):
     pick = random.Random(2)
-    edges = [(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(1001, 2200)] + [(-1, -1), (1, 0)]
+    edges = [(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(1001, 2200)]
+    edges += [(-1, -1), (1, 0)]
     edges += [(pick.randrange(5000, 5400), pick.randrange(5000, 5400)) for _ in range(200)]
     monkeypatch.setattr(components, "MAX_TASK_EDGES", max_task_edges)
     members = defaultdict(list)
