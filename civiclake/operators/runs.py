@@ -1,51 +1,60 @@
 """Runs of consecutive equal rows in each request's history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.skew import hot_keys, lookup_join
 from civiclake.session import shuffle_partitions
 
 
-def number_runs(rows: DataFrame, key: str, order: str, compared: Sequence[str]) -> DataFrame:
+def number_runs(
+    rows: DataFrame,
+    key: str,
+    order: str,
+    compared: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame] = lambda numbered: numbered,
+) -> DataFrame:
     """Number each key's runs of rows that are equal in ``compared``, along the unique number ``order``.
 
     Adds ``run_no``, from 1, and ``previous``: the compared columns of the row before, as a struct.
+    ``summarize`` then gets the whole histories of some keys at a time, still partitioned by key where
+    that is safe, so that grouping them takes no second shuffle.
 
     A window by key alone would sort all the rows of a hot key in one task. A hot key is therefore cut
     into stretches of ``order``. Each is numbered on its own, and a table with one row per stretch
     then says where its numbering really starts.
     """
+    columns = [*rows.columns, "run_no", "previous"]
+    states = rows.withColumn("state", F.struct(*compared))
     is_hot = hot_keys(rows, [key])
-    stretched = rows.withColumn("stretch", F.lit(0.0)) if is_hot is None else _cut(rows, is_hot, order)
-    along = Window.partitionBy(key, "stretch").orderBy(order)
-    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = (
-        stretched.withColumn("state", F.struct(*compared))
-        .withColumn("previous", F.lag("state").over(along))
-        .withColumn("run_no", F.count_if(~F.equal_null("state", "previous")).over(so_far))
+    if is_hot is None:
+        return summarize(_number(states, [key], order).select(*columns))
+
+    ordinary = _number(states.where(~is_hot), [key], order)
+    stretches = _number(_cut(states.where(is_hot), order), [key, "stretch"], order)
+    stitched = lookup_join(stretches, _seams(stretches, key, order), [key, "stretch"], [order]).withColumns(
+        {"run_no": F.col("run_no") + F.col("runs_before"), "previous": F.coalesce("previous", "state_before")}
     )
-    if is_hot is not None:
-        seams = _seams(numbered.where(is_hot), key, order)
-        numbered = lookup_join(numbered, seams, [key, "stretch"], [order], "left").withColumns(
-            {
-                "run_no": F.col("run_no") + F.coalesce("runs_before", F.lit(0)),
-                "previous": F.coalesce("previous", "state_before"),
-            }
-        )
-    return numbered.select(*rows.columns, "run_no", "previous")
-
-
-def _cut(rows: DataFrame, is_hot: Column, order: str) -> DataFrame:
-    """Add ``stretch``, which rises with ``order`` and splits the hot rows about evenly."""
+    return summarize(ordinary.select(*columns)).union(summarize(stitched.select(*columns)))
+
+
+def _number(states: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    along = Window.partitionBy(*within).orderBy(order)
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run_no = F.count_if(~F.equal_null("state", "previous")).over(so_far)
+    return states.withColumn("previous", F.lag("state").over(along)).withColumn("run_no", run_no)
+
+
+def _cut(rows: DataFrame, order: str) -> DataFrame:
+    """Add ``stretch``, which rises with ``order`` and splits the rows about evenly."""
     n_stretches = 4 * shuffle_partitions(rows.sparkSession)
     shares = [number / n_stretches for number in range(1, n_stretches)]
-    borders = sorted(set(rows.where(is_hot).approxQuantile(order, shares, 0.1 / n_stretches)))
+    borders = sorted(set(rows.approxQuantile(order, shares, 0.1 / n_stretches)))
     bucketizer = Bucketizer(splits=[float("-inf"), *borders, float("inf")], inputCol=order, outputCol="stretch")
-    return bucketizer.transform(rows).withColumn("stretch", F.when(is_hot, F.col("stretch")).otherwise(0.0))
+    return bucketizer.transform(rows)
 
 
 def _seams(numbered: DataFrame, key: str, order: str) -> DataFrame:

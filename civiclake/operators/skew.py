@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from civiclake.operators.frequent import frequent_values
 from civiclake.session import shuffle_partitions
@@ -60,6 +61,17 @@ def salted_join(
     return _join_on(left, right, [*keys, "salt"], how, where).drop("salt")
 
 
+def _value_bytes(field: StructField) -> Column:
+    """About how much a value takes in a broadcast row: a slot of eight bytes, plus any content of varying length."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = F.col(field.name)
+    elif isinstance(field.dataType, StructType | ArrayType | MapType):
+        content = F.to_json(field.name)
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(content), F.lit(0))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -68,7 +80,7 @@ def lookup_join(
     The lookup table is computed once and measured. A small one is broadcast, so the rows are not
     shuffled at all; a larger one goes through ``salted_join``.
     """
-    lookup, measured = pin_and_measure(lookup, size=F.sum(F.octet_length(F.to_json(F.struct(*lookup.columns)))))
+    lookup, measured = pin_and_measure(lookup, size=F.sum(sum(map(_value_bytes, lookup.schema))))
     if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
         return _join_on(rows, F.broadcast(lookup), keys, how, None)
     return salted_join(rows, lookup.hint("merge"), keys, spread_by, how)

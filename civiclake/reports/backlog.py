@@ -33,7 +33,10 @@ def count_statuses(served: DataFrame) -> DataFrame:
 def status_periods(served: DataFrame) -> DataFrame:
     """Each request's periods in each status, from the load times of its rows. Rows without a status are skipped."""
     rows = served.where("status IS NOT NULL").select("id", "request_id", "status", "ingested_at")
-    runs = number_runs(rows, "request_id", "id", ["status"])
+    return number_runs(rows, "request_id", "id", ["status"], _periods_of)
+
+
+def _periods_of(runs: DataFrame) -> DataFrame:
     # A row that changes the status opens one period and also ends the one before.
     touched = runs.selectExpr("*", "explode(sequence(run_no - if(previous.status != status, 1, 0), run_no)) period_no")
     own = "FILTER (WHERE period_no = run_no)"

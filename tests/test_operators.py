@@ -90,6 +90,12 @@ def test_runs_of_a_hot_key_continue_across_its_stretches(spark, mean_run):
     assert_same_rows(number_runs(table, "key", "id", ["status"]), expected)
 
 
+def test_runs_of_ordinary_keys_are_numbered_and_summarized_in_one_shuffle(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 1000 AS key", "id % 3 AS state")
+    sizes = number_runs(rows, "key", "id", ["state"], lambda runs: runs.groupBy("key", "run_no").count())
+    assert physical_plan(sizes).count("Exchange") == 1
+
+
 def test_percentiles_are_exact_for_groups_of_any_size(spark):
     draw = np.random.default_rng(1)
     groups = {
