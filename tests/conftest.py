@@ -13,8 +13,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The jobs here are too short for the JVM's optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
