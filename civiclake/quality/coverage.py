@@ -11,6 +11,7 @@ from civiclake.operators.fields import document_fields
 from civiclake.operators.normalize import mapped_text, request_columns, source_paths, time_candidates
 from civiclake.operators.paths import select_from_objects, select_once, values_at, with_paths
 from civiclake.schemas import SILVER_COLUMNS, TEXT_COLUMNS
+from civiclake.sources.scratch import pin
 from civiclake.sources.tables import PROPOSED, read_bronze, read_catalog, read_editions
 
 VOCABULARY_FIELDS = ("category", "status", "commune", "neighborhood")
@@ -43,35 +44,47 @@ def suggest_aliases(documents: DataFrame, catalog: Catalog) -> DataFrame:
 
     ``n_would_fill`` counts the documents in which mapping the path would fill a gap in that field.
     """
-    mapped = F.array(*(mapped_text(catalog, field) for field in VOCABULARY_FIELDS))
-    objects = select_from_objects(documents, source_paths(catalog, VOCABULARY_FIELDS), ["doc"], {"mapped": mapped})
+    tally = pin(_tally_words(documents, catalog))
     vocabulary = (
-        objects.select(F.posexplode("mapped").alias("field_no", "text"))
-        .distinct()
-        .select("field_no", folded("text").alias("word"), F.lit(True).alias("is_known"))
-        .distinct()
-    )
-    is_candidate = ~F.col("path").isin(catalog.mapped_paths) & (F.col("value_type") == "STRING")
-    word = F.when(is_candidate, non_empty(folded(F.col("value").cast("string"))))
-    candidates = (
-        select_once(document_fields(objects, keep=["mapped"]), ["path", "mapped"], {"word": word})
-        .where("word IS NOT NULL")
-        .select("path", "word", F.posexplode("mapped").alias("field_no", "text"))
-        .groupBy("path", "field_no", "word")
-        .agg(F.count("*").alias("n"), F.count_if(F.isnull("text")).alias("n_gaps"))
+        tally.where("word IS NULL")
+        .unpivot([], list(VOCABULARY_FIELDS), "target_field", "text")
+        .groupBy(folded("text").alias("word"))
+        .agg(F.collect_set("target_field").alias("known_in"))
     )
+    n_matching = F.when(F.array_contains("known_in", F.col("target_field")), F.col("count")).otherwise(0)
     return (
-        candidates.join(vocabulary, ["field_no", "word"], "left")
-        .groupBy("path", F.get(F.lit(list(VOCABULARY_FIELDS)), "field_no").alias("target_field"))
+        tally.where("word IS NOT NULL")
+        .join(vocabulary, "word", "left")
+        .unpivot(["path", "count", "known_in"], list(VOCABULARY_FIELDS), "target_field", "text")
+        .groupBy("path", "target_field")
         .agg(
-            F.sum("n").alias("n_values"),
-            F.expr("sum(n) FILTER (WHERE is_known) AS n_matching"),
-            F.expr("sum(n_gaps) FILTER (WHERE is_known) AS n_would_fill"),
+            F.sum("count").alias("n_values"),
+            F.sum(n_matching).alias("n_matching"),
+            F.sum(F.when(F.isnull("text"), n_matching).otherwise(0)).alias("n_would_fill"),
         )
         .where("2 * n_matching >= n_values")
     )
 
 
+def _tally_words(documents: DataFrame, catalog: Catalog) -> DataFrame:
+    """The mapped values and the unmapped strings, counted in one pass over the documents.
+
+    A row with a ``word`` is about a string at an unmapped ``path``; of the ``VOCABULARY_FIELDS`` it
+    keeps only whether they were null. The other rows keep those fields' values.
+    """
+    mapped = {field: mapped_text(catalog, field) for field in VOCABULARY_FIELDS}
+    objects = select_from_objects(documents, source_paths(catalog, VOCABULARY_FIELDS), ["doc"], mapped)
+    is_candidate = ~F.col("path").isin(catalog.mapped_paths) & (F.col("value_type") == "STRING")
+    has_word = F.isnotnull("word")
+    texts = (F.when(~has_word, F.col(field)).when(F.isnotnull(field), "").alias(field) for field in VOCABULARY_FIELDS)
+    return (
+        document_fields(objects, keep=VOCABULARY_FIELDS)
+        .withColumn("word", F.when(is_candidate, non_empty(folded(F.col("value").cast("string")))))
+        .groupBy(F.when(has_word, F.col("path")).alias("path"), "word", *texts)
+        .count()
+    )
+
+
 def _under_each(documents: DataFrame, catalogs: list[Catalog]) -> DataFrame:
     """Each document's silver row under every catalog, as ``row_0``, ``row_1``, ..., from one parse.
 

@@ -39,8 +39,8 @@ def object_store_settings(environment: Mapping[str, str]) -> dict[str, str]:
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings that list many paths with one task per core. By default Spark starts a task for every path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    """Settings that list many paths in as many tasks as a shuffle has. By default Spark starts one for every path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:

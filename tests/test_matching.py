@@ -86,6 +86,7 @@ def test_translations_are_learned(spark, large_dir):
     for meaning in meanings:
         chosen = {learned[label] for label in meaning}
         assert len(chosen) == 1 and chosen <= meaning
+    assert {learned["true"], learned["false"]} <= {"true", "false"}
 
 
 def test_every_label_maps_to_one_that_maps_to_itself(spark, data_dir):

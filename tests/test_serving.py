@@ -15,7 +15,17 @@ from civiclake.schemas import COORDINATE_UPDATES, SERVED, SILVER
 from civiclake.sources.database import DatabaseTable, time_slices
 from civiclake.sources.tables import read_table
 from civiclake.sources.versioned import Journal, VersionedTable
-from tests.helpers import Stop, assert_matches_sql, assert_same_rows, data_files, failing, frame, rows_of, run_sql
+from tests.helpers import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    failing,
+    frame,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 MORNING, EVENING = datetime(2026, 1, 1, 6), datetime(2026, 1, 1, 18)
 
@@ -129,6 +139,12 @@ def test_a_database_table_is_read_in_slices_that_share_no_row(spark):
         assert rows_of(sliced.groupBy(F.spark_partition_id()).count()) == list(enumerate(sizes))
 
 
+def test_the_first_and_last_possible_times_come_back_from_the_database(spark, tmp_path):
+    rows = [{"request_id": "r", "request_timestamp": time} for time in (datetime.min, datetime.max, datetime.max)]
+    folder = write_tables(tmp_path, silver_requests=rows)
+    assert_matches_sql(export.database_append(spark, folder), folder, sql.DATABASE_APPEND)
+
+
 def test_a_failed_export_is_logged_and_raised(spark, caplog):
     # The address and password are made up for the test.
     environment = {"CIVICLAKE_JDBC_URL": "jdbc:nowhere:db", "CIVICLAKE_JDBC_PASSWORD": "made-up"}

@@ -4,12 +4,14 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import folder_name
+from civiclake.schemas import BRONZE
 from civiclake.session import object_store_settings
-from civiclake.sources import json_files, keyed
+from civiclake.sources import json_files, keyed, tables
 from civiclake.sources.batches import read_batches, write_batch
 from civiclake.sources.json_files import read_records
 from civiclake.sources.partitioned import read_partitioned, replace_partitions
@@ -17,7 +19,7 @@ from civiclake.sources.raw_files import original_name, stored_name
 from civiclake.sources.scratch import scratch_folder, shared_folder
 from civiclake.sources.versioned import Journal, VersionedTable
 from tests.awkward import COMMUNES, FILENAMES
-from tests.helpers import Stop, data_files, failing, frame, physical_plan, rows_of, settings
+from tests.helpers import Stop, arrow_table, data_files, failing, frame, physical_plan, rows_of, settings
 
 
 def test_any_file_name_is_stored_safely_and_reversibly(spark):
@@ -82,6 +84,19 @@ def test_many_small_files_share_few_tasks_and_leave_the_session_as_it_was(spark,
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize(("row_group_size", "is_shuffled"), [(20_000, True), (100, False)])
+def test_documents_are_shuffled_only_if_one_scan_task_would_get_most(
+    spark, tmp_path, monkeypatch, row_group_size, is_shuffled
+):
+    if spark.sparkContext.defaultParallelism <= 2:
+        pytest.skip("with two cores, one task already uses half of them")
+    rows = [{"record_id": number, "doc": f'{{"id":{number**9}}}'} for number in range(20_000)]
+    pq.write_table(arrow_table(rows, BRONZE), tmp_path / "bronze_documents.parquet", row_group_size=row_group_size)
+    monkeypatch.setattr(tables, "MIN_SCAN_TASK_BYTES", 1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert ("Exchange" in physical_plan(tables.read_bronze(spark, str(tmp_path)))) == is_shuffled
+
+
 def test_a_micro_batch_is_stored_once_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
     for batch_id in (0, 1, 1):
         write_batch(spark.range(batch_id, batch_id + 1), str(tmp_path), batch_id)
