@@ -13,7 +13,7 @@ from civiclake.catalog import DEFAULT_CATALOG, Catalog
 from civiclake.plans import backfill, daily, export, gold, incremental, landing, serving, silver, snapshots, unpack
 from civiclake.plans.lake import Lake
 from civiclake.reports import lookups
-from civiclake.schemas import BRONZE, COORDINATE_UPDATES, SERVED, SILVER
+from civiclake.schemas import BRONZE, COORDINATE_UPDATES, SERVED, SILVER, SILVER_COLUMNS
 from civiclake.session import build_session
 from civiclake.sources.database import DatabaseTable
 from civiclake.sources.tables import CURRENT, file_stream_reader, read_catalog, read_catalog_file
@@ -50,6 +50,7 @@ ARGUMENTS = {
     "--gold": {"required": True, "help": "the folder of the gold counts"},
     "--updates": {"required": True, "help": "a Parquet table of coordinate corrections"},
     "--table": {"required": True, "help": "the database table; CIVICLAKE_JDBC_URL says where it is"},
+    "--export-to": {"metavar": "TABLE", "help": "also append the rows to this database table, as export does"},
     "--rejects": {"required": True, "help": "the folder for over-long rows"},
     "--inbox": {"required": True, "help": "the folder to watch"},
     "--source": {"required": True, "help": "the folder in which Parquet files arrive"},
@@ -109,7 +110,11 @@ def _unpack(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Normalize named bronze files into silver snapshots and serve their rows."""
-    snapshots.load_files(spark, options.lake, options.names, options.run_date, _catalog(spark, options))
+    table = options.export_to and DatabaseTable.from_environment(options.export_to)
+    rows = snapshots.load_files(spark, options.lake, options.names, options.run_date, _catalog(spark, options))
+    if table:
+        # Serving the rows has already set the over-long ones aside.
+        table.append(rows.where(~serving.is_too_long()).select(*SILVER_COLUMNS))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -219,7 +224,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | None], str]] = {
     "land": (_land, "--lake --run-date files"),
     "unpack": (_unpack, "--lake --run-date"),
-    "load-files": (_load_files, f"--lake --run-date {CATALOG} names"),
+    "load-files": (_load_files, f"--lake --run-date --export-to {CATALOG} names"),
     "daily": (_daily, f"--lake --run-date --retry-delay {CATALOG} files"),
     "all-layers": (_all_layers, f"--lake --run-date {CATALOG} files"),
     "serve": (_serve, "--lake --silver --upsert"),

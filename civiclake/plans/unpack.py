@@ -16,12 +16,13 @@ from civiclake.schemas import BRONZE
 from civiclake.sources.partitioned import read_partitioned
 from civiclake.sources.scratch import scratch_folder
 from civiclake.sources.tables import read_uploads
+from civiclake.sources.versioned import Journal
 
 DOCUMENTS = f"{BRONZE}, record_no bigint, doc_hash bigint"
 RECORD_KEY = ["batch_date", "source_file", "record_no", "doc_hash"]
 
-# Each batch date has a range of ids to itself, so numbering new records never reads another date.
-IDS_PER_DATE = 10**12
+# Each run reserves a range of ids, so they rise from run to run without a search for the greatest so far.
+IDS_PER_RUN = 10**12
 
 
 def read_documents(spark: SparkSession, documents: str) -> DataFrame:
@@ -35,19 +36,17 @@ def unpack_files(spark: SparkSession, bronze: str, run_dates: Sequence[date], do
     A record that is stored already keeps its id and is not added again, so the job can be repeated from
     any point. If a file was replaced, its changed records are added and the earlier ones stay as history.
     """
-    stored = read_documents(spark, documents)
-    for run_date in sorted(set(run_dates)):
-        known = stored.where(F.col("batch_date") == run_date)
-        records = records_of_dates(spark, bronze, [run_date]).selectExpr(
-            "filename AS source_file", "run_date AS batch_date", "doc", "record_no", "xxhash64(doc) AS doc_hash"
-        )
-        last_id = known.agg(F.max("record_id")).first()[0]
-        if last_id is None:
-            last_id = run_date.toordinal() * IDS_PER_DATE
-        else:
-            records = records.join(known, RECORD_KEY, "left_anti")
-        numbered = number_rows(records, "record_id", after=last_id)
-        numbered.write.mode("append").partitionBy("batch_date").parquet(documents)
+    known = read_documents(spark, documents).where(F.col("batch_date").isin(list(run_dates)))
+    records = records_of_dates(spark, bronze, run_dates).selectExpr(
+        "filename AS source_file", "run_date AS batch_date", "doc", "record_no", "xxhash64(doc) AS doc_hash"
+    )
+    unseen = records.join(known, RECORD_KEY, "left_anti").hint("rebalance", "batch_date")
+
+    journal = Journal(spark, f"{documents}/_runs")
+    n_runs = journal.record.get("n_runs", 0)
+    journal.update(n_runs=n_runs + 1)
+    numbered = number_rows(unseen, "record_id", after=n_runs * IDS_PER_RUN)
+    numbered.write.mode("append").partitionBy("batch_date").parquet(documents)
 
 
 def bronze_unpack(spark: SparkSession, data_dir: str) -> DataFrame:

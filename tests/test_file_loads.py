@@ -98,7 +98,7 @@ def test_unpacking_again_adds_only_what_changed(spark, lake, uploads):
     [(first_id, doc)] = unpacked(uploads)
     longer = frame(spark, [(8, "desk.json", TUESDAY, array_of("c", "d"))], UPLOADS)
     for _ in range(2):
-        assert unpacked(longer) == [(first_id, doc), (first_id + 1, doc.replace('"c"', '"d"'))]
+        assert unpacked(longer) == [(first_id, doc), (first_id + unpack.IDS_PER_RUN, doc.replace('"c"', '"d"'))]
 
 
 def test_named_files_share_a_snapshot_and_are_served_once(spark, lake, uploads):
