@@ -7,9 +7,11 @@ entry says which folders make up the table. A table has one writer at a time.
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake.sources import filesystem
 
@@ -54,9 +56,16 @@ class VersionedTable:
         """Whether a load of this name has been appended."""
         return load in self.note("loads", [])
 
-    def read(self) -> DataFrame:
-        """The rows of the table. Later writes do not disturb the result."""
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part}" for part in self.parts))
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its ``parts``. Later writes do not disturb the result."""
+        folders = (f"{self.path}/{part}" for part in (self.parts if parts is None else parts))
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def parts_holding(self, keys: DataFrame) -> list[str]:
+        """The parts with a row that matches one of ``keys``. Only the key columns are read."""
+        part = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("part")
+        found = self.read().select(*keys.columns, part).join(keys, keys.columns, "left_semi")
+        return [row.part for row in found.select("part").distinct().collect()]
 
     def append(self, rows: DataFrame, load: str | None = None, **notes: Any) -> DataFrame:
         """Add rows and return them as stored. Repeating a named ``load`` adds and returns nothing.
@@ -69,19 +78,20 @@ class VersionedTable:
             notes["loads"] = [*self.note("loads", []), load]
         return self._commit(rows, self.parts, notes)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Make ``rows``, which may derive from this table, its whole content, and return them as stored.
+    def replace(self, rows: DataFrame, keep: Sequence[str] = (), **notes: Any) -> DataFrame:
+        """Put ``rows``, which may derive from this table, in place of all but the parts to ``keep``.
 
-        Columns beyond the schema are stored and returned as a record of the change; ``read`` omits them.
+        Returns the rows as stored. Columns beyond the schema are stored and returned as a record of
+        the change; ``read`` omits them.
         """
-        return self._commit(rows, [], notes)
+        return self._commit(rows, keep, notes)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced versions and failed writes, for a retention policy to expire."""
         names = filesystem.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in self.parts]
 
-    def _commit(self, rows: DataFrame, kept_parts: list[str], notes: dict[str, Any]) -> DataFrame:
+    def _commit(self, rows: DataFrame, kept_parts: Sequence[str], notes: dict[str, Any]) -> DataFrame:
         part = f"rows-{uuid.uuid4().hex}"
         measures = [value.alias(name) for name, value in notes.items() if isinstance(value, Column)]
         observation = Observation()

@@ -122,6 +122,16 @@ def test_clearing_an_axis_clears_the_point_and_nothing_else(spark, tmp_path):
         assert stored(spark, tmp_path) == [(1, "r", *[None] * 6, 2.0, None, MORNING)]
 
 
+def test_a_correction_rewrites_only_the_load_that_holds_its_row(spark, tmp_path):
+    for load in ("monday", "tuesday"):
+        serving.append_to_serving(requests(spark, {"latitude": 6.0}), str(tmp_path), load)
+    monday, tuesday = serving.open_serving(spark, str(tmp_path)).parts
+    corrected = serving.correct_coordinates(frame(spark, [(1, 2, 7.0, None, None)], COORDINATE_UPDATES), str(tmp_path))
+    assert rows_of(corrected.select("id", "was_updated")) == [(1, False), (2, True)]
+    assert stored(spark, tmp_path, "id", "latitude") == [(1, 6.0), (2, 7.0)]
+    assert {monday, tuesday} & set(serving.open_serving(spark, str(tmp_path)).parts) == {monday}
+
+
 def test_an_export_fills_an_existing_table_and_sets_long_rows_aside(spark, tmp_path):
     table = export.embedded_table(spark, "requests")
     table.append(frame(spark, [{"request_id": "earlier", "id": 1}], f"{SILVER}, id int"))
