@@ -69,15 +69,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that readers see all of it or nothing. Fails if the name is taken."""
-    folder = path.rpartition("/")[0]
-    system, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if the name is taken."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that readers see all of it or nothing. Fails if the name is taken."""
+    folder = path.rpartition("/")[0]
+    draft_path = f"{folder}/_draft-{uuid.uuid4().hex}"
+    write_bytes(spark, draft_path, text.encode())
+    system, draft = _locate(spark, draft_path)
     _, target = _locate(spark, path)
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(path)

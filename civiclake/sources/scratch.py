@@ -41,6 +41,13 @@ def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return pinned, observation.get
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``pin``, but as a Parquet table, which is smaller and lets each reader skip columns and rows."""
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several writes. Spark recomputes whatever a lost executor held."""
