@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = moved.select(other_end, F.col("leader").alias(end))
             edges, measured = pin_and_measure(moved if end == "a" else _simple(moved), n_edges=F.count("*"))
 
-    labels = _label_in_one_task(edges)
+    labels = _label_within_tasks(edges.coalesce(1))
     for leaders in reversed(merges):
         known = labels.withColumnRenamed("node", "leader")
         labels = lookup_join(leaders, known, ["leader"], ["node"], "left").select(
@@ -41,6 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def spanning_edges(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes, thinned inside each task so that a dense cluster is never shuffled whole."""
+    return _label_within_tasks(edges).where("node != component").selectExpr("node AS a", "component AS b")
+
+
 def summarize_clusters(
     members: DataFrame, edges: DataFrame, spread_by: Sequence[str], **summaries: Column
 ) -> DataFrame:
@@ -67,11 +72,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+def _label_within_tasks(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` within each stretch of more than ``MAX_TASK_EDGES`` edges that a task reads."""
+    max_edges = MAX_TASK_EDGES
+
+    def label(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
         a, b = np.split(ends.indices.to_numpy(), 2)
         root = np.arange(len(ends.dictionary))
@@ -79,7 +84,17 @@ def _label_in_one_task(edges: DataFrame) -> DataFrame:
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], names=["node", "component"])
+        return pa.record_batch([ends.dictionary, ends.dictionary.take(root)], names=["node", "component"])
+
+    def label_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > max_edges:
+                yield label(held)
+                held = []
+        if held:
+            yield label(held)
 
     node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
+    return edges.mapInArrow(label_stretches, f"node {node_type}, component {node_type}")
