@@ -2,7 +2,7 @@
 
 A sequence of tokens is the BPE encoding of its bytes exactly if every adjacent pair is the encoding
 of its own bytes (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). All three steps
-work on whole arrays of words, and a task encodes each distinct pre-token once.
+work on whole arrays of words, and a worker remembers the pre-tokens that it has encoded.
 """
 
 import json
@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from civiclake.llm.arrays import binary_array, changes, flat_bytes, flat_lists, list_array, offsets_of, owners, ranges
 from civiclake.llm.corpus import utf8_texts
 from civiclake.llm.pre_tokens import Cutter, TextEncoder, as_text, id_column, id_type, read_tokenizer
-from civiclake.llm.tasks import Batches, map_batches, map_slices, slices
+from civiclake.llm.tasks import map_slices
 
 # A byte-level vocabulary spells these bytes as themselves, and the others, in order, from U+0100 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -41,16 +41,13 @@ def encode_documents(
     """
     shared = share_vocabulary(documents.sparkSession, tokenizer_path)
 
-    def encode(batches: Batches) -> Batches:
-        encoder = shared.value.text_encoder()
-        for batch in slices(batches):
-            ids = encoder.encode(batch["text"])
-            columns = {"n_tokens": ids.value_lengths().cast(pa.int64()), "ids": id_column(ids, as_bytes)}
-            decoded = {"decoded": shared.value.decode(ids)} if with_decoded else {}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **columns, **decoded})
+    def encode(batch: pa.RecordBatch) -> dict:
+        ids = shared.value.texts.encode(batch["text"])
+        columns = {"n_tokens": ids.value_lengths().cast(pa.int64()), "ids": id_column(ids, as_bytes)}
+        return {"doc_id": batch["doc_id"]} | columns | ({"decoded": shared.value.decode(ids)} if with_decoded else {})
 
     schema = f"doc_id long, n_tokens long, ids {id_type(as_bytes)}" + ", decoded string" * with_decoded
-    return map_batches(utf8_texts(documents).drop("version"), encode, schema)
+    return map_slices(utf8_texts(documents).drop("version"), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -83,7 +80,8 @@ class Vocabulary:
         ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
         self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self.size = max(*ids.values(), *self.special_ids.values()) + 1
-        self._cutter, self._pre_tokenizer = Cutter(tokenizer), tokenizer.pre_tokenizer
+        self.texts = TextEncoder(Cutter(tokenizer), self._encode_pre_tokens)
+        self._pre_tokenizer = tokenizer.pre_tokenizer
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
@@ -103,10 +101,6 @@ class Vocabulary:
             raise ValueError("Each token must come from one merge, which is listed after those of its parts")
         self._build_trie({spelled[token]: token for token in self._reachable_tokens()})
 
-    def text_encoder(self) -> TextEncoder:
-        """An encoder of whole texts, for one task."""
-        return TextEncoder(self._cutter, self._encode_pre_tokens)
-
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
         tokens, offsets = flat_lists(ids)

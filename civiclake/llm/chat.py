@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from civiclake.llm.arrays import flat_lists, list_array, offsets_of
 from civiclake.llm.bpe import Vocabulary, share_vocabulary
 from civiclake.llm.corpus import or_empty
-from civiclake.llm.pre_tokens import TextEncoder
-from civiclake.llm.tasks import SLICE_BYTES, Batches, map_batches, map_slices, slices
+from civiclake.llm.tasks import SLICE_BYTES, map_slices
 
 # The reserved ids follow the vocabulary, in this order.
 BEGIN, ROLE_START, ROLE_END, TURN_END = CONTROLS = range(4)
@@ -29,6 +28,8 @@ BEGIN, ROLE_START, ROLE_END, TURN_END = CONTROLS = range(4)
 SECTION_TURNS = 1024
 PART_BYTES = 4 * 2**20
 
+SEQUENCE_KEY = ("conv_id", "section", "part")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -95,13 +96,10 @@ def format_conversations(
     parts = rows.groupBy("conv_id", "section", F.floor(F.col("place") / part_bytes).alias("part"))
     parts = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(size).alias("size"))
 
-    def assemble(batches: Batches) -> Batches:
-        encoder = shared.value.text_encoder()
-        for batch in slices(batches, "size"):
-            ids, mask = _assemble(batch["turns"], encoder, shared.value.size, learn_turn_end)
-            yield batch.drop_columns(["turns", "size"]).append_column("ids", ids).append_column("loss_mask", mask)
+    def assemble(batch: pa.RecordBatch) -> dict:
+        return {name: batch[name] for name in SEQUENCE_KEY} | _assemble(batch["turns"], shared.value, learn_turn_end)
 
-    return map_batches(parts, assemble, f"{_key_columns(turns)}, ids array<int>, loss_mask array<boolean>")
+    return map_slices(parts, assemble, f"{_key_columns(turns)}, ids array<int>, loss_mask array<boolean>", "size")
 
 
 def read_conversations(sequences: DataFrame, tokenizer_path: str, template: Template = Template()) -> DataFrame:
@@ -112,7 +110,7 @@ def read_conversations(sequences: DataFrame, tokenizer_path: str, template: Temp
     shared = share_vocabulary(sequences.sparkSession, tokenizer_path)
 
     def take_apart(batch: pa.RecordBatch) -> dict:
-        keys = {name: batch[name] for name in ("conv_id", "section", "part")}
+        keys = {name: batch[name] for name in SEQUENCE_KEY}
         return keys | _take_apart(batch["ids"], batch["loss_mask"], shared.value)
 
     columns = f"{_key_columns(sequences)}, segments array<struct<control: int, text: string>>, loss_text string"
@@ -124,9 +122,7 @@ def read_conversations(sequences: DataFrame, tokenizer_path: str, template: Temp
     spelling = F.array(*map(F.lit, astuple(template)))
     formatted = F.concat_ws("", F.transform("segments", lambda each: F.concat(spelling[each.control], each.text)))
     return rows.select(
-        "conv_id",
-        "section",
-        "part",
+        *SEQUENCE_KEY,
         F.arrays_zip(texts_after(ROLE_START).alias("role"), texts_after(ROLE_END).alias("text")).alias("turns"),
         unescape(F.col("loss_text")).alias("loss_text"),
         formatted.alias("formatted"),
@@ -137,12 +133,12 @@ def _key_columns(rows: DataFrame) -> str:
     return f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, section long, part long"
 
 
-def _assemble(turns: pa.ListArray, encoder: TextEncoder, first_reserved: int, learn_turn_end: bool) -> tuple:
+def _assemble(turns: pa.ListArray, vocabulary: Vocabulary, learn_turn_end: bool) -> dict:
     """The ids and the mask of each list of turns."""
     flat = turns.flatten()
     first_turns = offsets_of(turns.value_lengths().to_numpy())
-    reserved = pa.array([*([first_reserved + control] for control in CONTROLS), []], pa.list_(pa.int32()))
-    segments = pa.concat_arrays([reserved, encoder.encode(flat.field("role")), encoder.encode(flat.field("text"))])
+    reserved = pa.array([*([vocabulary.size + control] for control in CONTROLS), []], pa.list_(pa.int32()))
+    segments = pa.concat_arrays([reserved, *(vocabulary.texts.encode(flat.field(name)) for name in ("role", "text"))])
 
     # Every turn is six segments, of which the first is empty unless the turn opens a sequence.
     opening = np.full(len(flat), len(reserved) - 1)
@@ -156,7 +152,8 @@ def _assemble(turns: pa.ListArray, encoder: TextEncoder, first_reserved: int, le
     steps[text_start] += 1
     steps[turn_end if learn_turn_end else text_end] -= 1
     sequence_offsets = offsets[first_turns * layout.shape[1]]
-    return list_array(ids, sequence_offsets), list_array(np.cumsum(steps[:-1], dtype=np.int8) > 0, sequence_offsets)
+    mask = np.cumsum(steps[:-1], dtype=np.int8) > 0
+    return {"ids": list_array(ids, sequence_offsets), "loss_mask": list_array(mask, sequence_offsets)}
 
 
 def _take_apart(sequences: pa.ListArray, masks: pa.ListArray, vocabulary: Vocabulary) -> dict:

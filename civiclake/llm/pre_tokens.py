@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -25,7 +26,8 @@ MAYBE_WHITE_SPACE = b"\xc2\xe1\xe2\xe3"
 # Vocabularies are broadcast, and the largest public ones take a third of this.
 MAX_TOKENIZER_BYTES = 100 * 2**20
 
-MAX_REMEMBERED_BYTES = 32 * 2**20
+KNOWN = pa.schema({"pre_token": pa.binary(), "ids": pa.list_(pa.int32()), "uses": pa.int32()})
+MAX_REMEMBERED_BYTES = 24 * 2**20
 PRE_TOKENS_PER_CALL = 2000
 
 # A tokenizer is accepted only if cutting this text does not change its ids.
@@ -86,12 +88,48 @@ class Cutter:
         return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
+class TextEncoder:
+    """Encodes whole texts, remembering the ids of a bounded number of pre-tokens.
+
+    As part of a broadcast value it lives as long as a worker, so later tasks profit from earlier ones.
+    """
+
+    def __init__(self, cutter: Cutter, encode: Callable[[pa.Array], pa.ListArray]):
+        self._cutter, self._encode = cutter, encode
+        self._known = pa.RecordBatch.from_pylist([], KNOWN)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        pre_tokens, text_offsets = self._cutter.cut(texts)
+        coded = pre_tokens.dictionary_encode()
+        ids, offsets = flat_lists(self._recall(coded.dictionary).take(coded.indices))
+        return list_array(ids, offsets[text_offsets])
+
+    def _recall(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of distinct pre-tokens. Only the unknown ones are encoded."""
+        known = self._known
+        wanted_at = pc.index_in(known["pre_token"], distinct).fill_null(-1).to_numpy()
+        is_wanted, places = wanted_at >= 0, np.full(len(distinct), -1)
+        places[wanted_at[is_wanted]] = np.flatnonzero(is_wanted)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+
+        used = pa.record_batch([known["pre_token"], known["ids"], known["uses"].to_numpy() + is_wanted], KNOWN)
+        known = pa.concat_batches([used, pa.record_batch([new, self._encode(new), np.ones(len(new), np.int32)], KNOWN)])
+        ids = known["ids"].take(places)
+        while known.nbytes > MAX_REMEMBERED_BYTES:
+            known = known.take(np.argsort(-known["uses"].to_numpy(), kind="stable")[: len(known) * 3 // 4])
+        self._known = known
+        return ids
+
+
 class LibraryEncoder:
     """Encodes pre-tokens with the ``tokenizers`` library, adding no special tokens."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.cutter = Cutter(tokenizer)
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
+        self.texts = TextEncoder(self.cutter, self.encode)
         self._tokenizer = tokenizer
         pieces = self.encode(self.cutter.cut(pa.array([PROBE]))[0])
         if pieces.flatten().to_pylist() != tokenizer.encode(PROBE, add_special_tokens=False).ids:
@@ -106,24 +144,3 @@ class LibraryEncoder:
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
             parts.append(list_array(np.array(encoding.ids, np.int32), offsets_of(lengths)))
         return pa.concat_arrays(parts)
-
-
-class TextEncoder:
-    """Encodes the texts of one task, remembering the ids of a bounded number of pre-tokens."""
-
-    def __init__(self, cutter: Cutter, encode: Callable[[pa.Array], pa.ListArray]):
-        self._cutter, self._encode = cutter, encode
-        self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        while self._known.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            # Frequent pre-tokens tend to be met early, so the later half goes.
-            self._known, self._ids = self._known[: len(self._known) // 2], self._ids[: len(self._ids) // 2]
-        pre_tokens, text_offsets = self._cutter.cut(texts)
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, pre_tokens]).dictionary_encode()
-        self._known = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[n_known:])])
-        ids, offsets = flat_lists(self._ids.take(coded.indices[n_known:]))
-        return list_array(ids, offsets[text_offsets])

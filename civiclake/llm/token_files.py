@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from civiclake.llm import shared_files
 from civiclake.llm.arrays import changes, flat_lists, list_array, octets, offsets_of, run_offsets
 from civiclake.llm.corpus import utf8_texts
-from civiclake.llm.pre_tokens import LibraryEncoder, TextEncoder, id_column, id_type, read_tokenizer
+from civiclake.llm.pre_tokens import LibraryEncoder, id_column, id_type, read_tokenizer
 from civiclake.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
 from civiclake.operators.skew import lookup_join
 from civiclake.sources import filesystem
@@ -117,14 +117,13 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
     shared, folder = spark.sparkContext.broadcast(library), shared_files.claim_folder(spark, folder)
 
     def write_file(batches: Batches) -> Batches:
-        rest = slices(batches, size=2 * SLICE_BYTES)
+        rest = slices(batches)
         if (head := next(rest, None)) is None:
             return
-        encoder = TextEncoder(shared.value.cutter, shared.value.encode)
         name = shared_files.unique_name(f"ids-{TaskContext.get().partitionId():08}", ".bin")
         with TokenFileWriter(f"{folder}/{name}", bits) as writer:
             for batch in chain([head], rest):
-                ids, offsets = flat_lists(encoder.encode(batch["text"]))
+                ids, offsets = flat_lists(shared.value.texts.encode(batch["text"]))
                 places = writer.n_ids + offsets + np.arange(len(offsets))
                 writer.append(np.insert(ids, offsets[1:], end_id))
                 located = {"file": pa.repeat(name, len(batch)), "first": places[:-1], "n_tokens": np.diff(places)}

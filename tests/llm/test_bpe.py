@@ -63,7 +63,7 @@ def test_broken_ids_are_decoded_as_by_the_library(spark, byte_bpe, library):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
 def test_any_text_is_encoded_as_by_the_library(library, vocabulary, texts):
-    assert vocabulary.text_encoder().encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+    assert vocabulary.texts.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 
 def test_only_words_with_a_wrong_proposal_are_merged(library, vocabulary, monkeypatch):
@@ -88,13 +88,13 @@ def test_made_up_merges_with_unreachable_tokens(seed):
     tokenizer = Tokenizer(models.BPE({token: number for number, token in enumerate(spellings)}, merges))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     words = ["".join(letters) for length in range(1, 10) for letters in itertools.product("ab", repeat=length)]
-    encoded = Vocabulary(tokenizer).text_encoder().encode(pa.array(words))
+    encoded = Vocabulary(tokenizer).texts.encode(pa.array(words))
     assert encoded.to_pylist() == [ids_of(tokenizer, word) for word in words]
 
 
 def test_forgetting_pre_tokens_changes_nothing(library, vocabulary, monkeypatch):
     monkeypatch.setattr(pre_tokens, "MAX_REMEMBERED_BYTES", 2000)
-    encoder = vocabulary.text_encoder()
+    encoder = vocabulary.texts
     for text in (prose(seed, 300, vocabulary=400) for seed in range(5)):
         assert encoder.encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
 

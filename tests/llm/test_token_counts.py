@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from civiclake.llm.pre_tokens import LibraryEncoder, TextEncoder
+from civiclake.llm.pre_tokens import LibraryEncoder
 from civiclake.llm.queries import token_counts
 from civiclake.llm.token_counts import count_tokens
 from tests.llm.samples import documents, odd_rows, tuples
@@ -48,7 +48,7 @@ def test_an_empty_table_gives_no_rows(spark, word_bpe):
 @settings(max_examples=300, deadline=None)
 @given(st.text() | st.lists(st.sampled_from(PIECES)).map("".join))
 def test_cutting_a_text_never_changes_its_ids(library, encoder, text):
-    ids = TextEncoder(encoder.cutter, encoder.encode).encode(pa.array([text]))
+    ids = encoder.texts.encode(pa.array([text]))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
 
 
