@@ -1,28 +1,49 @@
 """Strict parsing of JSON text with Spark's built-in parsers.
 
-Two habits of those parsers would give wrong answers here, and each has a small remedy.
+Three habits of those parsers would give wrong answers here, and each has a small remedy.
 
 They stop at the end of the first value, so ``{"id": 1} junk`` would pass for a document. A text is
-therefore parsed as the first element of an array whose second is a marker. It was exactly one value
-only if the marker does come out second and last.
+therefore parsed as the first element of an array whose second is a marker that no text can foresee.
+It was exactly one value only if the marker does come out second and last.
 
 Read as text, an object or array looks the same as a string that spells one. A string that starts with
 a bracket therefore gets an extra ``{`` before parsing. No object starts with ``{{`` or ``{[``, so the
 first two characters of such a *raw value* always tell what it was.
+
+They pass numbers through doubles, and refuse very long keys. Those that would suffer are hidden in
+strings that start with ``{#``, and put back afterwards.
 """
 
+import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from civiclake.session import assumed_settings
+
 # The key of a request's free text, which no catalog maps.
 DESCRIPTION = "description"
 
-END_MARKER = "civiclake end of text"
-PARSE_ERROR = "civiclake parse error"
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": PARSE_ERROR}
+END_MARKER = f"end{uuid.uuid4().hex}"
+PARSE_ERROR = f"error{uuid.uuid4().hex}"
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": PARSE_ERROR,
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+
+# A number that may not survive a double: minus zero, one with an exponent, or one of more than 15 digits.
+MINUS_ZERO = r"-0(?=\s*+[,\]}])"
+FRAGILE_START = rf"{MINUS_ZERO}|-?[\d.]++[eE]|-?[\d.]{{17}}"
+FRAGILE_NUMBER = rf"(?={FRAGILE_START})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}}])"
+
+# A key that may be longer than the parser allows. A character can count twice.
+MAX_KEY_LENGTH = 50_000
+LONG_KEY = rf'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{MAX_KEY_LENGTH // 2},}}+"(?=\s*+:)'
 
 # The opening quote of a string that starts with a bracket, spelt plainly or as an escape; and the same once guarded.
 BRACKETED_STRING = r'"(?<!\\")(?=[{\[]|\\u00[57][bB])'
@@ -40,14 +61,26 @@ def _guard_strings(text: Column) -> Column:
     return F.when(may_have_any, F.regexp_replace(text, BRACKETED_STRING, '"{')).otherwise(text)
 
 
-def _parse_before_marker(text: Column, value_type: DataType, marker: str) -> Column:
-    wrapped = F.concat(F.lit('{"values":['), _guard_strings(text), F.lit(f",{marker}]}}"))
-    schema = StructType().add("values", ArrayType(value_type)).add(PARSE_ERROR, StringType())
+def _replace_tokens(text: Column, token: str, replacement: str) -> Column:
+    """Replace each whole JSON token that matches, which is ``$2``. Nothing inside a string is touched."""
+    any_token = r'"(?:[^"\\]++|\\.)*+"|[\w.+-]++|[^"\w.+-]++'
+    return F.regexp_replace(text, rf"\G((?:(?!{token})(?:{any_token}))*+)({token})", f"$1{replacement}")
+
+
+def _hide_fragile(text: Column, may_have_number: Column, number: str, hidden_number: str) -> Column:
+    """Put the matching numbers, and over-long keys, into strings. A quick test spares most texts the rewrite."""
+    hidden = _replace_tokens(_replace_tokens(_guard_strings(text), number, hidden_number), LONG_KEY, '"{#":$2,"{#"')
+    return F.when(may_have_number | (F.octet_length(text) > MAX_KEY_LENGTH), hidden).otherwise(_guard_strings(text))
+
+
+def _parse_before_marker(guarded: Column, value_type: DataType, marker: str) -> Column:
+    wrapped = F.concat(F.lit(f'{{"{END_MARKER}":['), guarded, F.lit(f",{marker}]}}"))
+    schema = StructType().add(END_MARKER, ArrayType(value_type)).add(PARSE_ERROR, StringType())
     return F.from_json(wrapped, schema, STRICT)
 
 
 def _has_two_values(parsed: Column) -> Column:
-    return parsed[PARSE_ERROR].isNull() & (F.array_size(parsed["values"]) == 2)
+    return parsed[PARSE_ERROR].isNull() & (F.array_size(parsed[END_MARKER]) == 2)
 
 
 def _raw_fields(keys: Sequence[str]) -> StructType:
@@ -62,12 +95,13 @@ def _by_position(members: Column, n_fields: int) -> Column:
 
 def parse_document(text: Column, keys: Sequence[str]) -> Column:
     """Parse ``text`` for the given top-level keys, skipping all others. ``document_members`` unwraps the result."""
-    return _parse_before_marker(text, _raw_fields([*keys, END_MARKER]), f'{{"{END_MARKER}":""}}')
+    guarded = _hide_fragile(text, text.rlike(MINUS_ZERO), MINUS_ZERO, '"$2"')
+    return _parse_before_marker(guarded, _raw_fields([*keys, END_MARKER]), f'{{"{END_MARKER}":""}}')
 
 
 def document_members(parsed: Column, n_keys: int) -> Column:
     """The raw values of the keys as ``struct<k0, k1, ...>``; null unless the text was exactly one object."""
-    values = parsed["values"]
+    values = parsed[END_MARKER]
     is_whole = _has_two_values(parsed) & F.get(values, 1)[END_MARKER].isNotNull()
     return _by_position(F.when(is_whole, F.get(values, 0)), n_keys + 1)
 
@@ -89,29 +123,32 @@ def scalar_sql(raw: str) -> str:
 
 def parse_array(text: Column) -> Column:
     """Cut ``text`` into its elements. ``array_elements`` unwraps the result."""
-    return _parse_before_marker(text, ArrayType(StringType()), f'["{END_MARKER}"]')
+    guarded = _hide_fragile(text, text.rlike(rf"[:,\[]\s*+(?:{FRAGILE_START})"), FRAGILE_NUMBER, '"{#$2"')
+    return _parse_before_marker(guarded, ArrayType(StringType()), f'["{END_MARKER}"]')
 
 
 def array_elements(parsed: Column) -> Column:
     """The elements as raw values, for ``element_json``; null unless the text was exactly one array."""
-    values = parsed["values"]
+    values = parsed[END_MARKER]
     is_whole = _has_two_values(parsed) & (F.get(F.get(values, 1), 0) == END_MARKER)
     return F.when(is_whole, F.get(values, 0))
 
 
 def element_json(column: str) -> Column:
-    """The raw value in a column as JSON text again. Numbers and booleans come back in quotes."""
-    raw, scalar = F.col(column), F.expr(scalar_sql(column))
+    """The raw value in a column as JSON text again. A bare number or boolean comes back in quotes."""
+    raw = F.col(column)
+    scalar = F.when(raw.startswith("{#"), F.substr(raw, F.lit(3))).otherwise(F.expr(scalar_sql(column)))
+    hidden = r'"(?<!\\")\{#(?:":("(?:[^"\\]++|\\.)*+"),"\{#|([^"]++))"'
     return (
         F.when(raw.isNull() | scalar.isNotNull(), F.btrim(F.to_json(F.array(scalar)), F.lit("[]")))
-        .when(raw.contains('"{'), F.regexp_replace(raw, GUARDED_STRING, '"'))
+        .when(raw.contains('"{'), F.regexp_replace(F.regexp_replace(raw, hidden, "$1$2"), GUARDED_STRING, '"'))
         .otherwise(raw)
     )
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key win; by default Spark's variant parser rejects the document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def repeated_keys_accepted(spark: SparkSession) -> AbstractContextManager:
+    """For the jobs run in a block, let a repeated key's last value win. The variant parser would reject it."""
+    return assumed_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 def parse_variant(text: Column) -> Column:

@@ -23,6 +23,7 @@ YEAR_1 = -62_135_596_800
 YEAR_10000 = 253_402_300_800
 
 EPOCH_READING = "epoch"
+NUMBER_PARTS = r"\A\s*([+-]?)(\d*)\.?(\d*)[eE]?([+-]?\d*)"
 
 # The numeric pieces of a date pattern: the digits that each stands for, and its value where a pattern lacks it.
 PIECE_DIGITS = {
@@ -106,9 +107,18 @@ def usable_patterns(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
     return [pattern for pattern in patterns if is_usable(pattern)]
 
 
+def _whole_part(number: Column) -> Column:
+    """A decimal number's digits before the point, once its exponent has moved that. A double would round first."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, NUMBER_PARTS, group) for group in range(1, 5))
+    n_digits = F.length(whole) + F.coalesce(F.nullif(exponent, F.lit("")).try_cast("int"), F.lit(0))
+    return F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), n_digits, "0")).try_cast("bigint")
+
+
 def from_epoch(text: Column) -> Column:
-    """A number read as whole Unix seconds; null outside the years 1 to 9999."""
-    seconds = text.try_cast("double").try_cast("bigint")
+    """A number read as Unix seconds, cut toward zero; null outside the years 1 to 9999."""
+    size = F.abs(text.try_cast("double"))
+    cut = F.when(size < 1, 0).when(size <= YEAR_10000, _whole_part(text))
+    seconds = F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("bigint")).otherwise(cut)
     is_epoch = text.rlike(DECIMAL_NUMBER) & seconds.between(YEAR_1, YEAR_10000 - 1)
     return F.when(is_epoch, F.timestamp_add("SECOND", seconds, _unix_epoch()))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.catalog import Catalog
-from civiclake.functions.documents import DESCRIPTION, accept_repeated_keys, string_only
+from civiclake.functions.documents import DESCRIPTION, repeated_keys_accepted, string_only
 from civiclake.functions.geo import map_cell
 from civiclake.functions.text import non_empty, words
 from civiclake.models import naive_bayes
@@ -32,10 +32,9 @@ def split_of(label: str, key: str) -> Column:
 def classify_descriptions(documents: DataFrame, catalog: Catalog) -> DataFrame:
     """Predict the category of each request that has a description, from all the words of that description."""
     spark, columns = documents.sparkSession, ["request_id", "category"]
-    accept_repeated_keys(spark)
     description = string_only(F.col("doc"), DESCRIPTION, value_at(DESCRIPTION))
     values = {**request_columns(spark, catalog, columns), "description": description}
-    described = pin(
+    described = (
         select_from_objects(documents, [*source_paths(catalog, columns), DESCRIPTION], ["record_id"], values)
         .where("request_id IS NOT NULL AND description != ''")
         .select(
@@ -45,6 +44,8 @@ def classify_descriptions(documents: DataFrame, catalog: Catalog) -> DataFrame:
             naive_bayes.feature_set(words("description")).alias("features"),
         )
     )
+    with repeated_keys_accepted(spark):
+        described = pin(described)
     examples = described.where("split = 'train'").selectExpr("features", "category AS label")
     model = naive_bayes.fit(examples, discount_vague=True)
     return naive_bayes.predict(described, model, ["record_id"]).selectExpr(

@@ -1,15 +1,28 @@
 """Listing every field of raw documents, whatever its name, for the jobs that study their shape."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions.documents import accept_repeated_keys, parse_variant, variant_members
+from civiclake.functions.documents import parse_variant, repeated_keys_accepted, variant_members
+from civiclake.sources.scratch import pin
 
 PROFILE_DEPTH = 3
 
 
+def field_summary(summarize: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of documents compute its result at once, so that the parser's setting need not outlast it."""
+
+    @wraps(summarize)
+    def pinned(documents: DataFrame, *arguments, **options) -> DataFrame:
+        with repeated_keys_accepted(documents.sparkSession):
+            return pin(summarize(documents, *arguments, **options))
+
+    return pinned
+
+
 def value_kind() -> Column:
     """The JSON kind of a field: ``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``."""
     return F.expr(
@@ -49,9 +62,9 @@ def document_fields(documents: DataFrame, keep: Sequence[str] = (), max_depth: i
 
     A field has a dotted ``path``, its ``depth``, its ``value`` as a variant and Spark's name for
     the ``value_type``. Objects are listed as well as entered; arrays are not entered. Keys that hold
-    a dot are skipped, since no catalog path could name them.
+    a dot are skipped, since no catalog path could name them. Compute the rows within a ``field_summary``
+    or ``repeated_keys_accepted``, or else a document that repeats a key has no fields.
     """
-    accept_repeated_keys(documents.sparkSession)
     fields = (
         documents.select(*keep, parse_variant(F.col("doc")).alias("parsed"))
         .select(*keep, F.explode(variant_members(F.col("parsed"))).alias("path", "value"))

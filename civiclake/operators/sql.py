@@ -70,10 +70,17 @@ dated AS (
             FOR piece IN ['yyyy', 'MM', 'dd', 'HH', 'mm', 'ss', 'SSSSSS']] AS p
     FROM present JOIN patterns ON target_field = 'request_timestamp' AND regexp_full_match(value, shape)
 ),
+epochs AS (
+    SELECT record_id, priority, try_cast(value AS DOUBLE) AS rounded,
+           regexp_extract(value, '^\s*[+-]?(\d*)', 1) AS whole, regexp_extract(value, '\.(\d*)', 1) AS fraction,
+           length(whole) + coalesce(try_cast(regexp_extract(value, '[eE]([+-]?\d+)', 1) AS SMALLINT), 0) AS point
+    FROM present WHERE target_field = 'request_timestamp' AND regexp_full_match(value, {number})
+),
 attempts AS (
     SELECT record_id, priority, -2147483648 AS step, 'epoch' AS reading,
-           try(make_timestamp(trunc(try_cast(value AS DOUBLE))::BIGINT * 1000000)) AS time
-    FROM present WHERE target_field = 'request_timestamp' AND regexp_full_match(value, {number})
+           try(make_timestamp(('0' || rpad(whole || fraction, point::INT, '0'))::BIGINT
+                              * sign(rounded) * 1000000)) AS time
+    FROM epochs
     UNION ALL
     SELECT record_id, priority, step, reading,
            try_cast(printf('%s-%s-%s %s:%s:%s.%s', p[1], p[2], p[3], p[4], p[5], p[6], p[7]) AS TIMESTAMP)
@@ -156,7 +163,8 @@ def file_records(files: str) -> str:
                 WHEN {json_kind("file_text")} = 'ARRAY'
                     THEN [coalesce(element::VARCHAR, 'null') FOR element IN json_extract(file_text, '$[*]')]
                 ELSE [file_text] END AS docs
-    FROM {files} WHERE file_text IS NOT NULL
+    FROM (SELECT * REPLACE (regexp_replace(file_text, '^\x{{FEFF}}', '') AS file_text) FROM {files})
+    WHERE file_text IS NOT NULL
 ),
 records AS (
     SELECT *, upload_id || ':' || record_no AS record_id

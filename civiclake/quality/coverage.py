@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from civiclake.catalog import TIME, Catalog
 from civiclake.functions.text import folded, non_empty
-from civiclake.operators.fields import document_fields
+from civiclake.operators.fields import document_fields, field_summary
 from civiclake.operators.normalize import mapped_text, request_columns, source_paths, time_candidates
 from civiclake.operators.paths import select_from_objects, select_once, values_at, with_paths
 from civiclake.schemas import SILVER_COLUMNS, TEXT_COLUMNS
-from civiclake.sources.scratch import pin
 from civiclake.sources.tables import PROPOSED, read_bronze, read_catalog, read_editions
 
 VOCABULARY_FIELDS = ("category", "status", "commune", "neighborhood")
@@ -44,7 +43,7 @@ def suggest_aliases(documents: DataFrame, catalog: Catalog) -> DataFrame:
 
     ``n_would_fill`` counts the documents in which mapping the path would fill a gap in that field.
     """
-    tally = pin(_tally_words(documents, catalog))
+    tally = _tally_words(documents, catalog)
     vocabulary = (
         tally.where("word IS NULL")
         .unpivot([], list(VOCABULARY_FIELDS), "target_field", "text")
@@ -66,6 +65,7 @@ def suggest_aliases(documents: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+@field_summary
 def _tally_words(documents: DataFrame, catalog: Catalog) -> DataFrame:
     """The mapped values and the unmapped strings, counted in one pass over the documents.
 
@@ -130,6 +130,8 @@ def find_unreadable_dates(documents: DataFrame, catalog: Catalog) -> DataFrame:
         select_from_objects(documents, paths, [], candidates)
         .select("times", F.posexplode("texts").alias("path_no", "text"))
         .where("text IS NOT NULL AND times[path_no] IS NULL")
+        # A path may be listed at several priorities.
+        .where(F.col("path_no").isin([paths.index(path) for path in paths]))
         .groupBy(
             F.get(F.lit(paths).cast("array<string>"), "path_no").alias("path"),
             F.translate("text", string.digits + string.ascii_letters, symbols).alias("shape"),

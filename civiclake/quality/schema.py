@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.catalog import Catalog
+from civiclake.functions.documents import repeated_keys_accepted
 from civiclake.functions.text import distinct_sketch
-from civiclake.operators.fields import descend, document_fields, value_kind
+from civiclake.operators.fields import descend, document_fields, field_summary, value_kind
 from civiclake.operators.normalize import MALFORMED_JSON, classify
 from civiclake.operators.skew import lookup_join
 from civiclake.sources.scratch import pin, pin_and_measure
@@ -16,6 +17,7 @@ from civiclake.sources.tables import read_bronze, read_catalog
 LEVELS_PER_PASS = 5
 
 
+@field_summary
 def profile_fields(documents: DataFrame, catalog: Catalog, by: Sequence[str] = ()) -> DataFrame:
     """How many documents have each path, in how many it is null, and whether the catalog reads it."""
     counts = (
@@ -49,9 +51,10 @@ def infer_schema(documents: DataFrame) -> DataFrame:
     """
     kinds = F.collect_set(F.nullif(value_kind(), F.lit("null"))).alias("kinds")
     is_integer = F.bool_and(F.col("value_type").isin("BIGINT", "VOID")).alias("is_integer")
+    with repeated_keys_accepted(documents.sparkSession):
+        types = _path_types(documents)
     merged = (
-        _path_types(documents)
-        .groupBy("path", "depth")
+        types.groupBy("path", "depth")
         .agg(kinds, is_integer)
         .selectExpr(
             "path",
@@ -72,6 +75,7 @@ def infer_schema(documents: DataFrame) -> DataFrame:
     return merged.drop("depth").join(buried, "path", "left_anti")
 
 
+@field_summary
 def track_drift(documents: DataFrame) -> DataFrame:
     """When each path and kind of value was seen, and whether it ``appeared`` late or ``vanished`` early."""
     daily = (
@@ -111,6 +115,7 @@ def find_layouts(documents: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+@field_summary
 def estimate_cardinalities(documents: DataFrame) -> DataFrame:
     """For each path that holds strings: how many, about how many different ones, and the greatest length."""
     text = F.when(F.col("value_type") == "STRING", F.col("value").cast("string"))

@@ -142,7 +142,8 @@ FROM silver)"""
 UNREADABLE_DATE_SHAPES = f"""
 WITH {normalized()}
 SELECT entry AS path, regexp_replace(regexp_replace(value, '[0-9]', '9', 'g'), '[A-Za-z]', 'a', 'g') AS shape,
-       count(*) AS n_docs, count(*) FILTER (record_id NOT IN (SELECT record_id FROM times)) AS n_without_time,
+       count(DISTINCT record_id) AS n_docs,
+       count(DISTINCT record_id) FILTER (record_id NOT IN (SELECT record_id FROM times)) AS n_without_time,
        min(value) AS example
 FROM present ANTI JOIN readings USING (record_id, priority) WHERE target_field = 'request_timestamp' GROUP BY 1, 2
 """

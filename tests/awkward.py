@@ -24,6 +24,7 @@ BROKEN_DOCS = [
     *('{"id":1} junk', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1},"ref":2', "{'id':1}", '{"id":1,}', "{id:1}"),
     *('{"id":01}', '{"id":NaN}', '{"id":"a\tb"}', '{"id":1,"note":"\\x"}', '{"id":1,"note":[1,,2]}', '﻿{"id":1}'),
     f'{{"id":1}},{{"{END_MARKER}":""}}',
+    *('{"id":7},{"civiclake end of text":""}]} junk', '{"id":7}],"values":[{"id":8}', '{"id":1,-0:2}', '{"id":--0}'),
 ]
 ODD_FILES = [None, None, "", "\r\n", '[null, 1, "{}", []]', '[{"id":1}] x', '[{"id":1},]']
 ODD_VALUES = [None, "", True, False, 0, -7, 2**63, [], ["a"], {}, {"$oid": "ab"}]

@@ -9,8 +9,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from civiclake.catalog import DATE_FORMAT, DEFAULT_CATALOG, DEFAULT_ENTRIES, GEO, Catalog, Rule
+from civiclake.functions.documents import END_MARKER
 from civiclake.operators.fields import document_fields
 from civiclake.operators.normalize import classify, normalize
+from civiclake.quality.coverage import find_unreadable_dates
 from civiclake.quality.parsing import resolve_path
 from civiclake.quality.schema import infer_schema, profile_fields
 from civiclake.schemas import SILVER
@@ -86,6 +88,32 @@ def test_times(spark):
     check_values(spark, "date", ["request_timestamp"], cases + [(value, None) for value in unreadable])
 
 
+def test_an_epoch_is_cut_and_never_rounded(spark):
+    second, first, last = datetime(2023, 11, 14, 22, 13, 20), datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59)
+    nines = "9" * 60
+    almost_next = ("1700000000.999999999", f"1700000000{nines}e-60", f"+.001700000000{nines}E+12")
+    cases = [(text, second) for text in almost_next]
+    cases += [("253402300799.99999", last), (f"-62135596800.{nines}", first), ("17e8", second), ("1700000000.", second)]
+    cases += [(text, datetime(1970, 1, 1)) for text in (f"0.{nines}", f"-.{nines}", "0e99999999999", "1e-99999999999")]
+    check_values(spark, "date", ["request_timestamp"], [*cases, ("253402300800.0", None), ("-62135596801.0", None)])
+
+
+def test_minus_zero_keeps_its_sign(spark):
+    docs = ['{"id":-0}', '{"event": {"id": -0 }, "a": [-0,1e-0]}', '{"note":"\\"", "id":":-0,"}']
+    assert normalized(spark, docs, ["request_id"]) == ["-0", "-0", ":-0,"]
+
+
+def test_extreme_unmapped_fields_reject_nothing(spark):
+    fields = ['"x":' + "[" * 1100 + "]" * 1100, '"x":' + "1" * 1100, f'"{"k" * 60_000}":1', f'"{"😀" * 30_000}" :{{}}']
+    assert normalized(spark, [f'{{{field},"id":1}}' for field in fields], ["request_id"]) == ["1"] * len(fields)
+    assert normalized(spark, [f'{{"{"k" * 60_000}\\x":1,"id":1}}'], ["reason"]) == ["malformed_json"]
+
+
+def test_a_mapped_key_nested_over_a_thousand_deep_is_quarantined(spark):
+    docs = ['{"id":1,"event":' + "[" * depth + "]" * depth + "}" for depth in (1000, 1001)]
+    assert normalized(spark, docs, ["reason"]) == [None, "malformed_json"]
+
+
 def test_an_unreadable_time_falls_through_to_the_next_path(spark):
     doc = {"id": 1, "date": "soon", "created_at": "2024-03-05", "created": 1709632800}
     assert normalized(spark, [doc], ["request_timestamp"]) == [MIDNIGHT]
@@ -121,7 +149,16 @@ def test_both_parsers_refuse_anything_but_exactly_one_object(spark):
 def test_a_repeated_key_is_allowed_and_counts_once(spark):
     docs = ['{"id":1,"id":2}']
     assert normalized(spark, docs, ["request_id"]) == ["2"]
+    before = spark.conf.getAll
     assert rows_of(profile_fields(documents(spark, docs), DEFAULT_CATALOG)) == [("id", 1, 0, True)]
+    assert rows_of(infer_schema(documents(spark, docs))) == [("id", "bigint", False)]
+    assert spark.conf.getAll == before and "spark.sql.variant.allowDuplicateKeys" not in before
+
+
+def test_a_time_path_that_is_listed_twice_counts_a_document_once(spark):
+    catalog = Catalog.from_entries(DEFAULT_ENTRIES | {"request_timestamp": ["date", "created", "date"]})
+    found = find_unreadable_dates(documents(spark, [{"date": "soon"}]), catalog)
+    assert rows_of(found) == [("date", "aaaa", 1, 1, "soon")]
 
 
 def test_fields_without_a_source_keep_their_types(spark):
@@ -157,7 +194,7 @@ def test_an_unknown_edition_is_an_error(spark, awkward_dir):
 def test_documents_are_parsed_once_without_a_shuffle_or_python(spark, sample_dir):
     silver = normalize(read_table(spark, sample_dir, "bronze_documents"), DEFAULT_CATALOG)
     plan = physical_plan(silver.where("commune = 'Kara'"))
-    assert plan.count("regexp_replace(doc") == 1
+    assert plan.count(f"from_json(StructField({END_MARKER},") == 1
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<doc:string>" in plan
 
