@@ -14,7 +14,7 @@ from civiclake.operators.numbering import number_rows
 from civiclake.plans.landing import land_uploads, records_of_dates, upload_dates
 from civiclake.schemas import BRONZE
 from civiclake.sources.partitioned import read_partitioned
-from civiclake.sources.scratch import scratch_folder
+from civiclake.sources.scratch import scratch_folder, store
 from civiclake.sources.tables import read_uploads
 from civiclake.sources.versioned import Journal
 
@@ -35,17 +35,18 @@ def unpack_files(spark: SparkSession, bronze: str, run_dates: Sequence[date], do
 
     A record that is stored already keeps its id and is not added again, so the job can be repeated from
     any point. If a file was replaced, its changed records are added and the earlier ones stay as history.
+    A run numbers its records by date, file and place, so the ids do not depend on the cluster.
     """
     known = read_documents(spark, documents).where(F.col("batch_date").isin(list(run_dates)))
-    records = records_of_dates(spark, bronze, run_dates).selectExpr(
+    records = records_of_dates(spark, bronze, run_dates, numbered=True).selectExpr(
         "filename AS source_file", "run_date AS batch_date", "doc", "record_no", "xxhash64(doc) AS doc_hash"
     )
-    unseen = records.join(known, RECORD_KEY, "left_anti").hint("rebalance", "batch_date")
+    unseen = records.join(known, RECORD_KEY, "left_anti")
 
     journal = Journal(spark, f"{documents}/_runs")
     n_runs = journal.record.get("n_runs", 0)
     journal.update(n_runs=n_runs + 1)
-    numbered = number_rows(unseen, "record_id", after=n_runs * IDS_PER_RUN)
+    numbered = number_rows(store(unseen, "unseen").orderBy(RECORD_KEY), "record_id", after=n_runs * IDS_PER_RUN)
     numbered.write.mode("append").partitionBy("batch_date").parquet(documents)
 
 

@@ -3,9 +3,10 @@
 import os
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -61,7 +62,11 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """A session like ``spark`` but for the given SQL settings, which any scan that it makes will keep."""
     derived = spark.newSession()
     inherited = spark.conf.getAll.items() - derived.conf.getAll.items()
-    for name, value in (*inherited, *settings.items()):
+    for name, value in inherited:
+        # A builder can leave settings of the whole application on a running session. No session may set those.
+        with suppress(AnalysisException):
+            derived.conf.set(name, value)
+    for name, value in settings.items():
         derived.conf.set(name, value)
     return derived
 

@@ -12,11 +12,14 @@ from civiclake.schemas import SILVER, SILVER_COLUMNS
 from civiclake.session import assumed_settings, small_file_settings
 from civiclake.sources import filesystem
 from civiclake.sources.batches import read_batches, write_batch
-from civiclake.sources.json_files import FILE_SCHEMA, LINES_SUFFIX, split_records
+from civiclake.sources.json_files import FILE_SCHEMA, read_records
 from civiclake.sources.scratch import cached, scratch_folder
-from civiclake.sources.tables import file_stream_reader, read_catalog, read_uploads
+from civiclake.sources.tables import ANY_FILE_AGE, read_catalog, read_uploads
 from civiclake.streaming.running import await_all, stream_writer
 
+# The paths of one micro-batch pass through the application.
+MICRO_BATCH_FILES = 50_000
+
 FILE = ["upload_id", "filename", "run_date"]
 FILE_COLUMNS = "upload_id bigint, filename string, run_date date"
 LAYERS = {
@@ -40,16 +43,17 @@ def start_file_ingest(
     A restart writes the interrupted micro-batch to every layer again, in place of whatever it had left there.
     """
 
-    def ingest(files: DataFrame, batch_id: int) -> None:
-        split = split_records(files, FILE, F.col("filename").endswith(LINES_SUFFIX), keep_empty=True)
-        # The shuffle spreads the records of a large file, and gathers those of many small ones into few files.
-        with cached(classify(split.repartition(*FILE, "record_no"), catalog, keep=split.columns)) as classified:
-            records = classified.where("record_no IS NOT NULL")
+    def ingest(arrivals: DataFrame, batch_id: int) -> None:
+        files = arrivals.toArrow()
+        names = arrival_columns(spark, inbox)
+        split = read_records(spark, files["path"].to_pylist()).withColumns(names).drop("path")
+        # The shuffle gathers the records of many small files into few files.
+        with cached(classify(split.repartition(*FILE, "record_no"), catalog, keep=split.columns)) as records:
             layers = {
                 "bronze": records.select(*FILE, "record_no", "doc"),
                 "silver": accepted(records).select(*FILE, "record_no", *SILVER_COLUMNS),
                 "quarantine": rejected(records).select(*FILE, "record_no", "reason", "doc"),
-                "audit": _audit(classified),
+                "audit": _audit(spark.createDataFrame(files).withColumns(names), records),
             }
             for layer, rows in layers.items():
                 write_batch(rows, f"{root}/{layer}", batch_id)
@@ -64,14 +68,16 @@ def watch_inbox(spark: SparkSession, inbox: str, catalog: Catalog, root: str, in
 
 
 def _arrivals(spark: SparkSession, inbox: str) -> DataFrame:
-    """The stream of files, with the names that they were uploaded under."""
+    """The stream of the files' paths. Their content is left to the batch reader, which splits large files."""
     filesystem.make_folder(spark, inbox)
-    files = file_stream_reader(spark, FILE_SCHEMA).format("binaryFile").load(inbox, recursiveFileLookup=True)
-    return files.withColumns(arrival_columns(spark, inbox)).select(*FILE, "content")
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=MICRO_BATCH_FILES, recursiveFileLookup=True)
+    return reader.load(inbox).select("path")
 
 
-def _audit(classified: DataFrame) -> DataFrame:
+def _audit(files: DataFrame, records: DataFrame) -> DataFrame:
     """One entry per file, even for a file without records."""
+    classified = records.unionByName(files, allowMissingColumns=True)
     is_record = F.col("record_no").isNotNull()
     return classified.groupBy(*FILE).agg(
         F.count_if(is_record).alias("read_rows"),

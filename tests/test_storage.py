@@ -1,13 +1,16 @@
 """Files and tables on storage. File contents, broken ones included, are made up for the tests."""
 
 import re
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.catalog import DEFAULT_CATALOG
 from civiclake.functions.text import folder_name
 from civiclake.schemas import BRONZE
 from civiclake.session import object_store_settings
@@ -18,6 +21,7 @@ from civiclake.sources.partitioned import read_partitioned, replace_partitions
 from civiclake.sources.raw_files import original_name, stored_name
 from civiclake.sources.scratch import scratch_folder, shared_folder
 from civiclake.sources.versioned import Journal, VersionedTable
+from civiclake.streaming import ingest
 from tests.awkward import COMMUNES, FILENAMES
 from tests.helpers import Stop, arrow_table, data_files, failing, frame, physical_plan, rows_of, settings
 
@@ -67,13 +71,49 @@ def test_large_files_give_the_same_records_when_spread_over_tasks(spark, tmp_pat
     whole = rows_of(read_records(spark, [str(tmp_path)]))
     assert len(whole) == 6001
 
-    monkeypatch.setattr(json_files, "MAX_SMALL_BYTES", 4096)
+    monkeypatch.setattr(json_files, "LARGE_ARRAY_BYTES", 4096)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.enabled": "false"}):
         spread = read_records(spark, [str(tmp_path)])
         assert rows_of(spread) == whole
         assert spread.groupBy("path", F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
 
 
+@pytest.mark.parametrize("n_lines", [1, 3000])
+def test_a_line_is_the_same_at_any_size_and_in_a_stream(spark, tmp_path, n_lines):
+    inbox, lines, expected = tmp_path / "inbox", [f'{{"id":{n}}}' for n in range(n_lines)], []
+    inbox.mkdir()
+    last_records = {"\r": "{}\r", "\r\n": "{}", "": "{}"}
+    for number, (mark, (ending, last)) in enumerate(product(["", "\ufeff"], last_records.items())):
+        name = f"{number} [a].jsonl"
+        (inbox / name).write_bytes((mark + "\r\n".join([*lines, "{}"]) + ending).encode())
+        expected += [(name, record_no, doc) for record_no, doc in enumerate([*lines, last], start=1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        records = read_records(spark, [str(inbox)])
+        assert rows_of(records.withColumn("path", F.substring_index("path", "/", -1))) == rows_of(expected)
+        ingest.watch_inbox(spark, str(inbox), DEFAULT_CATALOG, str(tmp_path))
+    streamed = ingest.read_layer(spark, str(tmp_path), "bronze")
+    assert rows_of(streamed.select("filename", "record_no", "doc")) == rows_of(expected)
+
+
+def test_array_elements_keep_their_numbers_and_keys(spark, tmp_path):
+    elements = [
+        '{"a":1e400,"b":[12345678901234567890.5,-0,1E-400],"c":{"d":-0.1234567890123456789}}',
+        '{"text":"\\":1e400,","{#":"{#1e400","n":0.25}',
+        f'{{"{"k" * 60_000}":{"9" * 1100}}}',
+    ]
+    (tmp_path / "good.json").write_text(f"\ufeff[{','.join(elements)}]")
+    assert [doc for *_, doc in rows_of(read_records(spark, [str(tmp_path / "good.json")]))] == elements
+    for number, broken in enumerate(['[{1e5:1}]', '[{"a":1e5e5}]', '[{"a":01e5}]', '[{"a":1.e5}]']):
+        (tmp_path / f"{number}.json").write_text(broken)
+        assert read_records(spark, [str(tmp_path / f"{number}.json")]).first().doc == broken
+
+
+def test_files_are_read_after_a_builder_has_reconfigured_the_running_session(spark, tmp_path):
+    (tmp_path / "one.json").write_text("[{}]")
+    session = SparkSession.builder.config("spark.checkpoint.dir", shared_folder(spark)).getOrCreate()
+    assert read_records(session, [str(tmp_path)]).count() == 1
+
+
 def test_many_small_files_share_few_tasks_and_leave_the_session_as_it_was(spark, tmp_path):
     for number in range(2000):
         (tmp_path / f"{number}.json").write_text("[{}]")
@@ -173,7 +213,7 @@ def test_object_store_settings_come_from_the_environment():
 
 
 def test_records_do_not_carry_their_whole_file_through_the_split(spark):
-    files = spark.range(3).selectExpr("id", "binary(concat('[', id, ']')) AS content")
-    plan = physical_plan(json_files.split_records(files, ["id"], F.col("id") == 0))
+    files = spark.range(3).selectExpr("id AS path", "binary(concat('[', id, ']')) AS content")
+    plan = physical_plan(json_files.split_arrays(files))
     [carried] = re.findall(r"Generate posexplode\(records#\d+\), \[(.*?)\]", plan)
-    assert re.findall(r"(\w+)#", carried) == ["id", "is_array"]
+    assert re.findall(r"(\w+)#", carried) == ["path", "is_array"]
