@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.skew import MAX_HOT_KEYS, salted_join
+from civiclake.operators.skew import PAIRING_SHARE, salted_join
 
 # The side of a grid cell, in multiples of the search distance. Larger cells mean fewer copies of each
 # row in the shuffle, and more candidates to test.
@@ -35,5 +35,5 @@ def nearby_pairs(points: DataFrame, name: str, same: str, metres: float, micros:
 
     in_order = F.expr(f"earlier.t < later.t OR (earlier.t = later.t AND earlier.{name} < later.{name})")
     in_time = F.expr(f"later.t - earlier.t <= {micros}")
-    pairs = salted_join(residents, visitors, keys, [name], where=in_order & in_time & where, min_share=1 / MAX_HOT_KEYS)
+    pairs = salted_join(residents, visitors, keys, [name], where=in_order & in_time & where, min_share=PAIRING_SHARE)
     return pairs.select("earlier", "later")

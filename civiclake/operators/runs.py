@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.skew import hot_keys, lookup_join
-from civiclake.session import shuffle_partitions
 
 
 def number_runs(
@@ -29,12 +28,12 @@ def number_runs(
     """
     columns = [*rows.columns, "run_no", "previous"]
     states = rows.withColumn("state", F.struct(*compared))
-    is_hot = hot_keys(rows, [key])
-    if is_hot is None:
+    hot = hot_keys(rows, [key])
+    if hot is None:
         return summarize(_number(states, [key], order).select(*columns))
 
-    ordinary = _number(states.where(~is_hot), [key], order)
-    stretches = _number(_cut(states.where(is_hot), order), [key, "stretch"], order)
+    ordinary = _number(states.where(~hot.is_hot), [key], order)
+    stretches = _number(_cut(states.where(hot.is_hot), order, 2 * hot.most_shares), [key, "stretch"], order)
     stitched = lookup_join(stretches, _seams(stretches, key, order), [key, "stretch"], [order]).withColumns(
         {"run_no": F.col("run_no") + F.col("runs_before"), "previous": F.coalesce("previous", "state_before")}
     )
@@ -48,9 +47,8 @@ def _number(states: DataFrame, within: Sequence[str], order: str) -> DataFrame:
     return states.withColumn("previous", F.lag("state").over(along)).withColumn("run_no", run_no)
 
 
-def _cut(rows: DataFrame, order: str) -> DataFrame:
+def _cut(rows: DataFrame, order: str, n_stretches: int) -> DataFrame:
     """Add ``stretch``, which rises with ``order`` and splits the rows about evenly."""
-    n_stretches = 4 * shuffle_partitions(rows.sparkSession)
     shares = [number / n_stretches for number in range(1, n_stretches)]
     borders = sorted(set(rows.approxQuantile(order, shares, 0.1 / n_stretches)))
     bucketizer = Bucketizer(splits=[float("-inf"), *borders, float("inf")], inputCol=order, outputCol="stretch")

@@ -1,34 +1,59 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 import operator
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from civiclake.operators.frequent import frequent_values
 from civiclake.session import shuffle_partitions
 from civiclake.sources.scratch import pin_and_measure
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 1000
 
+# The sample that finds hot keys has about this many rows of the smallest.
+SAMPLED_HOT_ROWS = 32
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: float | None = None) -> Column | None:
-    """A test for the keys with too many rows for one task, or ``None`` if there are none.
+# Where a key's work grows with the square of its rows, it is hot from this share on.
+PAIRING_SHARE = 0.001
 
-    By default a key is hot when it alone is half the fair load of a task. One pass fills a
-    frequent-items sketch of fixed size, and about ``MAX_HOT_KEYS`` hashes come back at most. The test
-    only steers how work is spread, so the sketch's small error never changes a result.
+
+class HotKeys(NamedTuple):
+    """Into how many shares a row's key should be split, 1 unless it is hot, and the most that any key needs."""
+
+    n_shares: Column
+    most_shares: int
+
+    @property
+    def is_hot(self) -> Column:
+        return self.n_shares > 1
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_share: float = 1.0) -> HotKeys | None:
+    """The keys with too many rows for one task, or ``None`` if there are none.
+
+    A key is hot when it alone is half the fair load of a task, or holds ``min_share`` of the rows, so
+    by default there are at most two for each task. It gets enough shares to keep each under half of
+    that. Keys are counted in a sample, which only steers how work is spread and never changes a result.
     """
-    share = max(min_share or 0.5 / shuffle_partitions(rows.sparkSession), 1 / MAX_HOT_KEYS)
-    key_hash = F.xxhash64(*keys)
-    frequent = frequent_values(rows, key_hash, share).where(F.col("approx_rows") >= MIN_HOT_ROWS)
-    hashes = [row.value for row in frequent.collect()]
-    return key_hash.isin(hashes) if hashes else None
+    n_tasks, fraction = shuffle_partitions(rows.sparkSession), min(1.0, SAMPLED_HOT_ROWS / MIN_HOT_ROWS)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    counts = rows.selectExpr(f"{key_hash} AS value").sample(fraction, seed=0).groupBy("value").count()
+    loads = F.col("count") / (min(min_share, 0.5 / n_tasks) * counts.agg(F.sum("count")).scalar())
+    hot = counts.withColumn("loads", loads).where(f"loads >= 1 AND count >= {fraction * MIN_HOT_ROWS}")
+
+    # Shares are powers of two, so the keys fall into a few sets, each of which is tested in constant time.
+    hashes = defaultdict(list)
+    for key in hot.collect():
+        hashes[min(2 * n_tasks, 2 ** math.ceil(math.log2(2 * key.loads)))].append(f"{key.value}L")
+    cases = (f"WHEN {key_hash} IN ({', '.join(values)}) THEN {n_shares}" for n_shares, values in hashes.items())
+    return HotKeys(F.expr(f"CASE {' '.join(cases)} ELSE 1 END"), max(hashes)) if hashes else None
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
@@ -45,19 +70,18 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
-    min_share: float | None = None,
+    min_share: float = 1.0,
 ) -> DataFrame:
-    """Join on ``keys``, null matching null, with the hot keys of ``left`` split over all tasks.
+    """Join on ``keys``, null matching null, with the hot keys of ``left`` split over as many tasks as they need.
 
     A hot key's left rows are dealt out by the hash of ``spread_by``, which is the same when a task
     is retried, and its right rows are copied to each share. ``how`` is ``inner`` or a left join.
     """
-    is_hot = hot_keys(left, keys, min_share)
-    if is_hot is None:
+    hot = hot_keys(left, keys, min_share)
+    if hot is None:
         return _join_on(left, right, keys, how, where)
-    n_shares = 2 * shuffle_partitions(left.sparkSession)
-    left = left.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_shares))).otherwise(0))
-    right = right.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_shares - 1).otherwise(0))))
+    left = left.withColumn("salt", F.pmod(F.hash(*spread_by), hot.n_shares))
+    right = right.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.n_shares - 1)))
     return _join_on(left, right, [*keys, "salt"], how, where).drop("salt")
 
 

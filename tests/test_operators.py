@@ -28,14 +28,22 @@ def lookup(spark):
 
 
 def test_only_heavy_keys_are_hot(skewed):
-    assert rows_of(skewed.where(skew.hot_keys(skewed, ["key"])).select("key").distinct()) == [(None,)]
+    assert rows_of(skewed.where(skew.hot_keys(skewed, ["key"]).is_hot).select("key").distinct()) == [(None,)]
     assert skew.hot_keys(skewed, ["id"]) is None
 
 
+def test_on_a_large_cluster_small_keys_are_hot_and_split_by_their_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 50_000)
+    # A task's fair load is 100 rows. Key -1 has 40 times that, which is under a thousandth of all.
+    rows = spark.range(5_000_000).selectExpr("CASE WHEN id < 4000 THEN -1 WHEN id < 404000 THEN -2 ELSE id END AS key")
+    shares = dict(rows_of(spark.range(-2, 1).toDF("key").select("key", skew.hot_keys(rows, ["key"]).n_shares)))
+    assert shares[0] == 1 and 2 * 40 <= shares[-1] <= 16 * 40 and 2 * 4000 <= shares[-2] <= 16 * 4000
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_hot_keys_are_found_when_some_or_all_tasks_are_empty(spark, skewed, adaptive):
     with settings(spark, {"spark.sql.adaptive.enabled": adaptive, "spark.sql.shuffle.partitions": "30"}):
-        assert skew.hot_keys(skewed.where("id < 3500"), ["key"]) is not None
+        assert skew.hot_keys(skewed.where("id < 7000"), ["key"]) is not None
         assert skew.hot_keys(skewed.where("id < 0"), ["key"]) is None
 
 
