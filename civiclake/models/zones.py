@@ -2,9 +2,9 @@
 
 Running Lloyd's algorithm over the full data would take dozens of passes, and running it per commune
 in one task would fail on a large one. Each pass therefore reduces a commune to a summary of bounded
-size, on which one task runs all the steps it likes. A small commune's summary is its positions, so
-it is done in one pass. A large one's is the means of grid cells, split along the present zone borders,
-and it is done when a pass finds its centres in place, usually the second or third.
+size, on which one task runs all the steps it likes. The summary is the means of grid cells, split along
+the present zone borders. A commune is done when a pass finds its centres in place, usually the second
+or third.
 """
 
 import numpy as np
@@ -22,9 +22,7 @@ N_ZONES = 4
 TOLERANCE_DEGREES = 0.0004
 N_STARTS = 3
 
-MAX_EXACT_POSITIONS = 10_000
-
-# The grid of a larger commune is finest around one of its own positions and coarsens geometrically
+# The grid of a commune is finest around one of its own positions and coarsens geometrically
 # with distance. These settings give at most 336 cells per axis for the whole globe.
 FINE_RADIUS_DEGREES = 0.01
 CELLS_PER_STEP = 16
@@ -44,7 +42,7 @@ def assign_zones(served: DataFrame, n_zones: int = N_ZONES) -> DataFrame:
     """
     ship_by_value(__name__)
     requests = pin(located_requests(served, "commune").where("commune != ''"))
-    origin = F.when(F.count("*") > MAX_EXACT_POSITIONS, F.min_by(F.array(*AXES), F.xxhash64(*AXES)))
+    origin = F.min_by(F.array(*AXES), F.xxhash64(*AXES))
     unsettled = requests.groupBy("commune").agg(origin.alias("origin"))
     unsettled = unsettled.withColumn("centres", F.array().cast("array<array<double>>"))
 
@@ -85,14 +83,13 @@ def _nearest_centre() -> Column:
 
 def _summarize(requests: DataFrame, zonings: DataFrame) -> DataFrame:
     """A bounded number of weighted points per commune, each with its ``zone`` and its ``worst`` served position."""
-    is_exact = F.isnull("origin")
     cells, points = [], []
     for index, axis in enumerate(AXES):
         offset = F.col(axis) - F.col("origin")[index]
         cell_no = F.floor(F.sign(offset) * CELLS_PER_STEP * F.log1p(F.abs(offset) / FINE_RADIUS_DEGREES))
         mean = F.sum(F.rint(F.col(axis) / UNIT_DEGREES).cast("bigint")) / F.count("*") * UNIT_DEGREES
-        cells.append(F.when(is_exact, F.col(axis)).otherwise(cell_no).alias(f"cell_{axis}"))
-        points.append(F.when(is_exact, F.col(f"cell_{axis}")).otherwise(mean).alias(axis))
+        cells.append(cell_no.alias(f"cell_{axis}"))
+        points.append(mean.alias(axis))
     return (
         lookup_join(requests, zonings, ["commune"], ["request_id"])
         .withColumn("nearest", _nearest_centre())
@@ -109,7 +106,7 @@ def _improve(summary: pa.Table, n_zones: int) -> pa.Table:
     weights = summary["weight"].to_numpy()
 
     if not zoning["centres"]:
-        centres, is_settled = _k_means(points, weights, n_zones), zoning["origin"] is None
+        centres, is_settled = _k_means(points, weights, n_zones), False
     else:
         zones = summary["zone"].to_numpy()
         centres, means = np.array(zoning["centres"])[np.unique(zones)], _zone_means(points, weights, zones)

@@ -103,16 +103,13 @@ def assert_valid_zones(result):
         assert (commune.groupby(["latitude", "longitude"]).zone_no.nunique() == 1).all()
 
 
-@pytest.mark.parametrize("max_exact_positions", [4, zones.MAX_EXACT_POSITIONS])
-def test_zones(spark, data_dir, monkeypatch, max_exact_positions):
-    monkeypatch.setattr(zones, "MAX_EXACT_POSITIONS", max_exact_positions)
+def test_zones(spark, data_dir):
     result = zones.crew_zones(spark, data_dir)
     assert_matches_sql(result.select(*result.columns[:4]), data_dir, sql.ZONED_REQUESTS)
     assert_valid_zones(result)
 
 
-def test_a_large_commune_within_one_summary_cell_still_gets_four_zones(spark, monkeypatch):
-    monkeypatch.setattr(zones, "MAX_EXACT_POSITIONS", 4)
+def test_a_commune_within_one_summary_cell_still_gets_four_zones(spark):
     place = {"commune": "Kara", "longitude": 1.2}
     rows = [place | {"id": n, "request_id": f"r{n}", "latitude": 9.5 + n * 1e-9} for n in range(6)]
     assert_valid_zones(zones.assign_zones(frame(spark, rows, SERVED)))
