@@ -95,7 +95,7 @@ def chart_backlog(served: DataFrame) -> DataFrame:
         .agg(F.sum("n_open").alias("net_change"))
     )
     calendar = changes.agg(F.collect_set("load_date")).scalar()
-    grid = changes.select("commune").distinct().withColumn("load_date", F.explode(calendar))
+    grid = served.select("commune").distinct().withColumn("load_date", F.explode(calendar))
     so_far = Window.partitionBy("commune").orderBy("load_date")
     return (
         changes.unionByName(grid.withColumn("net_change", F.lit(0)))

@@ -7,7 +7,6 @@ opens only a few folders, and within them skips row groups by their Parquet stat
 import math
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -175,14 +174,11 @@ def lookup_labels(
     categories: Sequence[str] = ("lighting", "éclairage"),
 ) -> DataFrame:
     """The served requests found by status, by category and by both, each under its ``lookup_name``."""
-    served = read_table(spark, data_dir, "served_requests")
-    lookups = {
-        "status": with_labels(served, statuses=statuses),
-        "category": with_labels(served, categories=categories),
-        "both": with_labels(served, statuses, categories),
-    }
-    named = (found.select(F.lit(name).alias("lookup_name"), *SERVED_COLUMNS) for name, found in lookups.items())
-    return reduce(DataFrame.union, named)
+    has_status, has_category = F.col("status").isin(list(statuses)), F.col("category").isin(list(categories))
+    lookups = {"status": has_status, "category": has_category, "both": has_status & has_category}
+    names = F.explode(F.array(*(F.when(is_found, name) for name, is_found in lookups.items())))
+    found = read_table(spark, data_dir, "served_requests").where(has_status | has_category)
+    return found.select(names.alias("lookup_name"), *SERVED_COLUMNS).where("lookup_name IS NOT NULL")
 
 
 def lookup_radius(

@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from civiclake.plans import export, gold, serving, sql
-from civiclake.reports import lookups
+from civiclake.reports import backlog, lookups
 from civiclake.schemas import COORDINATE_UPDATES, SERVED, SILVER
 from civiclake.sources.database import DatabaseTable, time_slices
 from civiclake.sources.tables import read_table
@@ -22,6 +22,7 @@ from tests.helpers import (
     data_files,
     failing,
     frame,
+    physical_plan,
     rows_of,
     run_sql,
     write_tables,
@@ -198,6 +199,17 @@ def test_lookups_open_only_the_folders_that_they_need(spark, sample_dir):
         assert files_read(found) <= 2 < len(found.inputFiles())
 
 
+def test_all_label_lookups_share_one_filtered_scan(spark, sample_dir):
+    plan = physical_plan(lookups.lookup_labels(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "PushedFilters: [Or(In(status" in plan
+
+
+def test_a_commune_that_was_superseded_within_one_load_is_still_charted(spark):
+    request = {"request_id": "r", "status": "open", "ingested_at": MORNING}
+    served = frame(spark, [request | {"id": 1, "commune": "A"}, request | {"id": 2, "commune": "B"}], SERVED)
+    assert rows_of(backlog.chart_backlog(served)) == [("A", MORNING.date(), 0, 0), ("B", MORNING.date(), 1, 1)]
+
+
 @pytest.mark.parametrize("centre", [(89.9999, -100.0), (-16.8, -179.9999), (0.0, 0.0)])
 def test_a_radius_reaches_over_the_pole_and_the_date_line(spark, awkward_dir, centre):
     def unit_vector(latitude, longitude):
