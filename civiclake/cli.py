@@ -50,7 +50,7 @@ ARGUMENTS = {
     "--gold": {"required": True, "help": "the folder of the gold counts"},
     "--updates": {"required": True, "help": "a Parquet table of coordinate corrections"},
     "--table": {"required": True, "help": "the database table; CIVICLAKE_JDBC_URL says where it is"},
-    "--export-to": {"metavar": "TABLE", "help": "also append the rows to this database table, as export does"},
+    "--export-to": {"metavar": "TABLE", "help": "also put the rows in this table of the CIVICLAKE_JDBC_URL database"},
     "--rejects": {"required": True, "help": "the folder for over-long rows"},
     "--inbox": {"required": True, "help": "the folder to watch"},
     "--source": {"required": True, "help": "the folder in which Parquet files arrive"},
@@ -81,6 +81,10 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
     return read_catalog(spark, options.catalog, options.edition)
 
 
+def _export_table(options: argparse.Namespace) -> DatabaseTable | None:
+    return DatabaseTable.from_environment(options.export_to) if options.export_to else None
+
+
 def _status_of(uploads: DataFrame) -> int:
     """Missing inputs do not hold up the others, but the caller must hear of them."""
     missing = [row.filename for row in uploads.where("file_text IS NULL").select("filename").collect()]
@@ -110,7 +114,7 @@ def _unpack(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Normalize named bronze files into silver snapshots and serve their rows."""
-    table = options.export_to and DatabaseTable.from_environment(options.export_to)
+    table = _export_table(options)
     rows = snapshots.load_files(spark, options.lake, options.names, options.run_date, _catalog(spark, options))
     if table:
         # Serving the rows has already set the over-long ones aside.
@@ -118,24 +122,27 @@ def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Land a run date's files and write its silver snapshots, retrying a failed step once."""
+    """Land a run date's files and write its snapshots, quarantine and load log, retrying a failed step once."""
     uploads = landing.uploads_from_files(spark, options.files, options.run_date)
-    daily.run_daily(uploads, options.lake, [options.run_date], _catalog(spark, options), options.retry_delay).show()
+    catalog, table = _catalog(spark, options), _export_table(options)
+    daily.run_daily(uploads, options.lake, [options.run_date], catalog, options.retry_delay, table).show()
     return _status_of(uploads)
 
 
 def _all_layers(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take a run date's files through bronze, silver, the serving table and gold."""
     uploads = landing.uploads_from_files(spark, options.files, options.run_date)
-    counts = daily.run_all_layers(uploads, options.lake, [options.run_date], _catalog(spark, options))
+    catalog, table = _catalog(spark, options), _export_table(options)
+    counts = daily.run_all_layers(uploads, options.lake, [options.run_date], catalog, export_to=table)
     gold.rank_by_priority(counts).show(truncate=False)
     return _status_of(uploads)
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add a silver snapshot to the serving table. The snapshot's path names the load, so a repeat adds nothing."""
+    """Add a silver snapshot to the serving table. Rows that were served before, as a whole, are not added again."""
     add = serving.upsert_into_serving if options.upsert else serving.append_to_serving
-    add(spark.read.schema(SILVER).parquet(options.silver), options.lake.serving, load=options.silver)
+    snapshot = spark.read.schema(SILVER).parquet(options.silver)
+    add(snapshot, options.lake.serving, load=serving.content_name(snapshot))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -177,8 +184,8 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append silver rows to a table in a SQL database."""
-    table = DatabaseTable.from_environment(options.table)
-    export.export_snapshot(spark.read.schema(SILVER).parquet(options.silver), table, options.rejects, options.silver)
+    table, snapshot = DatabaseTable.from_environment(options.table), spark.read.schema(SILVER).parquet(options.silver)
+    export.export_snapshot(snapshot, table, options.rejects, load=serving.content_name(snapshot))
 
 
 def _load_pending(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -225,8 +232,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | Non
     "land": (_land, "--lake --run-date files"),
     "unpack": (_unpack, "--lake --run-date"),
     "load-files": (_load_files, f"--lake --run-date --export-to {CATALOG} names"),
-    "daily": (_daily, f"--lake --run-date --retry-delay {CATALOG} files"),
-    "all-layers": (_all_layers, f"--lake --run-date {CATALOG} files"),
+    "daily": (_daily, f"--lake --run-date --retry-delay --export-to {CATALOG} files"),
+    "all-layers": (_all_layers, f"--lake --run-date --export-to {CATALOG} files"),
     "serve": (_serve, "--lake --silver --upsert"),
     "compact": (_compact, "--lake"),
     "correct": (_correct, "--lake --updates"),

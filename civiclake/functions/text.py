@@ -1,6 +1,7 @@
 """Text expressions: comparing labels and names, reading numbers, naming folders."""
 
 import unicodedata
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -42,10 +43,17 @@ def distinct_sketch(text: Column) -> Column:
     return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: a digest of a group's rows that does not depend on their order; null for no rows."""
+    # The hash skips nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.sum(row_hash.cast("decimal(28,0)")).cast("string")
+
+
 def unaccented(text: Column | str) -> Column:
     """The text decomposed and without its combining marks.
 
-    Spark has no Unicode normalization, so this calls Python. Apply it to distinct names, not to rows.
+    Spark has no Unicode normalization, so this calls Python, once for each distinct text of a batch.
     """
 
     @F.arrow_udf(StringType())
@@ -53,7 +61,8 @@ def unaccented(text: Column | str) -> Column:
         def plain(value: str) -> str:
             return "".join(c for c in unicodedata.normalize("NFD", value) if unicodedata.category(c)[0] != "M")
 
-        return pa.array([value and plain(value) for value in texts.to_pylist()], texts.type)
+        coded = texts.dictionary_encode()
+        return pa.array(map(plain, coded.dictionary.to_pylist()), texts.type).take(coded.indices)
 
     return drop_marks(text)
 

@@ -46,13 +46,20 @@ def read_commune(spark: SparkSession, gold: str, commune: str | None) -> DataFra
 
 def publish_gold(spark: SparkSession, silver: str, gold: str) -> None:
     """Count the silver rows stored at ``silver`` and replace everything at ``gold`` with the result."""
-    replace_table(_in_folders(request_counts(spark.read.schema(SILVER).parquet(silver))), gold, [FOLDER])
+    publish_counts(request_counts(spark.read.schema(SILVER).parquet(silver)), gold)
+
+
+def publish_counts(counts: DataFrame, gold: str) -> None:
+    """Replace everything at ``gold`` with the counts."""
+    replace_table(_in_folders(counts), gold, [FOLDER])
 
 
 def refresh_gold(silver: DataFrame, gold: str) -> DataFrame:
     """Bring stored gold in line with a new snapshot, rewriting only the communes whose counts changed.
 
-    Returns each group's ``previous_total`` and ``total_requests``, and ``commune_changed``.
+    Returns each group's ``previous_total`` and ``total_requests``, and ``commune_changed``. A commune
+    without requests loses its counts but keeps its folder until the next ``publish_gold``, since the
+    library removes no folder that it was handed.
     """
     before = read_gold(silver.sparkSession, gold).withColumnRenamed("total_requests", "previous_total")
     totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("previous_total", "total_requests"))

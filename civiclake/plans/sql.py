@@ -172,3 +172,20 @@ SELECT id, request_id, if(row_id IS NULL, s.latitude, w.latitude) AS latitude,
        if(row_id IS NULL, s.longitude, w.longitude) AS longitude, row_id IS NOT NULL AS was_updated
 FROM served_requests s LEFT JOIN winners w ON id = row_id
 """
+
+DAILY_DATABASE_LOAD = f"""
+WITH {_STORED_SILVER},
+counts AS (
+    SELECT run_date, filename, count(record_id) AS read_rows,
+           count(*) FILTER (reason IS NULL AND {FITS_WIDTHS}) AS rows_written,
+           count(*) FILTER (reason = 'malformed_json') AS n_malformed,
+           count(*) FILTER (reason = 'missing_id') AS n_missing_id
+    FROM (SELECT DISTINCT run_date, filename FROM landing_files) LEFT JOIN classified USING (run_date, filename)
+    GROUP BY run_date, filename
+)
+SELECT run_date, filename,
+       CASE WHEN file_text IS NULL THEN 'missing' WHEN rows_written > 0 THEN 'loaded' ELSE 'failed' END AS status,
+       read_rows, rows_written, read_rows - rows_written AS bad_records, n_malformed, n_missing_id,
+       bad_records - n_malformed - n_missing_id AS n_too_long
+FROM counts LEFT JOIN stored_files USING (run_date, filename)
+"""

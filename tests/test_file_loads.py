@@ -10,6 +10,8 @@ from civiclake.catalog import DEFAULT_CATALOG
 from civiclake.operators.normalize import normalize
 from civiclake.operators.sql import file_records
 from civiclake.plans import daily, sql, unpack
+from civiclake.plans.accounting import COUNTS, read_load_log, read_rejects
+from civiclake.plans.export import embedded_table
 from civiclake.plans.gold import read_gold
 from civiclake.plans.inbox import json_file_records
 from civiclake.plans.lake import Lake
@@ -17,8 +19,9 @@ from civiclake.plans.landing import land_uploads, uploads_from_files
 from civiclake.plans.serving import open_rejects, open_serving
 from civiclake.plans.snapshots import load_files, read_snapshots
 from civiclake.schemas import UPLOADS
+from civiclake.sources.database import DatabaseTable
 from civiclake.sources.versioned import Journal
-from tests.helpers import Stop, assert_matches_sql, data_files, failing, frame, rows_of, run_sql
+from tests.helpers import Stop, assert_matches_sql, data_files, failing, frame, rows_of, run_sql, settings
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
 LONG_ID = "x" * 51
@@ -89,6 +92,14 @@ def test_unpacked_documents_are_those_of_the_stored_files(spark, data_dir):
     assert_matches_sql(normalize(documents, DEFAULT_CATALOG), data_dir, snapshot_rows)
 
 
+def test_record_ids_follow_date_file_and_place_however_the_work_is_split(spark, awkward_dir):
+    for n_partitions in ("3", "8"):
+        with settings(spark, {"spark.sql.shuffle.partitions": n_partitions, "spark.sql.adaptive.enabled": "false"}):
+            documents = unpack.bronze_unpack(spark, awkward_dir).orderBy("batch_date", "source_file", "record_no")
+            ids = [row.record_id for row in documents.collect()]
+        assert ids == list(range(1, len(ids) + 1))
+
+
 def test_unpacking_again_adds_only_what_changed(spark, lake, uploads):
     def unpacked(files):
         land_uploads(files, lake.bronze, [TUESDAY])
@@ -110,6 +121,13 @@ def test_named_files_share_a_snapshot_and_are_served_once(spark, lake, uploads):
     assert served_ids(spark, lake) == ["a", "a", "b"]
     assert rows_of(open_rejects(spark, lake.serving).read().select("request_id")) == [(LONG_ID,)]
     assert rows_of(spark.read.parquet(lake.field_reports).select("path")) == [("city",), ("id",), ("type",)]
+    assert rows_of(read_rejects(spark, lake).select("filename")) == [("app.1.json",), ("app.2.jsonl",), ("desk.json",)]
+    assert rows_of(read_load_log(spark, lake).select("filename", "status", *COUNTS[:3])) == [
+        ("app.1.json", "loaded", 4, 3, 1),
+        ("app.2.jsonl", "loaded", 2, 1, 1),
+        ("desk.json", "failed", 1, 0, 1),
+    ]
+    assert read_load_log(spark, lake).select("id").distinct().count() == 3
 
 
 def test_a_file_of_another_date_does_not_stand_in(spark, lake, uploads):
@@ -141,7 +159,7 @@ def test_a_daily_step_is_retried_once(spark, lake, uploads, step):
 
 def test_all_layers_survive_a_stop_at_every_step(spark, lake, uploads):
     stops = [(daily, "replace_snapshots", 1), (Journal, "update", 1), (Journal, "update", 2), (Journal, "update", 2)]
-    for owner, step, call in [*stops, (daily, "publish_gold", 1)]:
+    for owner, step, call in [*stops, (daily, "publish_counts", 1)]:
         with failing(owner, step, on_calls=[call]), pytest.raises(Stop):
             daily.run_all_layers(uploads, lake, [MONDAY], DEFAULT_CATALOG)
         assert read_gold(spark, lake.gold).isEmpty()
@@ -149,3 +167,58 @@ def test_all_layers_survive_a_stop_at_every_step(spark, lake, uploads):
     assert rows_of(gold) == [("Kara", "eau", 4), (None, None, 1)]
     assert served_ids(spark, lake) == ["a", "a", "b", "c"]
     assert open_rejects(spark, lake.serving).read().count() == 1
+
+
+def test_gold_recounts_only_the_dates_that_changed(spark, lake, uploads):
+    daily.run_daily(uploads, lake, [MONDAY], DEFAULT_CATALOG)
+    gold = daily.run_all_layers(uploads, lake, [TUESDAY], DEFAULT_CATALOG)
+    assert rows_of(gold) == [("Kara", "eau", 4), (None, None, 1)]
+    monday = data_files(f"{lake.daily_counts}/run_date={MONDAY}")
+    emptied = frame(spark, [(8, "desk.json", TUESDAY, "[]")], UPLOADS)
+    gold = daily.run_all_layers(emptied, lake, [TUESDAY], DEFAULT_CATALOG)
+    assert rows_of(gold) == [("Kara", "eau", 3), (None, None, 1)]
+    assert monday and data_files(f"{lake.daily_counts}/run_date={MONDAY}") == monday
+
+
+def test_a_repeated_export_doubles_no_row_reject_or_log_entry(spark, lake, uploads):
+    table = embedded_table(spark, "requests")
+    with failing(daily, "log_files", on_calls=(1, 2)), pytest.raises(Stop):
+        daily.run_daily(uploads, lake, [MONDAY], DEFAULT_CATALOG, 0, table)
+    assert read_load_log(spark, lake).isEmpty()
+    for day in (TUESDAY, MONDAY):
+        daily.run_daily(uploads, lake, [day], DEFAULT_CATALOG, 0, table)
+
+    assert rows_of(table.read(spark).select("request_id")) == [("a",), ("a",), ("b",), ("c",)]
+    assert rows_of(read_rejects(spark, lake)) == [
+        ("app.1.json", "missing_id", '{"id":null,"city":"Kara","type":"Eau"}', MONDAY),
+        ("app.1.json", "too_long", f'{{"id":"{LONG_ID}","city":"Kara","type":"Eau"}}', MONDAY),
+        ("app.2.jsonl", "malformed_json", '{"id":', MONDAY),
+        ("desk.json", "malformed_json", '[{"id":"lost"},', MONDAY),
+    ]
+    log = read_load_log(spark, lake)
+    assert rows_of(log.select("run_date", "filename", "status", *COUNTS, "error_message")) == [
+        (MONDAY, "app.1.json", "loaded", 4, 2, 2, 0, 1, 1, "missing_id: 1; too_long: 1"),
+        (MONDAY, "app.2.jsonl", "loaded", 2, 1, 1, 1, 0, 0, "malformed_json: 1"),
+        (MONDAY, "desk.json", "failed", 1, 0, 1, 1, 0, 0, "malformed_json: 1"),
+        (TUESDAY, "app.1.json", "missing", 0, 0, 0, 0, 0, 0, "no file"),
+        (TUESDAY, "desk.json", "loaded", 1, 1, 0, 0, 0, 0, None),
+    ]
+    assert log.select("id").distinct().count() == 5
+
+
+def test_an_export_that_fails_twice_is_logged_and_fails_the_job(spark, lake, uploads):
+    with failing(DatabaseTable, "append", on_calls=(1, 2)), pytest.raises(Stop):
+        daily.run_daily(uploads, lake, [TUESDAY], DEFAULT_CATALOG, 0, embedded_table(spark, "requests"))
+    assert rows_of(read_load_log(spark, lake).select("status", "error_message")) == [("failed", "Stop: append")] * 2
+
+
+def test_rows_that_a_repeated_task_inserted_twice_are_noticed_and_repaired(spark, lake, uploads, monkeypatch):
+    table, append, calls = embedded_table(spark, "requests"), DatabaseTable.append, []
+
+    def append_twice_at_first(self, rows):
+        calls.append(rows)
+        append(self, rows.union(rows) if len(calls) <= 2 else rows)
+
+    monkeypatch.setattr(DatabaseTable, "append", append_twice_at_first)
+    daily.run_daily(uploads, lake, [TUESDAY], DEFAULT_CATALOG, 0, table)
+    assert len(calls) > 2 and table.read(spark).count() == 1
