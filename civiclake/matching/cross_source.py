@@ -1,9 +1,14 @@
 """Linking the records of one request that came through different systems under different ids.
 
-Comparing all the reports of a busy place in pairs would never finish. They are instead put in order of
-time within several kinds of block, and each is compared with its predecessor from another system in each
-(the multi-pass sorted neighbourhood method of Hernández and Stolfo, "The merge/purge problem for large
-databases", 1995). Chains of links then join any number of records.
+Comparing all the reports of a busy place in pairs would never finish. A report is instead compared with
+the earlier ones of the last two days, from other systems, that share a block with it:
+
+* a MinHash band of its wording (Broder, "On the resemblance and containment of documents", 1997), which
+  finds each near copy of its text however many other reports were made at the same moment;
+* its neighborhood, or just its service and commune. Wording says nothing there, so the reports that one
+  system made in one hour and delivered together are interchangeable, and the first stands for them all.
+
+Chains of links then join any number of records.
 
 A link is judged by place names, times and wording alone, so it needs no coordinates. How much each of
 these says is learned from the links whose two records happen to have coordinates as well: those show
@@ -21,15 +26,15 @@ from civiclake.functions.geo import distance_m
 from civiclake.functions.temporal import MICROS_PER_MINUTE, to_micros
 from civiclake.functions.text import folded, non_empty, unaccented, words
 from civiclake.matching.incidents import MAX_HOURS, MAX_METRES
-from civiclake.matching.labels import harmonize_labels
+from civiclake.matching.labels import translations
 from civiclake.models.logistic import with_probability
 from civiclake.models.naive_bayes import feature_set
 from civiclake.operators.components import summarize_clusters
 from civiclake.operators.normalize import request_columns, source_paths, source_system
 from civiclake.operators.paths import select_from_objects, value_at
-from civiclake.operators.skew import lookup_join, salted_join
+from civiclake.operators.skew import PAIRING_SHARE, lookup_join, salted_join
 from civiclake.schemas import SILVER_COLUMNS
-from civiclake.sources.scratch import pin
+from civiclake.sources.scratch import pin, store
 from civiclake.sources.tables import read_bronze, read_catalog
 
 MINUTES_PER_DAY = 24 * 60
@@ -43,7 +48,14 @@ DATE_GAP_HOUR_BANDS = (1, 12, 24)
 DELAY_DAY_BANDS = (2, 3)
 SIMILARITY_BANDS = (0.25, 0.5, 0.75)
 
-MOMENT = ["block_kind", "block", "minute", "system"]
+# Two wordings that share two thirds of their words meet in some band 98 times in 100.
+N_BANDS = 12
+BAND_HASHES = 3
+
+# The kinds of block, from the most telling to the least.
+NEIGHBORHOOD, WORDING, TOPIC = range(3)
+
+BLOCK = ["block", "period"]
 REPORT_DETAILS = ["record_id", "batch_date", "delay_days", "neighborhood", "wording", "latitude", "longitude"]
 LINK = ["request_id", "matched_record_id", "matched_request_id", "hours_apart", "wording_similarity"]
 
@@ -54,13 +66,15 @@ def link_across_systems(documents: DataFrame, catalog: Catalog, min_probability:
     ``match_probability`` is the chance that both are about the same spot. Only links of at least
     ``min_probability`` are returned.
     """
-    reports = pin(_reports_by_topic(pin(_parse(documents, catalog))))
-    partners = reports.select(F.col("record_id").alias("matched_record_id"), F.struct("*").alias("partner"))
-    candidates = salted_join(pin(_candidates(reports)), partners, ["matched_record_id"], ["record_id"])
+    reports = store(_reports_by_topic(store(_parse(documents, catalog), "requests")), "reports")
+    details = reports.drop("topic", "system", "bands")
+    partners = details.select(F.col("record_id").alias("matched_record_id"), F.struct("*").alias("partner"))
     metres = distance_m(F.col("latitude"), F.col("longitude"), F.col("partner.latitude"), F.col("partner.longitude"))
     evidence = _evidence()
-    links = pin(
-        candidates.join(reports, "record_id")
+    links = (
+        _candidates(reports)
+        .join(partners, "matched_record_id")
+        .join(details, "record_id")
         .where("request_id != partner.request_id")
         .withColumn("matched_request_id", F.col("partner.request_id"))
         .withColumn("hours_apart", (F.col("minute") - F.col("partner.minute")) / 60)
@@ -69,10 +83,11 @@ def link_across_systems(documents: DataFrame, catalog: Catalog, min_probability:
         .withColumn("is_same_spot", F.when(metres > 0, metres <= MAX_METRES))
         .select("record_id", *LINK, "is_same_spot", *(trait.alias(name) for name, trait in evidence.items()))
     )
-    # Without any coordinates to learn from, shared words and names speak for a link and a busy block against it.
-    prior_log_odds = (F.col("likeness") - F.col("busyness")) / 2 - F.col("name_distance")
+    # Without any coordinates to learn from, a link needs a quiet place or much the same words, and like names.
+    by_place = F.when(F.col("block_kind") != WORDING, (F.col("likeness") - F.col("busyness")) / 2)
+    prior_log_odds = F.greatest(by_place, 2 * (F.col("likeness") - 2)) - F.col("name_distance")
     return (
-        with_probability(links, list(evidence), "is_same_spot", prior_log_odds)
+        with_probability(store(links, "links"), list(evidence), "is_same_spot", prior_log_odds)
         .where(F.col("probability") >= min_probability)
         .groupBy("record_id")
         .agg(F.max(F.struct("probability", *LINK)).alias("best"))
@@ -94,7 +109,7 @@ def group_links(links: DataFrame) -> DataFrame:
 
 
 def _parse(documents: DataFrame, catalog: Catalog) -> DataFrame:
-    """The silver rows that have a service, a commune and a time, with their source system and wording."""
+    """The silver rows that have a service, a commune and a time, with plain names, source system and wording."""
     columns = [column for column in SILVER_COLUMNS if column != "status"]
     values = {
         **request_columns(documents.sparkSession, catalog, columns),
@@ -103,70 +118,66 @@ def _parse(documents: DataFrame, catalog: Catalog) -> DataFrame:
     }
     paths = [*source_paths(catalog, columns), DESCRIPTION]
     parsed = select_from_objects(documents, paths, ["record_id", "batch_date"], values)
-    return parsed.dropna(subset=["request_id", "category", "request_timestamp"]).where("trim(commune) != ''")
+    usable = parsed.dropna(subset=["request_id", "request_timestamp"])
+    names = {name: non_empty(folded(unaccented(name))) for name in ("category", "commune", "neighborhood")}
+    return usable.where("trim(category) != '' AND trim(commune) != ''").withColumns(names)
 
 
 def _reports_by_topic(requests: DataFrame) -> DataFrame:
-    """One row per report, however often it was sent, under a ``topic``: its service and commune in any spelling."""
-    spelling = ["category", "commune", "neighborhood"]
-    services = harmonize_labels(requests, ("category",)).selectExpr("label AS category", "harmonized_label")
-    topics = lookup_join(requests.select(*spelling).distinct(), services, ["category"], spelling).select(
-        *spelling,
-        F.xxhash64("harmonized_label", folded(unaccented("commune"))).alias("topic"),
-        non_empty(folded(unaccented("neighborhood"))).alias("plain_neighborhood"),
-    )
+    """One row per report, however often sent, under a ``topic``: its commune and service, in any language."""
     derived = {
+        "topic": F.xxhash64(F.coalesce("translation", "category"), "commune"),
         "minute": F.floor(to_micros("request_timestamp") / MICROS_PER_MINUTE),
         "delay_days": F.datediff("batch_date", F.to_date("request_timestamp")),
-        "neighborhood": F.col("plain_neighborhood"),
     }
+    least = (f"array_min(transform(wording, word -> xxhash64(word, band, {n})))" for n in range(BAND_HASHES))
+    bands = f"if(size(wording) > 0, transform(sequence(1, {N_BANDS}), band -> xxhash64({', '.join(least)})), array())"
     return (
-        lookup_join(requests, topics, spelling, ["record_id"])
+        lookup_join(requests, translations(requests), ["category"], ["record_id"], "left")
         .withColumns(derived)
         .groupBy("topic", "minute", "system", "request_id")
         .agg(F.min_by(F.struct(*REPORT_DETAILS), "record_id").alias("first_copy"))
         .select("topic", "minute", "system", "request_id", "first_copy.*")
+        .withColumn("bands", F.expr(bands))
     )
 
 
 def _candidates(reports: DataFrame) -> DataFrame:
-    """The pairs worth judging, each with the narrowest kind of block that offers it, and how busy that block is.
+    """The pairs worth judging, each with the most telling kind of block that offers it, and how busy that block is."""
 
-    The blocks are a topic's neighborhoods, its identical wordings, and the whole topic, which catches
-    a neighborhood that is missing or misspelt on one side.
-    """
-    blocks = F.array(
-        F.when(F.isnotnull("neighborhood"), F.xxhash64("topic", "neighborhood")),
-        F.when(F.array_size("wording") > 0, F.xxhash64("topic", "wording")),
-        F.col("topic"),
+    def block(kind: int, *keys: Column | str) -> Column:
+        return F.struct(F.lit(kind).alias("block_kind"), F.xxhash64(F.lit(kind), "topic", *keys).alias("block"))
+
+    neighborhood = F.when(F.isnotnull("neighborhood"), block(NEIGHBORHOOD, "neighborhood"))
+    places = F.array_compact(F.array(neighborhood, block(TOPIC)))
+    blocked = reports.withColumn("period", F.floor(F.col("minute") / MAX_GAP_MINUTES)).select(
+        "*", F.inline(F.concat(places, F.transform("bands", lambda band: block(WORDING, band))))
     )
-    blocked = reports.select("record_id", "minute", "system", F.posexplode(blocks).alias("block_kind", "block"))
-    blocked = blocked.where("block IS NOT NULL")
+    gap = F.col("minute") - F.col("offer.minute")
+    is_earlier = (gap > 0) | ((gap == 0) & (F.col("offer.record_id") < F.col("record_id")))
+    fits = is_earlier & (gap <= MAX_GAP_MINUTES) & (F.col("system") != F.col("offer.system"))
+    seekers = blocked.select(*BLOCK, "block_kind", "record_id", "minute", "system")
     return (
-        salted_join(blocked, _last_from_another_system(blocked), MOMENT, ["record_id"])
-        .groupBy("record_id", "matched_record_id")
-        .agg(F.min("block_kind").alias("block_kind"), F.min_by("block_reports", "block_kind").alias("block_reports"))
+        salted_join(seekers, _offers(blocked), BLOCK, ["record_id"], where=fits, min_share=PAIRING_SHARE)
+        .groupBy("record_id", F.col("offer.record_id").alias("matched_record_id"))
+        .agg(F.min(F.struct("block_kind", "block_reports")).alias("source"))
+        .select("record_id", "matched_record_id", "source.*")
     )
 
 
-def _last_from_another_system(blocked: DataFrame) -> DataFrame:
-    """For each block, minute and system, the latest report up to then from a different system.
+def _offers(blocked: DataFrame) -> DataFrame:
+    """The reports that each block offers to its own period and the next: the first of each interchangeable set.
 
-    Reports are reduced to one per minute and system, and each is shown to its own period and the next.
-    A window therefore holds a few thousand rows per system at most, however busy the block.
+    However busy a place is, it offers one report per hour, system and delivery. A band offers that many
+    for each distinct wording.
     """
-    moments = blocked.groupBy(*MOMENT).agg(F.min("record_id").alias("first_id"), F.count("*").alias("n"))
-    own_period = F.floor(F.col("minute") / MAX_GAP_MINUTES)
-    period = Window.partitionBy("block_kind", "block", "period")
-    in_time = period.orderBy("minute", "first_id")
-    previous = F.lag(F.struct("system", "minute", "first_id")).over(in_time)
+    hour = F.when(F.pmod("minute", F.lit(MINUTES_PER_DAY)) != 0, F.floor(F.col("minute") / 60))
+    content = F.when(F.col("block_kind") == WORDING, F.xxhash64("wording", "neighborhood"))
     return (
-        moments.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-        .withColumn("handover", F.when(previous["system"] != F.col("system"), previous))
-        .withColumn("partner", F.last("handover", ignorenulls=True).over(in_time))
-        .withColumn("block_reports", F.sum("n").over(period))
-        .where((F.col("period") == own_period) & (F.col("minute") - F.col("partner.minute") <= MAX_GAP_MINUTES))
-        .select(*MOMENT, F.col("partner.first_id").alias("matched_record_id"), "block_reports")
+        blocked.groupBy(*BLOCK, F.floor(F.col("minute") / MINUTES_PER_DAY), hour, "system", "batch_date", content)
+        .agg(F.min(F.struct("minute", "record_id", "system")).alias("offer"), F.count("*").alias("n"))
+        .select("block", F.explode(F.array("period", F.col("period") + 1)).alias("period"), "offer", "n")
+        .select(*BLOCK, "offer", F.sum("n").over(Window.partitionBy(*BLOCK)).alias("block_reports"))
     )
 
 

@@ -165,6 +165,20 @@ def test_links_reach_past_unrelated_reports_and_misspelt_names_and_form_groups(s
     ]
 
 
+@pytest.mark.parametrize(("n_reports", "min_recall"), [(10, 1.0), (500, 0.99)])
+def test_near_copies_made_at_one_moment_find_their_own_originals(spark, n_reports, min_recall):
+    pick, vocabulary = random.Random(0), [f"word{number}" for number in range(300)]
+    texts = [["water", "leak", *pick.sample(vocabulary, 8)] for _ in range(2 * n_reports)]
+    # Half of the other system's reports are copies with one word changed, and half are about something else.
+    sent = [("type", text) for text in texts[:n_reports]] + [("service", [*text[:-1], "again"]) for text in texts]
+    place = {"city": "Kara", "district": "Bè", "date": "2026-02-01"}
+    docs = [{"id": n, system: "eau", "description": " ".join(text), **place} for n, (system, text) in enumerate(sent)]
+    bronze = frame(spark, [(n, "f", date(2026, 2, 1), json.dumps(doc)) for n, doc in enumerate(docs)], BRONZE)
+    links = rows_of(cross_source.link_across_systems(bronze, DEFAULT_CATALOG).select("record_id", "matched_record_id"))
+    n_right = sum(copy == original + n_reports for copy, original in links)
+    assert n_right >= min_recall * n_reports and n_right >= 0.99 * len(links)
+
+
 def test_links_are_borne_out_by_the_coordinates_that_they_do_not_compare(spark, large_dir):
     located = f"WITH {normalized()} SELECT record_id, latitude, longitude FROM silver WHERE latitude + longitude > 0"
     position = {record_id: at for record_id, *at in rows_of(run_sql(large_dir, located))}
