@@ -158,7 +158,7 @@ class Vocabulary:
         return is_sound
 
     def merge(self, data: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Like ``encode_words``, by exact merging: in each step, every word applies its first-ranked merge throughout."""
+        """Like ``encode_words``, by exact merging. In each step every word applies its first-ranked merge."""
         never = len(self._made)
         result, places, tokens = np.full(len(data), NO_TOKEN), np.arange(len(data)), self._byte_ids[data]
         opens = changes(word)

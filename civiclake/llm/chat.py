@@ -12,7 +12,6 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +64,7 @@ def format_conversations(
     section_turns: int = SECTION_TURNS,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """``conv_id``, ``section``, ``part``, ``ids`` and ``loss_mask`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+    """The ``SEQUENCE_KEY``, ``ids`` and ``loss_mask`` from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The mask covers the texts of ``learned_roles``, and with ``learn_turn_end`` the id that ends each. An
     ordinary conversation is one row. A longer one is spread over tasks in sections of ``section_turns``
@@ -147,7 +146,8 @@ def _assemble(turns: pa.ListArray, vocabulary: Vocabulary, learn_turn_end: bool)
     layout = np.column_stack(np.broadcast_arrays(opening, ROLE_START, role, ROLE_END, role + len(flat), TURN_END))
     ids, offsets = flat_lists(segments.take(layout.ravel()))
 
-    *_, text_start, text_end, turn_end = offsets[1:].reshape(layout.shape)[pc.indices_nonzero(flat.field("is_learned"))].T
+    segment_ends = offsets[1:].reshape(layout.shape)
+    *_, text_start, text_end, turn_end = segment_ends[np.asarray(flat.field("is_learned"))].T
     steps = np.zeros(len(ids) + 1, np.int8)
     steps[text_start] += 1
     steps[turn_end if learn_turn_end else text_end] -= 1

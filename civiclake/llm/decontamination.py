@@ -97,7 +97,7 @@ def find_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_containment: float = 1.0
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` hits no word, repeats and null texts included, with all their columns."""
+    """The whole rows in which ``find_contamination`` hits no word, repeats and null texts included."""
     findings = find_contamination(documents, benchmark, window_words, min_containment=min_containment)
     contaminated = findings.where("n_hit > 0").select(*ROW_KEY).distinct()
     return join_findings(documents, contaminated, "left_anti").select("document.*")
@@ -181,7 +181,7 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame, min_containment: floa
 
 
 def _sightings(texts: DataFrame, sieve: Broadcast, lengths: Sequence[int], window_words: int) -> DataFrame:
-    """A row for each text, and one for each ``shingle`` that passes the sieve, with the words within a window's reach."""
+    """A row for each text, and one for each ``shingle`` that passes the sieve, with the words ``nearby``."""
 
     def look(batches: Batches) -> Batches:
         for batch in slices(batches):

@@ -107,7 +107,7 @@ def main_text(html: str, winners: Sequence[int] | None) -> tuple[str, bool]:
     if not ranked:
         return "", False
     path, best = (agreed or ranked)[0]
-    has_class = best.kind.step != best.tag
-    parts = [other for its_path, other in ranked if its_path == path and other.parent is best.parent] if has_class else [best]
+    alike = [other for its_path, other in ranked if its_path == path and other.parent is best.parent]
+    parts = [best] if best.kind.step == best.tag else alike
     texts = (page.text(part) for part in sorted(parts, key=lambda part: part.first))
     return " ".join(filter(None, texts)), bool(agreed)

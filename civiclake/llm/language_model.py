@@ -214,8 +214,8 @@ def _summarize(shards: Sequence[dict]) -> dict:
     *counts_of_counts, distinct, total, occurrences = map(sum, zip([0] * 7, *(shard["tally"] for shard in shards)))
     once, twice = counts_of_counts[:2]
     sums = {"total": total, "once": once, "twice": twice, "more": distinct - once - twice}
-    files = [shard["file"] for shard in shards]
-    return {"files": files, "discounts": discounts(counts_of_counts), "distinct": distinct, "tokens": occurrences} | sums
+    sums |= {"distinct": distinct, "tokens": occurrences}
+    return {"files": [shard["file"] for shard in shards], "discounts": discounts(counts_of_counts), **sums}
 
 
 class _MappedModel:

@@ -30,17 +30,23 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 PAGE_ELEMENTS = frozenset("html head body".split())
 
 # The open elements that a start tag ends by itself, besides a paragraph.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+TERMS, CELLS = {"dd", "dt"}, {"td", "th"}
+ENDED_BY = {"li": {"li"}, "dd": TERMS, "dt": TERMS, "td": CELLS, "th": CELLS, "tr": {*CELLS, "tr"}}
 
 # Elements, roles, and words in a class or id, that mark what surrounds an article.
 BOILERPLATE_ELEMENTS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
-BOILERPLATE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+BOILERPLATE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Boilerplate that holds an article only if it wraps the whole page or was never closed.
+ENDED_BY_ARTICLE = frozenset(["form", "header"])
+
 # A class such as "has-sidebar" or "tag-social" describes the page's layout or topic, not the element.
 DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
@@ -119,6 +125,7 @@ class _Reader:
         self.open: list[tuple[str, bool]] = []
         self.open_blocks: list[str] = [""]
         self.n_open: dict[str, int] = {}
+        # The depth within the outermost open piece of boilerplate.
         self.n_boilerplate = 0
         self.pieces: list[str] = []
 
@@ -156,6 +163,10 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         while tag in BLOCKS and (self.open_blocks[-1] == "p" or self.open_blocks[-1] in ENDED_BY.get(tag, ())):
             self.close(self.open_blocks[-1])
+        if self.n_boilerplate and tag in ("main", "article"):
+            if tag == "main" or self.open[-self.n_boilerplate][0] in ENDED_BY_ARTICLE:
+                while self.n_boilerplate:
+                    self.close(self.open[-1][0])
         kind = None if self.n_boilerplate else classify(tag, attributes)
         is_boilerplate = kind is None or kind.is_boilerplate
         self.open.append((tag, is_boilerplate))

@@ -33,6 +33,7 @@ from civiclake.llm.arrays import (
 from civiclake.llm.buckets import count_buckets, deal, padded, records_in, text_size
 from civiclake.llm.corpus import ROW_KEY, covered_length, join_findings, merged_spans, or_empty, utf8_texts
 from civiclake.llm.tasks import Batches, map_batches, map_slices, slices
+from civiclake.operators.paths import select_once
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 12
@@ -111,7 +112,7 @@ def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     is_cut = F.col("n_removed") > 0
     kept = F.concat_ws("", F.transform("kept_parts", _whole_characters))
-    rows = remove_repeats(documents, min_bytes).select("document", F.explode(F.array(F.when(is_cut, kept))).alias("rest"))
+    rows = select_once(remove_repeats(documents, min_bytes), ["document"], {"rest": F.when(is_cut, kept)})
     changed = F.col("document").withField("text", F.col("rest"))
     if "n_chars" in documents.columns:
         changed = changed.withField("n_chars", F.length("rest").cast(documents.schema["n_chars"].dataType))
@@ -223,7 +224,8 @@ class _Dealer:
         data, offsets = flat_bytes(pieces["text"])
         firsts, n_windows, anchors = _anchor_runs(data, offsets, self.width)
         lengths = n_windows + self.width - 1
-        return _cut_out(pieces, offsets, firsts, binary_array(data[ranges(firsts, lengths)], offsets_of(lengths))), anchors
+        texts = binary_array(data[ranges(firsts, lengths)], offsets_of(lengths))
+        return _cut_out(pieces, offsets, firsts, texts), anchors
 
     def _single_windows(self, fragments: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         """Each window by itself with a hash of all its bytes, which spreads a hot anchor over every bucket."""

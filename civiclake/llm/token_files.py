@@ -90,7 +90,8 @@ class TokenFile(AbstractContextManager):
             block = self._first_ids.searchsorted(first, "right") - 1
             n_ids = min(end, self._first_ids[block + 1]) - first
             skip_bytes, skip_bits = divmod((first - self._first_ids[block]) * self.bits, 8)
-            packed = self._source.read_at((skip_bits + n_ids * self.bits + 7) // 8, self._first_bytes[block] + skip_bytes)
+            n_bytes = (skip_bits + n_ids * self.bits + 7) // 8
+            packed = self._source.read_at(n_bytes, self._first_bytes[block] + skip_bytes)
             parts.append(unpack(np.frombuffer(packed, np.uint8), self.bits, n_ids, skip_bits))
             first += n_ids
         return np.concatenate(parts)
@@ -160,8 +161,8 @@ def read_tokens(index: DataFrame, folder: str, as_bytes: bool = False) -> DataFr
             for first, end in pairwise(run_offsets(opens)):
                 offsets = offsets_of(lengths[first:end])
                 with TokenFile(f"{folder}/{batch['file'][first].as_py()}") as file:
-                    ids = list_array(file.read(firsts[first], offsets[-1]), offsets)
-                yield batch[first:end].select(["doc_id", "start", "n_tokens"]).append_column("ids", id_column(ids, as_bytes))
+                    ids = id_column(list_array(file.read(firsts[first], offsets[-1]), offsets), as_bytes)
+                yield batch[first:end].select(["doc_id", "start", "n_tokens"]).append_column("ids", ids)
 
     return map_batches(index, fetch, f"doc_id long, start long, n_tokens long, ids {id_type(as_bytes)}")
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "version document row rest bytes start end starts ends bucket block count node component fingerprint first is_first "
-    "words lines n_words kept limits level window shingle size ids n_tokens pre_token file salt other_doc_id host path "
-    "paths section part place turns"
+    "version document row rest bytes start end starts ends bucket block count node component fingerprint first "
+    "is_first words lines n_words kept limits level window shingle size ids n_tokens pre_token file salt other_doc_id "
+    "host path paths section part place turns computed"
 ).split()
 
 ODD_TEXTS = [

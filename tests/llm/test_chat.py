@@ -58,7 +58,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     chance, controls = random.Random(0), ["</s>", "<s>", "##", "a.a", "s><"]
     texts = ["".join(chance.choices([*controls, *"\\<#a$\n"], k=chance.randrange(9))) for _ in range(2000)]
     escaped = escape(F.col("value"), controls)
-    for text, safe, restored in spark.createDataFrame(texts, "string").select("value", escaped, unescape(escaped)).collect():
+    rows = spark.createDataFrame(texts, "string").select("value", escaped, unescape(escaped))
+    for text, safe, restored in rows.collect():
         assert restored == text and not any(control in safe for control in controls)
 
 
@@ -69,8 +70,8 @@ def test_a_huge_conversation_is_cut_between_turns(spark, byte_bpe):
     parts = parts.orderBy("section", "part").collect()
     assert {part.section for part in parts} == {0, 1, 2} and max(len(part.turns) for part in parts) < 200
     assert [tuple(turn) for part in parts for turn in part.turns] == said
-    transcript = "".join(f"{role}\n{text}\n" for role, text in said)
-    assert tuples(chat_digests(given), "n_turns", "turns_sha256") == [(3000, hashlib.sha256(transcript.encode()).hexdigest())]
+    digest = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in said).encode()).hexdigest()
+    assert tuples(chat_digests(given), "n_turns", "turns_sha256") == [(3000, digest)]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -19,8 +19,8 @@ def words_of(text):
 
 def plain_findings(rows, items, occurs=list.__eq__):
     """``(doc_id, n_words, n_hit, item_ids)`` by trying every window at every place."""
-    split = [(item_id, words_of(text)) for item_id, text in items]
-    windows = [(item_id, words[at : at + 10]) for item_id, words in split if words for at in range(max(len(words) - 9, 1))]
+    split = [(item_id, words_of(text)) for item_id, text in items if words_of(text)]
+    windows = [(item_id, words[at : at + 10]) for item_id, words in split for at in range(max(len(words) - 9, 1))]
     for doc_id, text in rows:
         words, hit, found = words_of(text), set(), set()
         for item_id, window in windows:

@@ -19,6 +19,8 @@ SURROUNDINGS = """<!DOCTYPE html><html><head><title>Title</title><style>p > a {}
     <section id="comments"><p>A reader's remark, which is longer than the article too.</p></section>
     <form><label>Your address</label><input name=a></form><div role=contentinfo>Imprint</div><footer>&copy; Site"""
 
+SCRAPS = [" ", *"< > </ <!-- --> = ' \" p div li td a script &amp; x <p> </div> <nav> <form> <main> <article>".split()]
+
 
 def pages(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
@@ -38,7 +40,9 @@ def test_the_sample_gives_the_text_of_its_articles(spark, sample_dir):
     [
         ("<article><h1>Head</h1><p>One\n  two<p>th<b>re</b>e<br>four</article>", "Head One two three four"),
         ("<MAIN><P>caf&eacute; &lt;p&gt; &#x26;amp; 1 < 2 &#8364;</P></MAIN>", "café <p> &amp; 1 < 2 €"),
-        ("<div><p>One</p><div class='ad-slot'>Buy</div><p>two <a href=x>link</a></p><aside>More</aside></div>", "One two link"),
+        ("<div><p>One<div class='ad-slot'>Buy</div><p>two <a href=x>3</a><aside>More</aside></div>", "One two 3"),
+        ("<div class=content-sidebar><main>One</main></div>", "One"),
+        ("<form><label>No</label><article>One</article></form>", "One"),
         ("<div><section><p>One</p></section><section><p>two</p></section></div>", "One two"),
         ("<div class=part-1>One</div><div class=ad>Buy</div><div class=part-2>two</div>", "One two"),
         ("<article><p class=share>Share<p>One<ul><li class=ad>Buy<li>two</ul><p hidden>No</article>", "One two"),
@@ -52,12 +56,12 @@ def test_the_article_is_told_from_its_surroundings(content, text):
 
 
 def test_a_host_outvotes_a_page_with_a_short_article(spark):
-    def page(number, article, other):
-        return f"<div class='w{number}'><div class='left n-{number}'><p>{article}</div><div class=right><p>{other}</div></div>"
+    def page(number, article):
+        return f"<div class=w{number}><div class='left n-{number}'><p>{article}</div><div class=right>{prose(99, 40)}"
 
-    misleading = page(99, "Brief.", prose(99, 40))
-    rows = [(number, f"https://www.a.example/{number}", page(number, prose(number, 200), prose(0, 40))) for number in range(9)]
-    rows += [(20, "HTTP://user@A.example:80/x", misleading), (21, "https://b.example/x", misleading), (22, None, misleading)]
+    rows = [(number, f"https://www.a.example/{number}", page(number, prose(number, 200))) for number in range(9)]
+    urls = {20: "HTTP://user@A.example:80/x", 21: "https://b.example/x", 22: None}
+    rows += [(number, url, page(number, "Brief.")) for number, url in urls.items()]
     rows += [(23, "https://a.example/other-template", "<main>Own.</main>")]
     found = {row.page_id: (row.text, row.by_consensus) for row in extract_main_text(pages(spark, rows)).collect()}
     alone = {20: ("Brief.", True), 21: (prose(99, 40), False), 22: (prose(99, 40), False), 23: ("Own.", False)}
@@ -77,7 +81,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
-@given(st.lists(st.sampled_from("< > </ <!-- --> = ' \" p div nav li td a script &amp; x".split() + [" ", "<p>", "</div>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_fails(pieces):
     text, _ = main_text("".join(pieces), None)
     assert text == " ".join(text.split())

@@ -49,7 +49,8 @@ class PlainModel:
         context, count, lower = ngram[:-1], self.counts.get(ngram, 0), self.probability(ngram[1:])
         if not self.totals[context]:
             return lower
-        return (count - self.discounts[len(ngram)][min(count, 3)] + self.set_aside[context] * lower) / self.totals[context]
+        discount = self.discounts[len(ngram)][min(count, 3)]
+        return (count - discount + self.set_aside[context] * lower) / self.totals[context]
 
     def measures(self, text):
         tokens, total = tokens_of(text), self.seen.total()
@@ -91,7 +92,8 @@ def test_the_definition_is_a_distribution(sample_texts):
 def test_odd_rows_are_all_learned_and_scored(spark, tmp_path):
     rows = odd_rows()
     train_language_model(documents(spark, rows), str(tmp_path))
-    scored, model = score_documents(documents(spark, rows), str(tmp_path)).collect(), PlainModel([text for _, text in rows], 2)
+    scored = score_documents(documents(spark, rows), str(tmp_path)).collect()
+    model = PlainModel([text for _, text in rows], 2)
     assert [(row.doc_id, measures(row)) for row in scored] == [(doc_id, model.measures(text)) for doc_id, text in rows]
 
 

@@ -23,7 +23,8 @@ def test_the_sample_matches_sql_and_its_labels(spark, sample_dir):
 def test_odd_texts_are_measured_as_in_sql(spark):
     repeats = ["a a a", "a a a a", "a b c x a b c", "a b c\na b c\n \n \na b c\r\n", "ab c d a bc d", "# <é> |" * 30]
     given = documents(spark, enumerate([*ODD_TEXTS, *repeats, prose(0, 100_000, vocabulary=60)]))
-    assert tuples(measure_documents(given), *BASE) == run_sql(BASE_QUALITY_MEASURES, documents=given.select("doc_id", "text"))
+    texts = given.select("doc_id", "text")
+    assert tuples(measure_documents(given), *BASE) == run_sql(BASE_QUALITY_MEASURES, documents=texts)
 
 
 def test_limits_follow_the_source_and_the_language(spark):
@@ -34,7 +35,8 @@ def test_limits_follow_the_source_and_the_language(spark):
     rows += [(-1, marked_up(1), "en", "news"), (-2, marked_up(2), "en", "rare"), (-3, marked_up(3), None, "rare")]
     rows += [(-4, marked_up(4), "rare", "wiki"), (-5, prose(5, 80).upper(), "en", "wiki")]
     rejected = judge_documents(documents(spark, rows)).where("NOT kept")
-    assert dict(tuples(rejected, "doc_id", "broken_rules")) == {-1: ["symbols"], -2: ["symbols"], -4: ["symbols"], -5: ["capitals"]}
+    reasons = dict(tuples(rejected, "doc_id", "broken_rules"))
+    assert reasons == {-1: ["symbols"], -2: ["symbols"], -4: ["symbols"], -5: ["capitals"]}
 
 
 def test_a_flood_of_copies_does_not_reject_the_rest(spark):

@@ -29,7 +29,7 @@ def plain_groups(rows):
             groups[a] |= groups[b]
             for member in groups[b]:
                 groups[member] = groups[a]
-    names = (min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups)
+    names = (min({rows[member][0] for member in group} - {None}, default=None) for group in groups)
     return [(doc_id, value, name) for (doc_id, _), value, name in zip(rows, prints, names)]
 
 
@@ -57,7 +57,8 @@ def test_every_close_pair_is_found_once(spark, max_distance, segments):
     values = {chance.choice(centres) ^ flip for flip in flips}
     signed = spark.createDataFrame([((value + 2**63) % 2**64 - 2**63,) for value in values], "fingerprint long")
     found = [sorted((a % 2**64, b % 2**64)) for a, b in close_fingerprints(signed, max_distance, segments).collect()]
-    assert tuples(found) == tuples((a, b) for a, b in combinations(sorted(values), 2) if (a ^ b).bit_count() <= max_distance)
+    pairs = combinations(sorted(values), 2)
+    assert tuples(found) == tuples((a, b) for a, b in pairs if (a ^ b).bit_count() <= max_distance)
 
 
 def test_one_document_of_each_group_stays(spark):

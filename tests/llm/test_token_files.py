@@ -55,7 +55,8 @@ def test_any_stretch_can_be_read_at_any_width(tmp_path, bits):
         for part in np.split(ids, [3, 3, 1000]):
             writer.append(part)
     with TokenFile(path) as file:
-        for first, end in [(0, len(ids)), (2, 4), (len(ids), len(ids)), *np.sort(chance.integers(0, len(ids), (30, 2)))]:
+        stretches = np.sort(chance.integers(0, len(ids), (30, 2)))
+        for first, end in [(0, len(ids)), (2, 4), (len(ids), len(ids)), *stretches]:
             assert np.array_equal(file.read(first, end - first), ids[first:end])
         with pytest.raises(IndexError):
             file.read(len(ids), 1)
