@@ -2,20 +2,27 @@
 
 N-grams and text fragments are so many and so small that a Spark row for each would cost several
 times their content. A task therefore sends one row per bucket, which holds all its records for it.
+So that blocks stay large when there are thousands of buckets, records reach theirs as in a radix
+sort: each shuffle settles one digit of the bucket's number.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civiclake.llm.arrays import changes, run_offsets
+from civiclake.llm.tasks import Batches, slices
 
 COMPRESSION_LEVEL = 3
+FAN_OUT = 512
+FORWARDED_BYTES = 8 * 2**20
 
 
 def text_size(texts: DataFrame) -> int:
@@ -28,8 +35,17 @@ def count_buckets(rows: DataFrame, size: int, bucket_size: int) -> int:
     return max(math.ceil(size / bucket_size), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def deal(records: pa.RecordBatch, buckets: np.ndarray) -> dict[str, pa.Array]:
-    """The columns ``bucket`` and ``block``: each bucket's records, in their order, as one value."""
+def strides_for(n_buckets: int) -> list[int]:
+    """For each shuffle, how many neighbouring buckets still travel together."""
+    stride = math.ceil(n_buckets / FAN_OUT)
+    return [stride, *strides_for(stride)] if stride > 1 else [1]
+
+
+def deal(records: pa.RecordBatch, buckets: np.ndarray, stride: int, first_bucket: int = 0) -> dict[str, pa.Array]:
+    """The columns ``bucket`` and ``block``: the records of each ``stride`` buckets, in their order, as one value."""
+    if stride > 1:
+        records = records.append_column("onward", pa.array(buckets % stride, pa.int32()))
+    buckets = first_bucket + buckets // stride * stride
     order = np.argsort(buckets, kind="stable")
     records, buckets = records.take(order), buckets[order]
     offsets = run_offsets(changes(buckets))
@@ -43,6 +59,19 @@ def deal(records: pa.RecordBatch, buckets: np.ndarray) -> dict[str, pa.Array]:
     return {"bucket": pa.array(buckets[offsets[:-1]], pa.int64()), "block": pa.array(blocks, pa.binary())}
 
 
+def per_bucket(dealt: DataFrame, strides: list[int], work: Callable[[int, Batches], Batches], schema: str) -> DataFrame:
+    """Take blocks that were dealt with the first stride to their buckets, and call ``work`` with each bucket's rows.
+
+    A row without a block goes to the bucket that it names. Buckets that travel together are shared by as
+    many tasks. A record's task depends only on where it started, so a retry sends it the same way.
+    """
+    rows = dealt.withColumn("lane", F.spark_partition_id())
+    for stride, next_stride in pairwise(strides):
+        lanes = rows.withColumn("lane", F.col("lane") % stride)
+        rows = _per_group(lanes, ["bucket", "lane"], partial(_forward, stride=next_stride), rows.schema.toNullable())
+    return _per_group(rows.drop("lane"), ["bucket"], work, schema)
+
+
 def records_in(blocks: pa.Array) -> Iterator[pa.RecordBatch]:
     """The records of each block that is not null."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
@@ -54,3 +83,19 @@ def padded(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     """Rows with the given columns and null in the others, so that two kinds of row can share a shuffle."""
     n_rows = len(next(iter(columns.values())))
     return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema], schema=schema)
+
+
+def _per_group(rows: DataFrame, keys: list[str], work: Callable[..., Batches], schema: StructType | str) -> DataFrame:
+    def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(*(value.as_py() for value in key), batches)
+
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
+def _forward(first_bucket: int, lane: int, batches: Batches, stride: int) -> Batches:
+    for batch in slices(batches, "block", FORWARDED_BYTES):
+        yield batch.filter(batch["block"].is_null())
+        if blocks := [pa.table(records) for records in records_in(batch["block"])]:
+            [records] = pa.concat_tables(blocks, promote_options="permissive").combine_chunks().to_batches()
+            dealt = deal(records.drop_columns("onward"), records["onward"].to_numpy(), stride, first_bucket)
+            yield padded(dealt | {"lane": [lane] * len(dealt["block"])}, batch.schema)

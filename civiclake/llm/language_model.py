@@ -10,7 +10,7 @@ A text's tokens are its words, split at ASCII white space with A to Z lower-case
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from civiclake.llm import shared_files
 from civiclake.llm.arrays import changes, offsets_of, owners, scale_to
-from civiclake.llm.buckets import count_buckets, deal, padded, records_in, text_size
+from civiclake.llm.buckets import count_buckets, deal, padded, per_bucket, records_in, strides_for, text_size
 from civiclake.llm.corpus import utf8_texts
 from civiclake.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
 from civiclake.llm.words import sequence_hashes, word_hashes
@@ -64,16 +64,18 @@ def train_language_model(
     folder = shared_files.claim_folder(spark, folder)
     texts = utf8_texts(documents).select("text")
     n_shards = count_buckets(texts, text_size(texts), shard_text_bytes)
+    strides = strides_for(n_shards)
+    send = partial(_dealt, n_shards=n_shards, stride=strides[0])
 
     def count(batches: Batches) -> Batches:
         for batch in slices(batches, size=4 * SLICE_BYTES):
             words, is_token, _ = _ngrams(batch["text"], order)
             entries = _named([word[is_token] for word in words]) | {"occurrences": np.ones(is_token.sum(), np.uint8)}
-            yield _dealt(entries, n_shards)
+            yield send(entries)
 
     rows = map_batches(texts, count, DEALT_COLUMNS)
     for _ in range(order):
-        rows = _per_bucket(rows, partial(_store_shard, folder=folder, n_shards=n_shards))
+        rows = per_bucket(rows, strides, partial(_store_shard, folder=folder, send=send), DEALT_COLUMNS)
     shards = sorted((json.loads(row.shard) for row in rows.select("shard").collect()), key=lambda shard: shard["file"])
     levels = [_summarize([shard for shard in shards if shard["order"] == n + 1]) for n in range(order)]
     filesystem.publish_text(spark, f"{folder}/{MANIFEST}", json.dumps(levels))
@@ -154,11 +156,11 @@ def _add_up(*parts: Entries) -> tuple[np.ndarray, Entries]:
     }
 
 
-def _dealt(entries: Entries, n_shards: int) -> pa.RecordBatch:
+def _dealt(entries: Entries, n_shards: int, stride: int) -> pa.RecordBatch:
     keys, entries = _add_up(entries)
     # Side by side, the entries of one first word compress better.
     order = np.argsort(entries["word_0"])
-    return padded(deal(pa.record_batch(entries).take(order), scale_to(keys[order], n_shards)), DEALT)
+    return padded(deal(pa.record_batch(entries).take(order), scale_to(keys[order], n_shards), stride), DEALT)
 
 
 def _one_word_shorter(entries: Entries) -> Entries:
@@ -172,14 +174,7 @@ def _one_word_shorter(entries: Entries) -> Entries:
     return {name: np.concatenate([suffixes[name], contexts[name]]) for name in suffixes}
 
 
-def _per_bucket(rows: DataFrame, work: partial) -> DataFrame:
-    def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(key[0].as_py(), batches)
-
-    return rows.groupBy("bucket").applyInArrow(apply, DEALT_COLUMNS)
-
-
-def _store_shard(bucket: int, batches: Batches, folder: str, n_shards: int) -> Batches:
+def _store_shard(bucket: int, batches: Batches, folder: str, send: Callable[[Entries], pa.RecordBatch]) -> Batches:
     """Sum and store one shard, and deal out the order below. Rows that describe stored shards are passed on."""
     held, n_held, n_summed = [], 0, 0
     for batch in batches:
@@ -206,7 +201,7 @@ def _store_shard(bucket: int, batches: Batches, folder: str, n_shards: int) -> B
     shard = json.dumps({"order": order, "file": name, "tally": list(map(int, tally))})
     yield padded({"bucket": [bucket], "shard": [shard]}, DEALT)
     if order > 1:
-        yield _dealt(_one_word_shorter(entries), n_shards)
+        yield send(_one_word_shorter(entries))
 
 
 def _summarize(shards: Sequence[dict]) -> dict:

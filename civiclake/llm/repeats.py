@@ -30,13 +30,15 @@ from civiclake.llm.arrays import (
     run_offsets,
     scale_to,
 )
-from civiclake.llm.buckets import count_buckets, deal, padded, records_in, text_size
+from civiclake.llm.buckets import count_buckets, deal, padded, per_bucket, records_in, strides_for, text_size
 from civiclake.llm.corpus import ROW_KEY, covered_length, join_findings, merged_spans, or_empty, utf8_texts
 from civiclake.llm.tasks import Batches, map_batches, map_slices, slices
 from civiclake.operators.paths import select_once
 
 MIN_BYTES = 50
-ANCHOR_BYTES = 12
+
+# Short anchors make long fragments. They grow with the number of buckets, so that common words overfill none.
+MIN_ANCHOR_BYTES = 12
 
 # The windows that one task sorts at a time. It holds about ten bytes for each.
 BUCKET_WINDOWS = 8 * 2**20
@@ -60,18 +62,20 @@ def repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_wind
     """Per row key, the byte runs (``starts``, ``ends``) covered by windows that a smaller ``doc_id`` also has."""
     pieces = _pieces(utf8_texts(documents).where("doc_id IS NOT NULL"), min_bytes)
     n_buckets = count_buckets(pieces, text_size(documents), bucket_windows)
-    hot_anchors = _hot_anchors(pieces, min_bytes, bucket_windows)
-    dealer = documents.sparkSession.sparkContext.broadcast(_Dealer(min_bytes, n_buckets, hot_anchors))
+    anchor_bytes = min(max(MIN_ANCHOR_BYTES, 5 + n_buckets.bit_length()), min_bytes)
+    hot_anchors, strides = _hot_anchors(pieces, min_bytes, anchor_bytes, bucket_windows), strides_for(n_buckets)
+    dealer = _Dealer(min_bytes, anchor_bytes, n_buckets, strides[0], hot_anchors)
+    shared = documents.sparkSession.sparkContext.broadcast(dealer)
 
     def deal_windows(batches: Batches) -> Batches:
         for batch in slices(batches):
-            yield from dealer.value.deal(batch)
+            yield from shared.value.deal(batch)
 
-    def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _sort_bucket(batches, min_bytes, max_held_bytes=8 * bucket_windows)
+    def sort_bucket(_: int, batches: Batches) -> Batches:
+        return _sort_bucket(batches, min_bytes, max_held_bytes=8 * bucket_windows)
 
     dealt = map_batches(pieces, deal_windows, f"bucket long, block binary, {SPAN_COLUMNS}")
-    return merged_spans(dealt.groupBy("bucket").applyInArrow(sort_bucket, SPAN_COLUMNS))
+    return merged_spans(per_bucket(dealt, strides, sort_bucket, SPAN_COLUMNS))
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
@@ -155,9 +159,8 @@ def _pieces(texts: DataFrame, width: int) -> DataFrame:
     return long_enough.withColumn("start", starts).withColumn("text", piece)
 
 
-def _anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int, n_bytes: int) -> tuple[np.ndarray, ...]:
     """The first place, the number of windows and the anchor of each run of neighbouring windows with one anchor."""
-    n_bytes = min(ANCHOR_BYTES, width)
     words = octets(data, "<")[:-1] << np.uint64(8 * max(8 - n_bytes, 0))
     second = max(n_bytes - 8, 0)
     least = mix(mix(words[: len(words) - second]) + words[second:])
@@ -175,11 +178,11 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return firsts[is_inside], np.diff(edges)[is_inside], mix(least[firsts[is_inside]])
 
 
-def _hot_anchors(pieces: DataFrame, width: int, bucket_windows: int) -> np.ndarray:
+def _hot_anchors(pieces: DataFrame, width: int, anchor_bytes: int, bucket_windows: int) -> np.ndarray:
     """The anchors that alone have about a bucket's worth of windows, or more."""
 
     def tally(batch: pa.RecordBatch) -> dict:
-        _, n_windows, anchors = _anchor_runs(*flat_bytes(batch["text"]), width)
+        _, n_windows, anchors = _anchor_runs(*flat_bytes(batch["text"]), width, anchor_bytes)
         return {"anchor": anchors.view(np.int64), "n_windows": n_windows}
 
     share = min(1.0, ANCHOR_SAMPLE_WINDOWS / bucket_windows)
@@ -194,7 +197,9 @@ class _Dealer:
     """The first pass of the sort, which sends every window to the bucket where all its equals go."""
 
     width: int
+    anchor_bytes: int
     n_buckets: int
+    stride: int
     hot_anchors: np.ndarray
 
     def deal(self, pieces: pa.RecordBatch) -> Batches:
@@ -222,7 +227,7 @@ class _Dealer:
 
     def _fragments(self, pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         data, offsets = flat_bytes(pieces["text"])
-        firsts, n_windows, anchors = _anchor_runs(data, offsets, self.width)
+        firsts, n_windows, anchors = _anchor_runs(data, offsets, self.width, self.anchor_bytes)
         lengths = n_windows + self.width - 1
         texts = binary_array(data[ranges(firsts, lengths)], offsets_of(lengths))
         return _cut_out(pieces, offsets, firsts, texts), anchors
@@ -240,7 +245,8 @@ class _Dealer:
 
     def _blocks(self, fragments: pa.RecordBatch, hashes: np.ndarray) -> pa.RecordBatch:
         parts = pa.array(scale_to(mix(hashes), PARTS).astype(np.uint8))
-        return padded(deal(fragments.append_column("part", parts), scale_to(hashes, self.n_buckets)), DEALT)
+        buckets = scale_to(hashes, self.n_buckets)
+        return padded(deal(fragments.append_column("part", parts), buckets, self.stride), DEALT)
 
 
 def _cut_out(sources: pa.RecordBatch, offsets: np.ndarray, firsts: np.ndarray, texts: pa.Array) -> pa.RecordBatch:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from civiclake.llm import buckets
 from civiclake.llm.language_model import score_documents, train_language_model
 from civiclake.llm.queries import language_model_scores
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose, tuples
@@ -74,7 +75,8 @@ def test_the_sample_matches_the_definition(spark, sample_dir, sample_texts):
 
 
 @pytest.mark.parametrize("order", [1, 3, 5])
-def test_other_orders_in_many_shards(spark, sample_texts, tmp_path, order):
+def test_other_orders_in_many_shards(spark, sample_texts, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(buckets, "FAN_OUT", 4)
     texts = [*ODD_TEXTS, *list(sample_texts.values())[:150], "begin end", "begin end"]
     training = texts[::2]
     train_language_model(documents(spark, enumerate(training)), str(tmp_path), order, shard_text_bytes=10_000)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from civiclake.llm import buckets
 from civiclake.llm.queries import repeated_passages
 from civiclake.llm.repeats import PIECE_BYTES, cut_repeats, equal_windows, remove_repeats
 from tests.llm.samples import ODD_TEXTS, documents, prose, tuples
@@ -48,12 +49,13 @@ def test_odd_rows_and_the_threshold(spark):
 
 
 @pytest.mark.parametrize("width", [1, 5, 9, 13, 50])
-def test_hot_passages_in_tiny_buckets(spark, width):
+def test_hot_passages_in_tiny_buckets(spark, monkeypatch, width):
+    monkeypatch.setattr(buckets, "FAN_OUT", 5)
     chance, passage = random.Random(width), prose(0, 30)
     texts = [f"{prose(seed, 9)} {passage[chance.randrange(20) :]} {prose(-seed, 5)}" for seed in range(1, 300)]
     texts += ["".join(chance.choices("ab", [20, 1], k=chance.randrange(200))) for _ in range(200)] + [passage] * 200
     rows = list(zip(chance.sample(range(10_000), len(texts)), texts))
-    assert removal(spark, rows, min_bytes=width, bucket_windows=500) == tuples(plain_removal(rows, width))
+    assert removal(spark, rows, min_bytes=width, bucket_windows=2000) == tuples(plain_removal(rows, width))
 
 
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=200).map(bytes), st.integers(1, 20))
