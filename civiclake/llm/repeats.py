@@ -74,7 +74,9 @@ def repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_wind
     def sort_bucket(_: int, batches: Batches) -> Batches:
         return _sort_bucket(batches, min_bytes, max_held_bytes=8 * bucket_windows)
 
-    dealt = map_batches(pieces, deal_windows, f"bucket long, block binary, {SPAN_COLUMNS}")
+    # Which copies a slice settles depends on the order of the rows, which a retried task must therefore repeat.
+    in_order = pieces.sortWithinPartitions(*ROW_KEY, "start")
+    dealt = map_batches(in_order, deal_windows, f"bucket long, block binary, {SPAN_COLUMNS}")
     return merged_spans(per_bucket(dealt, strides, sort_bucket, SPAN_COLUMNS))
 
 

@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 from civiclake.llm.corpus import ROW_KEY, join_findings, utf8_texts
 from civiclake.llm.tasks import map_slices
 from civiclake.operators.components import spanning_edges, summarize_clusters
-from civiclake.operators.skew import salted_join
+from civiclake.operators.skew import PAIRING_SHARE, salted_join
 from civiclake.sources.scratch import store
 
 BITS = 64
@@ -80,7 +80,8 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, se
     first_close = F.coalesce(*(F.when(distance <= radius, number) for number, distance in enumerate(distances)))
     is_one_way = (F.array(*distances)[F.col("segment")] > 0) | (F.col("a") > F.col("b"))
     is_link = (F.bit_count(difference) <= max_distance) & (first_close == F.col("segment")) & is_one_way
-    return salted_join(probes, tables, ["segment", "value"], ["a"], where=is_link).select("a", "b")
+    links = salted_join(probes, tables, ["segment", "value"], ["a"], where=is_link, min_share=PAIRING_SHARE)
+    return links.select("a", "b")
 
 
 def near_duplicate_groups(
