@@ -43,7 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def spanning_edges(edges: DataFrame) -> DataFrame:
     """Edges that connect the same nodes, thinned inside each task so that a dense cluster is never shuffled whole."""
-    return _label_within_tasks(edges).where("node != component").selectExpr("node AS a", "component AS b")
+    # A retried task must choose the same edges, as some of its first attempt's may have been read already.
+    labels = _label_within_tasks(edges.sortWithinPartitions("a", "b"))
+    return labels.where("node != component").selectExpr("node AS a", "component AS b")
 
 
 def summarize_clusters(
@@ -73,7 +75,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_within_tasks(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` within each stretch of more than ``MAX_TASK_EDGES`` edges that a task reads."""
+    """``node`` and ``component`` within each task's edges, starting afresh whenever they exceed ``MAX_TASK_EDGES``."""
     max_edges = MAX_TASK_EDGES
 
     def label(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
