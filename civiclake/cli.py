@@ -10,7 +10,19 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.catalog import DEFAULT_CATALOG, Catalog
-from civiclake.plans import backfill, daily, export, gold, incremental, landing, serving, silver, snapshots, unpack
+from civiclake.plans import (
+    backfill,
+    daily,
+    export,
+    gold,
+    incremental,
+    landing,
+    serving,
+    silver,
+    snapshots,
+    star,
+    unpack,
+)
 from civiclake.plans.lake import Lake
 from civiclake.reports import lookups
 from civiclake.schemas import BRONZE, COORDINATE_UPDATES, SERVED, SILVER, SILVER_COLUMNS
@@ -61,6 +73,7 @@ ARGUMENTS = {
     "--first-date": {"type": date.fromisoformat, "default": date.min, "help": "the first batch date to replay"},
     "--last-date": {"type": date.fromisoformat, "default": date.max, "help": "the last batch date to replay"},
     "--retry-delay": {"type": float, "default": daily.RETRY_DELAY_SECONDS, "help": "seconds before the one retry"},
+    "--retain": {"type": int, "default": 0, "help": "the number of replaced versions that are still needed"},
     "--interval": {"help": "keep running and look this often, such as '1 minute'"},
     "--refresh": {"action": "store_true", "help": "rewrite only the communes that changed"},
     "--upsert": {"action": "store_true", "help": "keep one row per request instead of appending"},
@@ -155,6 +168,17 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     serving.correct_coordinates(spark.read.schema(COORDINATE_UPDATES).parquet(options.updates), options.lake.serving)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the serving table's live rows to the lake's published folder, and list the folders that may expire."""
+    for folder in serving.publish_serving(spark, options.lake.serving, options.lake.published, options.retain):
+        print(folder)
+
+
+def _star(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build or refresh the dashboards' facts and dimensions from the serving table."""
+    star.refresh_model(serving.open_serving(spark, options.lake.serving).read(), options.lake.star)
+
+
 def _lay_out(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the copies of the serving table from which lookups read a period or an area."""
     served = serving.open_serving(spark, options.lake.serving).read().drop("geom")
@@ -237,6 +261,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | Non
     "serve": (_serve, "--lake --silver --upsert"),
     "compact": (_compact, "--lake"),
     "correct": (_correct, "--lake --updates"),
+    "publish": (_publish, "--lake --retain"),
+    "star": (_star, "--lake"),
     "lay-out": (_lay_out, "--lake"),
     "lookup": (_lookup, "--lake --period --box --near --status --category --output"),
     "gold": (_gold, "--silver --gold --refresh"),

@@ -1,6 +1,7 @@
 """DuckDB SQL that states what the batch jobs return. The tests compare the jobs with it."""
 
 from civiclake.operators.sql import (
+    CLOSED,
     CURRENT_ROWS,
     DETAILS,
     FITS_WIDTHS,
@@ -189,3 +190,20 @@ SELECT run_date, filename,
        bad_records - n_malformed - n_missing_id AS n_too_long
 FROM counts LEFT JOIN stored_files USING (run_date, filename)
 """
+
+REQUEST_LIFE_CYCLES = f"""
+WITH {CURRENT_ROWS},
+steps AS (
+    SELECT *, status IN {CLOSED} AS is_closed,
+           lag(status IN {CLOSED} IGNORE NULLS) OVER (PARTITION BY request_id ORDER BY id) AS was_closed
+    FROM served_requests
+),
+histories AS (
+    SELECT request_id, min(ingested_at) AS first_loaded_at, min(ingested_at) FILTER (is_closed) AS first_closed_at,
+           count(*) FILTER (was_closed AND NOT is_closed) AS n_reopenings
+    FROM steps GROUP BY request_id
+)
+SELECT request_id, commune, neighborhood, category, status, request_timestamp,
+       first_loaded_at, first_closed_at, n_reopenings
+FROM current_rows JOIN histories USING (request_id)
+"""

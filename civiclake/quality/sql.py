@@ -210,3 +210,27 @@ SELECT ingested_at, count(*) AS n_rows, count(*) FILTER (is_new) AS n_new,
        n_copies / n_rows AS copy_share
 FROM marked GROUP BY ingested_at
 """
+
+_SAME_PLACE = """a.request_id = b.request_id
+        AND a.commune IS NOT DISTINCT FROM b.commune AND a.category IS NOT DISTINCT FROM b.category"""
+
+SERVING_RECONCILIATION = f"""
+WITH fates AS (
+    SELECT commune, category, 'silver' AS side,
+           EXISTS (FROM served_requests b WHERE {_SAME_PLACE}) AS is_here,
+           request_id IN (SELECT request_id FROM served_requests) AS is_known
+    FROM silver_previous a
+    UNION ALL
+    SELECT commune, category, 'served', EXISTS (FROM silver_previous b WHERE {_SAME_PLACE}),
+           request_id IN (SELECT request_id FROM silver_previous)
+    FROM served_requests a
+)
+SELECT commune, category AS service,
+       count(*) FILTER (side = 'silver') AS silver_rows, count(*) FILTER (side = 'served') AS served_rows,
+       count(*) FILTER (side = 'silver' AND NOT is_known) AS n_never_served,
+       count(*) FILTER (side = 'silver' AND is_known AND NOT is_here) AS n_served_elsewhere,
+       count(*) FILTER (side = 'served' AND NOT is_known) AS n_not_in_silver,
+       count(*) FILTER (side = 'served' AND is_known AND NOT is_here) AS n_silver_elsewhere,
+       count(*) FILTER (side = 'served' AND is_here) - count(*) FILTER (side = 'silver' AND is_here) AS n_surplus
+FROM fates GROUP BY commune, category
+"""

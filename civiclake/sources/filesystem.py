@@ -1,10 +1,13 @@
 """Small operations on any file system that Spark can reach: local, HDFS or an object store."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has named and made. No other is ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -41,6 +44,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
+def new_folder_path(parent: str, prefix: str) -> str:
+    """A path with a new, unique name, for a folder that this run is about to make."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
+def remove_own_folders(spark: SparkSession, is_spent: Callable[[str], bool]) -> None:
+    """Remove those of the folders that this run made with ``new_folder_path`` which are no longer needed."""
+    for path in sorted(filter(is_spent, _own_folders)):
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        _own_folders.remove(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new, unique name, which is removed when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

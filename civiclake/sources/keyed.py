@@ -28,6 +28,10 @@ class KeyedTable:
         rows = self._newest(table.read()) if len(table.parts) > 1 else table.read().where("NOT is_removed")
         return rows.drop("batch_id", "is_removed")
 
+    def next_batch_id(self) -> int:
+        """The number of the next change, for a writer that is no stream."""
+        return self._open().note("last_batch_id", -1) + 1
+
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Apply one micro-batch, exactly once: take out the keys in ``removed``, then put in ``rows``.
 

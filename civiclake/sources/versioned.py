@@ -6,7 +6,6 @@ entry says which folders make up the table. A table has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -26,6 +25,12 @@ class Journal:
         self._number = int(names[-1].removesuffix(".json")) if names else 0
         self.record: dict[str, Any] = json.loads(filesystem.read_text(spark, f"{folder}/{names[-1]}")) if names else {}
 
+    def latest(self, n: int) -> list[dict[str, Any]]:
+        """The record as it stood after each of its last ``n`` updates."""
+        numbers = range(max(self._number - n, 0) + 1, self._number + 1)
+        paths = (f"{self._folder}/{number:010d}.json" for number in numbers)
+        return [json.loads(filesystem.read_text(self._spark, path)) for path in paths]
+
     def update(self, **changes: Any) -> None:
         """Store the changes, unless another writer has updated the record since it was read."""
         record = {**self.record, **changes}
@@ -86,13 +91,20 @@ class VersionedTable:
         """
         return self._commit(rows, keep, notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders left by replaced versions and failed writes, for a retention policy to expire."""
+    def unused_folders(self, retained: int = 0) -> list[str]:
+        """Folders that neither the table nor its last ``retained`` versions need, for a retention policy to expire."""
+        needed = {part for version in self._journal.latest(retained + 1) for part in version["parts"]}
         names = filesystem.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in self.parts]
+        return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in needed]
+
+    def expire(self, retained: int = 0) -> list[str]:
+        """Remove the ``unused_folders`` that this run wrote, and return those of earlier runs, which stay."""
+        unused = set(self.unused_folders(retained))
+        filesystem.remove_own_folders(self.spark, lambda folder: folder in unused)
+        return self.unused_folders(retained)
 
     def _commit(self, rows: DataFrame, kept_parts: Sequence[str], notes: dict[str, Any]) -> DataFrame:
-        part = f"rows-{uuid.uuid4().hex}"
+        part = filesystem.new_folder_path(self.path, "rows").rpartition("/")[2]
         measures = [value.alias(name) for name, value in notes.items() if isinstance(value, Column)]
         observation = Observation()
         (rows.observe(observation, *measures) if measures else rows).write.parquet(f"{self.path}/{part}")

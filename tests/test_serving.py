@@ -133,6 +133,25 @@ def test_a_correction_rewrites_only_the_load_that_holds_its_row(spark, tmp_path)
     assert {monday, tuesday} & set(serving.open_serving(spark, str(tmp_path)).parts) == {monday}
 
 
+def test_the_published_rows_are_the_corrected_ones_without_copies(spark, awkward_dir, tmp_path):
+    positions = serving.geometry_sync(spark, awkward_dir).select("id", "latitude", "longitude")
+    corrected = read_table(spark, awkward_dir, "served_requests").drop("latitude", "longitude").join(positions, "id")
+    folder = write_tables(tmp_path, served_requests=corrected.toArrow().to_pylist())
+    compacted = f"SELECT * EXCLUDE (n_rows, last_ingested_at) FROM ({sql.SERVING_COMPACTION})"
+    assert_matches_sql(serving.serving_publish(spark, awkward_dir).drop("geom"), folder, compacted)
+
+
+def test_publishing_expires_only_the_versions_that_this_run_wrote(spark, tmp_path):
+    root, of_an_earlier_run = str(tmp_path), tmp_path / "requests" / "rows-earlier"
+    of_an_earlier_run.mkdir(parents=True)
+    for number in range(3):
+        serving.restore_serving(frame(spark, [{"id": number}], SERVED), root)
+    for retained in (5, 1, 0):
+        assert serving.publish_serving(spark, root, f"{root}/published", retained) == [str(of_an_earlier_run)]
+        assert spark.read.parquet(f"{root}/requests/rows-*").count() == min(retained + 1, 3)
+        assert rows_of(spark.read.parquet(f"{root}/published").select("id")) == [(2,)]
+
+
 def test_an_export_fills_an_existing_table_and_sets_long_rows_aside(spark, tmp_path):
     table = export.embedded_table(spark, "requests")
     table.append(frame(spark, [{"request_id": "earlier", "id": 1}], f"{SILVER}, id int"))
