@@ -1,12 +1,14 @@
 """The main text of web pages, found by the consensus of each host's pages.
 
 The pages of a host share a few templates. Each page scores its containers and votes for the path of
-the best one; Spark counts the votes per host, and every page is then read again at its host's
-winning paths. That rescues a page whose short article is outweighed by something else on it.
+the best one, both as it is written and generalised. Spark counts the votes per host, and every page is
+then read again at its host's winning paths. That rescues a page whose short article is outweighed by
+something else on it.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,17 +22,29 @@ from civiclake.operators.skew import lookup_join
 from civiclake.sources.scratch import store
 
 # Text counts for this much less with each container that lies between, so that wrappers lose to what they wrap.
-DECAY = 0.7
+DECAY = 0.5
 
 # Factors for an ``article`` element, to which all its text counts fully, and for a container named like one.
 ARTICLE_BONUS = 3.0
-NAME_BONUS = 1.5
+NAME_BONUS = 2.0
 
-# A path wins with this share of its host's votes, so a host has at most five, and never by a single vote.
+# A path wins with the votes of this share of its host's pages, so a host has at most ten, and never by a single vote.
 MIN_VOTE_SHARE = 0.2
 MIN_VOTES = 2
 
 
+@dataclass(slots=True)
+class Region:
+    """Where an article may be: one container, or the siblings of one class into which it is cut, the last first.
+
+    ``paths`` are hashes of the tags and classes that lead there, as written and generalised.
+    """
+
+    paths: tuple[int, int]
+    parts: list[Container] = field(default_factory=list)
+    score: float = 0.0
+
+
 def extract_main_text(pages: DataFrame, min_share: float = MIN_VOTE_SHARE) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the ``html``, and whether it was found ``by_consensus``.
 
@@ -60,54 +74,56 @@ def host_of(url: str) -> Column:
 
 
 def winning_paths(pages: DataFrame, min_share: float = MIN_VOTE_SHARE) -> DataFrame:
-    """Per ``host``, the hashes of the ``paths`` that enough of its pages vote for, the most popular first."""
+    """Per ``host``, the hashes of the ``paths`` that enough of its pages vote for."""
 
     def vote(batch: pa.RecordBatch) -> dict:
-        ranked = (rank_containers(read_page(html)) for html in batch["html"].to_pylist())
-        return {"host": batch["host"], "path": pa.array([best[0][0] if best else None for best in ranked], pa.int64())}
-
-    ballots = map_slices(pages.where("host IS NOT NULL").select("host", "html"), vote, "host string, path long", "html")
-    votes = store(ballots.dropna().groupBy("host", "path").agg(F.count("*").alias("votes")), "path-votes")
-    totals = votes.groupBy("host").agg(F.sum("votes").alias("total"))
+        ranked = (rank_regions(read_page(html)) for html in batch["html"].to_pylist())
+        paths = pa.array([best[0].paths if best else () for best in ranked], pa.list_(pa.int64()))
+        return {"host": batch["host"], "paths": paths}
+
+    voters = pages.where("host IS NOT NULL").select("host", "html")
+    ballots = map_slices(voters, vote, "host string, paths array<long>", "html")
+    votes = ballots.select("host", F.posexplode("paths").alias("form", "path")).groupBy("host", "form", "path")
+    votes = store(votes.agg(F.count("*").alias("votes")), "path-votes")
+    totals = votes.where("form = 0").groupBy("host").agg(F.sum("votes").alias("total"))
     winners = lookup_join(votes.where(F.col("votes") >= MIN_VOTES), totals, ["host"], ["path"])
     winners = winners.where(F.col("votes") >= min_share * F.col("total"))
-    by_votes = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
-    return winners.groupBy("host").agg(by_votes["path"].alias("paths"))
+    return winners.groupBy("host").agg(F.collect_set("path").alias("paths"))
 
 
-def rank_containers(page: Page) -> list[tuple[int, Container]]:
-    """The containers with unlinked text, best first, each with a hash of the tags and classes that lead to it."""
-    paths = {id(None): 0}
+def rank_regions(page: Page) -> list[Region]:
+    """The regions of a page that have text, the best first."""
+    paths = {None: (0, 1)}
     for container in page.containers:
-        paths[id(container)] = xxh3_64_intdigest(container.kind.step.encode(), paths[id(container.parent)]) >> 1
-    near, total, scored = defaultdict(float), defaultdict(int), []
+        steps = zip(container.kind.steps, paths[container.parent])
+        paths[container] = tuple(xxh3_64_intdigest(step.encode(), before) >> 1 for step, before in steps)
+
+    near, total, regions = defaultdict(float), defaultdict(int), {}
     for container in reversed(page.containers):
-        own, parent = id(container), id(container.parent)
-        near[own] += container.own_chars
-        total[own] += container.own_chars
-        near[parent] += DECAY * near[own]
-        total[parent] += total[own]
+        near[container] += container.own_chars
+        total[container] += container.own_chars
+        near[container.parent] += DECAY * near[container]
+        total[container.parent] += total[container]
+        if not total[container]:
+            continue
+        has_peers = container.tag == "section" or container.kind.steps[0] != container.tag
+        region = regions.setdefault(
+            (container.parent, paths[container]) if has_peers else container, Region(paths[container])
+        )
+        region.parts.append(container)
         if container.tag == "article":
-            score = ARTICLE_BONUS * total[own]
+            region.score += ARTICLE_BONUS * total[container]
         else:
-            score = near[own] * (NAME_BONUS if container.kind.is_article_like else 1)
-        if total[own]:
-            scored.append((score, paths[own], container))
-    return [(path, container) for _, path, container in sorted(scored, key=lambda entry: -entry[0])]
+            region.score += near[container] * (NAME_BONUS if container.kind.is_article_like else 1)
+    return sorted(regions.values(), key=lambda region: -region.score)
 
 
 def main_text(html: str, winners: Sequence[int] | None) -> tuple[str, bool]:
-    """The text of the page's best container among those at a winning path, and whether there is such a one.
-
-    An article may be cut in parts, so the container's siblings of the same class are taken along.
-    """
+    """The text of the page's best region among those at a winning path, and whether there is such a one."""
     page = read_page(html)
-    ranked = rank_containers(page)
-    agreed = [entry for entry in ranked if entry[0] in (winners or ())]
+    ranked = rank_regions(page)
     if not ranked:
         return "", False
-    path, best = (agreed or ranked)[0]
-    alike = [other for its_path, other in ranked if its_path == path and other.parent is best.parent]
-    parts = [best] if best.kind.step == best.tag else alike
-    texts = (page.text(part) for part in sorted(parts, key=lambda part: part.first))
+    agreed = [region for form in range(2) for region in ranked if region.paths[form] in (winners or ())]
+    texts = map(page.text, reversed((agreed or ranked)[0].parts))
     return " ".join(filter(None, texts)), bool(agreed)

@@ -1,9 +1,12 @@
 """Reading one HTML page as blocks of text inside nested containers, however sloppy its markup."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from operator import sub
+from typing import NamedTuple
 
 # Elements whose content is no markup and is never shown as text.
 RAW_TEXT = "script|style|title|textarea|noscript|iframe|noembed|noframes"
@@ -39,31 +42,41 @@ BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply respond share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 # Boilerplate that holds an article only if it wraps the whole page or was never closed.
 ENDED_BY_ARTICLE = frozenset(["form", "header"])
 
 # A class such as "has-sidebar" or "tag-social" describes the page's layout or topic, not the element.
-DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
+DESCRIPTIVE_WORDS = frozenset("category enabled free has no open tag with without".split())
 
 # Words in a class, id, role or microdata property that mark an article.
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
+# Outside an ``article`` element, a list or container is a menu if it has this many links and little other text.
+MENU_ELEMENTS = frozenset("div ol table td ul".split())
+MIN_MENU_LINKS = 3
+MAX_MENU_TEXT = 0.25
+
 
 @dataclass(frozen=True, slots=True)
 class Kind:
-    """What an element's tag and attributes say about it. ``step`` is its generalised part of a path."""
+    """What an element's tag and attributes say about it.
+
+    ``steps`` are its tag and classes as parts of a path: once as they are, and once generalised by
+    leaving out numbers, which often differ between the pages of one template.
+    """
 
-    step: str
+    steps: tuple[str, str]
     is_boilerplate: bool = False
     is_article_like: bool = False
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Container:
     """An element that holds the page's blocks ``first .. end - 1``. ``parent`` is the container around it."""
 
@@ -88,15 +101,19 @@ class Page:
 
 
 def read_page(html: str) -> Page:
-    """Split a page in one pass. A container's ``own_chars`` counts the unlinked text that is in no inner one."""
+    """Split a page in one pass.
+
+    A container's ``own_chars`` counts its text that is in no inner one. Links count only in an ``article`` element.
+    """
     return _Reader().read(html)
 
 
 @lru_cache(maxsize=4096)
 def classify(tag: str, attributes: str) -> Kind:
-    """The kind of an element. Numbers are left out of its step, as they differ between the pages of one template."""
+    """The kind of an element."""
     values = {name.lower(): value.strip("\"'") for name, value in reversed(ATTRIBUTE.findall(attributes))}
-    classes = _labels(values.get("class", ""))
+    written = values.get("class", "")
+    classes = _labels(written)
     role = values.get("role", "").lower()
     words = {word for label in (*classes, *_labels(values.get("id", ""))) for word in label}
     style = values.get("style", "").replace(" ", "").lower()
@@ -104,7 +121,7 @@ def classify(tag: str, attributes: str) -> Kind:
     is_labelled = not words.isdisjoint(BOILERPLATE_WORDS) and tag != "main" and role != "main"
     hints = words.union([role], *_labels(values.get("itemprop", "")))
     return Kind(
-        step=".".join([tag, *sorted({"-".join(label) for label in classes})]),
+        steps=tuple(".".join([tag, *sorted(set(names))]) for names in (written.split(), map("-".join, classes))),
         is_boilerplate=tag in BOILERPLATE_ELEMENTS or role in BOILERPLATE_ROLES or is_hidden or is_labelled,
         is_article_like=tag in ARTICLE_WORDS or not hints.isdisjoint(ARTICLE_WORDS),
     )
@@ -116,23 +133,32 @@ def _labels(names: str) -> list[list[str]]:
     return [words for words in split if words and DESCRIPTIVE_WORDS.isdisjoint(words)]
 
 
+class _Element(NamedTuple):
+    """An open element, with the number of blocks before it and the tally of links and text at its start."""
+
+    tag: str
+    first: int
+    tally: tuple[int, int, int]
+
+
 class _Reader:
     """The state of one pass: the open elements and the text of the current block."""
 
     def __init__(self):
-        self.container = Container("body", Kind("body"), None, 0)
+        self.container = Container("body", Kind(("body", "body")), None, 0)
         self.page = Page(containers=[self.container])
-        self.open: list[tuple[str, bool]] = []
-        self.open_blocks: list[str] = [""]
-        self.n_open: dict[str, int] = {}
+        self.open: list[_Element] = []
+        self.open_blocks = [""]
+        self.n_open: Counter[str] = Counter()
         # The depth within the outermost open piece of boilerplate.
         self.n_boilerplate = 0
+        self.n_links = self.linked_chars = self.plain_chars = 0
         self.pieces: list[str] = []
 
     def read(self, html: str) -> Page:
         position = 0
         for match in MARKUP.finditer(html):
-            if match.start() > position and not self.n_boilerplate:
+            if match.start() > position:
                 self.add_text(html[position : match.start()])
             position = match.end()
             _, closing, tag, attributes = match.groups()
@@ -143,18 +169,29 @@ class _Reader:
                     self.close(tag)
                 elif tag not in VOID and not (tag == "svg" and attributes.endswith("/")):
                     self.start(tag, attributes)
-        if not self.n_boilerplate:
-            self.add_text(html[position:])
+        self.add_text(html[position:])
         self.end_block()
         while self.open:
-            self.close(self.open[-1][0])
+            self.pop()
         self.container.end = len(self.page.blocks)
         return self.page
 
+    def outer_boilerplate(self) -> str | None:
+        return self.open[-self.n_boilerplate].tag if self.n_boilerplate else None
+
+    def is_in_headline(self) -> bool:
+        return self.n_open["h1"] > 0 and self.container.tag == "article" and self.outer_boilerplate() == "header"
+
     def add_text(self, text: str) -> None:
+        if self.n_boilerplate and not self.is_in_headline():
+            return
         self.pieces.append(unescape(text))
-        if not self.n_open.get("a"):
-            self.container.own_chars += len(text.strip())
+        n_chars = len(text.strip())
+        if self.n_open["a"] and not self.n_open["article"]:
+            self.linked_chars += n_chars
+        else:
+            self.plain_chars += n_chars
+            self.container.own_chars += n_chars
 
     def end_block(self) -> None:
         self.page.blocks.append("".join(self.pieces))
@@ -163,30 +200,48 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         while tag in BLOCKS and (self.open_blocks[-1] == "p" or self.open_blocks[-1] in ENDED_BY.get(tag, ())):
             self.close(self.open_blocks[-1])
-        if self.n_boilerplate and tag in ("main", "article"):
-            if tag == "main" or self.open[-self.n_boilerplate][0] in ENDED_BY_ARTICLE:
-                while self.n_boilerplate:
-                    self.close(self.open[-1][0])
-        kind = None if self.n_boilerplate else classify(tag, attributes)
-        is_boilerplate = kind is None or kind.is_boilerplate
-        self.open.append((tag, is_boilerplate))
-        self.n_open[tag] = self.n_open.get(tag, 0) + 1
-        self.n_boilerplate += is_boilerplate
-        if tag in BLOCKS:
-            self.open_blocks.append(tag)
-        if tag in CONTAINERS and not is_boilerplate:
+        if tag == "main" or (tag == "article" and self.outer_boilerplate() in ENDED_BY_ARTICLE):
+            while self.n_boilerplate:
+                self.pop()
+        # In a code listing, a class such as "comment" only colours the text.
+        is_plain = self.n_boilerplate or self.n_open["pre"] or self.n_open["code"]
+        kind = classify(tag, "" if is_plain else attributes)
+        # An article inside another is a reader's comment on it.
+        if self.n_boilerplate or kind.is_boilerplate or (tag == "article" and self.n_open[tag]):
+            self.n_boilerplate += 1
+        elif tag in CONTAINERS:
             self.container = Container(tag, kind, self.container, len(self.page.blocks))
             self.page.containers.append(self.container)
+        elif tag == "a":
+            self.n_links += 1
+        self.open.append(_Element(tag, len(self.page.blocks), (self.n_links, self.linked_chars, self.plain_chars)))
+        self.n_open[tag] += 1
+        if tag in BLOCKS:
+            self.open_blocks.append(tag)
 
     def close(self, tag: str) -> None:
         """End the innermost open element of that name and all inside it. An inline tag never ends a block."""
-        while self.n_open.get(tag) and (tag in BLOCKS or tag in BOILERPLATE_ELEMENTS or self.open[-1][0] not in BLOCKS):
-            ended, is_boilerplate = self.open.pop()
-            self.n_open[ended] -= 1
-            self.n_boilerplate -= is_boilerplate
-            if ended in BLOCKS:
-                self.open_blocks.pop()
-            if ended in CONTAINERS and not is_boilerplate:
-                self.container.end, self.container = len(self.page.blocks), self.container.parent
-            if ended == tag:
+        is_inline = tag not in BLOCKS and tag not in BOILERPLATE_ELEMENTS
+        while self.n_open[tag] and not (is_inline and self.open[-1].tag in BLOCKS):
+            if self.pop() == tag:
                 return
+
+    def pop(self) -> str:
+        element = self.open.pop()
+        self.n_open[element.tag] -= 1
+        if element.tag in BLOCKS:
+            self.open_blocks.pop()
+        if self.n_boilerplate:
+            self.n_boilerplate -= 1
+            return element.tag
+        if element.tag in CONTAINERS:
+            self.container.end, self.container = len(self.page.blocks), self.container.parent
+        if element.tag in MENU_ELEMENTS:
+            self.drop_if_menu(element)
+        return element.tag
+
+    def drop_if_menu(self, element: _Element) -> None:
+        n_links, linked, plain = map(sub, (self.n_links, self.linked_chars, self.plain_chars), element.tally)
+        if n_links >= MIN_MENU_LINKS and plain < MAX_MENU_TEXT * linked:
+            self.page.blocks[element.first :] = [""] * (len(self.page.blocks) - element.first)
+            self.n_links, self.linked_chars, self.plain_chars = element.tally

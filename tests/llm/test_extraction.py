@@ -44,10 +44,16 @@ def test_the_sample_gives_the_text_of_its_articles(spark, sample_dir):
         ("<div class=content-sidebar><main>One</main></div>", "One"),
         ("<form><label>No</label><article>One</article></form>", "One"),
         ("<div><section><p>One</p></section><section><p>two</p></section></div>", "One two"),
-        ("<div class=part-1>One</div><div class=ad>Buy</div><div class=part-2>two</div>", "One two"),
+        ("<div class=part>One</div><div class=ad>Buy</div><div class=part>two</div>", "One two"),
+        ("<div class=col-8>The longer column</div><div class=col-4>The other</div>", "The longer column"),
+        ("<div class=post><h1>Head</h1><div><p>The text under it</div></div>", "Head The text under it"),
+        ("<div><ul><li><a>Home</a> | <li><a>News</a><li><a>Help</a></ul><p>One <a>two</a></div>", "One two"),
+        ("<article><ul><li><a>One</a><li><a>two</a><li><a>three</a></ul></article>", "One two three"),
+        ("<article><header><h1>Head</h1>By me</header>One<article>A remark</article></article>", "Head One"),
+        ("<article><pre>x <span class=comment># why</span></pre></article>", "x # why"),
         ("<article><p class=share>Share<p>One<ul><li class=ad>Buy<li>two</ul><p hidden>No</article>", "One two"),
         ("<article><b><div>One</b> two</div></i></div><svg/>three<svg><text>No</svg></article>", "One two three"),
-        ("<table><tr><td class=menu>No<td>One<tr><td>two</table>", "One two"),
+        ("<table><tr><td class=menu>No<td>One<tr><td>two<td>six</table>", "One two six"),
         ("", ""),
     ],
 )
@@ -68,6 +74,13 @@ def test_a_host_outvotes_a_page_with_a_short_article(spark):
     assert found == {number: (prose(number, 200), True) for number in range(9)} | alone
 
 
+def test_a_number_in_a_class_counts_if_the_host_always_uses_it(spark):
+    articles = [*(prose(number, 200) for number in range(5)), "Brief."]
+    template = f"<div class=col-8>%s</div><div class=col-4>{prose(9, 40)}</div>"
+    rows = [(number, "https://a.example", template % article) for number, article in enumerate(articles)]
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(articles))
+
+
 def test_odd_rows(spark):
     long = prose(0, 400_000)
     cases = [(1, "x", None, ""), (2, None, "", ""), (None, "//h", "plain", "plain"), (3, "//h", f"<p>{long}", long)]
