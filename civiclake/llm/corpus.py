@@ -47,18 +47,19 @@ def join_findings(documents: DataFrame, findings: DataFrame, how: str, *content:
     return lookup_join(wrapped, findings, ROW_KEY, ROW_KEY, how)
 
 
-def merged_spans(spans: DataFrame, *others: Column) -> DataFrame:
+def merged_spans(spans: DataFrame) -> DataFrame:
     """Per row key, the maximal runs that spans ``[start, end)`` cover, as the arrays ``starts`` and ``ends``.
 
     With starts and ends sorted apart, a run breaks off exactly where a start lies beyond the end before it.
-    A document has at most as many distinct spans as places, times the span lengths.
+    Only distinct spans are gathered, so their number is bounded by the text, however often its row repeats.
     """
-    edges = [F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")]
+    distinct = F.collect_set(F.struct("start", "end"))
+    edges = [F.sort_array(distinct[edge]).alias(f"{edge}s") for edge in ("start", "end")]
     runs = {
         "starts": F.expr("filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"),
         "ends": F.expr("filter(ends, (stop, i) -> i = size(ends) - 1 OR stop < starts[i + 1])"),
     }
-    return spans.groupBy(*ROW_KEY).agg(*edges, *others).withColumns(runs)
+    return spans.groupBy(*ROW_KEY).agg(*edges).withColumns(runs)
 
 
 def covered_length() -> Column:

@@ -93,11 +93,11 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_wind
     joined = join_findings(documents, repeated_spans(documents, min_bytes, bucket_windows), "left")
     runs = {edges: F.coalesce(edges, F.array().cast("array<int>")) for edges in ("starts", "ends")}
     joined = joined.withColumns({**runs, "bytes": or_empty("document.text").cast("binary")})
-    kept_parts = F.zip_with(
-        F.array_prepend("ends", 0),
-        F.array_append("starts", F.length("bytes")),
-        lambda first, end: F.substring("bytes", first + 1, end - first),
-    )
+
+    def kept_parts(text: Column) -> Column:
+        firsts, ends = F.array_prepend("ends", 0), F.array_append("starts", F.length(text))
+        return F.zip_with(firsts, ends, lambda first, end: F.substring(text, first + 1, end - first))
+
     return joined.select(
         "doc_id",
         "document",
@@ -105,7 +105,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_wind
         covered_length().alias("n_removed"),
         "starts",
         "ends",
-        kept_parts.alias("kept_parts"),
+        # As a lambda's argument the bytes are copied out of the row once, and not for every part.
+        F.transform(F.array("bytes"), kept_parts)[0].alias("kept_parts"),
     )
 
 

@@ -58,6 +58,13 @@ def test_hot_passages_in_tiny_buckets(spark, monkeypatch, width):
     assert removal(spark, rows, min_bytes=width, bucket_windows=2000) == tuples(plain_removal(rows, width))
 
 
+def test_a_long_text_with_very_many_repeats(spark):
+    line, n_lines = prose(0, 10), 100_000
+    rows = documents(spark, [(1, line), (2, "".join(f"{line}{number:06}" for number in range(n_lines)))])
+    kept = remove_repeats(rows).where("doc_id = 2").select("kept_parts").first()[0]
+    assert kept == [b"", *(b"%06d" % number for number in range(n_lines))]
+
+
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=200).map(bytes), st.integers(1, 20))
 def test_the_sort_groups_equal_windows_in_order(data, width):
     data += data[:40]
