@@ -7,8 +7,20 @@ import pytest
 from civiclake.catalog import DEFAULT_CATALOG, Catalog
 from civiclake.plans import backfill, incremental, silver, sql
 from civiclake.schemas import BRONZE, LOAD_LOG
+from civiclake.sources.tables import read_table
 from civiclake.sources.versioned import Journal
-from tests.helpers import Stop, assert_matches_sql, data_files, failing, frame, rows_of, run_sql
+from tests.helpers import (
+    Stop,
+    assert_matches_sql,
+    data_files,
+    failing,
+    frame,
+    physical_plan,
+    rows_of,
+    run_sql,
+    settings,
+    write_tables,
+)
 
 DAYS = [date(2026, 2, day) for day in (1, 2, 3)]
 TICKETS = Catalog.from_entries({"request_id": ["ticket", "ref"]})
@@ -112,3 +124,16 @@ def test_a_stopped_backfill_of_a_range_can_be_rolled_back(spark, bronze, paths):
     assert request_ids(spark, paths[0]) == "aBCd"
     assert backfill.backfill(bronze, DEFAULT_CATALOG, paths[0]) == [DAYS[1]]
     assert request_ids(spark, paths[0]) == "abd"
+
+
+def test_only_the_dates_of_pending_files_are_scanned_for_documents(spark, tmp_path, monkeypatch):
+    rows = [(day, f"file{day}", date(2026, 2, day), '{"id":1}') for day in (1, 2, 3)]
+    documents = read_table(spark, write_tables(tmp_path, bronze_documents=rows), "bronze_documents")
+    tables = [str(tmp_path / name) for name in ("silver", "quarantine", "log")]
+    incremental.load_pending(documents.where("record_id < 3"), DEFAULT_CATALOG, *tables)
+
+    scans, sort_out = [], incremental.sort_out
+    monkeypatch.setattr(incremental, "sort_out", lambda due, catalog: scans.append(due) or sort_out(due, catalog))
+    assert incremental.load_pending(documents, DEFAULT_CATALOG, *tables).where("processed_now").count() == 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(batch_date,2026-02-03)" in physical_plan(scans[0])
