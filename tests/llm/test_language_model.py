@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from civiclake.llm import buckets
+from civiclake.llm import buckets, shared_files
 from civiclake.llm.language_model import score_documents, train_language_model
 from civiclake.llm.queries import language_model_scores
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose, tuples
@@ -99,6 +99,14 @@ def test_odd_rows_are_all_learned_and_scored(spark, tmp_path):
     assert [(row.doc_id, measures(row)) for row in scored] == [(doc_id, model.measures(text)) for doc_id, text in rows]
 
 
+def test_a_model_in_a_remote_store_is_copied_to_the_executors(spark, tmp_path, monkeypatch):
+    given = documents(spark, [(1, "a b a")])
+    train_language_model(given, str(tmp_path))
+    in_place = tuples(score_documents(given, str(tmp_path)))
+    monkeypatch.setattr(shared_files, "mounted_path", lambda _: None)
+    assert tuples(score_documents(given, str(tmp_path))) == in_place
+
+
 def test_empty_tables(spark, tmp_path):
     train_language_model(documents(spark, []), str(tmp_path))
     assert tuples(score_documents(documents(spark, [(1, prose(0, 4))]), str(tmp_path))) == [(1, 5, 0, 0, 0.0, 0.0, 1.0)]
