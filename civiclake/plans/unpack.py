@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.numbering import number_rows
-from civiclake.plans.landing import land_uploads, records_of_dates, upload_dates
+from civiclake.plans.landing import land_uploads, landed_dates, records_of_dates
 from civiclake.schemas import BRONZE
 from civiclake.sources.partitioned import read_partitioned
 from civiclake.sources.scratch import scratch_folder, store
@@ -52,7 +52,7 @@ def unpack_files(spark: SparkSession, bronze: str, run_dates: Sequence[date], do
 
 def bronze_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every upload, unpack the stored files into a bronze table, and return it."""
-    root, run_dates = scratch_folder(spark, "unpack"), upload_dates(spark, data_dir)
-    land_uploads(read_uploads(spark, data_dir), f"{root}/bronze", run_dates)
-    unpack_files(spark, f"{root}/bronze", run_dates, f"{root}/documents")
+    root = scratch_folder(spark, "unpack")
+    land_uploads(read_uploads(spark, data_dir), f"{root}/bronze")
+    unpack_files(spark, f"{root}/bronze", landed_dates(spark, f"{root}/bronze"), f"{root}/documents")
     return read_documents(spark, f"{root}/documents").drop("doc_hash")

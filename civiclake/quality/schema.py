@@ -17,8 +17,7 @@ from civiclake.sources.tables import read_bronze, read_catalog
 LEVELS_PER_PASS = 5
 
 
-@field_summary
-def profile_fields(documents: DataFrame, catalog: Catalog, by: Sequence[str] = ()) -> DataFrame:
+def count_fields(documents: DataFrame, catalog: Catalog, by: Sequence[str] = ()) -> DataFrame:
     """How many documents have each path, in how many it is null, and whether the catalog reads it."""
     counts = (
         document_fields(documents, keep=by)
@@ -28,6 +27,12 @@ def profile_fields(documents: DataFrame, catalog: Catalog, by: Sequence[str] = (
     return counts.withColumn("is_mapped", F.col("path").isin(catalog.mapped_paths))
 
 
+@field_summary
+def profile_fields(documents: DataFrame, catalog: Catalog) -> DataFrame:
+    """``count_fields``, computed at once and with repeated keys accepted."""
+    return count_fields(documents, catalog)
+
+
 def _path_types(documents: DataFrame) -> DataFrame:
     """The distinct types of every path at any depth. One pass covers all but freakishly nested documents."""
     fields, depth, found = document_fields(documents, max_depth=LEVELS_PER_PASS), LEVELS_PER_PASS, None

@@ -90,7 +90,7 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads, on every core, for jobs that write a file for each."""
     uploads = read_table(spark, data_dir, "landing_files")
     cores = _idle_cores(spark, data_dir, "landing_files")
-    return uploads.repartition(cores, "upload_id") if cores else uploads
+    return uploads.repartition(cores, "filename", "run_date") if cores else uploads
 
 
 def read_editions(spark: SparkSession, data_dir: str) -> dict[str, Catalog]:
