@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.operators.latest import located_requests
+from civiclake.operators.latest import commonest, located_requests
 from civiclake.operators.skew import lookup_join
 from civiclake.session import ship_by_value, shuffle_partitions
 from civiclake.sources.scratch import pin, pin_and_measure
@@ -22,10 +22,10 @@ N_ZONES = 4
 TOLERANCE_DEGREES = 0.0004
 N_STARTS = 3
 
-# The grid of a commune is finest around one of its own positions and coarsens geometrically
-# with distance. These settings give at most 336 cells per axis for the whole globe.
+# The grid of a commune is finest around its busiest tenth of a degree and coarsens geometrically
+# with distance. These settings give at most 1344 cells per axis for the whole globe.
 FINE_RADIUS_DEGREES = 0.01
-CELLS_PER_STEP = 16
+CELLS_PER_STEP = 64
 
 # Means are summed as whole numbers of this unit, about a metre, so that they do not depend on row order.
 UNIT_DEGREES = 1e-5
@@ -42,8 +42,8 @@ def assign_zones(served: DataFrame, n_zones: int = N_ZONES) -> DataFrame:
     """
     ship_by_value(__name__)
     requests = pin(located_requests(served, "commune").where("commune != ''"))
-    origin = F.min_by(F.array(*AXES), F.xxhash64(*AXES))
-    unsettled = requests.groupBy("commune").agg(origin.alias("origin"))
+    squares = requests.groupBy("commune", F.array(*(F.round(axis, 1) for axis in AXES)).alias("square")).count()
+    unsettled = squares.groupBy("commune").agg(commonest("square", "count").alias("origin"))
     unsettled = unsettled.withColumn("centres", F.array().cast("array<array<double>>"))
 
     settled = None
