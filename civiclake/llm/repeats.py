@@ -46,8 +46,8 @@ BUCKET_WINDOWS = 8 * 2**20
 # A bucket is sorted in this many parts, by the next digit of the anchor, so that each fits the CPU's cache.
 PARTS = 64
 
-# Longer texts are handled in overlapping pieces.
-PIECE_BYTES = 2**20
+# Texts are cut into fragments this many bytes at a time, and longer ones in overlapping pieces.
+PIECE_BYTES = 2**17
 
 # A sample finds the anchors that would overfill a bucket. That steers the work and never changes a result.
 ANCHOR_SAMPLE_WINDOWS = 20_000
@@ -211,7 +211,8 @@ class _Dealer:
         Of equal fragments only those of the least id travel, so a passage in a third of all documents
         is sent once per slice.
         """
-        fragments, anchors = self._fragments(pieces)
+        parts, anchors = zip(*map(self._fragments, slices([pieces], size=PIECE_BYTES)))
+        fragments, anchors = pa.concat_batches(parts), np.concatenate(anchors)
         content = fragments["text"].dictionary_encode().indices.to_numpy()
         doc_ids = fragments["doc_id"].to_numpy()
         least_id = np.full(len(content), np.iinfo(np.int64).max)
