@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.llm.corpus import ROW_KEY, join_findings, or_empty, row_key
+from civiclake.operators.paths import select_once
 from civiclake.operators.skew import lookup_join
 from civiclake.sources.scratch import pin, store
 
@@ -21,7 +22,13 @@ MAX_REPEAT_PERCENT = 50
 # Tukey's fence for values that are "far out", in interquartile ranges.
 FENCE = 3.0
 MIN_GROUP_DOCUMENTS = 50
-SKETCH_ACCURACY = 2000
+
+# A sketch counts values in bins that each reach this much higher than the last. Smaller values count as the least.
+BIN_GROWTH = 1.01
+LEAST_VALUE = 1e-6
+
+# The levels at which sketches are merged.
+BY_SOURCE, BY_LANGUAGE, OVERALL = range(3)
 
 
 @dataclass(frozen=True)
@@ -91,30 +98,40 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     return rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
 
+def sketch_ratios(measures: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Per language, source and ``rule``, the ``count`` of documents in each ``bin``, if they pass the base rules.
+
+    This is the quantile sketch of Masson, Rim and Lee, "DDSketch" (2019), as a table. Its quantiles are
+    within one percent, it has a few thousand bins at most, and sketches merge by adding their counts, so
+    the result depends on neither the partitions nor their order. Sketches of other batches can be appended.
+    """
+    bins = (F.ceil(F.log(BIN_GROWTH, F.greatest(rule.ratio, F.lit(LEAST_VALUE)))).alias(rule.name) for rule in rules)
+    binned = measures.where("NOT base_failed").select(*GROUP, *bins).unpivot(list(GROUP), None, "rule", "bin")
+    return binned.groupBy(*GROUP, "rule", "bin").count()
+
+
 def learn_limits(
-    measures: DataFrame, rules: Sequence[Rule] = RULES, fence: float = FENCE, min_documents: int = MIN_GROUP_DOCUMENTS
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, fence: float = FENCE, min_documents: int = MIN_GROUP_DOCUMENTS
 ) -> DataFrame:
     """Per language and source, the ``limits`` of each rule: ``fence`` spreads beyond the quartiles.
 
-    The quartiles come from Greenwald-Khanna sketches of all documents that pass the base rules. Every
-    task fills its own and Spark merges them, so a hot source costs no more than another. A source with
-    fewer than ``min_documents`` in a language takes that language's limits, and a rare language takes
-    those of the whole corpus.
+    A source with fewer than ``min_documents`` in a language takes the limits of that language's merged
+    sketches, and a rare language takes those of the whole corpus.
     """
-    quartiles = (F.percentile_approx(rule.ratio, [0.25, 0.75], SKETCH_ACCURACY).alias(rule.name) for rule in rules)
-    levels = measures.where("NOT base_failed").rollup(*GROUP)
-    levels = levels.agg(F.grouping_id().alias("level"), F.count("*").alias("n_documents"), *quartiles)
+    level = F.col("level")
+    merged = sketches.withColumn("level", F.explode(F.lit([BY_SOURCE, BY_LANGUAGE, OVERALL]))).withColumns(
+        {"lang": F.when(level != OVERALL, F.col("lang")), "source": F.when(level == BY_SOURCE, F.col("source"))}
+    )
+    merged = merged.groupBy("level", *GROUP, "rule", "bin").agg(F.sum("count").alias("count"))
+    sketch = Window.partitionBy("level", *GROUP, "rule")
+    totals = {"rank": F.sum("count").over(sketch.orderBy("bin")), "n_documents": F.sum("count").over(sketch)}
     limits = F.struct(*(_fences(rule, fence).alias(rule.name) for rule in rules))
-    by_source, by_language, overall = 0, 1, 3
-    is_reliable = (F.col("n_documents") >= min_documents) | (F.col("level") == overall)
-    levels = pin(levels.select("level", *GROUP, F.when(is_reliable, limits).alias("limits")))
-
-    def at(level: int) -> DataFrame:
-        return levels.where(F.col("level") == level)
+    is_reliable = (F.max("n_documents") >= min_documents) | (level == OVERALL)
+    levels = pin(merged.withColumns(totals).groupBy("level", *GROUP).agg(F.when(is_reliable, limits).alias("limits")))
 
-    languages = at(by_language).select("lang", F.col("limits").alias("language_limits"))
-    sources = lookup_join(at(by_source), languages, ["lang"], ["source"])
-    corpus_limits = at(overall).select("limits").scalar()
+    languages = levels.where(level == BY_LANGUAGE).select("lang", F.col("limits").alias("language_limits"))
+    sources = lookup_join(levels.where(level == BY_SOURCE), languages, ["lang"], ["source"])
+    corpus_limits = levels.where(level == OVERALL).select("limits").scalar()
     return sources.select(*GROUP, F.coalesce("limits", "language_limits", corpus_limits).alias("limits"))
 
 
@@ -131,7 +148,8 @@ def judge_documents(
     and an empty table gives no rows.
     """
     measures = store(measure_documents(documents), "quality-measures")
-    limited = lookup_join(measures, learn_limits(measures, rules, fence, min_documents), GROUP, ROW_KEY, "left")
+    limits = learn_limits(sketch_ratios(measures, rules), rules, fence, min_documents)
+    limited = lookup_join(measures, limits, GROUP, ROW_KEY, "left")
     outside = (
         F.when(~rule.ratio.between(F.col(f"limits.{rule.name}.low"), F.col(f"limits.{rule.name}.high")), rule.name)
         for rule in rules
@@ -148,7 +166,7 @@ def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, fence:
 
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns behind a generator. The optimizer could copy plain ones into a lambda, to run once per word."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return select_once(rows, rows.columns, columns)
 
 
 def _count_characters(members: str) -> Column:
@@ -156,7 +174,9 @@ def _count_characters(members: str) -> Column:
 
 
 def _fences(rule: Rule, fence: float) -> Column:
-    lower, upper = F.col(rule.name)[0], F.col(rule.name)[1]
+    """Aggregate over the ranked bins of a group's sketches: the rule's ``low`` and ``high`` limit."""
+    reached = ((F.col("rule") == rule.name) & (F.col("rank") >= share * F.col("n_documents")) for share in (0.25, 0.75))
+    lower, upper = (F.pow(BIN_GROWTH, F.min(F.when(is_reached, F.col("bin")))) for is_reached in reached)
     margin = fence * F.greatest(upper - lower, F.lit(rule.min_spread))
     low = lower - margin if rule.has_lower_limit else F.lit(0.0)
     return F.struct(low.alias("low"), (upper + margin).alias("high"))

@@ -1,4 +1,14 @@
-from civiclake.llm.quality import drop_low_quality, judge_documents, measure_documents
+import numpy as np
+import pytest
+
+from civiclake.llm.quality import (
+    Rule,
+    drop_low_quality,
+    judge_documents,
+    learn_limits,
+    measure_documents,
+    sketch_ratios,
+)
 from civiclake.llm.queries import quality_verdicts
 from civiclake.llm.sql import BASE_QUALITY_MEASURES
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose, read_rows, run_sql, tuples
@@ -39,6 +49,16 @@ def test_limits_follow_the_source_and_the_language(spark):
     assert reasons == {-1: ["symbols"], -2: ["symbols"], -4: ["symbols"], -5: ["capitals"]}
 
 
+def test_sketches_of_parts_merge_into_the_exact_quartiles_of_the_whole(spark):
+    values = np.random.default_rng(0).lognormal(size=4000)
+    rows = spark.createDataFrame(enumerate(values.tolist()), "number long, value double")
+    measures = rows.selectExpr("*", "1 AS one", "false AS base_failed", "'en' AS lang", "'web' AS source")
+    rules = [Rule("size", "value", "one", min_spread=0, has_lower_limit=True)]
+    parts = [sketch_ratios(measures.where(part), rules) for part in ("true", "number < 900", "number >= 900")]
+    [whole], [merged] = (learn_limits(each, rules, fence=0).collect() for each in (parts[0], parts[1].union(parts[2])))
+    assert merged == whole and tuple(whole.limits.size) == pytest.approx(np.quantile(values, [0.25, 0.75]), rel=0.011)
+
+
 def test_a_flood_of_copies_does_not_reject_the_rest(spark):
     rows = [(number, prose(number if number < 50 else 0, 80)) for number in range(1000)]
     assert drop_low_quality(documents(spark, rows)).count() == len(rows)
