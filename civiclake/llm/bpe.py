@@ -7,11 +7,12 @@ work on whole arrays of words, and a worker remembers the pre-tokens that it has
 
 import json
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -67,8 +68,13 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def share_vocabulary(spark: SparkSession, tokenizer_path: str) -> Broadcast:
-    """The ``Vocabulary`` of a ``tokenizers`` JSON file, for all tasks."""
-    return spark.sparkContext.broadcast(Vocabulary(read_tokenizer(spark, tokenizer_path)))
+    """The ``Vocabulary`` of a ``tokenizers`` JSON file, for all tasks. Jobs with the same one share a broadcast."""
+    return _broadcast_vocabulary(spark.sparkContext, read_tokenizer(spark, tokenizer_path).to_str())
+
+
+@lru_cache(maxsize=1)
+def _broadcast_vocabulary(context: SparkContext, definition: str) -> Broadcast:
+    return context.broadcast(Vocabulary(Tokenizer.from_str(definition)))
 
 
 class Vocabulary:

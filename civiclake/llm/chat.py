@@ -55,6 +55,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def section_of_turn(section_turns: int = SECTION_TURNS) -> Column:
+    """The section to which a row belongs. One task formats all the parts of a conversation's section."""
+    return F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(2**63 - 1))
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer_path: str,
@@ -78,7 +83,7 @@ def format_conversations(
     controls = [*astuple(template), *shared.value.special_ids]
     rows = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(2**63 - 1)).alias("section"),
+        section_of_turn(section_turns).alias("section"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),

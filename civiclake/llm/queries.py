@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.bpe import encode_documents
-from civiclake.llm.chat import format_conversations, read_conversations
+from civiclake.llm.chat import SEQUENCE_KEY, format_conversations, read_conversations, section_of_turn
 from civiclake.llm.corpus import read_corpus_table
 from civiclake.llm.decontamination import find_contamination
 from civiclake.llm.extraction import extract_main_text
@@ -25,6 +25,7 @@ from civiclake.llm.simhash import near_duplicate_groups
 from civiclake.llm.tasks import Batches, map_batches, slices
 from civiclake.llm.token_counts import count_tokens
 from civiclake.llm.token_files import read_tokens, token_index, write_token_files
+from civiclake.operators.skew import lookup_join
 from civiclake.sources.scratch import scratch_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -41,29 +42,16 @@ HELD_OUT_FOLD = 2
 def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format the conversations, read the sequences back, and digest each conversation's turns and learned text."""
     path = tokenizer_file(BYTE_BPE, tokenizer_dir)
-    transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    parts = read_conversations(format_conversations(turns, path), path).select(
-        "conv_id",
-        "section",
-        "part",
-        "loss_text",
-        F.concat_ws("", transcript).alias("text"),
-        F.size("turns").alias("n_turns"),
-        F.length("formatted").alias("formatted_chars"),
-    )
+    turns = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text")
+    is_spread = F.min(section_of_turn()) < F.max(section_of_turn())
+    spread = turns.groupBy("conv_id").agg(is_spread.alias("is_spread")).where("is_spread")
 
-    # A digest cannot be split, but it can be fed part by part, so no conversation is ever held whole.
-    def digest(batches: Batches) -> Batches:
-        rows = (row for batch in slices(batches) for row in batch.to_pylist())
-        digests = (_digest_parts(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
-        for some in batched(digests, 10_000):
-            conv_ids, *columns = zip(*some)
-            yield pa.record_batch([pa.array(conv_ids, pa.int64()), *map(pa.array, columns)], list(types))
+    def parts(how: str) -> DataFrame:
+        chosen = lookup_join(turns, spread, ["conv_id"], ["turn"], how)
+        return read_conversations(format_conversations(chosen, path), path)
 
-    types = {"conv_id": "long", "n_turns": "long", "turns_sha256": "string"}
-    types |= {"loss_chars": "long", "loss_sha256": "string", "formatted_chars": "long"}
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return map_batches(in_order, digest, ", ".join(map(" ".join, types.items())))
+    # Only the few conversations that several tasks have formatted need to be brought together again.
+    return _digest_in_place(parts("left_anti")).union(_digest_in_place(parts("left_semi").repartition("conv_id")))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +129,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _digest_in_place(parts: DataFrame) -> DataFrame:
+    """Digest conversations whose parts share a partition. They are fed in one by one, so none is ever held whole."""
+    types = {"conv_id": "long", "n_turns": "long", "turns_sha256": "string"}
+    types |= {"loss_chars": "long", "loss_sha256": "string", "formatted_chars": "long"}
+
+    def digest(batches: Batches) -> Batches:
+        rows = (row for batch in slices(batches) for row in batch.to_pylist())
+        digests = (_digest_parts(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
+        for some in batched(digests, 10_000):
+            conv_ids, *columns = zip(*some)
+            yield pa.record_batch([pa.array(conv_ids, pa.int64()), *map(pa.array, columns)], list(types))
+
+    transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    texts = parts.select(
+        *SEQUENCE_KEY,
+        "loss_text",
+        F.concat_ws("", transcript).alias("text"),
+        F.size("turns").alias("n_turns"),
+        F.length("formatted").alias("formatted_chars"),
+    )
+    return map_batches(texts.sortWithinPartitions(*SEQUENCE_KEY), digest, ", ".join(map(" ".join, types.items())))
+
+
 def _digest_parts(conv_id: int | None, parts: Iterable[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
