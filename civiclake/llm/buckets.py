@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiclake.llm.arrays import changes, run_offsets
-from civiclake.llm.tasks import Batches, slices
+from civiclake.llm.tasks import Batches, slices, then_release
 
 COMPRESSION_LEVEL = 3
 FAN_OUT = 512
@@ -87,7 +87,7 @@ def padded(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
 
 def _per_group(rows: DataFrame, keys: list[str], work: Callable[..., Batches], schema: StructType | str) -> DataFrame:
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(*(value.as_py() for value in key), batches)
+        yield from then_release(work(*(value.as_py() for value in key), batches))
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 

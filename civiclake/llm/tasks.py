@@ -53,10 +53,16 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(first, end - first)
 
 
+def then_release(batches: Batches) -> Batches:
+    """The batches, after which the worker gives back its unused memory. An idle one would otherwise keep its peak."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(lambda batches: then_release(work(batches)), schema)
 
 
 def map_slices(
