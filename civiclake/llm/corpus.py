@@ -1,7 +1,8 @@
 """What the operators assume of a table of documents: an integer ``doc_id`` and a ``text``.
 
 Either may be null, and ids may repeat. Where a result is joined back to its documents, a row is
-therefore known by its id together with a hash of its content.
+therefore known by its id together with a hash of its content. The hash has 64 bits, as a missing or
+placeholder id can be shared by a large part of a corpus.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ def or_empty(name: str) -> Column:
 def row_key(*content: str) -> list[Column]:
     """``doc_id``, and a ``version`` that tells rows of one id apart by their text and other ``content``."""
     others = (part for name in content for part in (F.isnull(name), F.col(name)))
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(or_empty("text"), *others).alias("version")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text"), *others).alias("version")]
 
 
 def utf8_texts(documents: DataFrame) -> DataFrame:

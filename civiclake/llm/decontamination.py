@@ -38,7 +38,7 @@ SIEVE_BITS = 2**26
 SIGHTINGS = pa.schema(
     {
         "doc_id": pa.int64(),
-        "version": pa.int32(),
+        "version": pa.int64(),
         "n_words": pa.int64(),
         "shingle": pa.int64(),
         "position": pa.int32(),
@@ -197,8 +197,8 @@ def _sightings(texts: DataFrame, sieve: Broadcast, lengths: Sequence[int], windo
                 found = {"shingle": shingles, "position": positions, "nearby": pa.array(nearby, pa.binary())}
                 yield padded({name: values.take(numbers) for name, values in own.items()} | found, SIGHTINGS)
 
-    rows = map_batches(texts, look, "doc_id long, version int, n_words long, shingle long, position int, nearby binary")
-    return rows.withColumn("nearby", F.col("nearby").cast("string"))
+    columns = "doc_id long, version long, n_words long, shingle long, position int, nearby binary"
+    return map_batches(texts, look, columns).withColumn("nearby", F.col("nearby").cast("string"))
 
 
 def _missing_shingles(stretch: Column) -> Column:

@@ -53,8 +53,8 @@ PIECE_BYTES = 2**17
 ANCHOR_SAMPLE_WINDOWS = 20_000
 MAX_HOT_ANCHORS = 1_000_000
 
-SPANS = pa.schema({"doc_id": pa.int64(), "version": pa.int32(), "start": pa.int32(), "end": pa.int32()})
-SPAN_COLUMNS = "doc_id long, version int, start int, end int"
+SPANS = pa.schema({"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int32(), "end": pa.int32()})
+SPAN_COLUMNS = "doc_id long, version long, start int, end int"
 DEALT = pa.schema([("bucket", pa.int64()), ("block", pa.binary()), *SPANS])
 
 

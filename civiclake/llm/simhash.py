@@ -48,7 +48,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
         values = pa.array([fingerprint(text, shingle_words) for text in batch["text"].to_pylist()], pa.int64())
         return {"doc_id": batch["doc_id"], "version": batch["version"], "fingerprint": values}
 
-    return map_slices(utf8_texts(documents), work, "doc_id long, version int, fingerprint long")
+    return map_slices(utf8_texts(documents), work, "doc_id long, version long, fingerprint long")
 
 
 def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS) -> DataFrame:
