@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import owners
 from civiclake.llm.buckets import padded
-from civiclake.llm.corpus import utf8_texts
+from civiclake.llm.corpus import ROW_KEY, utf8_texts
 from civiclake.llm.pre_tokens import Cutter, LibraryEncoder, read_tokenizer
+from civiclake.llm.sentence_pieces import SentencePieceEncoder, SpaceCutter, read_model
 from civiclake.llm.tasks import SLICE_BYTES, Batches, map_batches, map_slices, slices
 from civiclake.sources.scratch import store
 
@@ -23,30 +24,36 @@ MAX_COMMON_BYTES = 32
 # A pre-token that is met less often costs no more to shuffle than to broadcast.
 MIN_COMMON_OCCURRENCES = 8
 
+# The results of a row that is repeated more often than this are written by several tasks.
+COPIES_PER_TASK = 100_000
+
 TERMS = pa.schema(
     {
         "doc_id": pa.int64(),
+        "version": pa.int64(),
         "pre_token": pa.binary(),
         "frequency": pa.int64(),
         "n_bytes": pa.int64(),
         "common_tokens": pa.int64(),
     }
 )
+TERM_COLUMNS = "doc_id long, version long, pre_token binary, frequency long, n_bytes long, common_tokens long"
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, n_common: int = COMMON_PRE_TOKENS) -> DataFrame:
-    """``doc_id``, ``n_bytes`` and ``n_tokens``, as a ``tokenizers`` JSON file gives them without added special tokens.
+    """For each row its ``doc_id``, ``n_bytes`` and ``n_tokens``, without begin, end or added special tokens.
 
+    ``tokenizer_path`` is a ``tokenizers`` JSON file, or a SentencePiece file that ends in ``.model``.
     The tokenizer sees each distinct pre-token of the corpus once. Its piece counts are joined to
     each document's pre-token frequencies and summed. The ``n_common`` most frequent pre-tokens, which
     would be the join's hot keys, are joined from a broadcast inside the task; all others are shuffled.
 
-    A null text is empty and has no tokens. Rows that share a ``doc_id``, or lack one, give one row
-    with their sums. Other columns are ignored, and an empty table gives no rows.
+    A null text is empty and has no tokens. Every row gets its own result, even if it is repeated or
+    its id is null or shared. Other columns are ignored, and an empty table gives no rows.
     """
     context = documents.sparkSession.sparkContext
-    encoder = LibraryEncoder(read_tokenizer(documents.sparkSession, tokenizer_path))
-    cutter, texts = encoder.cutter, utf8_texts(documents).drop("version")
+    encoder = _encoder(documents.sparkSession, tokenizer_path)
+    cutter, texts = encoder.cutter, utf8_texts(documents)
     pieces = store(piece_counts(texts, cutter, context.broadcast(encoder)), "piece-counts")
     common = context.broadcast(_most_frequent(pieces, n_common))
 
@@ -54,20 +61,22 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, n_common: int = COMM
         for batch in slices(batches, size=2 * SLICE_BYTES):
             yield from _terms(batch, cutter, common.value)
 
-    terms = map_batches(
-        texts, list_terms, "doc_id long, pre_token binary, frequency long, n_bytes long, common_tokens long"
-    )
-    # A document's own row has no frequency, so a match adds nothing to it. Its id only spreads such rows.
-    terms = terms.withColumn("pre_token", F.coalesce("pre_token", F.col("doc_id").cast("string").cast("binary")))
-    rare_tokens = F.col("frequency") * F.col("n_pieces")
-    return (
+    terms = map_batches(texts, list_terms, TERM_COLUMNS)
+    # A document's own row has no frequency, so a match adds nothing to it. The hash only spreads such rows.
+    terms = terms.withColumn("pre_token", F.coalesce("pre_token", F.hex(F.hash(*ROW_KEY)).cast("binary")))
+    totals = (
         terms.join(pieces.select("pre_token", "n_pieces"), "pre_token", "left")
-        .groupBy("doc_id")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(F.coalesce("common_tokens", rare_tokens)).alias("n_tokens"))
+        .groupBy(*ROW_KEY)
+        .agg(
+            F.count("n_bytes").alias("n_copies"),
+            F.max("n_bytes").alias("n_bytes"),
+            F.expr("sum(coalesce(common_tokens, frequency * n_pieces)) DIV count(n_bytes) AS n_tokens"),
+        )
     )
+    return _one_per_copy(totals).select("doc_id", "n_bytes", "n_tokens")
 
 
-def piece_counts(texts: DataFrame, cutter: Cutter, encoder: Broadcast) -> DataFrame:
+def piece_counts(texts: DataFrame, cutter: Cutter | SpaceCutter, encoder: Broadcast) -> DataFrame:
     """Each distinct ``pre_token`` with its ``occurrences`` in the texts and the ``n_pieces`` that it is encoded as."""
 
     def tally(batch: pa.RecordBatch) -> dict:
@@ -83,6 +92,19 @@ def piece_counts(texts: DataFrame, cutter: Cutter, encoder: Broadcast) -> DataFr
     return map_slices(distinct, count_pieces, "pre_token binary, occurrences long, n_pieces int", "pre_token")
 
 
+def _encoder(spark: SparkSession, path: str) -> LibraryEncoder | SentencePieceEncoder:
+    if path.endswith(".model"):
+        return SentencePieceEncoder(read_model(spark, path))
+    return LibraryEncoder(read_tokenizer(spark, path))
+
+
+def _one_per_copy(totals: DataFrame) -> DataFrame:
+    """Each row ``n_copies`` times."""
+    shares = totals.withColumn("n_left", F.explode(F.sequence("n_copies", F.lit(1), F.lit(-COPIES_PER_TASK))))
+    copies = F.sequence(F.lit(1), F.least("n_left", F.lit(COPIES_PER_TASK)))
+    return shares.repartition(*ROW_KEY, "n_left").withColumn("copy", F.explode(copies))
+
+
 def _most_frequent(pieces: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` short pre-tokens. The cutoff comes from a histogram, which spares a sort of them all."""
     short = pieces.where((F.length("pre_token") <= MAX_COMMON_BYTES) & (F.col("occurrences") >= MIN_COMMON_OCCURRENCES))
@@ -95,7 +117,7 @@ def _most_frequent(pieces: DataFrame, limit: int) -> pa.Table:
     return short.where(F.col("level").isin(levels)).select("pre_token", "n_pieces").toArrow().combine_chunks()
 
 
-def _terms(batch: pa.RecordBatch, cutter: Cutter, common: pa.Table) -> Iterator[pa.RecordBatch]:
+def _terms(batch: pa.RecordBatch, cutter: Cutter | SpaceCutter, common: pa.Table) -> Iterator[pa.RecordBatch]:
     """A row per document with the tokens of its common pre-tokens, and a row for each of its other pre-tokens."""
     pre_tokens, offsets = cutter.cut(batch["text"])
     coded = pre_tokens.dictionary_encode()
@@ -107,7 +129,7 @@ def _terms(batch: pa.RecordBatch, cutter: Cutter, common: pa.Table) -> Iterator[
     is_rare = n_pieces < 0
     common_tokens = np.bincount(document, frequency * n_pieces * ~is_rare, len(batch)).astype(np.int64)
 
-    n_bytes = pc.binary_length(batch["text"])
-    yield padded({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "common_tokens": common_tokens}, TERMS)
-    rare = {"doc_id": batch["doc_id"].take(document[is_rare]), "pre_token": coded.dictionary.take(entry[is_rare])}
-    yield padded({**rare, "frequency": frequency[is_rare]}, TERMS)
+    keys = {name: batch[name] for name in ROW_KEY}
+    yield padded({**keys, "n_bytes": pc.binary_length(batch["text"]), "common_tokens": common_tokens}, TERMS)
+    rare = {"pre_token": coded.dictionary.take(entry[is_rare]), "frequency": frequency[is_rare]}
+    yield padded({name: values.take(document[is_rare]) for name, values in keys.items()} | rare, TERMS)

@@ -1,13 +1,13 @@
-from collections import Counter
-
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
-from civiclake.llm.pre_tokens import LibraryEncoder
+from civiclake.llm.pre_tokens import LibraryEncoder, tokenizer_file
 from civiclake.llm.queries import token_counts
+from civiclake.llm.sentence_pieces import SentencePieceEncoder, read_model
 from civiclake.llm.token_counts import count_tokens
 from tests.llm.samples import documents, odd_rows, tuples
 
@@ -24,21 +24,44 @@ def encoder(library):
     return LibraryEncoder(library)
 
 
+@pytest.fixture(scope="module")
+def piece_bpe():
+    return tokenizer_file("piece_bpe_32k.model")
+
+
+@pytest.fixture(scope="module")
+def piece_model(spark, piece_bpe):
+    return read_model(spark, f"file://{piece_bpe}")
+
+
+def plain_counts(rows, path):
+    """``(doc_id, n_bytes, n_tokens)`` by encoding each text whole."""
+    texts = [text or "" for _, text in rows]
+    if path.endswith(".model"):
+        encoded = SentencePieceProcessor(model_file=path).encode(texts)
+    else:
+        encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    return tuples((row[0], len(text.encode()), len(ids)) for row, text, ids in zip(rows, texts, encoded))
+
+
 def test_the_sample_is_counted_as_by_the_library(spark, sample_dir, sample_texts, library):
     counts = {doc_id: len(library.encode(text, add_special_tokens=False)) for doc_id, text in sample_texts.items()}
     expected = [(doc_id, len(sample_texts[doc_id].encode()), count, count > 2048) for doc_id, count in counts.items()]
     assert tuples(token_counts(spark, sample_dir)) == tuples(expected)
 
 
-@pytest.mark.parametrize(("tokenizer", "n_common"), [("word_bpe", 0), ("word_bpe", 1000), ("byte_bpe", 10**6)])
+@pytest.mark.parametrize(
+    ("tokenizer", "n_common"), [("word_bpe", 0), ("word_bpe", 1000), ("byte_bpe", 10**6), ("piece_bpe", 1000)]
+)
 def test_odd_rows_count_alike_however_much_is_broadcast(spark, request, tokenizer, n_common):
-    path, n_bytes, n_tokens = request.getfixturevalue(tokenizer), Counter(), Counter()
-    library, rows = Tokenizer.from_file(path), [*odd_rows(), (77, "77")]
-    for doc_id, text in rows:
-        n_bytes[doc_id] += len((text or "").encode())
-        n_tokens[doc_id] += len(library.encode(text or "", add_special_tokens=False))
-    expected = [(doc_id, n_bytes[doc_id], n_tokens[doc_id]) for doc_id in n_bytes]
-    assert tuples(count_tokens(documents(spark, rows), path, n_common)) == tuples(expected)
+    path, rows = request.getfixturevalue(tokenizer), [*odd_rows(), (77, "77")]
+    assert tuples(count_tokens(documents(spark, rows), path, n_common)) == plain_counts(rows, path)
+
+
+def test_every_copy_gets_a_row_when_several_tasks_share_them(spark, word_bpe, monkeypatch):
+    monkeypatch.setattr("civiclake.llm.token_counts.COPIES_PER_TASK", 3)
+    rows = [(None, "word " * n_copies) for n_copies in range(1, 8) for _ in range(n_copies)]
+    assert tuples(count_tokens(documents(spark, rows), word_bpe)) == plain_counts(rows, word_bpe)
 
 
 def test_an_empty_table_gives_no_rows(spark, word_bpe):
@@ -52,6 +75,16 @@ def test_cutting_a_text_never_changes_its_ids(library, encoder, text):
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text() | st.lists(st.sampled_from([*PIECES, *"   \u2581"])).map("".join), min_size=1, max_size=4))
+def test_cutting_at_spaces_never_changes_sentence_pieces(piece_model, texts):
+    encoder = SentencePieceEncoder(piece_model)
+    pre_tokens, offsets = encoder.cutter.cut(pa.array(texts))
+    ids = encoder.encode(pre_tokens)
+    for text, first, end in zip(texts, offsets, offsets[1:]):
+        assert ids[first:end].flatten().to_pylist() == piece_model.encode(text)
+
+
 def test_a_tokenizer_that_depends_on_the_start_of_the_text_is_refused(byte_bpe):
     tokenizer = Tokenizer.from_file(byte_bpe)
     tokenizer.normalizer = normalizers.Prepend("_")
