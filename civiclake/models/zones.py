@@ -58,7 +58,7 @@ def assign_zones(served: DataFrame, n_zones: int = N_ZONES) -> DataFrame:
 
     centre = F.col("centres")[F.col("zone")]
     return (
-        lookup_join(requests, settled.select("commune", "centres"), ["commune"], ["request_id"])
+        lookup_join(requests, settled.select("commune", "centres"), ["commune"], ["request_id"], is_stored=True)
         .withColumn("zone", _nearest_centre()["zone"])
         .select(
             "request_id",

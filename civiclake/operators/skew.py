@@ -97,14 +97,24 @@ def _value_bytes(field: StructField) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    is_stored: bool = False,
 ) -> DataFrame:
     """Join rows to a table with one row per key, null matching null.
 
     The lookup table is computed once and measured. A small one is broadcast, so the rows are not
-    shuffled at all; a larger one goes through ``salted_join``.
+    shuffled at all; a larger one goes through ``salted_join``. A table that ``is_stored`` or pinned
+    already, and does not change, is measured where it lies and not written again.
     """
-    lookup, measured = pin_and_measure(lookup, size=F.sum(sum(map(_value_bytes, lookup.schema))))
+    size = F.sum(sum(map(_value_bytes, lookup.schema)))
+    if is_stored:
+        measured = lookup.agg(size.alias("size")).first()
+    else:
+        lookup, measured = pin_and_measure(lookup, size=size)
     if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
         return _join_on(rows, F.broadcast(lookup), keys, how, None)
     return salted_join(rows, lookup.hint("merge"), keys, spread_by, how)

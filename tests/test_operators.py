@@ -60,6 +60,16 @@ def test_a_large_lookup_table_gives_the_same_rows_without_a_broadcast(monkeypatc
     assert_same_rows(joined, expected)
 
 
+@pytest.mark.parametrize("max_bytes", [100, 2**20])
+def test_a_stored_lookup_table_is_measured_without_being_written_again(monkeypatch, skewed, lookup, max_bytes):
+    expected = skew.lookup_join(skewed, lookup, ["key"], ["id"])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.delattr(skew, "pin_and_measure")
+    joined = skew.lookup_join(skewed, lookup, ["key"], ["id"], is_stored=True)
+    assert ("Broadcast" in physical_plan(joined)) == (max_bytes > 100)
+    assert_same_rows(joined, expected)
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, lookup):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = skew.salted_join(skewed, lookup.hint("merge"), ["key"], ["id"], "left")
