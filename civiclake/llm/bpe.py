@@ -17,7 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from civiclake.llm.arrays import binary_array, changes, flat_bytes, flat_lists, list_array, offsets_of, owners, ranges
+from civiclake.llm.arrays import (
+    binary_array,
+    changes,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+)
 from civiclake.llm.corpus import utf8_texts
 from civiclake.llm.pre_tokens import Cutter, TextEncoder, as_text, id_column, id_type, read_tokenizer
 from civiclake.llm.tasks import map_slices
@@ -28,6 +38,11 @@ BYTE_OF_CHARACTER = np.concatenate([np.arange(256), np.setdiff1d(np.arange(256),
 
 NO_TOKEN = -1
 
+# Proposing takes a step for each token of the longest word, and merging one for each of its merges.
+# A very long word is therefore proposed afresh at this distance, and merged in stretches of about this size.
+PROPOSAL_BYTES = 4096
+STRETCH_BYTES = 32
+
 
 def encode_documents(
     documents: DataFrame, tokenizer_path: str, with_decoded: bool = False, as_bytes: bool = False
@@ -114,14 +129,25 @@ class Vocabulary:
         return pa.array(as_text(binary_array(data, ends[offsets])), pa.string())
 
     def encode_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each byte of the words, the token that starts there, or ``NO_TOKEN``."""
-        tokens, word = self.propose(data, offsets), owners(offsets)
+        """For each byte of the words, the token that starts there, or ``NO_TOKEN``.
+
+        The cuts between a long word's stretches are verified like any other border. One that fails is given
+        up, with ever more of its neighbours, since in a periodic word a fault can travel all the way.
+        """
+        place = np.arange(len(data)) - offsets[owners(offsets)]
+        tokens = self.propose(data, run_offsets(place % PROPOSAL_BYTES == 0))
         starts = np.flatnonzero(tokens != NO_TOKEN)
-        seconds = np.flatnonzero(~changes(word[starts]))
-        is_sound = self.compatible(tokens[starts[seconds - 1]], tokens[starts[seconds]])
-        failed = np.unique(word[starts[seconds[~is_sound]]])
-        places = ranges(offsets[failed], np.diff(offsets)[failed])
-        tokens[places] = self.merge(data[places], word[places])
+        is_inner = place[starts] > 0
+        cuts = starts[is_inner & changes(place[starts] // STRETCH_BYTES)]
+        faults, reach = self._faults(tokens, starts[is_inner]), 0
+        while len(faults):
+            cuts = cuts[faults.searchsorted(cuts - reach) == faults.searchsorted(cuts + reach, "right")]
+            edges = np.union1d(offsets, cuts)
+            failed = np.unique(edges.searchsorted(faults, "right") - 1)
+            lengths = np.diff(edges)[failed]
+            places = ranges(edges[failed], lengths)
+            tokens[places] = self.merge(data[places], np.repeat(failed, lengths))
+            faults, reach = self._faults(tokens, cuts), 4 * reach + 1
         return tokens
 
     def propose(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -190,6 +216,11 @@ class Vocabulary:
             stale = np.flatnonzero(is_touched[rest] & ~opens)
         return result
 
+    def _faults(self, tokens: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Those of the places between two tokens at which these are not compatible."""
+        starts = np.flatnonzero(tokens != NO_TOKEN)
+        return borders[~self.compatible(tokens[starts[starts.searchsorted(borders) - 1]], tokens[borders])]
+
     def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left * self.size + right)
         return np.where(ranks < 0, len(self._made), ranks)

@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from civiclake.llm import pre_tokens
+from civiclake.llm import bpe, pre_tokens
 from civiclake.llm.arrays import flat_bytes
 from civiclake.llm.bpe import NO_TOKEN, Vocabulary, decode_documents, encode_documents
 from civiclake.llm.queries import bpe_round_trip
@@ -76,8 +77,30 @@ def test_only_words_with_a_wrong_proposal_are_merged(library, vocabulary, monkey
     assert 0 < len(wrong) < len(words) and merged == ["".join(wrong).encode()]
 
 
+def test_a_text_without_white_space_is_merged_in_short_stretches(library, vocabulary, monkeypatch):
+    texts = ["".join(random.Random(0).choices(string.ascii_letters, k=200_000)), prose(0, 40_000).replace(" ", "")]
+    longest, merge = [], vocabulary.merge
+
+    def measured_merge(data, word):
+        longest.append(np.bincount(word).max())
+        return merge(data, word)
+
+    monkeypatch.setattr(vocabulary, "merge", measured_merge)
+    assert vocabulary.texts.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+    assert max(longest) < 2000
+
+
+@pytest.mark.parametrize("period", ["a", "ab", "ACGT", "0", "=", "-=", "日本", "\n"])
+def test_a_long_periodic_word_is_encoded_as_by_the_library(library, vocabulary, period):
+    texts = [f"{head}{period * 9001}" for head in ("", " ", period[-1])]
+    assert vocabulary.texts.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
+@pytest.mark.parametrize("stretch_bytes", [2, bpe.STRETCH_BYTES])
 @pytest.mark.parametrize("seed", range(20))
-def test_made_up_merges_with_unreachable_tokens(seed):
+def test_made_up_merges_with_unreachable_tokens(monkeypatch, seed, stretch_bytes):
+    monkeypatch.setattr(bpe, "STRETCH_BYTES", stretch_bytes)
+    monkeypatch.setattr(bpe, "PROPOSAL_BYTES", 3 * stretch_bytes)
     chance, tokens, merges = random.Random(seed), ["a", "b"], []
     while len(merges) < 14:
         left, right = chance.choices(tokens, k=2)
@@ -88,6 +111,7 @@ def test_made_up_merges_with_unreachable_tokens(seed):
     tokenizer = Tokenizer(models.BPE({token: number for number, token in enumerate(spellings)}, merges))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     words = ["".join(letters) for length in range(1, 10) for letters in itertools.product("ab", repeat=length)]
+    words += ["".join(chance.choices("ab", [weight, 1], k=500)) for weight in range(1, 30)]
     encoded = Vocabulary(tokenizer).texts.encode(pa.array(words))
     assert encoded.to_pylist() == [ids_of(tokenizer, word) for word in words]
 
