@@ -54,6 +54,10 @@ ENDED_BY_ARTICLE = frozenset(["form", "header"])
 # A class such as "has-sidebar" or "tag-social" describes the page's layout or topic, not the element.
 DESCRIPTIVE_WORDS = frozenset("category enabled free has no open tag with without".split())
 
+# With one of these, as in "content-sidebar-wrap", a sidebar's name may also be that of the layout around the article.
+LAYOUT_WORDS = frozenset("content layout page site template".split())
+SIDEBAR_WORDS = frozenset(["side", "sidebar"])
+
 # Words in a class, id, role or microdata property that mark an article.
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -74,6 +78,7 @@ class Kind:
     steps: tuple[str, str]
     is_boilerplate: bool = False
     is_article_like: bool = False
+    may_wrap_page: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -84,6 +89,7 @@ class Container:
     kind: Kind
     parent: "Container | None"
     first: int
+    is_in_article: bool = False
     end: int = 0
     own_chars: int = 0
 
@@ -104,8 +110,11 @@ def read_page(html: str) -> Page:
     """Split a page in one pass.
 
     A container's ``own_chars`` counts its text that is in no inner one. Links count only in an ``article`` element.
+    A page without any such text is read again, for an article inside a form or layout that wraps the whole page.
     """
-    return _Reader().read(html)
+    page = _Reader().read(html)
+    has_text = any(container.own_chars for container in page.containers)
+    return page if has_text else _Reader(enters_wrappers=True).read(html)
 
 
 @lru_cache(maxsize=4096)
@@ -119,11 +128,14 @@ def classify(tag: str, attributes: str) -> Kind:
     style = values.get("style", "").replace(" ", "").lower()
     is_hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
     is_labelled = not words.isdisjoint(BOILERPLATE_WORDS) and tag != "main" and role != "main"
+    is_layout = words & BOILERPLATE_WORDS <= SIDEBAR_WORDS and not words.isdisjoint(LAYOUT_WORDS)
+    is_doubtful = (tag in CONTAINERS and is_layout) if is_labelled else tag == "form"
     hints = words.union([role], *_labels(values.get("itemprop", "")))
     return Kind(
         steps=tuple(".".join([tag, *sorted(set(names))]) for names in (written.split(), map("-".join, classes))),
         is_boilerplate=tag in BOILERPLATE_ELEMENTS or role in BOILERPLATE_ROLES or is_hidden or is_labelled,
         is_article_like=tag in ARTICLE_WORDS or not hints.isdisjoint(ARTICLE_WORDS),
+        may_wrap_page=is_doubtful and role not in BOILERPLATE_ROLES and not is_hidden,
     )
 
 
@@ -142,9 +154,13 @@ class _Element(NamedTuple):
 
 
 class _Reader:
-    """The state of one pass: the open elements and the text of the current block."""
+    """The state of one pass: the open elements and the text of the current block.
+
+    A pass that ``enters_wrappers`` keeps only the text of containers that are named like an article.
+    """
 
-    def __init__(self):
+    def __init__(self, enters_wrappers: bool = False):
+        self.enters_wrappers = enters_wrappers
         self.container = Container("body", Kind(("body", "body")), None, 0)
         self.page = Page(containers=[self.container])
         self.open: list[_Element] = []
@@ -182,8 +198,11 @@ class _Reader:
     def is_in_headline(self) -> bool:
         return self.n_open["h1"] > 0 and self.container.tag == "article" and self.outer_boilerplate() == "header"
 
+    def is_seeking_article(self) -> bool:
+        return self.enters_wrappers and not self.container.is_in_article
+
     def add_text(self, text: str) -> None:
-        if self.n_boilerplate and not self.is_in_headline():
+        if (self.n_boilerplate and not self.is_in_headline()) or self.is_seeking_article():
             return
         self.pieces.append(unescape(text))
         n_chars = len(text.strip())
@@ -206,11 +225,13 @@ class _Reader:
         # In a code listing, a class such as "comment" only colours the text.
         is_plain = self.n_boilerplate or self.n_open["pre"] or self.n_open["code"]
         kind = classify(tag, "" if is_plain else attributes)
+        is_boilerplate = kind.is_boilerplate and not (kind.may_wrap_page and self.is_seeking_article())
         # An article inside another is a reader's comment on it.
-        if self.n_boilerplate or kind.is_boilerplate or (tag == "article" and self.n_open[tag]):
+        if self.n_boilerplate or is_boilerplate or (tag == "article" and self.n_open[tag]):
             self.n_boilerplate += 1
         elif tag in CONTAINERS:
-            self.container = Container(tag, kind, self.container, len(self.page.blocks))
+            is_in_article = self.container.is_in_article or (kind.is_article_like and not kind.is_boilerplate)
+            self.container = Container(tag, kind, self.container, len(self.page.blocks), is_in_article)
             self.page.containers.append(self.container)
         elif tag == "a":
             self.n_links += 1

@@ -43,6 +43,11 @@ def test_the_sample_gives_the_text_of_its_articles(spark, sample_dir):
         ("<div><p>One<div class='ad-slot'>Buy</div><p>two <a href=x>3</a><aside>More</aside></div>", "One two 3"),
         ("<div class=content-sidebar><main>One</main></div>", "One"),
         ("<form><label>No</label><article>One</article></form>", "One"),
+        ("<div class=content-sidebar-wrap>No<article>One</article><div class=sidebar>More</div></div>", "One"),
+        ("<div class='layout sidebar-left'><div class=entry-content>One<form>No</form></div></div>", "One"),
+        ("<form id=page><div class=menu>Home</div><div class=article-body><p>One<p>two</div></form>", "One two"),
+        ("<div class=page-sidebar><div class=text>A longer teaser</div></div><div>One</div>", "One"),
+        ("<div class=comment-content><div class=text>A remark</div></div><div class=site-sidebar>More</div>", ""),
         ("<div><section><p>One</p></section><section><p>two</p></section></div>", "One two"),
         ("<div class=part>One</div><div class=ad>Buy</div><div class=part>two</div>", "One two"),
         ("<div class=col-8>The longer column</div><div class=col-4>The other</div>", "The longer column"),
