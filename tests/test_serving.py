@@ -175,6 +175,26 @@ def test_the_first_and_last_possible_times_come_back_from_the_database(spark, tm
     assert_matches_sql(export.database_append(spark, folder), folder, sql.DATABASE_APPEND)
 
 
+def test_the_exported_table_is_read_back_in_slices_at_the_times_sent(spark, tmp_path, monkeypatch):
+    rows = [{"request_id": "r", "request_timestamp": MORNING}] * 20
+    borders = []
+    monkeypatch.setattr(export, "time_slices", lambda name, times: borders.extend(times) or time_slices(name, borders))
+    assert export.database_append(spark, write_tables(tmp_path, silver_requests=rows)).count() == len(rows)
+    assert set(borders) == {MORNING}
+
+
+def test_empty_snapshots_give_an_empty_database_table(spark, tmp_path):
+    assert export.database_append(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_coordinates_stay_numbers_in_the_database_when_some_are_not_finite(spark):
+    table, values = export.embedded_table(spark, "requests"), [6.1, None, math.nan, math.inf, -math.inf]
+    sent = requests(spark, *({"latitude": value} for value in values))
+    table.append(sent)
+    assert_same_rows(table.read(spark), sent)
+    assert rows_of(table.read(spark, ['"latitude" > 6']).select("latitude")) == [(6.1,)]
+
+
 def test_a_failed_export_is_logged_and_raised(spark, caplog):
     # The address and password are made up for the test.
     environment = {"CIVICLAKE_JDBC_URL": "jdbc:nowhere:db", "CIVICLAKE_JDBC_PASSWORD": "made-up"}
