@@ -114,12 +114,13 @@ class TextEncoder:
         new = distinct.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new))
 
-        used = pa.record_batch([known["pre_token"], known["ids"], known["uses"].to_numpy() + is_wanted], KNOWN)
-        known = pa.concat_batches([used, pa.record_batch([new, self._encode(new), np.ones(len(new), np.int32)], KNOWN)])
+        uses = known["uses"].to_numpy() + is_wanted
+        added = pa.record_batch([new, self._encode(new), np.ones(len(new), np.int32)], KNOWN)
+        self._known = known = pa.concat_batches([known.drop_columns("uses").append_column("uses", uses), added])
         ids = known["ids"].take(places)
         while known.nbytes > MAX_REMEMBERED_BYTES:
-            known = known.take(np.argsort(-known["uses"].to_numpy(), kind="stable")[: len(known) * 3 // 4])
-        self._known = known
+            most_used = np.argsort(-known["uses"].to_numpy(), kind="stable")[: len(known) * 3 // 4]
+            self._known = known = known.take(most_used)
         return ids
 
 

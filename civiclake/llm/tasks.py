@@ -54,9 +54,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
 
 
 def then_release(batches: Batches) -> Batches:
-    """The batches, after which the worker gives back its unused memory. An idle one would otherwise keep its peak."""
-    yield from batches
-    pa.default_memory_pool().release_unused()
+    """The batches, after which the worker gives back its unused memory. An idle one would otherwise keep its peak.
+
+    Until then Arrow shares NumPy's allocator, so that each can reuse what the other has freed.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield from batches
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
