@@ -1,14 +1,12 @@
 """Linking the records of one request that came through different systems under different ids.
 
-Comparing all the reports of a busy place in pairs would never finish. A report is instead compared with
-the earlier ones of the last two days, from other systems, that share a block with it:
+A report is compared with all the earlier ones of the last two days that other systems sent for its service
+and commune, since a repeat may share neither words nor the spelling of a place with its original. Chains of
+links then join any number of records.
 
-* a MinHash band of its wording (Broder, "On the resemblance and containment of documents", 1997), which
-  finds each near copy of its text however many other reports were made at the same moment;
-* its neighborhood, or just its service and commune. Wording says nothing there, so the reports that one
-  system made in one hour and delivered together are interchangeable, and the first stands for them all.
-
-Chains of links then join any number of records.
+The work grows with the square of the reports that one service and commune get in two days, so busy ones are
+split over many tasks. The pairs are never stored or shuffled: the task that makes them counts them for the
+model, and in a second pass keeps the best of each report.
 
 A link is judged by place names, times and wording alone, so it needs no coordinates. How much each of
 these says is learned from the links whose two records happen to have coordinates as well: those show
@@ -48,14 +46,14 @@ DATE_GAP_HOUR_BANDS = (1, 12, 24)
 DELAY_DAY_BANDS = (2, 3)
 SIMILARITY_BANDS = (0.25, 0.5, 0.75)
 
-# Two wordings that share two thirds of their words meet in some band 98 times in 100.
-N_BANDS = 12
-BAND_HASHES = 3
+# Powers of e, rounded up, so that a band is about the logarithm of the count.
+RIVAL_BANDS = (3, 8)
+
+BLOCK = ["topic", "period"]
 
-# The kinds of block, from the most telling to the least.
-NEIGHBORHOOD, WORDING, TOPIC = range(3)
+# Reports that agree in these are rivals: only their wording tells which of them a later report repeats.
+RIVALS = ["topic", "neighborhood", "minute", "system", "batch_date"]
 
-BLOCK = ["block", "period"]
 REPORT_DETAILS = ["record_id", "batch_date", "delay_days", "neighborhood", "wording", "latitude", "longitude"]
 LINK = ["request_id", "matched_record_id", "matched_request_id", "hours_apart", "wording_similarity"]
 
@@ -64,18 +62,15 @@ def link_across_systems(documents: DataFrame, catalog: Catalog, min_probability:
     """Link each report to the likeliest earlier one that another system sent for the same service and commune.
 
     ``match_probability`` is the chance that both are about the same spot. Only links of at least
-    ``min_probability`` are returned.
+    ``min_probability`` are returned. Of equally likely partners the closest in wording wins, then the
+    closest in time, then the first to land.
     """
     reports = store(_reports_by_topic(store(_parse(documents, catalog), "requests")), "reports")
-    details = reports.drop("topic", "system", "bands")
-    partners = details.select(F.col("record_id").alias("matched_record_id"), F.struct("*").alias("partner"))
     metres = distance_m(F.col("latitude"), F.col("longitude"), F.col("partner.latitude"), F.col("partner.longitude"))
     evidence = _evidence()
     links = (
         _candidates(reports)
-        .join(partners, "matched_record_id")
-        .join(details, "record_id")
-        .where("request_id != partner.request_id")
+        .withColumn("matched_record_id", F.col("partner.record_id"))
         .withColumn("matched_request_id", F.col("partner.request_id"))
         .withColumn("hours_apart", (F.col("minute") - F.col("partner.minute")) / 60)
         .withColumn("wording_similarity", _jaccard("wording", "partner.wording"))
@@ -84,13 +79,15 @@ def link_across_systems(documents: DataFrame, catalog: Catalog, min_probability:
         .select("record_id", *LINK, "is_same_spot", *(trait.alias(name) for name, trait in evidence.items()))
     )
     # Without any coordinates to learn from, a link needs a quiet place or much the same words, and like names.
-    by_place = F.when(F.col("block_kind") != WORDING, (F.col("likeness") - F.col("busyness")) / 2)
+    # Rivals share the odds that the place gives, or one among many would be linked for a few chance words.
+    by_place = (F.col("likeness") - F.col("busyness")) / 2 - F.col("rivals")
     prior_log_odds = F.greatest(by_place, 2 * (F.col("likeness") - 2)) - F.col("name_distance")
+    preference = F.struct("probability", "wording_similarity", -F.col("hours_apart"), -F.col("matched_record_id"))
     return (
-        with_probability(store(links, "links"), list(evidence), "is_same_spot", prior_log_odds)
+        with_probability(links, list(evidence), "is_same_spot", prior_log_odds)
         .where(F.col("probability") >= min_probability)
         .groupBy("record_id")
-        .agg(F.max(F.struct("probability", *LINK)).alias("best"))
+        .agg(F.max_by(F.struct("probability", *LINK), preference).alias("best"))
         .select("record_id", *(f"best.{name}" for name in LINK), F.col("best.probability").alias("match_probability"))
     )
 
@@ -130,55 +127,48 @@ def _reports_by_topic(requests: DataFrame) -> DataFrame:
         "minute": F.floor(to_micros("request_timestamp") / MICROS_PER_MINUTE),
         "delay_days": F.datediff("batch_date", F.to_date("request_timestamp")),
     }
-    least = (f"array_min(transform(wording, word -> xxhash64(word, band, {n})))" for n in range(BAND_HASHES))
-    bands = f"if(size(wording) > 0, transform(sequence(1, {N_BANDS}), band -> xxhash64({', '.join(least)})), array())"
     return (
         lookup_join(requests, translations(requests), ["category"], ["record_id"], "left")
         .withColumns(derived)
         .groupBy("topic", "minute", "system", "request_id")
         .agg(F.min_by(F.struct(*REPORT_DETAILS), "record_id").alias("first_copy"))
         .select("topic", "minute", "system", "request_id", "first_copy.*")
-        .withColumn("bands", F.expr(bands))
+        .withColumn("period", F.floor(F.col("minute") / MAX_GAP_MINUTES))
     )
 
 
 def _candidates(reports: DataFrame) -> DataFrame:
-    """The pairs worth judging, each with the most telling kind of block that offers it, and how busy that block is."""
-
-    def block(kind: int, *keys: Column | str) -> Column:
-        return F.struct(F.lit(kind).alias("block_kind"), F.xxhash64(F.lit(kind), "topic", *keys).alias("block"))
-
-    neighborhood = F.when(F.isnotnull("neighborhood"), block(NEIGHBORHOOD, "neighborhood"))
-    places = F.array_compact(F.array(neighborhood, block(TOPIC)))
-    blocked = reports.withColumn("period", F.floor(F.col("minute") / MAX_GAP_MINUTES)).select(
-        "*", F.inline(F.concat(places, F.transform("bands", lambda band: block(WORDING, band))))
-    )
-    gap = F.col("minute") - F.col("offer.minute")
-    is_earlier = (gap > 0) | ((gap == 0) & (F.col("offer.record_id") < F.col("record_id")))
-    fits = is_earlier & (gap <= MAX_GAP_MINUTES) & (F.col("system") != F.col("offer.system"))
-    seekers = blocked.select(*BLOCK, "block_kind", "record_id", "minute", "system")
-    return (
-        salted_join(seekers, _offers(blocked), BLOCK, ["record_id"], where=fits, min_share=PAIRING_SHARE)
-        .groupBy("record_id", F.col("offer.record_id").alias("matched_record_id"))
-        .agg(F.min(F.struct("block_kind", "block_reports")).alias("source"))
-        .select("record_id", "matched_record_id", "source.*")
-    )
-
-
-def _offers(blocked: DataFrame) -> DataFrame:
-    """The reports that each block offers to its own period and the next: the first of each interchangeable set.
-
-    However busy a place is, it offers one report per hour, system and delivery. A band offers that many
-    for each distinct wording.
+    """Each report beside each ``partner`` that it could repeat."""
+    offers = store(_offers(reports), "offers").select(*BLOCK, F.struct("*").alias("partner"))
+    gap = F.col("minute") - F.col("partner.minute")
+    is_earlier = (gap > 0) | ((gap == 0) & (F.col("partner.record_id") < F.col("record_id")))
+    is_other = (F.col("system") != F.col("partner.system")) & (F.col("request_id") != F.col("partner.request_id"))
+    fits = is_earlier & (gap <= MAX_GAP_MINUTES) & is_other
+    return salted_join(reports, offers, BLOCK, ["record_id"], where=fits, min_share=PAIRING_SHARE)
+
+
+def _offers(reports: DataFrame) -> DataFrame:
+    """The partners on offer in their own period and the next, with their rivals and how busy their place is then."""
+    periods = F.explode(F.array("period", F.col("period") + 1))
+    rivals = reports.groupBy(*RIVALS).agg(F.count("*").alias("n_rivals")).where("n_rivals > 1")
+    offers = lookup_join(_without_redundant(reports), rivals, RIVALS, ["record_id"], "left")
+    offers = offers.withColumn("period", periods)
+    for name, keys in {"topic_reports": BLOCK, "neighborhood_reports": [*BLOCK, "neighborhood"]}.items():
+        counts = reports.withColumn("period", periods).groupBy(*keys).agg(F.count("*").alias(name))
+        offers = lookup_join(offers, counts, keys, ["record_id"])
+    return offers
+
+
+def _without_redundant(reports: DataFrame) -> DataFrame:
+    """Leave out the reports that can neither be chosen as a partner nor teach the model, which changes no result.
+
+    Of reports that are equal in all evidence the first wins every tie. Their request ids differ, so the second
+    serves whoever has the id of the first. The rest matter only if they have coordinates to learn from.
     """
-    hour = F.when(F.pmod("minute", F.lit(MINUTES_PER_DAY)) != 0, F.floor(F.col("minute") / 60))
-    content = F.when(F.col("block_kind") == WORDING, F.xxhash64("wording", "neighborhood"))
-    return (
-        blocked.groupBy(*BLOCK, F.floor(F.col("minute") / MINUTES_PER_DAY), hour, "system", "batch_date", content)
-        .agg(F.min(F.struct("minute", "record_id", "system")).alias("offer"), F.count("*").alias("n"))
-        .select("block", F.explode(F.array("period", F.col("period") + 1)).alias("period"), "offer", "n")
-        .select(*BLOCK, "offer", F.sum("n").over(Window.partitionBy(*BLOCK)).alias("block_reports"))
-    )
+    equals = Window.partitionBy("topic", "minute", "system", "batch_date", "neighborhood", "wording")
+    is_located = F.isnotnull("latitude") & F.isnotnull("longitude")
+    unlocated = reports.where(~is_located).withColumn("place", F.row_number().over(equals.orderBy("record_id")))
+    return reports.where(is_located).unionByName(unlocated.where("place <= 2").drop("place"))
 
 
 def _evidence() -> dict[str, Column]:
@@ -191,9 +181,12 @@ def _evidence() -> dict[str, Column]:
     gap = F.when(has_clock_time[0] & has_clock_time[1], _band("hours_apart", GAP_HOUR_BANDS))
     delays = (_band(days, DELAY_DAY_BANDS) for days in ("delay_days", "partner.delay_days"))
     typos = F.levenshtein("neighborhood", "partner.neighborhood", MAX_TYPOS)
+    same_neighborhood = F.coalesce(F.col("neighborhood") == F.col("partner.neighborhood"), F.lit(False))
+    nearby, in_commune = (_band(f"partner.{scope}_reports", BUSYNESS_BANDS) for scope in ("neighborhood", "topic"))
     return {
-        "block_kind": F.col("block_kind"),
-        "busyness": _band("block_reports", BUSYNESS_BANDS),
+        "same_neighborhood": same_neighborhood,
+        "busyness": F.when(same_neighborhood, nearby).otherwise(in_commune),
+        "rivals": _band("partner.n_rivals", RIVAL_BANDS),
         "name_distance": F.when(typos == 0, 0).when(typos > 0, 1).when(typos.isNull(), 2).otherwise(3),
         "gap": F.concat_ws(" ", gap.otherwise(_band("hours_apart", DATE_GAP_HOUR_BANDS)), *has_clock_time),
         "delivery": F.concat_ws(" ", F.col("batch_date") == F.col("partner.batch_date"), *delays),

@@ -179,6 +179,32 @@ def test_near_copies_made_at_one_moment_find_their_own_originals(spark, n_report
     assert n_right >= min_recall * n_reports and n_right >= 0.99 * len(links)
 
 
+def reports_of_one_day(spark, sent):
+    """Raw documents for (request id, system, description), all of one neighborhood and without a time of day."""
+    place = {"city": "Kara", "district": "Bè", "date": "2026-02-01"}
+    docs = [{"id": request_id, system: "eau", "description": text, **place} for request_id, system, text in sent]
+    return frame(spark, [(n, "f", date(2026, 2, 1), json.dumps(doc)) for n, doc in enumerate(docs)], BRONZE)
+
+
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_reworded_repeats_find_originals_that_are_not_the_first_of_their_day(spark, monkeypatch, at_scale):
+    if at_scale:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
+    originals = [(f"a{n}", "type", f"pipe burst outside landmark{n} since this morning") for n in range(30)]
+    repeats = [(f"b{n}", "service", f"street flooded near landmark{n} please send someone") for n in range(30)]
+    bronze = reports_of_one_day(spark, originals + repeats)
+    links = cross_source.link_across_systems(bronze, DEFAULT_CATALOG, min_probability=0)
+    assert dict(rows_of(links.select("request_id", "matched_request_id"))) == {f"b{n}": f"a{n}" for n in range(30)}
+
+
+def test_a_report_is_linked_although_the_first_of_its_equal_partners_has_its_id(spark):
+    sent = [("x", "type"), ("y", "type"), ("z", "type"), ("x", "service"), ("w", "service")]
+    bronze = reports_of_one_day(spark, [(*sender, "Pipe burst by the school") for sender in sent])
+    links = cross_source.link_across_systems(bronze, DEFAULT_CATALOG)
+    assert rows_of(links.select("record_id", "matched_record_id")) == [(3, 1), (4, 0)]
+
+
 def test_links_are_borne_out_by_the_coordinates_that_they_do_not_compare(spark, large_dir):
     located = f"WITH {normalized()} SELECT record_id, latitude, longitude FROM silver WHERE latitude + longitude > 0"
     position = {record_id: at for record_id, *at in rows_of(run_sql(large_dir, located))}
