@@ -28,7 +28,7 @@ from civiclake.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
 from civiclake.llm.words import sequence_hashes, word_hashes
 from civiclake.sources import filesystem
 
-ORDER = 2
+ORDER = 3
 
 # The model gets one shard per order for this much text. A task holds some twenty times that while it sums one.
 SHARD_TEXT_BYTES = 8 * 2**20

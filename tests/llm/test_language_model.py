@@ -66,7 +66,7 @@ def measures(row):
 
 def test_the_sample_matches_the_definition(spark, sample_dir, sample_texts):
     held_out = {doc_id for doc_id in sample_texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    model = PlainModel([text for doc_id, text in sample_texts.items() if doc_id not in held_out], order=2)
+    model = PlainModel([text for doc_id, text in sample_texts.items() if doc_id not in held_out], order=3)
     rows = language_model_scores(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(sample_texts)
     assert {row.doc_id for row in rows if row.held_out} == held_out
@@ -74,7 +74,7 @@ def test_the_sample_matches_the_definition(spark, sample_dir, sample_texts):
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_other_orders_in_many_shards(spark, sample_texts, tmp_path, monkeypatch, order):
     monkeypatch.setattr(buckets, "FAN_OUT", 4)
     texts = [*ODD_TEXTS, *list(sample_texts.values())[:150], "begin end", "begin end"]
@@ -85,6 +85,13 @@ def test_other_orders_in_many_shards(spark, sample_texts, tmp_path, monkeypatch,
     assert [measures(row) for row in rows] == [model.measures(text) for text in texts]
 
 
+def test_known_word_pairs_in_an_unknown_sequence_score_lower(spark, tmp_path):
+    fluent, spliced = ["cats chase mice", "dogs chase cars"], ["cats chase cars", "dogs chase mice"]
+    train_language_model(documents(spark, enumerate(fluent * 5)), str(tmp_path))
+    rows = score_documents(documents(spark, enumerate(fluent + spliced)), str(tmp_path)).orderBy("doc_id").collect()
+    assert min(row.score for row in rows[:2]) > max(row.score for row in rows[2:])
+
+
 def test_the_definition_is_a_distribution(sample_texts):
     model = PlainModel(list(sample_texts.values())[:50], order=3)
     for context in [(BEGIN, BEGIN), (b"of", b"the"), (b"unseen", b"the"), (b"the", b"unseen")]:
@@ -95,7 +102,7 @@ def test_odd_rows_are_all_learned_and_scored(spark, tmp_path):
     rows = odd_rows()
     train_language_model(documents(spark, rows), str(tmp_path))
     scored = score_documents(documents(spark, rows), str(tmp_path)).collect()
-    model = PlainModel([text for _, text in rows], 2)
+    model = PlainModel([text for _, text in rows], 3)
     assert [(row.doc_id, measures(row)) for row in scored] == [(doc_id, model.measures(text)) for doc_id, text in rows]
 
 
