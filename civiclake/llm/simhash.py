@@ -80,6 +80,8 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, se
     first_close = F.coalesce(*(F.when(distance <= radius, number) for number, distance in enumerate(distances)))
     is_one_way = (F.array(*distances)[F.col("segment")] > 0) | (F.col("a") > F.col("b"))
     is_link = (F.bit_count(difference) <= max_distance) & (first_close == F.col("segment")) & is_one_way
+    # Spark sizes both sides as they were before they were multiplied, and would broadcast every probe.
+    tables = tables.hint("merge")
     links = salted_join(probes, tables, ["segment", "value"], ["a"], where=is_link, min_share=PAIRING_SHARE)
     return links.select("a", "b")
 

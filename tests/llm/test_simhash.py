@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from civiclake.llm.queries import simhash_groups
 from civiclake.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from tests.helpers import physical_plan
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose, tuples
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -61,6 +62,12 @@ def test_every_close_pair_is_found_once(spark, max_distance, segments):
     assert tuples(found) == tuples((a, b) for a, b in pairs if (a ^ b).bit_count() <= max_distance)
 
 
+def test_the_search_broadcasts_neither_its_probes_nor_its_tables(spark):
+    pairs = close_fingerprints(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint").distinct())
+    assert pairs.collect() == []
+    assert "Broadcast" not in physical_plan(pairs)
+
+
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(1, 2000), prose(2, 100)
     rows = [(number, text) for number in range(10, 1500)] + [(7, f"{text} more"), (7, f"{text} more"), (None, text)]
