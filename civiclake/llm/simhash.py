@@ -102,11 +102,14 @@ def near_duplicate_groups(
     links = close_fingerprints(rows.select("fingerprint").distinct(), max_distance, segments)
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY)
     members = rows.withColumnRenamed("fingerprint", "node")
-    return summarize_clusters(members, spanning_edges(links), ROW_KEY, first=F.min(rank)).select(
+    # Most documents are alone in their group, and would make the table of groups nearly as long as the corpus.
+    grouped = summarize_clusters(members, spanning_edges(links), ROW_KEY, min_members=2, first=F.min(rank))
+    first = F.coalesce("first", rank)
+    return grouped.select(
         *ROW_KEY,
         F.col("node").alias("fingerprint"),
-        F.col("first.doc_id").alias("component_id"),
-        (F.col("first") == rank).alias("is_first"),
+        first["doc_id"].alias("component_id"),
+        (first == rank).alias("is_first"),
     )
 
 

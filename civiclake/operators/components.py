@@ -49,18 +49,21 @@ def spanning_edges(edges: DataFrame) -> DataFrame:
 
 
 def summarize_clusters(
-    members: DataFrame, edges: DataFrame, spread_by: Sequence[str], **summaries: Column
+    members: DataFrame, edges: DataFrame, spread_by: Sequence[str], min_members: int = 1, **summaries: Column
 ) -> DataFrame:
     """Give each member the named aggregates over all the members of its cluster.
 
     Every member sits on a ``node``, and a cluster is the nodes that ``edges`` connect. One cluster
     may hold most of the members: they are aggregated and joined back, never gathered. ``members``
-    is read twice, and ``spread_by`` should tell them apart.
+    is read twice, and ``spread_by`` should tell them apart. A cluster of fewer than ``min_members``
+    is left out of the table that is joined back, and its members get nulls.
     """
     labelled = lookup_join(members, connected_components(edges), ["node"], spread_by, "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    clusters = labelled.groupBy("component").agg(*(summary.alias(name) for name, summary in summaries.items()))
-    return lookup_join(labelled, clusters, ["component"], spread_by).drop("component")
+    named = (summary.alias(name) for name, summary in summaries.items())
+    clusters = labelled.groupBy("component").agg((F.count("*") >= min_members).alias("is_summarized"), *named)
+    clusters = clusters.where("is_summarized").drop("is_summarized")
+    return lookup_join(labelled, clusters, ["component"], spread_by, "left").drop("component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

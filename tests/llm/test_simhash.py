@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from civiclake.llm.queries import simhash_groups
 from civiclake.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from civiclake.operators import skew
 from tests.helpers import physical_plan
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose, tuples
 
@@ -68,6 +69,14 @@ def test_the_search_broadcasts_neither_its_probes_nor_its_tables(spark):
     assert "Broadcast" not in physical_plan(pairs)
 
 
+def test_documents_without_a_duplicate_are_not_broadcast(spark, monkeypatch):
+    sent, broadcast = [], skew.F.broadcast
+    monkeypatch.setattr(skew.F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    groups = near_duplicate_groups(documents(spark, [(number, prose(number % 99, 60)) for number in range(100)]))
+    assert tuples(groups, "doc_id", "component_id") == tuples((number, number % 99) for number in range(100))
+    assert max(sent) == 1
+
+
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(1, 2000), prose(2, 100)
     rows = [(number, text) for number in range(10, 1500)] + [(7, f"{text} more"), (7, f"{text} more"), (None, text)]
