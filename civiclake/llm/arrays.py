@@ -39,6 +39,19 @@ def run_offsets(opens: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(opens), len(opens))
 
 
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """``argsort`` for unsigned 64-bit hashes. Sorting them with their places in the low bits is much faster."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    rough = hashes[order]
+    return order if (rough[1:] >= rough[:-1]).all() else order[np.argsort(rough, kind="stable")]
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
     mixed = hashes * GOLDEN

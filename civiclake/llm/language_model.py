@@ -3,14 +3,21 @@
 The formulas are those of Chen and Goodman, "An empirical study of smoothing techniques for language
 modeling" (1998). Spark counts the longest n-grams and derives each shorter order from the one above,
 in one shuffle per order. N-grams are dealt by their own hash and summed before every shuffle, so no
-frequent word or context gathers in one task. Each shard is stored as an array of sorted hashes with
-the counts beside it, which the scoring tasks map into memory and search.
+frequent word or context gathers in one task. Each shard is stored as packed tables of hashes and
+counts, which the scoring tasks map into memory and search.
+
+Shuffled n-grams take several times the space of their text, so a large corpus is counted in passes,
+and Spark drops the shuffle files of each before the next. The vocabulary is split into as many parts,
+and a pass takes the n-grams whose last word but one is in its part. That word keeps its place in every
+suffix and ends every context, so the sums of one pass are complete without the others.
 
 A text's tokens are its words, split at ASCII white space with A to Z lower-cased, and one end token.
 """
 
 import json
-from collections.abc import Callable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -21,11 +28,13 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from civiclake.llm import shared_files
-from civiclake.llm.arrays import changes, offsets_of, owners, scale_to
+from civiclake.llm.arrays import changes, hash_order, list_array, narrowed, offsets_of, owners, scale_to
 from civiclake.llm.buckets import count_buckets, deal, padded, per_bucket, records_in, strides_for, text_size
 from civiclake.llm.corpus import utf8_texts
+from civiclake.llm.count_tables import CountTable, pack
 from civiclake.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
-from civiclake.llm.words import sequence_hashes, word_hashes
+from civiclake.llm.words import lower_word_hashes, sequence_hashes
+from civiclake.session import assumed_settings
 from civiclake.sources import filesystem
 
 ORDER = 3
@@ -33,6 +42,13 @@ ORDER = 3
 # The model gets one shard per order for this much text. A task holds some twenty times that while it sums one.
 SHARD_TEXT_BYTES = 8 * 2**20
 
+# Each pass reads all the text again, and has its share of the shuffled n-grams on disk.
+MAX_PASSES = 8
+PASS_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# A task sums about this many n-grams before it sends them.
+SENT_NGRAMS = 2**20
+
 MANIFEST = "model.json"
 
 # No word holds a space, so no word can be taken for one of these.
@@ -58,26 +74,19 @@ def train_language_model(
     """Count every n-gram of the documents, up to ``order`` tokens, and store the model in an empty, shared folder.
 
     Nothing is pruned or rounded. A null or empty text is one end token, and a repeated row counts each
-    time. Only ``text`` is read. An empty table gives a model to which every text has probability one.
+    time. Only ``text`` is read, once per pass, and must be the same each time. An empty table gives a
+    model to which every text has probability one.
     """
     spark = documents.sparkSession
     folder = shared_files.claim_folder(spark, folder)
     texts = utf8_texts(documents).select("text")
-    n_shards = count_buckets(texts, text_size(texts), shard_text_bytes)
-    strides = strides_for(n_shards)
-    send = partial(_dealt, n_shards=n_shards, stride=strides[0])
-
-    def count(batches: Batches) -> Batches:
-        for batch in slices(batches, size=4 * SLICE_BYTES):
-            words, is_token, _ = _ngrams(batch["text"], order)
-            entries = _named([word[is_token] for word in words]) | {"occurrences": np.ones(is_token.sum(), np.uint8)}
-            yield send(entries)
-
-    rows = map_batches(texts, count, DEALT_COLUMNS)
-    for _ in range(order):
-        rows = per_bucket(rows, strides, partial(_store_shard, folder=folder, send=send), DEALT_COLUMNS)
-    shards = sorted((json.loads(row.shard) for row in rows.select("shard").collect()), key=lambda shard: shard["file"])
-    levels = [_summarize([shard for shard in shards if shard["order"] == n + 1]) for n in range(order)]
+    size = text_size(texts)
+    # Below order 3 no word has both its neighbours in one n-gram, so the counts cannot be split.
+    n_passes = min(MAX_PASSES, 1 + size // (2 * shard_text_bytes)) if order > 2 else 1
+    n_shards = count_buckets(texts, math.ceil(size / n_passes), shard_text_bytes)
+    with assumed_settings(spark, PASS_SETTINGS):
+        parts = [_count_part(texts, folder, order, part, n_passes, n_shards) for part in range(n_passes)]
+    levels = [_summarize(parts, n + 1) for n in range(order)]
     filesystem.publish_text(spark, f"{folder}/{MANIFEST}", json.dumps(levels))
 
 
@@ -96,12 +105,12 @@ def score_documents(documents: DataFrame, folder: str) -> DataFrame:
     levels = json.loads(filesystem.read_text(spark, f"{folder}/{MANIFEST}"))
     mounted = shared_files.mounted_path(folder)
     if not mounted:
-        for name in (name for level in levels for name in level["files"]):
+        for name in (name for level in levels for files in level["files"] for name in files):
             spark.sparkContext.addFile(f"{folder}/{name}")
 
     def score(batches: Batches) -> Batches:
         model = _MappedModel(mounted or SparkFiles.getRootDirectory(), levels)
-        for batch in slices(batches):
+        for batch in slices(batches, size=2 * SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], **model.score(batch["text"])})
 
     columns = "n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"
@@ -117,18 +126,42 @@ def discounts(counts_of_counts: Sequence[int]) -> Sequence[float]:
     return (0.0, *amounts) if min(amounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The words of the n-gram that ends at each place, whether the place is a token, and the number of its text.
+def _count_part(texts: DataFrame, folder: str, order: int, part: int, n_parts: int, n_shards: int) -> list[dict]:
+    """One pass: store the shards of all orders for one part of the vocabulary, and describe them."""
+    strides = strides_for(n_shards)
+    send = partial(_dealt, n_shards=n_shards, stride=strides[0])
 
-    Each text has one place before its first token, which is only a context.
-    """
-    hashes, offsets = word_hashes(text.lower().split() for text in texts.to_pylist())
-    ended = np.insert(hashes, offsets[1:], END)
-    tokens = np.insert(ended, offsets[:-1] + np.arange(len(texts)), BEGIN)
-    offsets = offsets_of(np.diff(offsets) + 2)
-    text = owners(offsets)
-    place = np.arange(len(tokens)) - offsets[text]
-    return [np.where(place >= back, np.roll(tokens, back), BEGIN) for back in reversed(range(order))], place > 0, text
+    def count(batches: Batches) -> Batches:
+        for words in _ngrams_of_part(batches, order, part, n_parts):
+            yield send(_named(words) | {"occurrences": np.ones(len(words[0]), np.uint8)})
+
+    rows = map_batches(texts, count, DEALT_COLUMNS)
+    for _ in range(order):
+        rows = per_bucket(rows, strides, partial(_store_shard, folder=folder, send=send), DEALT_COLUMNS)
+    return sorted((json.loads(row.shard) for row in rows.select("shard").collect()), key=lambda shard: shard["file"])
+
+
+def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, each text after enough begin marks to fill a context, and the offset of each text."""
+    hashes, offsets = lower_word_hashes(texts)
+    places = np.column_stack([offsets[:-1]] * (order - 1) + [offsets[1:]]).ravel()
+    marks = np.tile(np.array([BEGIN] * (order - 1) + [END]), len(texts))
+    return np.insert(hashes, places, marks), offsets_of(np.diff(offsets) + order)
+
+
+def _ngrams_of_part(batches: Batches, order: int, part: int, n_parts: int) -> Iterator[np.ndarray]:
+    """The n-grams whose last word but one is in the part, as a row of first words, one of second words and so on."""
+    held, n_held = [], 0
+    for batch in slices(batches, size=SLICE_BYTES // 4):
+        tokens, _ = _tokens(batch["text"], order)
+        ends = np.flatnonzero((tokens != BEGIN) & np.roll(scale_to(tokens, n_parts) == part, 1))
+        held.append(tokens[ends + np.arange(1 - order, 1)[:, None]])
+        n_held += len(ends)
+        if n_held >= SENT_NGRAMS:
+            words, held, n_held = np.hstack(held), [], 0
+            yield words
+    if n_held:
+        yield np.hstack(held)
 
 
 def _named(words: Sequence[np.ndarray]) -> Entries:
@@ -139,39 +172,60 @@ def _words(entries: Entries) -> list[np.ndarray]:
     return [values for name, values in entries.items() if name not in SUMS]
 
 
-def _narrowed(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+def _count(entries: Entries) -> np.ndarray:
+    return entries["count"] if "count" in entries else entries["occurrences"]
+
+
+def _count_names(order: int) -> tuple[str, ...]:
+    """What a stored model keeps of an n-gram itself. Only single words need their occurrences."""
+    return ("count", "occurrences") if order == 1 else ("count",)
 
 
 def _add_up(*parts: Entries) -> tuple[np.ndarray, Entries]:
     """The sorted hashes of the distinct n-grams, and their entries with the counts summed."""
     entries = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
     keys = sequence_hashes(_words(entries))
-    order = np.argsort(keys)
+    order = hash_order(keys)
     firsts = np.flatnonzero(changes(keys[order]))
-    chosen = order[firsts]
+    chosen, bounds = order[firsts], np.append(firsts, len(keys))
     return keys[chosen], {
-        name: _narrowed(np.add.reduceat(values[order], firsts, dtype=np.uint64)) if name in SUMS else values[chosen]
+        name: narrowed(np.diff(offsets_of(values[order])[bounds])) if name in SUMS else values[chosen]
         for name, values in entries.items()
     }
 
 
 def _dealt(entries: Entries, n_shards: int, stride: int) -> pa.RecordBatch:
     keys, entries = _add_up(entries)
-    # Side by side, the entries of one first word compress better.
-    order = np.argsort(entries["word_0"])
-    return padded(deal(pa.record_batch(entries).take(order), scale_to(keys[order], n_shards), stride), DEALT)
+    shards = scale_to(keys, n_shards)
+    # Side by side, the entries that share their last word but one compress better.
+    order = hash_order(shards.view(np.uint64) << np.uint64(44) | _words(entries)[-2:][0] & np.uint64(2**44 - 2**24))
+    return padded(deal(pa.record_batch(entries).take(order), shards[order], stride), DEALT)
 
 
 def _one_word_shorter(entries: Entries) -> Entries:
     """What distinct n-grams add to the order below: each extends its suffix, and continues its context."""
-    count = entries.get("count", entries["occurrences"])
+    words, count, occurrences = _words(entries), _count(entries), entries["occurrences"]
     is_seen = count > 0
-    words, count = [word[is_seen] for word in _words(entries)], count[is_seen]
-    blank = dict.fromkeys(SUMS, np.zeros(len(count), np.uint8))
-    suffixes = _named(words[1:]) | blank | {"occurrences": entries["occurrences"][is_seen], "count": count > 0}
-    contexts = _named(words[:-1]) | blank | {"total": count, "once": count == 1, "twice": count == 2, "more": count > 2}
-    return {name: np.concatenate([suffixes[name], contexts[name]]) for name in suffixes}
+
+    def added(where: np.ndarray, shorter: Sequence[np.ndarray], **sums: np.ndarray) -> Entries:
+        chosen = np.flatnonzero(where)
+        blank = dict.fromkeys(SUMS, np.zeros(len(chosen), np.uint8))
+        return blank | {name: values[chosen] for name, values in (_named(shorter) | sums).items()}
+
+    continued = {"total": count, "once": count == 1, "twice": count == 2, "more": count > 2}
+    if len(words) == 2 and "total" in entries:
+        # The pairs that end in a word are spread over the passes. Its own pass has them all as contexts,
+        # and sees it continued once for each occurrence. Only the end token is never continued.
+        is_context = (entries["total"] > 0) & (words[1] != BEGIN)
+        parts = [
+            added(is_seen, words[:1], occurrences=occurrences * (words[0] != BEGIN), **continued),
+            added(is_context, words[1:], count=is_context),
+            added(is_seen & (words[1] == END), words[1:], occurrences=occurrences, count=is_seen),
+        ]
+    else:
+        suffixes = added(is_seen, words[1:], occurrences=occurrences, count=is_seen)
+        parts = [suffixes, added(is_seen, words[:-1], **continued)]
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
 def _store_shard(bucket: int, batches: Batches, folder: str, send: Callable[[Entries], pa.RecordBatch]) -> Batches:
@@ -192,49 +246,89 @@ def _store_shard(bucket: int, batches: Batches, folder: str, send: Callable[[Ent
     order = len(_words(entries))
 
     name = shared_files.unique_name(f"order{order}-{bucket:08}", ".arrow")
-    table = pa.record_batch({"key": keys} | {name: entries[name] for name in SUMS if name in entries})
+    table = pa.record_batch({name: list_array(values, [0, len(values)]) for name, values in _packed(keys, entries)})
     with shared_files.create(f"{folder}/{name}") as sink, pa.ipc.new_file(sink, table.schema) as writer:
         writer.write_batch(table)
 
-    count = entries.get("count", entries["occurrences"])
-    tally = [*(np.sum(count == k) for k in range(1, 5)), np.sum(count > 0), count.sum(), entries["occurrences"].sum()]
-    shard = json.dumps({"order": order, "file": name, "tally": list(map(int, tally))})
-    yield padded({"bucket": [bucket], "shard": [shard]}, DEALT)
-    if order > 1:
-        yield send(_one_word_shorter(entries))
-
-
-def _summarize(shards: Sequence[dict]) -> dict:
-    """The files of one order, in the order of their hashes, with the order's discounts and totals."""
-    *counts_of_counts, distinct, total, occurrences = map(sum, zip([0] * 7, *(shard["tally"] for shard in shards)))
+    # Each pass has a share of the end token's counts, so they are added up in the manifest.
+    count, occurrences, is_end = _count(entries), entries["occurrences"], (keys == END) & (order == 1)
+    end = [int(count[is_end].sum()), int(occurrences[is_end].sum())]
+    shard = {"order": order, "file": name, "end": end, "tally": _tally(count[~is_end], occurrences[~is_end])}
+    yield padded({"bucket": [bucket], "shard": [json.dumps(shard)]}, DEALT)
+    if order > 1 and len((shorter := _one_word_shorter(entries))["word_0"]):
+        yield send(shorter)
+
+
+def _packed(keys: np.ndarray, entries: Entries) -> Iterator[tuple[str, np.ndarray]]:
+    """The named arrays of a shard's two tables: of its ``ngram`` counts, and of its ``context`` sums."""
+    words, count = _words(entries), _count(entries)
+    sums, tables = entries | {"count": count}, {"ngram": (count > 0, _count_names(len(words)))}
+    if "total" in entries:
+        # Whatever was seen was continued at least once, so a total of one goes without saying.
+        tables["context"] = (entries["total"] > (words[-1] != BEGIN), CONTEXT_SUMS)
+    for kind, (is_kept, names) in tables.items():
+        if is_kept.any():
+            arrays = pack(keys[is_kept], {name: sums[name][is_kept] for name in names})
+            yield from ((f"{kind}.{name}", values) for name, values in arrays.items())
+
+
+def _tally(count: np.ndarray, occurrences: np.ndarray) -> list[int]:
+    sums = [*(np.sum(count == k) for k in range(1, 5)), np.sum(count > 0), count.sum(), occurrences.sum()]
+    return list(map(int, sums))
+
+
+def _summarize(parts: Sequence[Sequence[dict]], order: int) -> dict:
+    """The files of one order, by part and in the order of their hashes, with the order's discounts and totals."""
+    parts = [[shard for shard in part if shard["order"] == order] for part in parts]
+    shards = [shard for part in parts for shard in part]
+    end = list(map(sum, zip([0, 0], *(shard["end"] for shard in shards))))
+    tallies = [_tally(*map(np.array, end)), *(shard["tally"] for shard in shards)]
+    *counts_of_counts, distinct, total, occurrences = map(sum, zip(*tallies))
     once, twice = counts_of_counts[:2]
     sums = {"total": total, "once": once, "twice": twice, "more": distinct - once - twice}
-    sums |= {"distinct": distinct, "tokens": occurrences}
-    return {"files": [shard["file"] for shard in shards], "discounts": discounts(counts_of_counts), **sums}
+    sums |= {"distinct": distinct, "tokens": occurrences, "end": end}
+    files = [[shard["file"] for shard in part] for part in parts]
+    return {"files": files, "discounts": discounts(counts_of_counts), **sums}
 
 
 class _MappedModel:
     """A stored model, mapped into memory. The workers of a machine share its pages, and load them as needed."""
 
     def __init__(self, folder: str, levels: Sequence[dict]):
-        self._levels = levels
-        self._shards = [[self._map(f"{folder}/{name}") for name in level["files"]] for level in levels]
+        self._levels, self._n_parts = levels, len(levels[0]["files"])
+        self._tables = defaultdict(list)
+        for order, level in enumerate(levels, 1):
+            names = {"ngram": _count_names(order), "context": CONTEXT_SUMS}
+            for part, files in enumerate(level["files"]):
+                for kind, arrays in (table for name in files for table in self._map(f"{folder}/{name}").items()):
+                    self._tables[kind, order, part].append(CountTable(arrays, names[kind]))
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        words, is_token, text = _ngrams(texts, len(self._levels))
+        tokens, offsets = _tokens(texts, len(self._levels))
+        is_token, text, parts = tokens != BEGIN, owners(offsets), scale_to(tokens, self._n_parts)
         n_choices, train_tokens = self._levels[0]["distinct"] + 1, self._levels[0]["tokens"]
         probability = np.full(len(text), 1 / n_choices)
         total, once, twice, more = (np.full(len(text), self._levels[0][name]) for name in CONTEXT_SUMS)
-        for order, (level, shards) in enumerate(zip(self._levels, self._shards), 1):
-            found = self._look_up(shards, sequence_hashes(words[-order:]))
+        for order, level in enumerate(self._levels, 1):
+            keys = sequence_hashes([np.roll(tokens, back) for back in reversed(range(order))])
+            places, inverse = self._distinct(keys)
+            found = self._look_up("ngram", order, keys[places], parts[places - (order > 1)], _count_names(order))
             if order == 1:
-                occurrences = found["occurrences"]
-            count, discount = found.get("count", found["occurrences"]), np.array(level["discounts"])
+                is_end = tokens[places] == END
+                found["count"][is_end], found["occurrences"][is_end] = level["end"]
+                occurrences = found["occurrences"][inverse]
+            count, discount = found["count"][inverse], np.array(level["discounts"])
             set_aside = discount[1] * once + discount[2] * twice + discount[3] * more
             mass = count - discount[np.minimum(count, 3)] + set_aside * probability
             np.divide(mass, total, out=probability, where=total > 0)
-            # What ends at one place is the context of the next.
-            total, once, twice, more = (np.roll(found.get(name, 0 * count), 1) for name in CONTEXT_SUMS)
+            if order < len(self._levels):
+                sums = self._look_up("context", order, keys[places], parts[places], CONTEXT_SUMS)
+                is_implied = (found["count"] > 0) & (sums["total"] == 0)
+                sums["total"] += is_implied
+                sums["once"] += is_implied
+                # What ends at one place is the context of the next.
+                before = np.roll(inverse, 1)
+                total, once, twice, more = (sums[name][before] for name in CONTEXT_SUMS)
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.bincount(text[is_token], values[is_token])
@@ -250,22 +344,33 @@ class _MappedModel:
         }
 
     @staticmethod
-    def _map(path: str) -> Entries:
+    def _map(path: str) -> dict[str, dict[str, np.ndarray]]:
         with pa.memory_map(path) as source:
-            table = pa.ipc.open_file(source).get_batch(0)
-        return {name: table[name].to_numpy() for name in table.column_names}
+            stored = pa.ipc.open_file(source).get_batch(0)
+        tables = defaultdict(dict)
+        for column, values in zip(stored.column_names, stored.columns):
+            kind, name = column.split(".")
+            tables[kind][name] = values.values.to_numpy()
+        return tables
 
     @staticmethod
-    def _look_up(shards: Sequence[Entries], keys: np.ndarray) -> Entries:
-        """The stored counts of each hash, zero if it is absent. Sorted queries sweep each shard once."""
-        wanted, inverse = np.unique(keys, return_inverse=True)
-        names = shards[0].keys() - {"key"} if shards else {"occurrences"}
-        found = {name: np.zeros(len(wanted), np.int64) for name in names}
-        for shard in shards:
-            stored = shard["key"]
-            first, end = wanted.searchsorted(stored[0]), wanted.searchsorted(stored[-1], "right")
-            places = stored.searchsorted(wanted[first:end])
-            hits = np.flatnonzero(stored[places] == wanted[first:end])
-            for name in names:
-                found[name][first + hits] = shard[name][places[hits]]
-        return {name: values[inverse] for name, values in found.items()}
+    def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One place of each distinct hash, in the order of the hashes, and for every place the number of its hash."""
+        order, inverse = hash_order(keys), np.empty(len(keys), np.int64)
+        is_new = changes(keys[order])
+        inverse[order] = np.cumsum(is_new) - 1
+        return order[is_new], inverse
+
+    def _look_up(self, kind: str, order: int, keys: np.ndarray, parts: np.ndarray, names: Sequence[str]) -> Entries:
+        """The stored counts of each sorted hash, zero if it is absent from its part. Each shard is swept once."""
+        found = {name: np.zeros(len(keys), np.int64) for name in names}
+        for part in range(self._n_parts):
+            places = np.flatnonzero(parts == part)
+            wanted = keys[places]
+            for table in self._tables[kind, order, part]:
+                first, end = wanted.searchsorted(table.first_key), wanted.searchsorted(table.last_key, "right")
+                hits, counts = table.find(wanted[first:end])
+                hits = places[first + hits]
+                for name in names:
+                    found[name][hits] = counts[name]
+        return found

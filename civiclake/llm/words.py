@@ -4,9 +4,12 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from civiclake.llm.arrays import mix, offsets_of
+from civiclake.llm.arrays import flat_bytes, mix, octets, offsets_of
+
+FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def word_hashes(texts: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -15,6 +18,30 @@ def word_hashes(texts: Iterable[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(hashes), offsets_of([len(text) for text in hashes])
 
 
+def lower_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' words, split at ASCII white space with A to Z lower-cased, and each text's offset.
+
+    Words of up to 24 bytes are hashed all at once, eight bytes a step. The values are not those of ``word_hashes``.
+    """
+    data, offsets = flat_bytes(texts)
+    lowered = np.insert(data, offsets, ord(" ")).tobytes().lower()
+    data = np.frombuffer(lowered, np.uint8)
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths, eights = edges[::2] + 1, edges[1::2] - edges[::2], octets(data, "<")
+
+    hashes = mix(lengths.view(np.uint64))
+    for done in (0, 8, 16):
+        longer = np.flatnonzero(lengths > done) if done else slice(None)
+        piece = eights[starts[longer] + done] & FIRST_BYTES[np.minimum(lengths[longer] - done, 8)]
+        mixed = mix(hashes[longer] ^ piece)
+        hashes[longer] = mix(mixed ^ mixed >> np.uint64(29))
+    longer = np.flatnonzero(lengths > 24)
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = np.fromiter((xxh3_64_intdigest(lowered[start : start + n]) for start, n in spans), np.uint64)
+    return hashes, starts.searchsorted(offsets + np.arange(len(offsets)))
+
+
 def sequence_hashes(words: Sequence[np.ndarray]) -> np.ndarray:
     """One hash for each sequence, given the hashes of all first words, all second words and so on."""
     return reduce(lambda before, word: mix(before) + word, words)

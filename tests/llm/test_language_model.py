@@ -1,11 +1,17 @@
+import json
 import math
+import random
+import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from civiclake.llm import buckets, shared_files
-from civiclake.llm.language_model import score_documents, train_language_model
+from civiclake.llm.count_tables import CountTable, pack
+from civiclake.llm.language_model import MANIFEST, MAX_PASSES, score_documents, train_language_model
 from civiclake.llm.queries import language_model_scores
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose, tuples
 
@@ -85,6 +91,36 @@ def test_other_orders_in_many_shards(spark, sample_texts, tmp_path, monkeypatch,
     assert [measures(row) for row in rows] == [model.measures(text) for text in texts]
 
 
+def test_a_large_corpus_is_counted_in_passes_that_leave_only_a_compact_model(spark, tmp_path):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    pick, vocabulary = random.Random(0), [f"word{number}" for number in range(5000)]
+    texts = [" ".join(pick.choices(vocabulary, k=2000)) for _ in range(100)]
+    earlier = shuffle_files()
+    train_language_model(documents(spark, enumerate(texts)), str(tmp_path), shard_text_bytes=100_000)
+    # Spark removes the files in the background.
+    time.sleep(2)
+    n_tokens = 2000 * len(texts)
+    assert sum(path.stat().st_size for path in shuffle_files() - earlier) < 10 * n_tokens
+    assert sum(path.stat().st_size for path in tmp_path.iterdir()) < 20 * n_tokens
+    assert len(json.loads((tmp_path / MANIFEST).read_text())[0]["files"]) == MAX_PASSES
+
+
+@pytest.mark.parametrize("n_keys", [1, 2, 300, 200_000])
+@pytest.mark.parametrize("names", ["a", "ab", "abcd"])
+def test_packed_counts_lose_no_bit_of_a_hash_or_a_count(n_keys, names):
+    chance = np.random.default_rng(0)
+    keys = np.unique(chance.integers(0, 2**63, n_keys, np.uint64) * np.uint64(2))
+    counts = {name: chance.choice([0, 1, 2, 3, 4, 15, 16, 254, 255, 256, 2**40], n_keys) for name in names}
+    table = CountTable(pack(keys, counts), names)
+    hits, found = table.find(np.concatenate([keys, keys[:-1] + np.uint64(1)]))
+    assert hits.tolist() == list(range(n_keys))
+    assert all((found[name] == counts[name]).all() for name in names)
+
+
 def test_known_word_pairs_in_an_unknown_sequence_score_lower(spark, tmp_path):
     fluent, spliced = ["cats chase mice", "dogs chase cars"], ["cats chase cars", "dogs chase mice"]
     train_language_model(documents(spark, enumerate(fluent * 5)), str(tmp_path))
