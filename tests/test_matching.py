@@ -205,6 +205,24 @@ def test_a_report_is_linked_although_the_first_of_its_equal_partners_has_its_id(
     assert rows_of(links.select("record_id", "matched_record_id")) == [(3, 1), (4, 0)]
 
 
+def test_pairs_that_cannot_reach_the_least_probability_are_not_scored_and_no_link_is_lost(spark, monkeypatch):
+    scored, with_probability = [], cross_source.with_probability
+    monkeypatch.setattr(
+        cross_source, "with_probability", lambda rows, *model: scored.append(rows) or with_probability(rows, *model)
+    )
+    # A busy day in one commune: 80 faults that two systems report from nearly one spot, and 20 that only one does.
+    day = {"city": "Kara", "date": "2026-02-01", "description": "Pipe burst by the school"}
+    docs = [
+        {"id": f"{system}{n}", system: "eau", "district": f"zone{n}", "geo": f"{6 + n / 100:.2f},{longitude}", **day}
+        for system, n_reports, longitude in [("type", 80, 1.2), ("service", 100, 1.2001)]
+        for n in range(n_reports)
+    ]
+    bronze = frame(spark, [(n, "f", date(2026, 2, 1), json.dumps(doc)) for n, doc in enumerate(docs)], BRONZE)
+    every, likely = (rows_of(cross_source.link_across_systems(bronze, DEFAULT_CATALOG, least)) for least in (0, 0.6))
+    assert likely and likely == [link for link in every if link[-1] >= 0.6]
+    assert scored[1].count() < scored[0].count() / 2
+
+
 def test_links_are_borne_out_by_the_coordinates_that_they_do_not_compare(spark, large_dir):
     located = f"WITH {normalized()} SELECT record_id, latitude, longitude FROM silver WHERE latitude + longitude > 0"
     position = {record_id: at for record_id, *at in rows_of(run_sql(large_dir, located))}
