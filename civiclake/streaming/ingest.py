@@ -12,7 +12,8 @@ from civiclake.schemas import SILVER, SILVER_COLUMNS
 from civiclake.session import assumed_settings, small_file_settings
 from civiclake.sources import filesystem
 from civiclake.sources.batches import read_batches, write_batch
-from civiclake.sources.json_files import FILE_SCHEMA, read_records
+from civiclake.sources.json_files import FILE_SCHEMA, read_records, split_files
+from civiclake.sources.partitioned import no_rows
 from civiclake.sources.scratch import cached, scratch_folder
 from civiclake.sources.tables import ANY_FILE_AGE, read_catalog, read_uploads
 from civiclake.streaming.running import await_all, stream_writer
@@ -20,6 +21,9 @@ from civiclake.streaming.running import await_all, stream_writer
 # The paths of one micro-batch pass through the application.
 MICRO_BATCH_FILES = 50_000
 
+# Finding a file again costs more than reading one of up to this size, so the stream brings its content along.
+SMALL_FILE_BYTES = 2**20
+
 FILE = ["upload_id", "filename", "run_date"]
 FILE_COLUMNS = "upload_id bigint, filename string, run_date date"
 LAYERS = {
@@ -44,16 +48,19 @@ def start_file_ingest(
     """
 
     def ingest(arrivals: DataFrame, batch_id: int) -> None:
-        files = arrivals.toArrow()
+        with cached(arrivals):
+            write_layers(arrivals, batch_id)
+
+    def write_layers(files: DataFrame, batch_id: int) -> None:
         names = arrival_columns(spark, inbox)
-        split = read_records(spark, files["path"].to_pylist()).withColumns(names).drop("path")
+        split = _records(spark, files).withColumns(names).drop("path")
         # The shuffle gathers the records of many small files into few files.
         with cached(classify(split.repartition(*FILE, "record_no"), catalog, keep=split.columns)) as records:
             layers = {
                 "bronze": records.select(*FILE, "record_no", "doc"),
                 "silver": accepted(records).select(*FILE, "record_no", *SILVER_COLUMNS),
                 "quarantine": rejected(records).select(*FILE, "record_no", "reason", "doc"),
-                "audit": _audit(spark.createDataFrame(files).withColumns(names), records),
+                "audit": _audit(files.select("path").withColumns(names), records),
             }
             for layer, rows in layers.items():
                 write_batch(rows, f"{root}/{layer}", batch_id)
@@ -68,11 +75,22 @@ def watch_inbox(spark: SparkSession, inbox: str, catalog: Catalog, root: str, in
 
 
 def _arrivals(spark: SparkSession, inbox: str) -> DataFrame:
-    """The stream of the files' paths. Their content is left to the batch reader, which splits large files."""
+    """The stream of each file's ``path``, with the ``content`` of a small one."""
     filesystem.make_folder(spark, inbox)
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=MICRO_BATCH_FILES, recursiveFileLookup=True)
-    return reader.load(inbox).select("path")
+    files, is_small = reader.load(inbox), F.col("length") <= SMALL_FILE_BYTES
+    # Splitting a text by a pattern would replace its invalid bytes, which bronze must keep.
+    small = files.where(is_small).select("path", F.expr("if(is_valid_utf8(content), content, NULL) AS content"))
+    return small.unionByName(files.where(~is_small).select("path"), allowMissingColumns=True)
+
+
+def _records(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The records of the arrivals. Those without content go to the batch reader, which spreads large files."""
+    records = split_files(files.where("content IS NOT NULL"))
+    unread = files.where("content IS NULL").select("path").toArrow()["path"].to_pylist()
+    # A union belongs to the session of its first part, which thus is the caller's and not the stream's.
+    return (read_records(spark, unread) if unread else no_rows(spark, records.schema)).union(records)
 
 
 def _audit(files: DataFrame, records: DataFrame) -> DataFrame:

@@ -112,3 +112,22 @@ def test_files_are_ingested_once_across_a_stop_between_layers(spark, awkward_dir
     assert_matches_sql(layers["audit"].drop("run_date", "ingested_at"), awkward_dir, sql.STREAM_FILE_INGEST)
     totals = layers["audit"].groupBy().sum("read_rows", "rows_written", "bad_records").first()
     assert tuple(totals) == tuple(layers[layer].count() for layer in ("bronze", "silver", "quarantine"))
+
+
+def test_only_large_or_undecodable_files_are_looked_up_again_and_all_are_split_alike(spark, tmp_path, monkeypatch):
+    # Made up for the test, with deliberately broken records and bytes.
+    lines = b'\xef\xbb\xbf{"id": 1}\r\n \r\n\n{"id": 2}\r\r\n{"id":\r3}\n{"id": 4\r'
+    contents = {"a.jsonl": lines, "b.json": b'[{"id": 5}, 6]', "large.jsonl": lines * 9, "latin.jsonl": b"caf\xe9\n"}
+    inbox, root = tmp_path / "in", str(tmp_path / "out")
+    inbox.mkdir()
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content)
+    asked, read_records = [], ingest.read_records
+    monkeypatch.setattr(ingest, "SMALL_FILE_BYTES", 100, raising=False)
+    monkeypatch.setattr(ingest, "read_records", lambda spark, paths: asked.extend(paths) or read_records(spark, paths))
+    ingest.watch_inbox(spark, str(inbox), DEFAULT_CATALOG, root)
+
+    assert sorted(path.rpartition("/")[2] for path in asked) == ["large.jsonl", "latin.jsonl"]
+    expected = read_records(spark, [str(inbox)]).selectExpr("substring_index(path, '/', -1)", "record_no", "hex(doc)")
+    bronze = ingest.read_layer(spark, root, "bronze").selectExpr("filename", "record_no", "hex(doc)")
+    assert rows_of(bronze) == rows_of(expected)
