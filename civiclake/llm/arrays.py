@@ -60,7 +60,7 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def scale_to(hashes: np.ndarray, n: int) -> np.ndarray:
+def scale_to(hashes: np.ndarray, n: np.ndarray | int) -> np.ndarray:
     """Map 64-bit hashes onto ``0 .. n - 1``, keeping their order."""
     return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
 

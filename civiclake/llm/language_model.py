@@ -1,15 +1,15 @@
 """An n-gram language model with interpolated modified Kneser-Ney smoothing, for scoring documents.
 
 The formulas are those of Chen and Goodman, "An empirical study of smoothing techniques for language
-modeling" (1998). Spark counts the longest n-grams and derives each shorter order from the one above,
-in one shuffle per order. N-grams are dealt by their own hash and summed before every shuffle, so no
-frequent word or context gathers in one task. Each shard is stored as packed tables of hashes and
-counts, which the scoring tasks map into memory and search.
+modeling" (1998). Spark counts the longest n-grams and derives each shorter order from the one above.
+N-grams are dealt by their last word but one, their *pivot*. That word keeps its place in every suffix
+and ends every context, so the task that gets them has all it needs for the shorter orders. A very
+frequent pivot is split over several tasks, and only its sums are shuffled again, once per order. Each
+shard is stored as packed tables of hashes and counts, which the scoring tasks map into memory and search.
 
-Shuffled n-grams take several times the space of their text, so a large corpus is counted in passes,
-and Spark drops the shuffle files of each before the next. The vocabulary is split into as many parts,
-and a pass takes the n-grams whose last word but one is in its part. That word keeps its place in every
-suffix and ends every context, so the sums of one pass are complete without the others.
+Shuffled n-grams take more space than their text, so a large corpus is counted in passes, and Spark
+drops the shuffle files of each before the next. The vocabulary is split into as many parts, and a pass
+takes the n-grams whose pivot is in its part, so its sums are complete without the others.
 
 A text's tokens are its words, split at ASCII white space with A to Z lower-cased, and one end token.
 """
@@ -25,14 +25,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from civiclake.llm import shared_files
-from civiclake.llm.arrays import changes, hash_order, list_array, narrowed, offsets_of, owners, scale_to
+from civiclake.llm.arrays import changes, hash_order, list_array, narrowed, offsets_of, owners, run_offsets, scale_to
 from civiclake.llm.buckets import count_buckets, deal, padded, per_bucket, records_in, strides_for, text_size
 from civiclake.llm.corpus import utf8_texts
 from civiclake.llm.count_tables import CountTable, pack
-from civiclake.llm.tasks import SLICE_BYTES, Batches, map_batches, slices
+from civiclake.llm.placement import DRAWS_PER_SHARD, FREQUENT_DRAWS, MAX_FREQUENT_WORDS, Placement
+from civiclake.llm.tasks import SLICE_BYTES, Batches, map_batches, map_slices, slices
 from civiclake.llm.words import lower_word_hashes, sequence_hashes
 from civiclake.session import assumed_settings
 from civiclake.sources import filesystem
@@ -50,6 +52,7 @@ PASS_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 SENT_NGRAMS = 2**20
 
 MANIFEST = "model.json"
+LAYOUT = "layout.json"
 
 # No word holds a space, so no word can be taken for one of these.
 BEGIN, END = (np.uint64(xxh3_64_intdigest(name)) for name in (b" begin", b" end"))
@@ -74,7 +77,7 @@ def train_language_model(
     """Count every n-gram of the documents, up to ``order`` tokens, and store the model in an empty, shared folder.
 
     Nothing is pruned or rounded. A null or empty text is one end token, and a repeated row counts each
-    time. Only ``text`` is read, once per pass, and must be the same each time. An empty table gives a
+    time. Only ``text`` is read, several times, and must be the same each time. An empty table gives a
     model to which every text has probability one.
     """
     spark = documents.sparkSession
@@ -84,9 +87,13 @@ def train_language_model(
     # Below order 3 no word has both its neighbours in one n-gram, so the counts cannot be split.
     n_passes = min(MAX_PASSES, 1 + size // (2 * shard_text_bytes)) if order > 2 else 1
     n_shards = count_buckets(texts, math.ceil(size / n_passes), shard_text_bytes)
+    frequent = _frequent_words(texts, size, n_passes * n_shards) if order > 2 else None
+    layout = {"n_parts": n_passes, "n_shards": n_shards, "frequent": frequent}
+    placement = Placement(**layout)
     with assumed_settings(spark, PASS_SETTINGS):
-        parts = [_count_part(texts, folder, order, part, n_passes, n_shards) for part in range(n_passes)]
+        parts = [_count_part(texts, folder, order, part, placement) for part in range(n_passes)]
     levels = [_summarize(parts, n + 1) for n in range(order)]
+    filesystem.publish_text(spark, f"{folder}/{LAYOUT}", json.dumps(layout))
     filesystem.publish_text(spark, f"{folder}/{MANIFEST}", json.dumps(levels))
 
 
@@ -103,13 +110,14 @@ def score_documents(documents: DataFrame, folder: str) -> DataFrame:
     spark = documents.sparkSession
     folder = filesystem.qualified(spark, folder)
     levels = json.loads(filesystem.read_text(spark, f"{folder}/{MANIFEST}"))
+    placement = Placement(**json.loads(filesystem.read_text(spark, f"{folder}/{LAYOUT}")))
     mounted = shared_files.mounted_path(folder)
     if not mounted:
         for name in (name for level in levels for files in level["files"] for name in files):
             spark.sparkContext.addFile(f"{folder}/{name}")
 
     def score(batches: Batches) -> Batches:
-        model = _MappedModel(mounted or SparkFiles.getRootDirectory(), levels)
+        model = _MappedModel(mounted or SparkFiles.getRootDirectory(), levels, placement)
         for batch in slices(batches, size=2 * SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], **model.score(batch["text"])})
 
@@ -126,18 +134,33 @@ def discounts(counts_of_counts: Sequence[int]) -> Sequence[float]:
     return (0.0, *amounts) if min(amounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _count_part(texts: DataFrame, folder: str, order: int, part: int, n_parts: int, n_shards: int) -> list[dict]:
+def _frequent_words(texts: DataFrame, size: int, n_shards: int) -> list[tuple[int, int]]:
+    """The hashes of the words that fill a good share of a shard, each with how often it was drawn from the texts."""
+
+    def draw(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        # The begin mark is a pivot once in each text, and the end token never.
+        tokens, _ = _tokens(batch["text"], order=2)
+        n_draws = math.ceil(DRAWS_PER_SHARD * n_shards * batch["text"].total_values_length / max(size, 1))
+        return {"word": np.random.default_rng(tokens.sum()).choice(tokens[tokens != END], n_draws).view(np.int64)}
+
+    drawn = map_slices(texts, draw, "word long", size=SLICE_BYTES // 4).groupBy("word").count()
+    frequent = drawn.where(F.col("count") >= FREQUENT_DRAWS).orderBy(F.desc("count"), "word").take(MAX_FREQUENT_WORDS)
+    return [(word % 2**64, n_draws) for word, n_draws in frequent]
+
+
+def _count_part(texts: DataFrame, folder: str, order: int, part: int, placement: Placement) -> list[dict]:
     """One pass: store the shards of all orders for one part of the vocabulary, and describe them."""
-    strides = strides_for(n_shards)
-    send = partial(_dealt, n_shards=n_shards, stride=strides[0])
+    strides = strides_for(placement.n_shards)
+    send = partial(_dealt, placement=placement, stride=strides[0])
+    store = partial(_store_shard, folder=folder, is_split=partial(placement.is_split, part), send=send)
 
     def count(batches: Batches) -> Batches:
-        for words in _ngrams_of_part(batches, order, part, n_parts):
+        for words in _ngrams_of_part(batches, order, part, placement.n_parts):
             yield send(_named(words) | {"occurrences": np.ones(len(words[0]), np.uint8)})
 
     rows = map_batches(texts, count, DEALT_COLUMNS)
     for _ in range(order):
-        rows = per_bucket(rows, strides, partial(_store_shard, folder=folder, send=send), DEALT_COLUMNS)
+        rows = per_bucket(rows, strides, store, DEALT_COLUMNS)
     return sorted((json.loads(row.shard) for row in rows.select("shard").collect()), key=lambda shard: shard["file"])
 
 
@@ -176,14 +199,23 @@ def _count(entries: Entries) -> np.ndarray:
     return entries["count"] if "count" in entries else entries["occurrences"]
 
 
+def _pivots(entries: Entries) -> np.ndarray:
+    """The last word but one of each n-gram, and the last of each context. A single word is its own pivot."""
+    words, is_ngram = _words(entries)[-2:], _count(entries) > 0
+    return words[0] if is_ngram.all() else np.where(is_ngram, words[0], words[-1])
+
+
 def _count_names(order: int) -> tuple[str, ...]:
     """What a stored model keeps of an n-gram itself. Only single words need their occurrences."""
     return ("count", "occurrences") if order == 1 else ("count",)
 
 
-def _add_up(*parts: Entries) -> tuple[np.ndarray, Entries]:
+def _joined(parts: Sequence[Entries]) -> Entries:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _add_up(entries: Entries) -> tuple[np.ndarray, Entries]:
     """The sorted hashes of the distinct n-grams, and their entries with the counts summed."""
-    entries = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
     keys = sequence_hashes(_words(entries))
     order = hash_order(keys)
     firsts = np.flatnonzero(changes(keys[order]))
@@ -194,16 +226,20 @@ def _add_up(*parts: Entries) -> tuple[np.ndarray, Entries]:
     }
 
 
-def _dealt(entries: Entries, n_shards: int, stride: int) -> pa.RecordBatch:
+def _dealt(entries: Entries, placement: Placement, stride: int) -> pa.RecordBatch:
     keys, entries = _add_up(entries)
-    shards = scale_to(keys, n_shards)
-    # Side by side, the entries that share their last word but one compress better.
-    order = hash_order(shards.view(np.uint64) << np.uint64(44) | _words(entries)[-2:][0] & np.uint64(2**44 - 2**24))
+    pivots = _pivots(entries)
+    shards = placement.shards(pivots, keys)
+    # Side by side, the entries that share their pivot compress better.
+    order = hash_order(shards.view(np.uint64) << np.uint64(44) | pivots & np.uint64(2**44 - 2**24))
     return padded(deal(pa.record_batch(entries).take(order), shards[order], stride), DEALT)
 
 
-def _one_word_shorter(entries: Entries) -> Entries:
-    """What distinct n-grams add to the order below: each extends its suffix, and continues its context."""
+def _one_word_shorter(entries: Entries) -> list[Entries]:
+    """What distinct n-grams add to the order below: each extends its suffix, and continues its context.
+
+    Suffixes and contexts are listed apart, since the same words have another pivot in either role.
+    """
     words, count, occurrences = _words(entries), _count(entries), entries["occurrences"]
     is_seen = count > 0
 
@@ -225,11 +261,20 @@ def _one_word_shorter(entries: Entries) -> Entries:
     else:
         suffixes = added(is_seen, words[1:], occurrences=occurrences, count=is_seen)
         parts = [suffixes, added(is_seen, words[:-1], **continued)]
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    return [part for part in parts if len(part["word_0"])]
+
 
+def _store_shard(
+    bucket: int,
+    batches: Batches,
+    folder: str,
+    is_split: Callable[[int], bool],
+    send: Callable[[Entries], pa.RecordBatch],
+) -> Batches:
+    """Sum and store one shard, with all shorter orders. If its pivots are split, deal out the order below instead.
 
-def _store_shard(bucket: int, batches: Batches, folder: str, send: Callable[[Entries], pa.RecordBatch]) -> Batches:
-    """Sum and store one shard, and deal out the order below. Rows that describe stored shards are passed on."""
+    Rows that describe stored shards are passed on.
+    """
     held, n_held, n_summed = [], 0, 0
     for batch in batches:
         yield batch.filter(batch["block"].is_null())
@@ -237,26 +282,38 @@ def _store_shard(bucket: int, batches: Batches, folder: str, send: Callable[[Ent
             held.append({name: records[name].to_numpy() for name in records.column_names})
             n_held += len(records)
             if n_held > max(2 * n_summed, SLICE_BYTES):
-                keys, entries = _add_up(*held)
+                keys, entries = _add_up(_joined(held))
                 held, n_held, n_summed = [entries], len(keys), len(keys)
     if not held:
         return
-    keys, entries = _add_up(*held)
+    keys, entries = _add_up(_joined(held))
     held.clear()
     order = len(_words(entries))
 
+    yield _store_sums(keys, entries, folder, bucket)
+    if not is_split(bucket):
+        for _ in range(order - 1):
+            entries = _joined(_one_word_shorter(entries))
+            keys, entries = _add_up(entries)
+            yield _store_sums(keys, entries, folder, bucket)
+    elif order > 1:
+        yield from map(send, _one_word_shorter(entries))
+
+
+def _store_sums(keys: np.ndarray, entries: Entries, folder: str, bucket: int) -> pa.RecordBatch:
+    """Write the finished sums of one order to a file, and return the row that describes it."""
+    order = len(_words(entries))
     name = shared_files.unique_name(f"order{order}-{bucket:08}", ".arrow")
-    table = pa.record_batch({name: list_array(values, [0, len(values)]) for name, values in _packed(keys, entries)})
-    with shared_files.create(f"{folder}/{name}") as sink, pa.ipc.new_file(sink, table.schema) as writer:
+    arrays = {name: list_array(values, [0, len(values)]) for name, values in _packed(keys, entries) if len(values)}
+    table = pa.record_batch(arrays)
+    with shared_files.create(f"{folder}/{name}") as sink, pa.ipc.new_stream(sink, table.schema) as writer:
         writer.write_batch(table)
 
     # Each pass has a share of the end token's counts, so they are added up in the manifest.
     count, occurrences, is_end = _count(entries), entries["occurrences"], (keys == END) & (order == 1)
     end = [int(count[is_end].sum()), int(occurrences[is_end].sum())]
     shard = {"order": order, "file": name, "end": end, "tally": _tally(count[~is_end], occurrences[~is_end])}
-    yield padded({"bucket": [bucket], "shard": [json.dumps(shard)]}, DEALT)
-    if order > 1 and len((shorter := _one_word_shorter(entries))["word_0"]):
-        yield send(shorter)
+    return padded({"bucket": [bucket], "shard": [json.dumps(shard | {"number": bucket})]}, DEALT)
 
 
 def _packed(keys: np.ndarray, entries: Entries) -> Iterator[tuple[str, np.ndarray]]:
@@ -278,7 +335,7 @@ def _tally(count: np.ndarray, occurrences: np.ndarray) -> list[int]:
 
 
 def _summarize(parts: Sequence[Sequence[dict]], order: int) -> dict:
-    """The files of one order, by part and in the order of their hashes, with the order's discounts and totals."""
+    """The files of one order, by part and each with the number of its shard, and the order's discounts and totals."""
     parts = [[shard for shard in part if shard["order"] == order] for part in parts]
     shards = [shard for part in parts for shard in part]
     end = list(map(sum, zip([0, 0], *(shard["end"] for shard in shards))))
@@ -287,32 +344,33 @@ def _summarize(parts: Sequence[Sequence[dict]], order: int) -> dict:
     once, twice = counts_of_counts[:2]
     sums = {"total": total, "once": once, "twice": twice, "more": distinct - once - twice}
     sums |= {"distinct": distinct, "tokens": occurrences, "end": end}
-    files = [[shard["file"] for shard in part] for part in parts]
+    files = [{shard["file"]: shard["number"] for shard in part} for part in parts]
     return {"files": files, "discounts": discounts(counts_of_counts), **sums}
 
 
 class _MappedModel:
     """A stored model, mapped into memory. The workers of a machine share its pages, and load them as needed."""
 
-    def __init__(self, folder: str, levels: Sequence[dict]):
-        self._levels, self._n_parts = levels, len(levels[0]["files"])
+    def __init__(self, folder: str, levels: Sequence[dict], placement: Placement):
+        self._levels, self._placement = levels, placement
         self._tables = defaultdict(list)
         for order, level in enumerate(levels, 1):
             names = {"ngram": _count_names(order), "context": CONTEXT_SUMS}
             for part, files in enumerate(level["files"]):
-                for kind, arrays in (table for name in files for table in self._map(f"{folder}/{name}").items()):
-                    self._tables[kind, order, part].append(CountTable(arrays, names[kind]))
+                for name, shard in files.items():
+                    for kind, arrays in self._map(f"{folder}/{name}").items():
+                        self._tables[kind, order, part, shard].append(CountTable(arrays, names[kind]))
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         tokens, offsets = _tokens(texts, len(self._levels))
-        is_token, text, parts = tokens != BEGIN, owners(offsets), scale_to(tokens, self._n_parts)
+        is_token, text = tokens != BEGIN, owners(offsets)
         n_choices, train_tokens = self._levels[0]["distinct"] + 1, self._levels[0]["tokens"]
         probability = np.full(len(text), 1 / n_choices)
         total, once, twice, more = (np.full(len(text), self._levels[0][name]) for name in CONTEXT_SUMS)
         for order, level in enumerate(self._levels, 1):
             keys = sequence_hashes([np.roll(tokens, back) for back in reversed(range(order))])
             places, inverse = self._distinct(keys)
-            found = self._look_up("ngram", order, keys[places], parts[places - (order > 1)], _count_names(order))
+            found = self._look_up("ngram", order, keys[places], tokens[places - (order > 1)], _count_names(order))
             if order == 1:
                 is_end = tokens[places] == END
                 found["count"][is_end], found["occurrences"][is_end] = level["end"]
@@ -322,7 +380,7 @@ class _MappedModel:
             mass = count - discount[np.minimum(count, 3)] + set_aside * probability
             np.divide(mass, total, out=probability, where=total > 0)
             if order < len(self._levels):
-                sums = self._look_up("context", order, keys[places], parts[places], CONTEXT_SUMS)
+                sums = self._look_up("context", order, keys[places], tokens[places], CONTEXT_SUMS)
                 is_implied = (found["count"] > 0) & (sums["total"] == 0)
                 sums["total"] += is_implied
                 sums["once"] += is_implied
@@ -346,8 +404,9 @@ class _MappedModel:
     @staticmethod
     def _map(path: str) -> dict[str, dict[str, np.ndarray]]:
         with pa.memory_map(path) as source:
-            stored = pa.ipc.open_file(source).get_batch(0)
-        tables = defaultdict(dict)
+            stored = pa.ipc.open_stream(source).read_next_batch()
+        # Empty arrays are not stored.
+        tables = defaultdict(lambda: defaultdict(lambda: np.zeros(0, np.uint8)))
         for column, values in zip(stored.column_names, stored.columns):
             kind, name = column.split(".")
             tables[kind][name] = values.values.to_numpy()
@@ -361,13 +420,21 @@ class _MappedModel:
         inverse[order] = np.cumsum(is_new) - 1
         return order[is_new], inverse
 
-    def _look_up(self, kind: str, order: int, keys: np.ndarray, parts: np.ndarray, names: Sequence[str]) -> Entries:
-        """The stored counts of each sorted hash, zero if it is absent from its part. Each shard is swept once."""
+    def _by_shard(self, keys: np.ndarray, pivots: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
+        """For each part and shard, the places of the hashes that belong there, in their order."""
+        n_parts, n_shards = self._placement.n_parts, self._placement.n_shards
+        homes = narrowed(self._placement.shards(pivots, keys) + scale_to(pivots, n_parts) * n_shards)
+        places = np.argsort(homes, kind="stable")
+        runs = pairwise(run_offsets(changes(homes[places])))
+        return {divmod(int(homes[places[first]]), n_shards): places[first:end] for first, end in runs}
+
+    def _look_up(self, kind: str, order: int, keys: np.ndarray, pivots: np.ndarray, names: Sequence[str]) -> Entries:
+        """The stored counts of each sorted hash, zero if it is absent from its shard. Each shard is swept once."""
+        by_shard = self._by_shard(keys, pivots)
         found = {name: np.zeros(len(keys), np.int64) for name in names}
-        for part in range(self._n_parts):
-            places = np.flatnonzero(parts == part)
+        for (part, shard), places in by_shard.items():
             wanted = keys[places]
-            for table in self._tables[kind, order, part]:
+            for table in self._tables[kind, order, part, shard]:
                 first, end = wanted.searchsorted(table.first_key), wanted.searchsorted(table.last_key, "right")
                 hits, counts = table.find(wanted[first:end])
                 hits = places[first + hits]

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from civiclake.llm import buckets, shared_files
+from civiclake.llm import buckets, language_model, shared_files
 from civiclake.llm.count_tables import CountTable, pack
 from civiclake.llm.language_model import MANIFEST, MAX_PASSES, score_documents, train_language_model
 from civiclake.llm.queries import language_model_scores
@@ -109,6 +109,50 @@ def test_a_large_corpus_is_counted_in_passes_that_leave_only_a_compact_model(spa
     assert len(json.loads((tmp_path / MANIFEST).read_text())[0]["files"]) == MAX_PASSES
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """For each shuffle of the training, how many entries it brings to each shard."""
+    loads = []
+
+    def per_bucket(dealt, *arguments):
+        loads.append(Counter())
+        blocks = dealt.where("block IS NOT NULL").toArrow()
+        for bucket, records in zip(blocks["bucket"].to_pylist(), buckets.records_in(blocks["block"])):
+            loads[-1][bucket] += len(records)
+        return buckets.per_bucket(dealt, *arguments)
+
+    monkeypatch.setattr(language_model, "per_bucket", per_bucket)
+    monkeypatch.setattr(language_model, "count_buckets", lambda *_: 8)
+    return loads
+
+
+def test_shorter_orders_are_summed_without_another_shuffle(spark, tmp_path, shuffled):
+    pick, vocabulary = random.Random(0), [f"word{number}" for number in range(5000)]
+    texts = [" ".join(pick.choices(vocabulary, k=200)) for _ in range(100)]
+    train_language_model(documents(spark, enumerate(texts)), str(tmp_path))
+    trigrams, bigrams, unigrams = (load.total() for load in shuffled)
+    assert bigrams + unigrams < trigrams / 10
+
+
+@pytest.mark.parametrize("template", ["{} the {} the {}", "{} of the {} of the {}", "{}"])
+def test_a_hot_word_pair_or_start_is_spread_evenly_and_counted_exactly(spark, tmp_path, shuffled, template):
+    pick = random.Random(0)
+    texts = [template.format(*pick.choices(range(3000), k=3)) for _ in range(4000)]
+    rows = [*enumerate(texts), (0, texts[0]), (0, None), (None, ""), (None, "the")]
+    train_language_model(documents(spark, rows), str(tmp_path))
+    assert max(shuffled[0].values()) < 2 * shuffled[0].total() / 8
+
+    model, rows = PlainModel([text for _, text in rows], 3), [*rows[-300:], (1, "the unseen of the the")]
+    scored = score_documents(documents(spark, rows), str(tmp_path)).collect()
+    assert [(row.doc_id, measures(row)) for row in scored] == [(doc_id, model.measures(text)) for doc_id, text in rows]
+
+
+def test_a_corpus_without_any_word(spark, tmp_path):
+    train_language_model(documents(spark, [(1, None), (1, "")]), str(tmp_path))
+    [row] = score_documents(documents(spark, [(1, "a")]), str(tmp_path)).collect()
+    assert measures(row) == PlainModel([None, ""], 3).measures("a")
+
+
 @pytest.mark.parametrize("n_keys", [1, 2, 300, 200_000])
 @pytest.mark.parametrize("names", ["a", "ab", "abcd"])
 def test_packed_counts_lose_no_bit_of_a_hash_or_a_count(n_keys, names):
