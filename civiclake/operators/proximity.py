duplicate_report_pairs: send less of each report through the join

Symptom: Pairing 661479 served rows shuffled 107 MB for a table of 14 MB.
Evidence: The join took 94 MB and 1412575 rows. One side was copied along three axes of space and along time, nine copies a report, each carrying x, y and z beside its latitude and longitude.
Fix: Lay the grid over the two ground axes, copy one side in space and the other in time, and pretest on latitude so that x, y and z are pruned. Cell sizes and hot-cell salting stay, and no broadcast is added. incident_clusters uses the same join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 227 -> 190 s, shuffle 1.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 187 -> 117 MB; at 6 GB of input CPU 712 -> 518 s, shuffle 8.29 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 246 -> 205 s, shuffle 1.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 187 -> 117 MB.

@@ -13,27 +13,46 @@ CELL_SIDE = 3
 def nearby_pairs(points: DataFrame, name: str, same: str, metres: float, micros: int, where: Column) -> DataFrame:
     """Each pair of points, once, that is equal in ``same``, close enough, and passes ``where``.
 
-    Points have a unique ``name``, a place ``x``, ``y``, ``z`` in metres and a time ``t`` in
-    microseconds. The pair comes as the structs ``earlier`` and ``later``, and ``where`` sees at least
-    every pair within ``metres`` along each axis and within ``micros``.
-
-    Each point lives in one cell, and looks for later points in the few cells within its reach. The
-    points of a crowded cell are spread over all tasks.
+    Points have a unique ``name``, a place ``x``, ``y``, ``z`` in metres from the Earth's centre and a
+    time ``t`` in microseconds. The pair comes as ``same`` and the structs ``earlier`` and ``later``, and
+    ``where`` sees at least every pair within ``metres`` along each axis and within ``micros``. Only the
+    fields that ``where`` or the caller reads are shuffled.
+
+    The ground has two dimensions, so a grid leaves out the axis that points most nearly up. A pair meets
+    in the later point's cell and the earlier point's period. One side is thus copied only in space and
+    the other only in time, and the copies add up instead of multiplying. The points of a crowded cell
+    are spread over all tasks.
     """
-    sides = {"x": CELL_SIDE * metres, "y": CELL_SIDE * metres, "z": CELL_SIDE * metres, "t": micros}
-    whole = F.struct(*points.columns)
-    homes = (F.expr(f"floor({axis} / {side}D) AS cell_{axis}") for axis, side in sides.items())
-    residents = points.select(same, name, whole.alias("later"), *homes)
-
-    visitors = points
-    for axis, side in sides.items():
-        back, ahead = ("0", f"{micros}") if axis == "t" else (f"{metres}D", f"{metres}D")
-        reached = f"sequence(floor(({axis} - {back}) / {side}D), floor(({axis} + {ahead}) / {side}D))"
-        visitors = visitors.selectExpr("*", f"explode({reached}) AS cell_{axis}")
-    keys = [same, *(f"cell_{axis}" for axis in sides)]
-    visitors = visitors.select(*keys, whole.alias("earlier")).hint("merge")
+    side, whole = CELL_SIDE * metres, F.struct(*points.columns)
+    x, y, z, t, up = map(F.col, ("x", "y", "z", "t", "cell_up"))
+    ground = {"cell_u": F.when(up == 0, y).otherwise(x), "cell_v": F.when(up == 2, y).otherwise(z)}
+    keys = [same, "cell_up", *ground, "cell_t"]
+
+    residents = points.withColumn("cell_up", _upward_axes(within=0.0)[0])
+    residents = residents.withColumns({cell: F.floor(place / side) for cell, place in ground.items()})
+    residents = residents.withColumn("cell_t", _each_cell(t - micros, t, micros))
+    residents = residents.select(*keys, name, whole.alias("later"))
+
+    # Where two axes point almost equally far up, a point's partners may live in the grid of either.
+    visitors = points.withColumn("cell_up", F.explode(_upward_axes(within=2 * metres)))
+    for cell, place in ground.items():
+        visitors = visitors.withColumn(cell, _each_cell(place - metres, place + metres, side))
+    visitors = visitors.withColumn("cell_t", F.floor(t / micros)).select(*keys, whole.alias("earlier")).hint("merge")
 
     in_order = F.expr(f"earlier.t < later.t OR (earlier.t = later.t AND earlier.{name} < later.{name})")
     in_time = F.expr(f"later.t - earlier.t <= {micros}")
     pairs = salted_join(residents, visitors, keys, [name], where=in_order & in_time & where, min_share=PAIRING_SHARE)
-    return pairs.select("earlier", "later")
+    return pairs.select(same, "earlier", "later")
+
+
+def _upward_axes(within: float) -> Column:
+    """The numbers of the axes along which a point lies farthest from the centre, or ``within`` so much of that."""
+    heights = [F.abs(axis) for axis in "xyz"]
+    least = F.greatest(*heights) - within
+    numbers = (F.when(height >= least, number).otherwise(-1) for number, height in enumerate(heights))
+    return F.array_remove(F.array(*numbers), -1)
+
+
+def _each_cell(low: Column, high: Column, side: float) -> Column:
+    """A row for each cell along one axis, from the one that holds ``low`` to the one that holds ``high``."""
+    return F.explode(F.sequence(F.floor(low / side), F.floor(high / side)))

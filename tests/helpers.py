@@ -96,6 +96,23 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(result):
+    """Run a query, and give for each shuffle of its final plan the rows written and their columns, as text."""
+    result.collect()
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            children = [node.executedPlan()]
+        elif node.nodeName().endswith("QueryStage"):
+            children = [node.plan()]
+        else:
+            children = [node.children().apply(index) for index in range(node.children().size())]
+        return [node, *(lower for child in children for lower in below(child))]
+
+    exchanges = (node for node in below(result._jdf.queryExecution().executedPlan()) if node.nodeName() == "Exchange")
+    return [(node.metrics().apply("shuffleRecordsWritten").value(), node.schema().toDDL()) for node in exchanges]
+
+
 def data_files(folder):
     """The content of every visible file below a folder, by relative path."""
     paths = (path for path in Path(folder).rglob("*") if path.is_file())

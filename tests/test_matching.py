@@ -16,7 +16,7 @@ from civiclake.operators import components, skew
 from civiclake.operators.sql import normalized
 from civiclake.schemas import BRONZE, SILVER
 from civiclake.sources.tables import read_table
-from tests.helpers import assert_matches_sql, frame, rows_of, run_sql, write_tables
+from tests.helpers import assert_matches_sql, frame, rows_of, run_sql, shuffles, write_tables
 
 METRE = 1 / 111_195
 
@@ -47,6 +47,42 @@ def test_incidents_at_the_edge_of_linking(spark, tmp_path, monkeypatch, at_scale
     assert_matches_sql(incidents.duplicate_report_pairs(spark, folder), folder, sql.DUPLICATE_REPORT_PAIRS)
 
 
+def test_pairing_shuffles_few_and_narrow_copies_of_a_report(spark):
+    scattered = spark.range(5000).selectExpr(
+        "id",
+        "string(id) AS request_id",
+        "string(id % 3) AS category",
+        "timestampadd(MINUTE, id * 7, TIMESTAMP_NTZ '2025-06-01') AS request_timestamp",
+        "pmod(hash(id), 1800000) / 10000D - 90 AS latitude",
+        "pmod(hash(id, 1), 3600000) / 10000D - 180 AS longitude",
+    )
+    sides = shuffles(incidents.find_duplicate_pairs(scattered))
+    assert 2 * 5000 <= sum(n_rows for n_rows, _ in sides) < 5 * 5000
+    assert [columns.count("DOUBLE") for _, columns in sides] == [2, 2]
+
+
+@pytest.mark.parametrize("min_hot_rows", [5, skew.MIN_HOT_ROWS])
+def test_each_pair_comes_once_where_grids_meet_and_among_odd_rows(spark, tmp_path, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", min_hot_rows)
+    corner, pick = math.degrees(math.asin(3**-0.5)), random.Random(6)
+    spots = [(0, 45), (45, 0), (-45, 90), (corner, 45), (-corner, -135), (89.999, 10), (-89.999, 0), (45, 180)]
+    rows = [
+        {
+            "request_id": f"r{pick.randrange(2000)}",
+            "category": pick.choice(["eau"] * 8 + ["", None]),
+            "request_timestamp": datetime(1969, 12, 29) + timedelta(hours=pick.randrange(0, 150, 6)),
+            "latitude": latitude + pick.uniform(-90, 90) * METRE,
+            "longitude": (longitude + pick.uniform(-90, 90) * METRE + 180) % 360 - 180,
+        }
+        for latitude, longitude in spots * 80
+    ]
+    flaws = [{"request_timestamp": None}, {"latitude": math.nan}, {"longitude": None}, {}]
+    rows += [row | flaw for row, flaw in zip(rows, flaws * 8)]
+    folder = write_tables(tmp_path, served_requests=[row | {"id": number} for number, row in enumerate(rows)])
+    assert_matches_sql(incidents.duplicate_report_pairs(spark, folder), folder, sql.DUPLICATE_REPORT_PAIRS)
+    assert_matches_sql(incidents.incident_clusters(spark, folder), folder, sql.INCIDENT_CLUSTERS)
+
+
 def test_a_fault_with_billions_of_duplicate_pairs_is_one_incident(spark):
     crowd = spark.range(100_000).selectExpr(
         "id",
