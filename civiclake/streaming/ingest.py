@@ -47,23 +47,29 @@ def start_file_ingest(
     A restart writes the interrupted micro-batch to every layer again, in place of whatever it had left there.
     """
 
-    def ingest(arrivals: DataFrame, batch_id: int) -> None:
-        with cached(arrivals):
-            write_layers(arrivals, batch_id)
+    def classified(split: DataFrame) -> DataFrame:
+        # The shuffle gathers the records of many small files into few files.
+        return classify(split.repartition(*FILE, "record_no"), catalog, keep=split.columns)
 
-    def write_layers(files: DataFrame, batch_id: int) -> None:
+    def ingest(arrivals: DataFrame, batch_id: int) -> None:
         names = arrival_columns(spark, inbox)
-        split = _records(spark, files).withColumns(names).drop("path")
-        # The shuffle gathers the records of many small files into few files.
-        with cached(classify(split.repartition(*FILE, "record_no"), catalog, keep=split.columns)) as records:
-            layers = {
-                "bronze": records.select(*FILE, "record_no", "doc"),
-                "silver": accepted(records).select(*FILE, "record_no", *SILVER_COLUMNS),
-                "quarantine": rejected(records).select(*FILE, "record_no", "reason", "doc"),
-                "audit": _audit(files.select("path").withColumns(names), records),
-            }
-            for layer, rows in layers.items():
-                write_batch(rows, f"{root}/{layer}", batch_id)
+        with cached(classified(_records(spark, arrivals.withColumns(names)))) as rows:
+            if unread := rows.select("unread_path").dropna().toArrow()["unread_path"].to_pylist():
+                with cached(classified(read_records(spark, unread).withColumns(names).drop("path"))) as more:
+                    write_layers(rows.unionByName(more, allowMissingColumns=True), batch_id)
+            else:
+                write_layers(rows, batch_id)
+
+    def write_layers(rows: DataFrame, batch_id: int) -> None:
+        records = rows.where("record_no IS NOT NULL")
+        layers = {
+            "bronze": records.select(*FILE, "record_no", "doc"),
+            "silver": accepted(records).select(*FILE, "record_no", *SILVER_COLUMNS),
+            "quarantine": rejected(records).select(*FILE, "record_no", "reason", "doc"),
+            "audit": _audit(rows),
+        }
+        for layer, content in layers.items():
+            write_batch(content, f"{root}/{layer}", batch_id)
 
     return [stream_writer(_arrivals(spark, inbox), root, "ingest", interval).foreachBatch(ingest).start()]
 
@@ -79,23 +85,26 @@ def _arrivals(spark: SparkSession, inbox: str) -> DataFrame:
     filesystem.make_folder(spark, inbox)
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=MICRO_BATCH_FILES, recursiveFileLookup=True)
-    files, is_small = reader.load(inbox), F.col("length") <= SMALL_FILE_BYTES
+    # The size in the listing, unlike ``length``, is known before any task starts, so only one scan visits a file.
+    files, is_small = reader.load(inbox), F.col("_metadata.file_size") <= SMALL_FILE_BYTES
     # Splitting a text by a pattern would replace its invalid bytes, which bronze must keep.
     small = files.where(is_small).select("path", F.expr("if(is_valid_utf8(content), content, NULL) AS content"))
     return small.unionByName(files.where(~is_small).select("path"), allowMissingColumns=True)
 
 
 def _records(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """The records of the arrivals. Those without content go to the batch reader, which spreads large files."""
-    records = split_files(files.where("content IS NOT NULL"))
-    unread = files.where("content IS NULL").select("path").toArrow()["path"].to_pylist()
+    """The records of the arrivals, and a row without ``record_no`` for each file that gives none.
+
+    If the file came without content, that row has its ``unread_path``, for the batch reader, which spreads large files.
+    """
+    files = files.withColumn("unread_path", F.when(F.isnull("content"), F.col("path")))
+    records = split_files(files, keep=[*FILE, "unread_path"], outer=True).drop("path")
     # A union belongs to the session of its first part, which thus is the caller's and not the stream's.
-    return (read_records(spark, unread) if unread else no_rows(spark, records.schema)).union(records)
+    return no_rows(spark, records.schema).union(records)
 
 
-def _audit(files: DataFrame, records: DataFrame) -> DataFrame:
+def _audit(classified: DataFrame) -> DataFrame:
     """One entry per file, even for a file without records."""
-    classified = records.unionByName(files, allowMissingColumns=True)
     is_record = F.col("record_no").isNotNull()
     return classified.groupBy(*FILE).agg(
         F.count_if(is_record).alias("read_rows"),

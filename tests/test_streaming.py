@@ -131,3 +131,45 @@ def test_only_large_or_undecodable_files_are_looked_up_again_and_all_are_split_a
     expected = read_records(spark, [str(inbox)]).selectExpr("substring_index(path, '/', -1)", "record_no", "hex(doc)")
     bronze = ingest.read_layer(spark, root, "bronze").selectExpr("filename", "record_no", "hex(doc)")
     assert rows_of(bronze) == rows_of(expected)
+
+
+def test_the_arrivals_are_passed_over_once_and_their_content_is_not_cached(spark, tmp_path, monkeypatch):
+    inbox, scans, kept = tmp_path / "in", [], []
+    inbox.mkdir()
+    # Made up for the test.
+    for name, content in {"a.json": b'[{"id": 1}]', "b.jsonl": b'{"id": 2}', "c.json": b"[]"}.items():
+        (inbox / name).write_bytes(content)
+
+    def count_scans(rows, *_):
+        leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+        scans.append(sum("content" in leaves.apply(index).schema().toDDL() for index in range(leaves.size())))
+
+    cached = ingest.cached
+    monkeypatch.setattr(ingest, "cached", lambda rows: kept.append(rows.columns) or cached(rows))
+    monkeypatch.setattr(ingest, "write_batch", count_scans)
+    ingest.watch_inbox(spark, str(inbox), DEFAULT_CATALOG, str(tmp_path / "out"))
+    assert scans == [1] * len(ingest.LAYERS)
+    assert len(kept) == 1 and "content" not in kept[0]
+
+
+@pytest.mark.parametrize("small_file_bytes", [0, 20, ingest.SMALL_FILE_BYTES])
+def test_odd_files_get_one_audit_entry_and_only_their_records_are_kept(spark, tmp_path, monkeypatch, small_file_bytes):
+    # Made up for the test, with deliberately broken records and bytes. Plain names have no upload id or run date.
+    files = {
+        "blank.jsonl": (b" \r\n" * 9, 0, 0),
+        "empty.json": (b"[]", 0, 0),
+        "twice.json": (b'[{"id": 1}, {"id": 1}, null, {"id": null}]', 2, 2),
+        "array.jsonl": (b'[{"id": 1}, 2]', 0, 1),
+        "torn.json": (b'[{"id": 1},\n{', 0, 1),
+        "latin.jsonl": (b'\xe9\n{"id": 1}', 1, 1),
+    }
+    inbox, root = tmp_path / "in", str(tmp_path / "out")
+    inbox.mkdir()
+    for name, (content, *_) in files.items():
+        (inbox / name).write_bytes(content)
+    monkeypatch.setattr(ingest, "SMALL_FILE_BYTES", small_file_bytes)
+    ingest.watch_inbox(spark, str(inbox), DEFAULT_CATALOG, root)
+
+    expected = [(None, name, None, good + bad, good, bad) for name, (_, good, bad) in files.items()]
+    assert rows_of(ingest.read_layer(spark, root, "audit").drop("ingested_at")) == rows_of(expected)
+    assert [ingest.read_layer(spark, root, layer).count() for layer in ("bronze", "silver", "quarantine")] == [8, 3, 5]
